@@ -137,7 +137,10 @@ def _export(flat: DataFrame, request: Request) -> Delivery:
     nested = nesting.nest_artists(nesting.for_export(flat), songs_key=request.songs_key)
     counted, size = _counting(nested)
     documents.write_documents(counted, path, single_file=request.single_file)
-    return Delivery(EXPORT, "documents", path, size.get["rows"], documents.read_lines(spark, path))
+    # The parts of an artist too large for one line count as one document.
+    artists = flat.select("artist").distinct().count() if "part" in nested.columns else None
+    lines = documents.read_lines(spark, path)
+    return Delivery(EXPORT, "documents", path, artists or size.get["rows"], lines)
 
 
 def _counting(rows: DataFrame) -> tuple[DataFrame, Observation]:

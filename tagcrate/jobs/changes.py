@@ -42,8 +42,8 @@ def refresh_nested_export(spark: SparkSession, data_dir: str, output: str = "")
     """Export the collection, rebuild the documents that changes affect, and summarise them all."""
     export = StoredExport(spark, output or new_folder(spark, "export"))
     export.create(read_table(spark, data_dir, "flat_tags"))
-    affected = export.refresh(read_table(spark, data_dir, "tag_changes"))
-    flagged = affected.withColumn("affected", F.lit(True))
+    export.refresh(read_table(spark, data_dir, "tag_changes"))
+    flagged = export.affected_artists().withColumn("affected", F.lit(True))
     artists = lookup(artist_totals(export.read()), flagged, ["artist"], null_safe=True)
     return artists.fillna({"affected": False})
 

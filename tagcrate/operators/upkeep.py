@@ -83,6 +83,7 @@ class StoredExport:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._affected_folder = f"{folder}/affected"
 
     def current(self) -> Commit | None:
         """The newest finished version."""
@@ -97,18 +98,26 @@ class StoredExport:
         """The current documents."""
         return read_export(self._spark, self.current().path)
 
-    def refresh(self, changes: DataFrame) -> DataFrame:
-        """Rebuild the documents of the artists who lose or gain a song, and return those artists.
+    def affected_artists(self) -> DataFrame:
+        """The artists who have lost or gained a song since the first export."""
+        return self._artists(*list_commits(self._spark, self._affected_folder)).distinct()
+
+    def refresh(self, changes: DataFrame) -> None:
+        """Write a new version, rebuilding the documents of the artists who lose or gain a song.
 
         All other lines are carried over byte for byte. The export does not know when its songs
         were seen, so `changes` must hold each changed file's latest change.
         """
         stored = self.current()
+        version = stored.version + 1
         deciding = materialize(latest_changes(changes))
         owners = flatten(self.read()).select("artist", "filename")
         losing = lookup(owners, deciding.select("filename"), ["filename"], "left_semi")
         gaining = deciding.where(~F.col("removed"))
-        affected = materialize(losing.select("artist").union(gaining.select("artist")).distinct())
+        artists = losing.select("artist").union(gaining.select("artist")).distinct()
+        # Recorded before the export changes, as a second run would no longer find who lost a song.
+        record = artists.write.format("parquet")
+        affected = self._artists(write_commit(record, self._affected_folder, version, False))
 
         artist = F.from_json("line_text", "artist string")["artist"]
         lines = read_lines(self._spark, stored.path).withColumn("artist", artist)
@@ -116,8 +125,10 @@ class StoredExport:
         stale = lookup(self.read(), affected, ["artist"], "left_semi", null_safe=True)
         songs = materialize(for_export(apply_changes(flatten(stale), deciding)))
         rebuilt = document_lines(nest_artists(songs))
-        self._write(kept.select("line_text").union(rebuilt), stored.version + 1)
-        return affected
+        self._write(kept.select("line_text").union(rebuilt), version)
+
+    def _artists(self, *records: Commit) -> DataFrame:
+        return self._spark.read.schema("artist string").parquet(*(r.path for r in records))
 
     def _write(self, lines: DataFrame, version: int) -> None:
         write_commit(lines.write.format("text"), self._folder, version, is_snapshot=True)

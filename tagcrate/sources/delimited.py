@@ -22,9 +22,8 @@ _SOUND_FIELD = rf'(?:{_WRAPPED}|[^"\t]*+)'
 _SOUND_LINE = rf"\A{_SOUND_FIELD}(?:\t{_SOUND_FIELD})*+\z"
 _HEADER = TAB.join(FLAT_COLUMNS)
 
-# A scrape that comes in parts is a folder `scrape=_<URL-encoded name>`. The underscore keeps an
-# empty name from turning into Spark's placeholder for null.
-_PARTS_FOLDER = r"/scrape=_([^/]*)/[^/]*\z"
+# A scrape that comes in parts is a folder `scrape=x<its name in hex>`, which any file system takes.
+_PARTS_FOLDER = r"/scrape=x([0-9A-F]*)/[^/]*\z"
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str) -> None:
@@ -80,23 +79,19 @@ def stream_scrape_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _named_lines(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
-    # Spark reports paths as URIs, which adds one layer of percent-encoding.
-    folder_name = F.url_decode(_uri_decoded(F.regexp_extract(path, _PARTS_FOLDER, 1)))
-    file_name = _uri_decoded(F.col("_metadata.file_name"))
+    folder_name = F.unhex(F.regexp_extract(path, _PARTS_FOLDER, 1)).cast("string")
+    # Spark gives the name as in a URI, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     name = F.when(path.rlike(_PARTS_FOLDER), folder_name).otherwise(file_name)
     return text.select(name.alias("scrape_file"), F.col("value").alias("line_text"))
 
 
-def _uri_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def scrape_files_writer(lines: DataFrame) -> DataFrameWriter:
     """A writer that turns a table of archived lines back into scrape files, without a shuffle.
 
     A scrape whose lines lie in several partitions comes out as several parts.
     """
-    folder = F.concat(F.lit("_"), F.url_encode("scrape_file")).alias("scrape")
+    folder = F.concat(F.lit("x"), F.hex("scrape_file")).alias("scrape")
     return lines.select(folder, "line_text").write.partitionBy("scrape").format("text")
 
 

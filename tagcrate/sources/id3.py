@@ -68,7 +68,7 @@ def _v2_frames(tag: bytes, version: int, flags: int) -> Iterator[Frame]:
         # Any other bit marks a compressed, encrypted or grouped frame, which is passed over.
         if name[0] == "T" and not layout and body and body[0] in _ENCODINGS:
             texts = body[1:].decode(_ENCODINGS[body[0]], "replace").removesuffix("\0").split("\0")
-            yield _RENAMED.get(name, name), [text.removeprefix("﻿") for text in texts]
+            yield _RENAMED.get(name, name), [text.removeprefix("\ufeff") for text in texts]
 
 
 def _v1_frames(file: BinaryIO) -> list[Frame] | None:
