@@ -1,11 +1,9 @@
-"""`python -m tagcrate ...` reports on a collection; `python -m tagcrate scrape ...` scrapes one."""
+"""The command lines without installing: `python -m tagcrate [job | scrape] ...`.
 
-import sys
+This is also the file to hand to `spark-submit`.
+"""
 
-from tagcrate.cli import report_main, scrape_main
+from tagcrate.cli import main
 
 if __name__ == "__main__":
-    if sys.argv[1:2] == ["scrape"]:
-        scrape_main(sys.argv[2:])
-    else:
-        report_main()
+    main()

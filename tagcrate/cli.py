@@ -1,14 +1,22 @@
-"""The command lines: `tagcrate` for reports and exports, `tagcrate-scrape` for scraping disks."""
+"""The command lines.
+
+`tagcrate scrape` reads the tags of audio files, plain `tagcrate` reports on one scrape, database
+table or JSON export, and `tagcrate job` runs any ready-made job on a data folder.
+"""
 
 import argparse
 import os
+import sys
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from tagcrate import commands
+from tagcrate.jobs import catalog
 from tagcrate.operators.scraping import scraped_tags, with_recorded_filename
 from tagcrate.operators.validation import TAG_RULES
+from tagcrate.plans.staging import write_table
 from tagcrate.session import build_session
 from tagcrate.sources import audio, documents
 from tagcrate.sources.database import Database
@@ -17,9 +25,24 @@ from tagcrate.sources.delimited import COMMA, TAB, write_delimited
 _SEPARATORS = {"tab": TAB, "comma": COMMA}
 
 
-def parse_request(arguments: Sequence[str] | None = None) -> tuple[commands.Request, int]:
-    """The request that a `tagcrate` command line makes, and how many rows of each report to print."""
-    parser = argparse.ArgumentParser(prog="tagcrate", description="Report on a music collection.")
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command line that the first argument names, by default the reports."""
+    match sys.argv[1:] if arguments is None else arguments:
+        case ["scrape", *rest]:
+            scrape_main(rest)
+        case ["job", *rest]:
+            job_main(rest)
+        case rest:
+            report_main(rest)
+
+
+def parse_request(arguments: Sequence[str]) -> tuple[commands.Request, int]:
+    """The request that a command line makes, and how many rows of each report to print."""
+    parser = argparse.ArgumentParser(
+        prog="tagcrate",
+        description="Report on a music collection.",
+        epilog="See also `tagcrate scrape --help` and `tagcrate job --help`.",
+    )
     add = parser.add_argument
     add("commands", nargs="*", help=f"any of {', '.join(commands.COMMANDS)}; default: all reports")
     add("-s", "--datasource", dest="source", required=True, choices=commands.DEFAULT_INPUTS)
@@ -43,7 +66,7 @@ def parse_request(arguments: Sequence[str] | None = None) -> tuple[commands.Requ
         parser.error(str(error))
 
 
-def report_main(arguments: Sequence[str] | None = None) -> None:
+def report_main(arguments: Sequence[str]) -> None:
     """Run the requested commands, and print the start of each report and where the rest is."""
     request, rows = parse_request(arguments)
     spark = build_session()
@@ -56,22 +79,12 @@ def report_main(arguments: Sequence[str] | None = None) -> None:
         if delivery.command == "validations":
             print(*(f"  {rule.name}: {rule}" for rule in TAG_RULES), sep="\n")
         if delivery.command != commands.EXPORT:
-            _show_start(spark, delivery, rows)
+            _show_start(delivery.rows, rows)
 
 
-def _show_start(spark: SparkSession, delivery: commands.Delivery, rows: int) -> None:
-    """Print a report's first rows. Spark scans large files first, so take them by name instead."""
-    start = []
-    for path in sorted(delivery.rows.inputFiles()):
-        if len(start) >= rows:
-            break
-        start += spark.read.schema(delivery.rows.schema).parquet(path).take(rows - len(start))
-    spark.createDataFrame(start, delivery.rows.schema).show(rows, truncate=False)
-
-
-def scrape_main(arguments: Sequence[str] | None = None) -> None:
+def scrape_main(arguments: Sequence[str]) -> None:
     """Read the tags of all audio files below some folders, and write them as a scrape."""
-    parser = argparse.ArgumentParser(prog="tagcrate-scrape", description=scrape_main.__doc__)
+    parser = argparse.ArgumentParser(prog="tagcrate scrape", description=scrape_main.__doc__)
     parser.add_argument("roots", nargs="*", default=["."], help="mounted folders, or URIs")
     parser.add_argument("-o", "--output", required=True, help="new folder for the scrape")
     parser.add_argument("--separator", choices=_SEPARATORS, default="comma")
@@ -84,3 +97,50 @@ def scrape_main(arguments: Sequence[str] | None = None) -> None:
         reads = audio.read_audio_folders(spark, [os.path.abspath(root) for root in options.roots])
     scrape = with_recorded_filename(scraped_tags(reads, "path"))
     write_delimited(scrape, options.output, _SEPARATORS[options.separator])
+
+
+def job_main(arguments: Sequence[str]) -> None:
+    """Run one job on the tables of a data folder, and print the start of its result."""
+    parser = argparse.ArgumentParser(
+        prog="tagcrate job",
+        description=job_main.__doc__,
+        epilog=_job_list(),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    add = parser.add_argument
+    add("name", choices=catalog.JOBS, metavar="name", help="one of the jobs below")
+    add("data_dir", help="folder with the input tables, each as <table>.parquet")
+    add("-o", "--output", help="folder for what the job writes; give it again to resume")
+    add("--result", help="new folder for the whole result, as Parquet")
+    add("--rows", type=int, default=20, help="rows of the result to print; default: 20")
+    options = parser.parse_args(arguments)
+    job = catalog.JOBS[options.name]
+    if options.output and not catalog.writes_output(job):
+        parser.error(f"{options.name} writes nothing but its result: use --result")
+
+    output = {"output": options.output} if options.output else {}
+    result = job(build_session(), options.data_dir, **output)
+    if options.result:
+        _show_start(write_table(result, options.result), options.rows)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _job_list() -> str:
+    lines = []
+    for group in catalog.GROUPS:
+        lines += ["", catalog.summary(group)]
+        for name, job in catalog.jobs_in(group).items():
+            lines.append(f"  {name:26}{catalog.summary(job)}")
+    return "\n".join(lines)
+
+
+def _show_start(written: DataFrame, rows: int) -> None:
+    """Print a written table's first rows. Spark scans large files first, so take them by name."""
+    spark = written.sparkSession
+    start = []
+    for path in sorted(written.inputFiles()):
+        if len(start) >= rows:
+            break
+        start += spark.read.schema(written.schema).parquet(unquote(path)).take(rows - len(start))
+    spark.createDataFrame(start, written.schema).show(rows, truncate=False)

@@ -6,6 +6,7 @@ import pytest
 
 from tagcrate import cli
 from tagcrate.commands import COMMANDS, Request, run
+from tagcrate.jobs.catalog import JOBS, summary
 from tagcrate.schema import FLAT_COLUMNS, FLAT_TEXT_SCHEMA
 from tagcrate.sources.database import Database, embedded_database
 from tagcrate.sources.tables import read_table
@@ -102,3 +103,24 @@ def test_commands_run_on_a_database_that_holds_numbers_as_text(spark):
         assert bag(database.read_flat(spark, "raw")) == bag(flat(song(year=None)))
         (stats,) = run(spark, Request("postgres", "raw", commands=["stats"], database=database))
     assert rows_of(stats.rows) == [(1, 1, 1)]
+
+
+def test_the_job_list_says_what_every_job_does(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["job", "--help"])
+    printed = capsys.readouterr().out
+    assert all(f"{name:26}{summary(job)}" in printed for name, job in JOBS.items())
+
+
+def test_a_job_writes_its_output_and_its_result(spark, capsys, odd_dir, tmp_path):
+    output, result = tmp_path / "checked", tmp_path / "the result"
+    cli.main(["job", "quarantine_invalid_rows", odd_dir, "-o", str(output), f"--result={result}"])
+    counted = sum(row.row_count for row in spark.read.parquet(str(result)).collect())
+    assert counted == spark.read.parquet(str(output)).count()
+    assert "|violations" in capsys.readouterr().out
+
+
+def test_a_job_that_only_reports_takes_no_output_folder(capsys, odd_dir):
+    with pytest.raises(SystemExit):
+        cli.main(["job", "collection_stats", odd_dir, "-o", "unused"])
+    assert "use --result" in capsys.readouterr().err

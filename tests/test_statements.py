@@ -1,27 +1,13 @@
 """Every job with an exact result against its SQL statement, run by DuckDB."""
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 
-import tagcrate.jobs
+from tagcrate.jobs.catalog import JOBS
 from tagcrate.jobs.sql import statements
 from tagcrate.session import HOT_GROUP_ROWS, MAX_DOCUMENT_SONGS
 from tests.helpers import bag, run_sql
 
 STATEMENTS = statements()
-MODULES = [
-    importlib.import_module(found.name)
-    for found in pkgutil.iter_modules(tagcrate.jobs.__path__, "tagcrate.jobs.")
-]
-JOBS = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-}
 
 # The jobs that change their plan when a group is too large for one task.
 SPLITTING_JOBS = [
