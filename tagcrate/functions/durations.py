@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagcrate.functions.values import add_known, is_finite
+
 _BIGINT_LIMIT = 2.0**63
 
 
@@ -22,11 +24,6 @@ def _two_places(number: Column) -> Column:
     return F.when(number.between(0, 9), F.lpad(digits, 2, "0")).otherwise(digits)
 
 
-def is_finite(number: Column) -> Column:
-    """False for null, NaN and the infinities."""
-    return F.coalesce(F.abs(number) < float("inf"), F.lit(False))
-
-
 def seconds_to_ms(seconds: Column) -> Column:
     """Whole milliseconds, truncated toward zero; null if not finite or beyond a bigint."""
     ms = seconds * 1_000
@@ -40,11 +37,6 @@ def seconds_to_ms_text(seconds: Column) -> Column:
     return F.coalesce(seconds_to_ms(seconds).cast("string"), huge)
 
 
-def add_known(left: Column, right: Column) -> Column:
-    """Addition as `sum` does it: null only if both sides are."""
-    return F.coalesce(left + right, left, right)
-
-
 def total_of(lengths: Column | str) -> Column:
     """The sum of an array's non-null lengths; null if it has none."""
     return F.aggregate(lengths, F.lit(None).cast("bigint"), add_known)

@@ -28,7 +28,9 @@ def folder_of(path: Column | str) -> Column:
 
 def root_of(path: Column | str) -> Column:
     """The text between the first two `/`; empty if there are fewer."""
-    return F.regexp_extract(path, r"\A[^/]*+/([^/]*+)/", 1)
+    up_to_second = F.substring_index(path, "/", 2)
+    has_fewer = F.octet_length(up_to_second) == F.octet_length(path)
+    return F.when(has_fewer, "").otherwise(base_name(up_to_second))
 
 
 def stem_of(path: Column | str) -> Column:

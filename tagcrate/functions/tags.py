@@ -1,12 +1,19 @@
 """Expressions over the flat columns that several jobs must agree on."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tagcrate.functions.text import parse_integer
-from tagcrate.schema import NUMBER_TYPES, VALID_YEAR
+from tagcrate.schema import ALBUM_KEY, NUMBER_TYPES, VALID_YEAR
+
+
+def all_set(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(and_, map(F.isnotnull, columns), F.lit(True))
 
 
 def surrogate_key(columns: Sequence[str], separator: str = "") -> Column:
@@ -14,13 +21,13 @@ def surrogate_key(columns: Sequence[str], separator: str = "") -> Column:
 
     Without a separator, (`AB`, `C`) and (`A`, `BC`) share a key.
     """
-    first, *others = (F.col(name).cast("string") for name in columns)
-    return F.md5(F.concat(first, *(F.concat(F.lit(separator), text) for text in others)))
+    # With the null case spelt out, a null test on the key reaches the scan and hashes nothing.
+    return F.when(all_set(columns), F.md5(F.concat_ws(separator, *columns)))
 
 
 def is_on_album() -> Column:
     """Whether the row names an album, which takes both an artist and a title."""
-    return F.col("artist").isNotNull() & F.col("album").isNotNull()
+    return all_set(ALBUM_KEY)
 
 
 def credited_album() -> Column:

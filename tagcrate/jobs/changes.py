@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcrate.operators import changes
+from tagcrate.operators import changes, moves
 from tagcrate.operators.nesting import artist_totals
 from tagcrate.operators.star import DIMENSIONS, Dimension
 from tagcrate.operators.upkeep import StoredCollection, StoredExport, StoredIdTable
@@ -56,4 +56,4 @@ def tag_history(spark: SparkSession, data_dir: str, output: str = "") -> DataFra
 
 def follow_file_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each moved file ended up, so that names in old reports can still be found."""
-    return changes.follow_moves(read_table(spark, data_dir, "tag_changes"))
+    return moves.follow_moves(read_table(spark, data_dir, "tag_changes"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcrate.operators import aliases, duplicates, repair, validation
+from tagcrate.operators import aliases, duplicates, repair, similarity, validation
 from tagcrate.plans.staging import new_folder, write_table
 from tagcrate.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def album_numbering_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_tag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders whose files disagree on a tag, which splits their album in the reports."""
-    return repair.folder_conflicts(read_table(spark, data_dir, "flat_tags"))
+    return repair.folder_conflicts(read_table(spark, data_dir, "flat_tags").distinct())
 
 
 def fill_tags_from_album(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
@@ -87,4 +87,4 @@ def duplicate_songs(spark: SparkSession, data_dir: str, output: str = "") -> Dat
 
 def similar_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Albums with nearly the same titles: reissues, and copies filed under another name."""
-    return duplicates.similar_albums(read_table(spark, data_dir, "flat_tags"))
+    return similarity.similar_albums(read_table(spark, data_dir, "flat_tags"))

@@ -1,13 +1,13 @@
 """Grouping artists by their mix of genres, with k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tagcrate.functions.values import constant
 from tagcrate.plans.joins import lookup
-from tagcrate.plans.ordering import constant
 from tagcrate.plans.staging import materialize
 
 # Genres are free text, but centres must stay small enough to send to every task. The commonest
@@ -38,21 +38,24 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> D
 def _vectors(profiles: DataFrame, common: list[str]) -> DataFrame:
     """One row for each artist, with the profile as a sparse `features` vector."""
     rank = F.array_position(constant(common, "array<string>"), F.col("genre"))
-    shared_axis = _OWN_AXES + 1 + F.pmod(F.xxhash64("genre"), F.lit(_OWN_AXES))
-    axis = F.when(rank > 0, rank).otherwise(shared_axis).cast("int").alias("axis")
-    artists = (
+    shared_axis = _OWN_AXES + F.pmod(F.xxhash64("genre"), F.lit(_OWN_AXES))
+    axis = F.when(rank > 0, rank - 1).otherwise(shared_axis).cast("int").alias("axis")
+    # An artist's list has at most one element for each axis.
+    return (
         profiles.groupBy("artist", "songs", axis)
         .agg(F.sum("share").alias("share"))
         .groupBy("artist", "songs")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("shares"))
+        .withColumn("features", _sparse_vector(F.col("shares.axis"), F.col("shares.share")))
+        .drop("shares")
     )
-    axes = len(common) if len(common) < _OWN_AXES else 2 * _OWN_AXES
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(axes)), lambda at: F.coalesce(F.col("shares")[at], F.lit(0.0))
-    )
-    sized = array_to_vector(dense).alias("dense", metadata={"ml_attr": {"num_attrs": axes}})
-    compress = VectorAssembler(inputCols=["dense"], outputCol="features")
-    return compress.transform(artists.select("artist", "songs", sized)).drop("dense")
+
+
+def _sparse_vector(indices: Column, values: Column) -> Column:
+    """Spark has no function that builds one, but it reads a vector from the vector's JSON form."""
+    fields = {"type": F.lit(0), "size": F.lit(2 * _OWN_AXES), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
 
 
 def cluster_centres(profiles: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Ranking files that pass every rule but do not look like the rest of the collection.
 
-Each signal measures a tag's surprise in bits against what the collection shows to be usual. A
-file's score is the sum of its signals, and its reason the strongest one.
+Each signal measures a tag's surprise in bits against what the collection shows to be usual: for
+the song's genre, for its folder or overall. A file's score is the sum of its signals, and its
+reason the strongest one. Most files raise no signal, and only those that do are shuffled by name.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from tagcrate.functions.text import is_blank
 from tagcrate.operators.profiling import frequent_values
 from tagcrate.operators.repair import FOLDER_TAGS, folder_conflicts
 from tagcrate.operators.validation import TAG_RULES
+from tagcrate.plans.groups import for_sketching, top_by
 from tagcrate.plans.joins import lookup
 from tagcrate.plans.ordering import number_rows
 from tagcrate.plans.staging import materialize
@@ -27,84 +32,96 @@ _ESTABLISHED_SONGS = 20
 _PLAUSIBLE_COPIES = 16
 _PLACEHOLDER_ONE_IN = 2_000
 
-# A number surprises once it is this many interquartile ranges away from its genre's median.
+# A number surprises once it is this many interquartile ranges away from its genre's median. In a
+# Laplace distribution each further range is two bits less likely.
 _USUAL_RANGES = 2.5
+_BITS_PER_RANGE = 2
+
+
+@dataclass(frozen=True)
+class _Measure:
+    """A number tag on a scale where it is about symmetric, and the least spread to assume there."""
+
+    tag: str
+    scaled: str
+    least_spread: float
+
+    def quartiles(self) -> Column:
+        found = F.percentile_approx(F.expr(self.scaled), [0.25, 0.5, 0.75], 1_000)
+        return found.alias(f"usual_{self.tag}")
+
+    def bits(self) -> Column:
+        lower, median, upper = (F.col(f"usual_{self.tag}")[index] for index in range(3))
+        spread = F.greatest(upper - lower, F.lit(self.least_spread))
+        return _BITS_PER_RANGE * (F.abs(F.expr(self.scaled) - median) / spread - _USUAL_RANGES)
 
 
-def _measures() -> dict[str, tuple[Column, float]]:
-    """Each number on a scale where it is about symmetric, and the least spread to assume for it."""
-    return {
-        "length": (F.log(F.when(F.col("length") < 1, 1).otherwise(F.col("length"))), 0.3),
-        "year": (F.col("year").cast("double"), 10.0),
-        "track": (F.log("track"), 1.0),
-    }
+_MEASURES = (
+    _Measure("length", "ln(if(length < 1, 1, length))", least_spread=0.3),
+    _Measure("year", "double(year)", least_spread=10.0),
+    _Measure("track", "ln(track)", least_spread=1.0),
+)
 
 
 def genre_norms(flat: DataFrame) -> DataFrame:
     """The model: each genre's number of songs that pass the rules, and their quartiles."""
-    sound = flat.where(~TAG_RULES.any_broken())
-    quartiles = (
-        F.percentile_approx(value, [0.25, 0.5, 0.75], 1_000).alias(f"usual_{name}")
-        for name, (value, _) in _measures().items()
+    sound = for_sketching(flat.where(~TAG_RULES.any_broken()))
+    return sound.groupBy("genre").agg(
+        F.count("*").alias("genre_songs"), *(measure.quartiles() for measure in _MEASURES)
     )
-    return sound.groupBy("genre").agg(F.count("*").alias("genre_songs"), *quartiles)
 
 
 def rank_suspects(flat: DataFrame, norms: DataFrame, min_bits: float = 2.0) -> DataFrame:
     """The files without a violation that score at least `min_bits`, most suspect first."""
-    rows = flat.where(~TAG_RULES.any_broken()).withColumn("folder", folder_of("filename"))
-    rows = lookup(rows, norms, ["genre"])
-    rows = lookup(rows, materialize(_title_copies(flat)), ["title"])
-    rows = lookup(rows, materialize(_folder_majorities(flat)), ["folder"])
-
-    signals = {
-        reason: F.least(F.greatest(bits, F.lit(0.0)), F.lit(_MAX_BITS))
-        for reason, bits in _signals().items()
-    }
-    strongest = F.greatest(
-        *(F.struct(F.col(name).alias("bits"), F.lit(name).alias("reason")) for name in signals)
+    signals = (
+        _unusual_for_genre(flat, norms)
+        .union(_unlike_folder(flat))
+        .union(_blanks_and_placeholders(flat))
     )
-    verdict = F.struct(F.round(sum(map(F.col, signals)), 3).alias("score"), strongest["reason"])
-    suspects = (
-        rows.withColumns(signals)
-        .select("filename", verdict.alias("verdict"))
-        .where(F.col("verdict.score") >= min_bits)
+    files = (
+        signals.groupBy("filename", "reason")
+        .agg(F.least(F.max("bits"), F.lit(_MAX_BITS)).alias("bits"))
         .groupBy("filename")
-        .agg(F.max("verdict").alias("verdict"))
-        .select("filename", "verdict.*")
-        .join(flat.where(TAG_RULES.any_broken()).select("filename").distinct(), "filename", "anti")
+        .agg(F.round(F.sum("bits"), 3).alias("score"), top_by("reason", "bits").alias("reason"))
     )
+    failing = flat.where(TAG_RULES.any_broken()).select("filename").distinct()
+    suspects = files.where(F.col("score") >= min_bits).join(failing, "filename", "left_anti")
     return number_rows(suspects, "rank", F.desc("score"), "filename")
 
 
-def _signals() -> dict[str, Column]:
-    """The bits of every reason; null or negative where it does not apply."""
-    is_established = F.col("genre_songs") >= _ESTABLISHED_SONGS
-    signals = {
-        "rare_genre": F.log2(_ESTABLISHED_SONGS / F.col("genre_songs")),
-        "placeholder_title": F.log2(F.col("title_copies") / _PLAUSIBLE_COPIES),
-    }
-    for tag in TEXT_TAGS:
-        signals[f"blank_{tag}"] = F.when(is_blank(tag), _BLANK_BITS)
-    for name, (value, least_spread) in _measures().items():
-        usual = F.col(f"usual_{name}")
-        ranges = F.abs(value - usual[1]) / F.greatest(usual[2] - usual[0], F.lit(least_spread))
-        # In a Laplace distribution each further interquartile range is two bits less likely.
-        signals[f"unusual_{name}"] = F.when(is_established, 2 * (ranges - _USUAL_RANGES))
+def _unusual_for_genre(flat: DataFrame, norms: DataFrame) -> DataFrame:
+    """Signals for rare genres, and for numbers far from those of an established one."""
+    genre_songs = F.col("genre_songs")
+    bits = {"rare_genre": F.log2(_ESTABLISHED_SONGS / genre_songs)}
+    for measure in _MEASURES:
+        bits[f"unusual_{measure.tag}"] = F.when(genre_songs >= _ESTABLISHED_SONGS, measure.bits())
+    return _signals(lookup(flat, norms, ["genre"], "inner"), bits)
+
+
+def _unlike_folder(flat: DataFrame) -> DataFrame:
+    """Signals for tags that differ from their folder's majority: the stronger, the clearer that."""
+    odds = F.log2(1 + F.col("top_rows") / F.col("other_rows")).alias("bits")
+    by_tag = F.map_from_entries(F.collect_list(F.struct("tag", F.struct("top_value", odds))))
+    disputed = materialize(folder_conflicts(flat).groupBy("folder").agg(by_tag.alias("majority")))
+    bits = {}
     for tag in FOLDER_TAGS:
-        majority = F.col("majorities")[tag]
+        majority = F.col("majority")[tag]
         differs = F.col(tag).cast("string") != majority["top_value"]
-        signals[f"{tag}_unlike_folder"] = F.when(differs, majority["bits"])
-    return signals
+        bits[f"{tag}_unlike_folder"] = F.when(differs, majority["bits"])
+    files = flat.withColumn("folder", folder_of("filename"))
+    return _signals(lookup(files, disputed, ["folder"], "inner"), bits)
 
 
-def _title_copies(flat: DataFrame) -> DataFrame:
+def _blanks_and_placeholders(flat: DataFrame) -> DataFrame:
+    """Signals for blank tags, and for titles such as `Track 01` that very many files share."""
     frequent = frequent_values(flat, ["title"], _PLACEHOLDER_ONE_IN)
-    return frequent.select("value", "estimated_rows").toDF("title", "title_copies")
+    placeholders = materialize(frequent.select("value", "estimated_rows").toDF("title", "copies"))
+    bits = {f"blank_{tag}": F.when(is_blank(tag), _BLANK_BITS) for tag in TEXT_TAGS}
+    bits["placeholder_title"] = F.log2(F.col("copies") / _PLAUSIBLE_COPIES)
+    return _signals(lookup(flat, placeholders, ["title"]), bits)
 
 
-def _folder_majorities(flat: DataFrame) -> DataFrame:
-    """For each folder, its disputed tags with the majority value and the odds against dissent."""
-    odds = F.log2(1 + F.col("top_rows") / F.col("other_rows")).alias("bits")
-    by_tag = F.map_from_entries(F.collect_list(F.struct("tag", F.struct("top_value", odds))))
-    return folder_conflicts(flat).groupBy("folder").agg(by_tag.alias("majorities"))
+def _signals(rows: DataFrame, bits: Mapping[str, Column]) -> DataFrame:
+    """`filename`, `reason` and `bits` for each row and each reason whose bits are positive."""
+    scored = rows.withColumns(dict(bits))
+    return scored.unpivot("filename", list(bits), "reason", "bits").where("bits > 0")

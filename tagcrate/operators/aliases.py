@@ -7,7 +7,7 @@ from tagcrate.functions.text import folded, spelling_key
 from tagcrate.plans.graphs import connected_components
 from tagcrate.plans.groups import top_by
 from tagcrate.plans.joins import lookup
-from tagcrate.plans.staging import materialize
+from tagcrate.plans.staging import materialize, spread
 
 
 def spelling_variants(flat: DataFrame) -> DataFrame:
@@ -51,19 +51,23 @@ def _fingerprint(text: Column) -> Column:
 def _typo_links(names: DataFrame) -> DataFrame:
     """Edges that connect the same names as all pairs one edit apart would, without listing those.
 
-    Each name is shortened by one character at every position. A shortened name that is itself a
-    name is an insertion. Names with the same remainder at the same position are substitutions
-    of each other, and each is linked only to the first of them.
+    Each name is taken whole, at position 0, and shortened by one character at every position.
+    Among names with the same remainder, a whole one is one insertion away from all others, and
+    those shortened at the same position are substitutions of each other. Each name is linked to
+    just one of them.
     """
     key, position = F.col("artist_key"), F.col("position")
-    remainder = _fingerprint(F.overlay(key, F.lit(""), position, 1))
-    shortened = names.select(
-        "node", "artist_key", F.explode(F.sequence(F.lit(1), F.length(key))).alias("position")
-    ).select(F.col("node").alias("a"), "position", remainder.alias("remainder"))
-
-    # The names in a window differ in one character, so the alphabet bounds its size.
-    alike = Window.partitionBy("remainder", "position")
-    substitutions = shortened.select("a", F.min("a").over(alike).alias("b")).where("a != b")
-    whole = names.select(F.col("node").alias("remainder"))
-    insertions = lookup(shortened, whole, ["remainder"], "left_semi").select("a", "remainder")
-    return substitutions.union(insertions)
+    positions = F.explode(F.sequence(F.lit(0), F.length(key))).alias("position")
+    remainder = F.when(position == 0, key).otherwise(F.overlay(key, F.lit(""), position, 1))
+    variants = (
+        spread(names, "node")
+        .select("node", "artist_key", positions)
+        .select("node", "position", _fingerprint(remainder).alias("remainder"))
+    )
+
+    # The names in a window add one character to the same text, so the alphabet bounds its size.
+    alike = Window.partitionBy("remainder").orderBy("position", "node")
+    whole_name = F.when(F.first(position).over(alike) == 0, F.col("remainder"))
+    substitution = F.when(F.lag(position).over(alike) == position, F.lag("node").over(alike))
+    links = variants.select("node", F.coalesce(whole_name, substitution)).toDF("a", "b")
+    return links.where("a != b")

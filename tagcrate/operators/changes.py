@@ -1,33 +1,19 @@
-"""Reading the log of file changes: current state, history, moves and scan sessions.
+"""Reading the log of file changes: the current state of each file, and its history.
 
 The log may deliver a change late or more than once. Changes count in the order in which they were
 seen, `CHANGE_ORDER`, never in the order of arrival.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagcrate.plans.graphs import follow_links
 from tagcrate.plans.groups import latest
 from tagcrate.plans.joins import lookup
-from tagcrate.plans.windows import SlicedWindow, following, previous, running_min, running_sum
+from tagcrate.plans.windows import following, ordered_groups, previous, running_sum
 from tagcrate.schema import FLAT_COLUMNS, TAG_COLUMNS
 
 CHANGE_ORDER = ("scanned_at", "change_id")
 
-# Spans of time in microseconds, which unlike intervals ignore the session's time zone.
-_MINUTE_US = 60_000_000
-SESSION_PAUSE_US = 30 * _MINUTE_US
-LATE_AFTER_US = 60 * _MINUTE_US
-MOVE_TOLERANCE_US = 10 * _MINUTE_US
-
-_SESSION_COUNTS = ("changes", "removals", "late_changes")
-
-
-def is_relocation() -> Column:
-    """Whether the change is a file that was moved or copied to its name."""
-    return ~F.col("removed") & F.col("moved_from").isNotNull()
-
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each file's deciding change: its flat columns, `change_id`, `scanned_at` and `removed`."""
@@ -42,124 +28,28 @@ def apply_changes(flat: DataFrame, deciding: DataFrame) -> DataFrame:
 
 
 def tag_history(changes: DataFrame) -> DataFrame:
-    """Every version of each file's tags, numbered, with the period in which it held."""
-    changes = changes.select("change_id", "scanned_at", "removed", *FLAT_COLUMNS)
-    in_time = SlicedWindow(changes, ["filename"], [F.unix_micros("scanned_at"), "change_id"])
-    state = F.struct("removed", *TAG_COLUMNS)
-    compared = in_time.add(changes.distinct(), before=previous(state))
-    turning_points = compared.where(~state.eqNullSafe(F.col("before"))).drop("before")
-    periods = in_time.add(
-        turning_points,
-        version=running_sum((~F.col("removed")).cast("int")),
-        valid_to=following("scanned_at"),
+    """Every version of each file's tags, numbered, with the period in which it held.
+
+    Only a change that alters the file's state starts or ends a period. That also disposes of
+    repeated deliveries, since a copy leaves the state as its original set it.
+    """
+    in_time = ordered_groups(
+        changes.select("change_id", "scanned_at", "removed", *FLAT_COLUMNS),
+        keys=["filename"],
+        order=[F.unix_micros("scanned_at"), "change_id"],
+        copies_matter=False,
+    )
+    state, exists = F.struct("removed", *TAG_COLUMNS), ~F.col("removed")
+    periods = (
+        in_time.add(before=previous(state))
+        .where(~state.eqNullSafe(F.col("before")))
+        .add(version=running_sum(exists.cast("int")), valid_to=following("scanned_at"))
+        .where(exists)
     )
-    return periods.where(~F.col("removed")).select(
+    return periods.rows().select(
         "change_id",
         F.col("version").cast("int"),
         F.col("scanned_at").alias("valid_from"),
         "valid_to",
         *FLAT_COLUMNS,
     )
-
-
-def follow_moves(changes: DataFrame) -> DataFrame:
-    """For every move, the name that its chain of later moves ends at and the number of `hops`."""
-    moves = changes.where(is_relocation()).select(*CHANGE_ORDER, "moved_from", "filename")
-    # A move leaves one name and arrives at another. Going back in time through a name's events,
-    # the earliest departure passed so far is an arrival's successor.
-    ends = F.posexplode(F.array("filename", "moved_from")).alias("is_departure", "name")
-    newest_first = [-F.unix_micros("scanned_at"), F.bitwise_not("change_id"), "is_departure"]
-    window = SlicedWindow(moves.select("*", ends), ["name"], newest_first)
-    departure = F.when(F.col("is_departure") == 1, F.struct(*CHANGE_ORDER))
-    events = window.add(moves.distinct().select("*", ends), successor=running_min(departure))
-
-    def stretch(first: Column, last: Column, hops: Column) -> Column:
-        return F.struct(first.alias("moved_from"), last.alias("final_filename"), hops.alias("hops"))
-
-    def extend(near: Column, far: Column) -> Column:
-        return stretch(near["moved_from"], far["final_filename"], near["hops"] + far["hops"])
-
-    links = events.where("is_departure = 0").select(
-        F.col("change_id").alias("node"),
-        F.col("successor.change_id").alias("next"),
-        stretch(F.col("moved_from"), F.col("filename"), F.lit(1).cast("bigint")).alias("value"),
-    )
-    return follow_links(links, extend).reached.select(F.col("node").alias("change_id"), "value.*")
-
-
-def match_removals(moves: DataFrame, removals: DataFrame) -> DataFrame:
-    """The moves, each with the least `removal_id` that removed its old name at about that time.
-
-    Pairing the two would be quadratic for a busy name. Instead time is cut into blocks as long as
-    a move's whole tolerance span, which therefore covers the end of one block and the start of
-    the next. A running minimum forward through each block answers for starts, and one backward
-    for ends. Both inputs have their time as `scanned_us` and must be free of copies.
-    """
-    seen, tolerance = F.col("scanned_us"), MOVE_TOLERANCE_US
-
-    def marks(forward_to: Column, backward_to: Column) -> Column:
-        def mark(at: Column, direction: int) -> Column:
-            block = at - F.pmod(at, F.lit(2 * tolerance))
-            values = {"block": block, "direction": F.lit(direction), "time": at * direction}
-            return F.struct(*(value.alias(name) for name, value in values.items()))
-
-        return F.inline(F.array(mark(forward_to, 1), mark(backward_to, -1)))
-
-    asked = moves.select("*", F.lit(1).alias("is_move"), marks(seen + tolerance, seen - tolerance))
-    offered = removals.select(
-        "change_id",
-        F.col("filename").alias("moved_from"),
-        F.lit(0).alias("is_move"),
-        marks(seen, seen),
-    )
-    events = asked.unionByName(offered, allowMissingColumns=True)
-    window = SlicedWindow(
-        events, ["moved_from", "block", "direction"], ["time", "is_move", "change_id"]
-    )
-    removal = F.when(F.col("is_move") == 0, F.col("change_id"))
-    answers = window.add(events, removal_id=running_min(removal)).where("is_move = 1")
-    return answers.groupBy(*moves.columns).agg(F.min("removal_id").alias("removal_id"))
-
-
-def session_pieces(changes: DataFrame) -> DataFrame:
-    """Distinct changes summed up into stretches of one session each, for `merge_sessions`."""
-    is_late = F.unix_micros("logged_at") - F.unix_micros("scanned_at") > LATE_AFTER_US
-    return _per_pause(
-        changes.select(
-            "scanner_id",
-            F.col("scanned_at").alias("started_at"),
-            F.col("scanned_at").alias("ended_at"),
-            F.lit(1).alias("changes"),
-            F.col("removed").cast("int").alias("removals"),
-            is_late.cast("int").alias("late_changes"),
-        )
-    )
-
-
-def merge_sessions(pieces: DataFrame) -> DataFrame:
-    """Unite a scanner's sessions, or pieces of them, that are at most one pause apart.
-
-    However busy a scanner is, its window holds one row for each pause length of elapsed time.
-    """
-    by_start = Window.partitionBy("scanner_id").orderBy("started_at")
-    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    pause = F.unix_micros("started_at") - F.unix_micros(F.max("ended_at").over(earlier))
-    opens = F.coalesce(pause > SESSION_PAUSE_US, F.lit(True))
-    marked = _per_pause(pieces).withColumn("opens", opens)
-    return _summed(marked.withColumn("group", F.count_if("opens").over(by_start)))
-
-
-def _per_pause(pieces: DataFrame) -> DataFrame:
-    """Unite the pieces that start within the same stretch of one pause length."""
-    start = F.unix_micros("started_at")
-    stretch = start - F.pmod(start, F.lit(SESSION_PAUSE_US))
-    return _summed(pieces.withColumn("group", stretch))
-
-
-def _summed(pieces: DataFrame) -> DataFrame:
-    sessions = pieces.groupBy("scanner_id", "group").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        *(F.sum(name).alias(name) for name in _SESSION_COUNTS),
-    )
-    return sessions.drop("group")

@@ -1,14 +1,12 @@
-"""Songs and albums that the collection holds more than once."""
+"""Songs that the collection holds in more than one file."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagcrate.functions.tags import is_on_album
 from tagcrate.functions.text import folded
-from tagcrate.plans.joins import lookup, tiled_join
+from tagcrate.plans.joins import lookup
 from tagcrate.plans.staging import materialize
-from tagcrate.plans.windows import SlicedWindow, previous, running_max, running_sum
-from tagcrate.schema import ALBUM_KEY
+from tagcrate.plans.windows import following, ordered_groups, previous, running_max
 
 _SONG_KEY = ("artist_key", "title_key")
 _GROUP_KEY = (*_SONG_KEY, "min_length")
@@ -20,17 +18,7 @@ def duplicate_files(flat: DataFrame, tolerance_ms: int = 2_000) -> DataFrame:
     Songs with the same artist and title, in any case, are in one group as long as each is at most
     `tolerance_ms` longer than the next shorter one.
     """
-    songs = flat.select(
-        folded("artist").alias("artist_key"),
-        folded("title").alias("title_key"),
-        "length",
-        "filename",
-    ).where("length > 0 AND artist_key != '' AND title_key != ''")
-    length = F.col("length")
-    by_length = SlicedWindow(songs, _SONG_KEY, [length, F.xxhash64("filename")])
-    spaced = by_length.add(songs.distinct(), shorter=previous(length))
-    starts_group = F.coalesce(length - F.col("shorter") > tolerance_ms, F.lit(True))
-    members = by_length.add(spaced, min_length=running_max(F.when(starts_group, length)))
+    members = _grouped_by_length(flat, tolerance_ms)
     files = materialize(
         members.groupBy(*_GROUP_KEY, "filename").agg(F.max("length").alias("length"))
     )
@@ -47,86 +35,26 @@ def duplicate_groups(files: DataFrame) -> DataFrame:
     return files.where("filename = first_filename").drop("filename")
 
 
-def similar_albums(flat: DataFrame, min_percent: int = 70, min_titles: int = 5) -> DataFrame:
-    """Every pair of albums that share at least `min_percent` of the titles in either.
-
-    The result is exact. Albums with identical titles are compared once, as one title set, and two
-    sets are compared only if they share one of their rarest titles (Xiao et al., "Efficient
-    similarity joins for near duplicate detection", 2008). No album's titles are ever collected.
-    """
-    titles = flat.where(is_on_album()).select(*ALBUM_KEY, folded("title").alias("title"))
-    titles = materialize(titles.where("title != ''").distinct())
-    albums = materialize(_title_sets(titles).where(F.col("size") >= min_titles))
-    members = lookup(titles, albums, ALBUM_KEY, "inner").select("set", "size", "title").distinct()
-    # A title that only one set has counts toward its size and can be forgotten otherwise.
-    spread = members.groupBy("title").agg(F.count("*").alias("sets")).where("sets > 1")
-    members = materialize(lookup(members, spread, ["title"], "inner"))
-
-    overlaps = _overlaps(_candidate_pairs(members, min_percent), members)
-    alike = overlaps.where(F.col("shared") * 100 >= F.col("either") * min_percent)
-    return _album_pairs(alike, albums)
-
-
-def _title_sets(titles: DataFrame) -> DataFrame:
-    """Each album's `size` and `set`, a 128-bit fingerprint of its titles in any order."""
-    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "title"))) for seed in (0, 1))
-    return titles.groupBy(*ALBUM_KEY).agg(
-        F.concat_ws("-", *halves).alias("set"), F.count("*").alias("size")
-    )
-
-
-def _side(rows: DataFrame, side: str, *names: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in names})
-
-
-def _candidate_pairs(members: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of different sets, the smaller as `a`, that may be similar enough.
+def _grouped_by_length(flat: DataFrame, tolerance_ms: int) -> DataFrame:
+    """The songs with a neighbour in length, each with the `min_length` that names its group.
 
-    A title's `reach` counts its set's titles that are at least as common. If it is the rarest
-    title that two sets share, they share no more than its reach on either side. Common titles
-    such as `Intro` have too little reach to pair anything.
+    Most songs have none, and go no further than this one shuffle.
     """
-    commonest_first = SlicedWindow(members, ["set"], [-F.col("sets"), F.xxhash64("title")])
-    ranked = commonest_first.add(members, reach=running_sum(F.lit(1)))
-
-    def suffices(shared: Column, sizes: Column) -> Column:
-        return shared * 100 >= (sizes - shared) * min_percent
-
-    reach, size = F.col("reach"), F.col("size")
-    as_smaller = _side(ranked.where(suffices(reach, size * 2)), "a", "set", "size", "reach")
-    as_larger = _side(ranked.where(suffices(reach, size + reach)), "b", "set", "size", "reach")
+    songs = flat.select(
+        folded("artist").alias("artist_key"),
+        folded("title").alias("title_key"),
+        "length",
+        "filename",
+    ).where("length > 0 AND artist_key != '' AND title_key != ''")
+    length = F.col("length")
+    # The file's hash lets a hot song be cut between files of the very same length.
+    order = [length, F.xxhash64("filename")]
+    joins_shorter = F.coalesce(length - F.col("shorter") <= tolerance_ms, F.lit(False))
+    joins_longer = F.col("longer") - length <= tolerance_ms
     return (
-        tiled_join(as_larger, as_smaller, "title", key_rows="sets")
-        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(suffices(F.least("reach_a", "reach_b"), F.col("size_a") + F.col("size_b")))
-        .select("set_a", "set_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
-        .distinct()
-    )
-
-
-def _overlaps(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The exact numbers of titles that each pair of sets has `shared` and in `either`."""
-    titles = members.select("set", "title")
-    in_a = pairs.join(_side(titles, "a", "set"), "set_a")
-    in_both = lookup(in_a, _side(titles, "b", "set"), ["set_b", "title"], "left_semi")
-    counted = in_both.groupBy("set_a", "set_b", "sizes").agg(F.count("*").alias("shared"))
-    return counted.withColumn("either", F.col("sizes") - F.col("shared")).drop("sizes")
-
-
-def _album_pairs(alike: DataFrame, albums: DataFrame) -> DataFrame:
-    """Name the albums behind similar sets, and those that have the very same set."""
-    sets = albums.groupBy("set", "size").agg(F.count("*").alias("copies"))
-    identical = sets.where("copies > 1").select("set", "set", "size", "size")
-    pairs = alike.union(identical).join(_side(albums.drop("size"), "a", "set", *ALBUM_KEY), "set_a")
-
-    copies = _side(sets.drop("size"), "b", "set")
-    partners = lookup(_side(albums.drop("size"), "b", "set", *ALBUM_KEY), copies, ["set_b"])
-    named = tiled_join(lookup(pairs, copies, ["set_b"]), partners, "set_b", key_rows="copies")
-
-    a, b = (F.struct(*(F.col(f"{c}_{side}").alias(c) for c in ALBUM_KEY)) for side in "ab")
-    ordered = {"a": F.least(a, b), "b": F.greatest(a, b)}
-    return named.where((F.col("set_a") != F.col("set_b")) | (a < b)).select(
-        *(album[c].alias(f"{c}_{side}") for side, album in ordered.items() for c in ALBUM_KEY),
-        "shared",
-        (F.col("shared") / F.col("either")).alias("similarity"),
+        ordered_groups(songs, _SONG_KEY, order, copies_matter=False)
+        .add(shorter=previous(length), longer=following(length))
+        .where(joins_shorter | joins_longer)
+        .add(min_length=running_max(F.when(~joins_shorter, length)))
+        .rows()
     )

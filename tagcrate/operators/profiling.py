@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagcrate.functions.paths import root_of
 from tagcrate.functions.tags import is_on_album
 from tagcrate.functions.text import is_blank
+from tagcrate.plans.groups import for_sketching
 from tagcrate.schema import ALBUM_KEY, FLAT_COLUMNS, NUMBER_TYPES, TEXT_TAGS
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
@@ -61,7 +62,8 @@ def root_summaries(flat: DataFrame) -> DataFrame:
         F.when(is_on_album(), F.xxhash64(*ALBUM_KEY)),
         F.xxhash64("filename"),
     )
-    return flat.groupBy(root_of("filename").alias("root")).agg(
+    roots = for_sketching(flat).groupBy(root_of("filename").alias("root"))
+    return roots.agg(
         F.count("*").alias("raw_records"),
         *(F.hll_sketch_agg(c, _SKETCH_BITS).alias(name) for name, c in zip(_SKETCHES, counted)),
     )
@@ -82,7 +84,7 @@ def length_quantiles(flat: DataFrame, percents: Sequence[int] = (1, 25, 50, 75,
     """For each genre and percent, a song length whose rank is within 0.05 points of it."""
     fractions = [percent / 100 for percent in percents]
     genres = (
-        flat.where(F.col("length").isNotNull())
+        for_sketching(flat.where(F.col("length").isNotNull()))
         .groupBy("genre")
         .agg(
             F.count("*").alias("songs"),
@@ -102,7 +104,7 @@ def frequent_values(
     A first pass keeps a fixed number of counters for each tag and misses no such value. A second
     counts those candidates exactly. Neither shuffles the rare values, which are nearly all.
     """
-    summary = flat.freqItems(list(tags), support=0.5 / one_in).toDF(*tags)
+    summary = for_sketching(flat).freqItems(list(tags), support=0.5 / one_in).toDF(*tags)
     candidates = summary.unpivot([], list(tags), "tag", "values").select(
         "tag", F.explode("values").alias("value"), F.lit(True).alias("is_candidate")
     )

@@ -35,16 +35,10 @@ def numbering_faults(flat: DataFrame) -> DataFrame:
 
 
 def folder_conflicts(flat: DataFrame) -> DataFrame:
-    """Each folder and tag on which the folder's distinct rows disagree, with the majority value."""
+    """Each folder and tag on which the folder's rows disagree, with the majority value."""
     # Files of a folder mostly agree, so counting combinations first leaves little to unpivot.
-    combinations = (
-        flat.distinct()
-        .groupBy(
-            folder_of("filename").alias("folder"),
-            *(F.col(tag).cast("string").alias(tag) for tag in FOLDER_TAGS),
-        )
-        .count()
-    )
+    as_text = (F.col(tag).cast("string").alias(tag) for tag in FOLDER_TAGS)
+    combinations = flat.groupBy(folder_of("filename").alias("folder"), *as_text).count()
     values = (
         combinations.unpivot(["folder", "count"], list(FOLDER_TAGS), "tag", "value")
         .where(F.col("value").isNotNull())

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagcrate.functions.durations import is_finite, seconds_to_ms, seconds_to_ms_text
+from tagcrate.functions.durations import seconds_to_ms, seconds_to_ms_text
 from tagcrate.functions.frames import DISC_FRAME, TAG_FRAMES, frame_text, tag_text
 from tagcrate.functions.tags import is_on_album, typed_numbers
 from tagcrate.functions.text import garbled
+from tagcrate.functions.values import is_finite
 from tagcrate.operators.folders import audio_files, walk_audio_files
 from tagcrate.plans.groups import latest
 from tagcrate.plans.joins import lookup

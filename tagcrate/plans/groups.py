@@ -1,4 +1,4 @@
-"""Choosing one value or row for each group, and finding the groups too large for one task."""
+"""Aggregations that never hold a whole group, and finding the groups too large for one task."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +11,9 @@ from tagcrate.session import hot_group_rows
 # Any group beyond this many larger ones holds less than a ten-thousandth of the rows.
 _MAX_HOT_GROUPS = 10_000
 
+# Enough tasks to keep a large cluster busy, and few enough sketches for one task to merge.
+_MAX_SKETCHES = 4_096
+
 
 def top_by(value: str, weight: str) -> Column:
     """Aggregate: the non-null value with the greatest weight, ties going to the smallest."""
@@ -34,6 +37,15 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in a bounded number of partitions, without a shuffle.
+
+    Every partition sends its sketch of a group to the one task that merges them. With one
+    partition for each input split, that task's work would grow with the table.
+    """
+    return rows.coalesce(_MAX_SKETCHES)
+
+
 @dataclass(frozen=True)
 class HotGroups:
     """The largest groups of a table: a test for their rows, and how many rows pass it."""

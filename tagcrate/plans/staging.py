@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from tagcrate.session import is_single_process
 
@@ -53,13 +53,20 @@ def write_split(rows: DataFrame, path: str, by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table, which is removed when the application ends."""
-    path = new_folder(rows.sparkSession, "scratch")
-    stored = write_table(rows, path)
-    file_system, location = hadoop_path(rows.sparkSession, path)
+def write_scratch(spark: SparkSession, writer: DataFrameWriter) -> str:
+    """Run a write into a new folder, which is removed when the application ends."""
+    path = new_folder(spark, "scratch")
+    writer.save(path)
+    file_system, location = hadoop_path(spark, path)
     file_system.deleteOnExit(location)
-    return stored
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table."""
+    spark = rows.sparkSession
+    path = write_scratch(spark, rows.write.format("parquet"))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -69,8 +76,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Deal the rows out to all cores, for work that is much larger than the rows' bytes suggest."""
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return rows.repartition(tasks, unique_column)
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Sequence) -> list:
-    """`action(item)` for a few items at once, so that no job's last tasks leave the cluster idle."""
+    """`action(item)` for a few items at once, so that no job's last tasks leave cores idle."""
     with ThreadPoolExecutor(len(items)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [run.result() for run in runs]

@@ -2,21 +2,26 @@
 
 A plain window sends each group through one task. Here a hot group is cut into consecutive slices.
 Each slice is windowed on its own and then completed with a value carried over from the other
-slices, which takes one summary row per slice. Without hot groups the plan is the plain window.
+slices, which takes one summary row per slice. All other groups go through the plain window.
+
+    by_time = ordered_groups(plays, keys=["song"], order=["second", "play_id"])
+    by_time.add(so_far=running_sum("ms"), before=previous("second")).rows()
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagcrate.functions.durations import add_known
-from tagcrate.plans.groups import HotGroups, find_hot_groups
-from tagcrate.plans.ordering import constant
+from tagcrate.functions.values import add_known, constant
+from tagcrate.plans.groups import find_hot_groups
+from tagcrate.plans.staging import materialize_measured
 from tagcrate.session import hot_group_rows
 
+_SLICE = "_slice"
 _MAX_SLICES = 8_192
 _MIN_SLICES = 4
 _SAMPLES_PER_SLICE = 16
@@ -24,7 +29,12 @@ _SAMPLES_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class WindowValue:
-    """A window function in the four steps that computing it in slices takes."""
+    """A window function in the four steps that computing it in slices takes.
+
+    `within_slice` is the function over one slice's window. `summary` aggregates a slice, given
+    its rows' positions. `across_slices` runs over the summaries of a group's slices to find what
+    each slice gets from the others, and `combine` joins that to a row's own result.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
@@ -32,6 +42,31 @@ class WindowValue:
     combine: Callable[[Column, Column], Column]
 
 
+def running_sum(value: Column | str) -> WindowValue:
+    """The sum of the non-null values up to and including the row."""
+    return _running(value, F.sum, add_known)
+
+
+def running_min(value: Column | str) -> WindowValue:
+    """The least non-null value up to and including the row."""
+    return _running(value, F.min, F.least)
+
+
+def running_max(value: Column | str) -> WindowValue:
+    """The greatest non-null value up to and including the row."""
+    return _running(value, F.max, F.greatest)
+
+
+def previous(value: Column | str) -> WindowValue:
+    """The value, which must not be null, of the row before; null for a group's first row."""
+    return _neighbour(value, F.lag, F.max_by)
+
+
+def following(value: Column | str) -> WindowValue:
+    """The value, which must not be null, of the row after; null for a group's last row."""
+    return _neighbour(value, F.lead, F.min_by)
+
+
 def _running(value: Column | str, aggregate: Callable, combine: Callable) -> WindowValue:
     def up_to(last: int, column: Column | str, window: WindowSpec) -> Column:
         return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, last))
@@ -53,88 +88,105 @@ def _neighbour(value: Column | str, offset: Callable, at_edge: Callable) -> Wind
     )
 
 
-def running_sum(value: Column | str) -> WindowValue:
-    """The sum of the non-null values up to and including the row."""
-    return _running(value, F.sum, add_known)
+@dataclass(frozen=True, eq=False)
+class OrderedGroups:
+    """The groups that stay `whole`, and the `sliced` hot ones if there are any.
 
+    Any chain of `add` and `where` shuffles the whole groups once.
+    """
 
-def running_min(value: Column | str) -> WindowValue:
-    """The least non-null value up to and including the row."""
-    return _running(value, F.min, F.least)
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    whole: DataFrame
+    sliced: DataFrame | None = None
+
+    def add(self, **values: WindowValue) -> Self:
+        """Give every row one more column for each named value."""
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        columns = {name: value.within_slice(window) for name, value in values.items()}
+        sliced = None if self.sliced is None else self._add_to_slices(values)
+        return replace(self, whole=self.whole.withColumns(columns), sliced=sliced)
+
+    def where(self, condition: Column) -> Self:
+        """Keep some rows. Values that are added later see only those."""
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
+
+    def rows(self) -> DataFrame:
+        """All rows with the values added so far."""
+        return self.whole if self.sliced is None else self.whole.union(self.sliced.drop(_SLICE))
+
+    def _add_to_slices(self, values: Mapping[str, WindowValue]) -> DataFrame:
+        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        columns = {
+            name: value.combine(value.within_slice(window), F.col("_carried")[name])
+            for name, value in values.items()
+        }
+        joined = self.sliced.join(self._carried(values), [*self.keys, _SLICE], "left")
+        return joined.withColumns(columns).select(*self.sliced.columns, *values)
+
+    def _carried(self, values: Mapping[str, WindowValue]) -> DataFrame:
+        """For every slice, what its group's other slices contribute to it."""
+        position = _position(self.order)
+        summaries = self.sliced.groupBy(*self.keys, _SLICE).agg(
+            *(value.summary(position).alias(name) for name, value in values.items())
+        )
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = (
+            value.across_slices(F.col(name), slices).alias(name) for name, value in values.items()
+        )
+        return summaries.select(*self.keys, _SLICE, F.struct(*carried).alias("_carried"))
 
 
-def running_max(value: Column | str) -> WindowValue:
-    """The greatest non-null value up to and including the row."""
-    return _running(value, F.max, F.greatest)
+def ordered_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    copies_matter: bool = True,
+) -> OrderedGroups:
+    """Group by the non-null columns `keys`, in the order of non-null integer expressions.
 
+    Rows that tie in `order` share a slice, so no cut can part the copies of a row. Unless
+    `copies_matter` to the caller's result, hot groups therefore keep only one of them.
+    """
+    hot = find_hot_groups(rows, keys)
+    if hot is None:
+        return OrderedGroups(keys, order, rows)
 
-def previous(value: Column | str) -> WindowValue:
-    """The value, which must not be null, of the row before; null for a group's first row."""
-    return _neighbour(value, F.lag, F.max_by)
+    hot_rows = rows.where(hot.includes_row)
+    stored, size = materialize_measured(
+        hot_rows if copies_matter else hot_rows.distinct(), row_count=F.count("*")
+    )
+    cuts = _choose_cuts(stored.select(_position(order)), size["row_count"])
+    sliced = stored.withColumn(_SLICE, _cuts_passed(_position(order), cuts))
+    return OrderedGroups(keys, order, rows.where(~hot.includes_row), sliced)
 
 
-def following(value: Column | str) -> WindowValue:
-    """The value, which must not be null, of the row after; null for a group's last row."""
-    return _neighbour(value, F.lead, F.min_by)
+def _position(order: Sequence[Column | str]) -> Column:
+    """A row's place in its group as one value that can be compared."""
+    return F.array(*order).cast("array<bigint>")
 
 
-class SlicedWindow:
-    """Groups by the non-null columns `keys`, in the order of non-null integer expressions.
+def _choose_cuts(positions: DataFrame, row_count: int) -> list[list[int]]:
+    """Positions that divide the rows about evenly. They affect balance, never results.
 
-    `rows` is only measured to place the cuts, so one window serves any table with similar keys.
-    Rows that tie in `order` share a slice: merge copies before calling `add`.
+    As in Spark's own range partitioning, they come from a sample of bounded size.
     """
+    wanted = math.ceil(_MIN_SLICES * row_count / hot_group_rows(positions.sparkSession))
+    slices = min(wanted, _MAX_SLICES)
+    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
+    sample = sorted(position for (position,) in positions.sample(fraction, seed=0).collect())
+    return sample[:: max(1, len(sample) // slices)]
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
-        self._keys = list(keys)
-        self._order = list(order)
-        self._position = F.array(*order).cast("array<bigint>")
-        self._hot = find_hot_groups(rows, keys)
-        self._cuts = self._choose_cuts(rows, self._hot) if self._hot else []
-
-    def add(self, rows: DataFrame, **values: WindowValue) -> DataFrame:
-        """The rows with one more column for each named value."""
-        if not self._cuts:
-            whole = Window.partitionBy(*self._keys).orderBy(*self._order)
-            return rows.withColumns({name: v.within_slice(whole) for name, v in values.items()})
-
-        slice_keys = [*self._keys, "_slice"]
-        number = F.when(self._hot.includes_row, self._cuts_passed()).otherwise(0)
-        sliced = rows.withColumn("_slice", number)
-        within = Window.partitionBy(*slice_keys).orderBy(*self._order)
-        completed = {
-            name: value.combine(value.within_slice(within), F.col("_carried")[name])
-            for name, value in values.items()
-        }
-        carried = sliced.join(self._carried(sliced, values), slice_keys, "left")
-        return carried.withColumns(completed).select(*rows.columns, *values)
-
-    def _carried(self, sliced: DataFrame, values: dict[str, WindowValue]) -> DataFrame:
-        """For every slice of a hot group, what the group's other slices contribute to it."""
-        summaries = (
-            sliced.where(self._hot.includes_row)
-            .groupBy(*self._keys, "_slice")
-            .agg(*(value.summary(self._position).alias(name) for name, value in values.items()))
-        )
-        slices = Window.partitionBy(*self._keys).orderBy("_slice")
-        carried = (v.across_slices(F.col(name), slices).alias(name) for name, v in values.items())
-        return summaries.select(*self._keys, "_slice", F.struct(*carried).alias("_carried"))
-
-    def _choose_cuts(self, rows: DataFrame, hot: HotGroups) -> list[list[int]]:
-        """Positions that divide the hot rows about evenly. They affect balance, never results."""
-        wanted = math.ceil(_MIN_SLICES * hot.rows / hot_group_rows(rows.sparkSession))
-        fraction = min(1.0, min(wanted, _MAX_SLICES) * _SAMPLES_PER_SLICE / hot.rows)
-        positions = rows.where(hot.includes_row).select(self._position).sample(fraction, seed=0)
-        sample = sorted(position for (position,) in positions.collect())
-        return sample[:: max(1, len(sample) // min(wanted, _MAX_SLICES))]
-
-    def _cuts_passed(self) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-        cuts = constant(self._cuts, "array<array<bigint>>")
-        strides = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            is_passed = F.get(cuts, passed + stride - 1) <= self._position
-            return F.when(is_passed, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+def _cuts_passed(position: Column, cuts: list[list[int]]) -> Column:
+    """The number of cuts at or before the position, by binary search."""
+    all_cuts = constant(cuts, "array<array<bigint>>")
+    strides = [1 << bit for bit in range(len(cuts).bit_length(), -1, -1)]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_passed = F.get(all_cuts, passed + stride - 1) <= position
+        return F.when(is_passed, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -8,6 +8,7 @@ scrape of several roots repeats its header for each.
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tagcrate.functions.paths import base_name
 from tagcrate.functions.tags import typed_numbers
 from tagcrate.functions.text import empty_to_null
 from tagcrate.schema import FLAT_COLUMNS, FLAT_SCHEMA, FLAT_TEXT_SCHEMA
@@ -23,7 +24,10 @@ _SOUND_LINE = rf"\A{_SOUND_FIELD}(?:\t{_SOUND_FIELD})*+\z"
 _HEADER = TAB.join(FLAT_COLUMNS)
 
 # A scrape that comes in parts is a folder `scrape=x<its name in hex>`, which any file system takes.
-_PARTS_FOLDER = r"/scrape=x([0-9A-F]*)/[^/]*\z"
+_PARTS_FOLDER = "scrape=x"
+
+# By default a lone carriage return inside a tag would end a line too.
+_LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str) -> None:
@@ -68,22 +72,29 @@ def read_scrape(
 
 def read_scrape_lines(spark: SparkSession, path: str) -> DataFrame:
     """`scrape_file` and `line_text` for every line of the files at or below `path`."""
-    return _named_lines(spark.read.text(path, recursiveFileLookup=True))
+    return _named_lines(spark.read.text(path, **_LINE_OPTIONS))
 
 
 def stream_scrape_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`read_scrape_lines` as a stream of the files that arrive in a folder."""
     reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return _named_lines(reader.text(folder, recursiveFileLookup=True))
+    return _named_lines(reader.text(folder, **_LINE_OPTIONS))
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    folder_name = F.unhex(F.regexp_extract(path, _PARTS_FOLDER, 1)).cast("string")
-    # Spark gives the name as in a URI, where a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    name = F.when(path.rlike(_PARTS_FOLDER), folder_name).otherwise(file_name)
-    return text.select(name.alias("scrape_file"), F.col("value").alias("line_text"))
+    line = F.col("value")
+    without_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    name = _scrape_name(F.col("_metadata.file_path"))
+    return text.select(name.alias("scrape_file"), without_end.alias("line_text"))
+
+
+def _scrape_name(uri: Column) -> Column:
+    """The name of the file, or that of the scrape if the file is one of its parts."""
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    scrape = F.unhex(F.substring_index(folder, _PARTS_FOLDER, -1)).cast("string")
+    # In a URI's path a plus sign stands for itself, not for a space.
+    file_name = F.url_decode(F.replace(base_name(uri), F.lit("+"), F.lit("%2B")))
+    return F.when(folder.startswith(_PARTS_FOLDER), scrape).otherwise(file_name)
 
 
 def scrape_files_writer(lines: DataFrame) -> DataFrameWriter:
@@ -92,7 +103,8 @@ def scrape_files_writer(lines: DataFrame) -> DataFrameWriter:
     A scrape whose lines lie in several partitions comes out as several parts.
     """
     folder = F.concat(F.lit("x"), F.hex("scrape_file")).alias("scrape")
-    return lines.select(folder, "line_text").write.partitionBy("scrape").format("text")
+    writer = lines.select(folder, "line_text").write.partitionBy("scrape")
+    return writer.format("text").option("lineSep", "\r\n")
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -104,7 +116,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 
 def check_records(lines: DataFrame) -> DataFrame:
-    """Like `parse_records`, but keeps `line_text` and adds the `reason` to refuse a line, if any."""
+    """Like `parse_records`, but keeps `line_text` and adds any `reason` to refuse the line."""
     numbers = typed_numbers()
     line = F.col("line_text")
     faults = {
@@ -118,7 +130,7 @@ def check_records(lines: DataFrame) -> DataFrame:
 
 
 def _is_record(line: Column) -> Column:
-    return (line != _HEADER) & line.rlike(r"[^ \t]")
+    return (line != _HEADER) & (F.ltrim(line, F.lit(" \t")) != "")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed `line_text` of JSON-lines files."""
-    return spark.read.text(path).select(F.col("value").alias("line_text"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line_text"))
 
 
 def parse_documents(lines: DataFrame, songs_key: str = "songs") -> DataFrame:
@@ -48,14 +48,14 @@ def parse_documents(lines: DataFrame, songs_key: str = "songs") -> DataFrame:
     Exports of untyped scrapes hold their numbers as strings, so all numbers are read as text;
     apply `typed_numbers` after flattening. The lists under `songs_key` are named `songs`.
     """
-    document = F.col("_document")
     # Unlike a projection, a generator is not copied into later filters, so a line is parsed once.
     parsed = lines.withColumn("_parsed", F.explode(F.array(_with_end_mark(songs_key))))
     is_whole = (F.size("_parsed") == 2) & (F.get("_parsed", 1)["artist"] == _END_MARK)
     as_songs = f"struct<{document_schema(numbers_as_text=True)}>"
-    return parsed.withColumn("_document", F.when(is_whole, F.get("_parsed", 0)).cast(as_songs)).select(
+    document = F.when(is_whole, F.get("_parsed", 0)).cast(as_songs)
+    return parsed.withColumn("_document", document).select(
         *lines.columns,
-        document.isNotNull().alias("is_document"),
+        F.isnotnull("_document").alias("is_document"),
         "_document.artist",
         "_document.albums",
     )

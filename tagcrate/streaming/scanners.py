@@ -3,14 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcrate.operators.changes import (
-    MOVE_TOLERANCE_US,
-    is_relocation,
-    match_removals,
-    merge_sessions,
-    session_pieces,
-)
+from tagcrate.operators.moves import MOVE_TOLERANCE_US, is_relocation, match_removals
 from tagcrate.operators.rules import RuleSet
+from tagcrate.operators.scan_sessions import merge_sessions, session_pieces
 from tagcrate.operators.validation import TAG_RULES
 from tagcrate.sources.stored import StoredTable, combined
 from tagcrate.streaming.base import TableJob, cached, in_range_of
@@ -96,10 +91,8 @@ class MoveVerdicts(TableJob):
             nearby = in_range_of(changes, "scanned_us", MOVE_TOLERANCE_US)
             old_moves = self._verdicts.read(before=version).where(nearby).select(*self._MOVE)
             old_removals = self._removals.read(before=version).where(nearby)
-            matched = match_removals(
-                changes.where("NOT removed").select(*self._MOVE).union(old_moves).distinct(),
-                removals.union(old_removals).distinct(),
-            )
+            moves = changes.where("NOT removed").select(*self._MOVE)
+            matched = match_removals(moves.union(old_moves), removals.unionByName(old_removals))
             self._verdicts.commit(self._decided(matched), version)
             self._removals.commit(removals.join(old_removals, "change_id", "left_anti"), version)
 

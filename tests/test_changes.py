@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from tagcrate.operators import changes as log
+from tagcrate.operators.changes import tag_history
+from tagcrate.operators.moves import follow_moves, match_removals
+from tagcrate.operators.scan_sessions import merge_sessions, session_pieces
 from tests.helpers import change, changes, rows_of
 from tests.odd_tables import START
 
@@ -12,7 +14,7 @@ def second(name: str):
 
 
 def test_a_version_lasts_through_idle_changes_and_ends_at_the_first_removal():
-    history = log.tag_history(
+    history = tag_history(
         changes(
             change(1, 10, genre=None),
             change(2, 20, genre=None),
@@ -30,7 +32,7 @@ def test_a_version_lasts_through_idle_changes_and_ends_at_the_first_removal():
 def test_moves_merge_and_return_but_never_go_back_in_time():
     moves = [("b", "z"), ("a", "b"), ("x", "b"), ("b", "b"), ("b", "a")]
     rows = [change(n, 0, moved_from=old, filename=new) for n, (old, new) in enumerate(moves)]
-    assert sorted(rows_of(log.follow_moves(changes(*rows)))) == [
+    assert sorted(rows_of(follow_moves(changes(*rows)))) == [
         (0, "b", "z", 1),
         (1, "a", "a", 3),
         (2, "x", "a", 3),
@@ -39,18 +41,29 @@ def test_moves_merge_and_return_but_never_go_back_in_time():
     ]
 
 
+def test_a_log_that_reuses_change_ids_cannot_multiply_the_chains():
+    rows = [
+        change(n, second + 2 * n, moved_from=str(n), filename=str(n + 1))
+        for n in range(40)
+        for second in (0, 1)
+    ]
+    assert sorted(rows_of(follow_moves(changes(*rows)))) == [
+        (n, str(n), "40", 40 - n) for n in range(40)
+    ]
+
+
 def test_a_removal_matches_up_to_exactly_ten_minutes_either_way():
     offsets = [-600.001, -600, 0, 600, 600.001]
     moves = [change(n, 1_000 + offset, moved_from="old") for n, offset in enumerate(offsets)]
     removals = [change(n, 1_000, filename="old", removed=True) for n in (21, 20)]
     timed = changes(*moves, *removals).withColumn("scanned_us", F.unix_micros("scanned_at"))
-    matched = log.match_removals(timed.where("NOT removed"), timed.where("removed"))
+    matched = match_removals(timed.where("NOT removed"), timed.where("removed"))
     found = dict(rows_of(matched.select("change_id", "removal_id")))
     assert found == {0: None, 1: 20, 2: 20, 3: 20, 4: None}
 
 
 def test_only_a_pause_of_more_than_half_an_hour_ends_a_session():
     seen = changes(*(change(n, at) for n, at in enumerate([0, 1_800, 3_600, 5_401])))
-    sessions = log.merge_sessions(log.session_pieces(seen))
+    sessions = merge_sessions(session_pieces(seen))
     spans = sessions.select(second("started_at"), second("ended_at"), "changes")
     assert sorted(rows_of(spans)) == [(0, 3_600, 3), (5_401, 5_401, 1)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.plans import ordering, staging, windows
 from tagcrate.plans.graphs import connected_components, follow_links
-from tagcrate.plans.groups import find_hot_groups, latest, most_frequent
+from tagcrate.plans.groups import find_hot_groups, for_sketching, latest, most_frequent
 from tagcrate.plans.joins import lookup, tiled_join
 from tagcrate.session import HOT_GROUP_ROWS
 from tests.helpers import bag, data_files, final_plan, rows_of, table
@@ -42,14 +42,14 @@ def largest_share(rows) -> float:
 
 def test_sliced_window_equals_the_plain_window_but_spreads_the_hot_key(configure, skewed):
     configure({HOT_GROUP_ROWS: 500, **FIXED_PARTITIONS})
-    sliced = windows.SlicedWindow(skewed, ["key"], ["time", "id"]).add(
-        skewed,
+    in_order = windows.ordered_groups(skewed, ["key"], ["time", "id"])
+    sliced = in_order.add(
         total=windows.running_sum("value"),
         least=windows.running_min("value"),
         most=windows.running_max("value"),
         before=windows.previous("id"),
         after=windows.following("id"),
-    )
+    ).rows()
     whole = Window.partitionBy("key").orderBy("time", "id")
     functions = [F.sum("value"), F.min("value"), F.max("value"), F.lag("id"), F.lead("id")]
     plain = skewed.select("*", *(function.over(whole) for function in functions))
@@ -59,6 +59,38 @@ def test_sliced_window_equals_the_plain_window_but_spreads_the_hot_key(configure
     assert largest_share(staging.checkpoint(sliced)) < 0.25
 
 
+def test_later_window_values_see_only_the_rows_that_were_kept(configure, skewed):
+    configure({HOT_GROUP_ROWS: 500})
+    is_kept = (F.col("time") != F.col("before")) & ~F.col("time").between(10, 40)
+    in_order = windows.ordered_groups(skewed, ["key"], ["time", "id"])
+    chained = (
+        in_order.add(before=windows.previous("time"))
+        .where(is_kept)
+        .add(after=windows.following("id"))
+    )
+    whole = Window.partitionBy("key").orderBy("time", "id")
+    plain = (
+        skewed.withColumn("before", F.lag("time").over(whole))
+        .where(is_kept)
+        .withColumn("after", F.lead("id").over(whole))
+    )
+    assert bag(chained.rows()) == bag(plain)
+    assert final_plan(chained.whole).count("Exchange") == 1
+
+
+def test_only_hot_groups_lose_their_copies_and_only_on_request(configure):
+    configure({HOT_GROUP_ROWS: 5})
+    rows = table([(1, 7)] * 9 + [(2, 7)] * 2, "key int, time int")
+    assert bag(windows.ordered_groups(rows, ["key"], ["time"]).rows()) == bag(rows)
+    thinned = windows.ordered_groups(rows, ["key"], ["time"], copies_matter=False)
+    assert bag(thinned.rows()) == {(1, 7): 1, (2, 7): 2}
+
+
+def test_sketches_to_merge_do_not_grow_with_the_input_splits(spark):
+    rows = for_sketching(spark.range(10, numPartitions=50_000))
+    assert rows.rdd.getNumPartitions() == 4_096
+
+
 def test_only_groups_above_the_limit_are_hot(configure, skewed):
     assert find_hot_groups(skewed, ["key"]) is None
     configure({HOT_GROUP_ROWS: 500})

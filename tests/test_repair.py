@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from tagcrate.operators import aliases, duplicates, repair
+from tagcrate.operators import aliases, duplicates, repair, similarity
 from tagcrate.schema import FLAT_COLUMNS
 from tagcrate.sources.tables import read_table
 from tests.helpers import bag, flat, rows_of, song
@@ -55,6 +55,6 @@ def test_similar_albums_are_exactly_those_that_comparing_all_pairs_finds():
         and 10 * len(albums[a] & albums[b]) >= 7 * len(albums[a] | albums[b])
     ]
     songs = flat(*(song(album=name, title=f"T{n}") for name in albums for n in albums[name]))
-    found = duplicates.similar_albums(songs).select("album_a", "album_b", "shared")
+    found = similarity.similar_albums(songs).select("album_a", "album_b", "shared")
     assert len(expected) > 300
     assert sorted(rows_of(found)) == expected
