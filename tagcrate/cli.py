@@ -5,7 +5,7 @@ table or JSON export, and `tagcrate job` runs any ready-made job on a data folde
 """
 
 import argparse
-import os
+import inspect
 import sys
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tagcrate import commands
 from tagcrate.jobs import catalog
-from tagcrate.operators.scraping import scraped_tags, with_recorded_filename
+from tagcrate.operators.scraping import scrape_files
 from tagcrate.operators.validation import TAG_RULES
 from tagcrate.plans.staging import write_table
 from tagcrate.session import build_session
@@ -90,29 +90,13 @@ def scrape_main(arguments: Sequence[str]) -> None:
     parser.add_argument("--separator", choices=_SEPARATORS, default="comma")
     options = parser.parse_args(arguments)
 
-    spark = build_session()
-    if any("://" in root for root in options.roots):
-        reads = audio.read_audio_objects(spark, options.roots)
-    else:
-        reads = audio.read_audio_folders(spark, [os.path.abspath(root) for root in options.roots])
-    scrape = with_recorded_filename(scraped_tags(reads, "path"))
+    scrape = scrape_files(audio.read_audio(build_session(), options.roots))
     write_delimited(scrape, options.output, _SEPARATORS[options.separator])
 
 
 def job_main(arguments: Sequence[str]) -> None:
     """Run one job on the tables of a data folder, and print the start of its result."""
-    parser = argparse.ArgumentParser(
-        prog="tagcrate job",
-        description=job_main.__doc__,
-        epilog=_job_list(),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    add = parser.add_argument
-    add("name", choices=catalog.JOBS, metavar="name", help="one of the jobs below")
-    add("data_dir", help="folder with the input tables, each as <table>.parquet")
-    add("-o", "--output", help="folder for what the job writes; give it again to resume")
-    add("--result", help="new folder for the whole result, as Parquet")
-    add("--rows", type=int, default=20, help="rows of the result to print; default: 20")
+    parser = _job_parser()
     options = parser.parse_args(arguments)
     job = catalog.JOBS[options.name]
     if options.output and not catalog.writes_output(job):
@@ -126,6 +110,23 @@ def job_main(arguments: Sequence[str]) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _job_parser() -> argparse.ArgumentParser:
+    verbatim = {"formatter_class": argparse.RawDescriptionHelpFormatter}
+    parser = argparse.ArgumentParser(
+        prog="tagcrate job", description=job_main.__doc__, epilog=_job_list(), **verbatim
+    )
+    names = parser.add_subparsers(
+        dest="name", metavar="name", required=True, help="a job below; add --help to read about it"
+    )
+    for name, job in catalog.JOBS.items():
+        add = names.add_parser(name, description=inspect.getdoc(job), **verbatim).add_argument
+        add("data_dir", help="folder with the input tables, each as <table>.parquet")
+        add("-o", "--output", help="folder for what the job writes, if anything")
+        add("--result", help="new folder for the whole result, as Parquet")
+        add("--rows", type=int, default=20, help="rows of the result to print; default: 20")
+    return parser
+
+
 def _job_list() -> str:
     lines = []
     for group in catalog.GROUPS:

@@ -1,16 +1,16 @@
 """The entry point: read a collection from one source and run commands on it."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcrate.functions.tags import typed_numbers
 from tagcrate.operators import nesting, reports
-from tagcrate.operators.star import SONGS, star_schema
+from tagcrate.operators.star import normalize, star_schema
 from tagcrate.operators.validation import list_violations
-from tagcrate.plans.staging import materialize, new_folder, write_table
+from tagcrate.plans.staging import materialize, measured, new_folder, write_table
 from tagcrate.sources import documents
 from tagcrate.sources.database import DEFAULT_TABLE, Database
 from tagcrate.sources.delimited import TAB, read_scrape
@@ -22,6 +22,22 @@ DEFAULT_INPUTS = {"csv": "scrape.tsv", "postgres": DEFAULT_TABLE, "json": "expor
 EXPORT = "generate-json"
 NESTED_TOTALS = "nested-totals"
 
+# The reports of each command, as functions of the flat table.
+_REPORTS = {
+    "stats": {"collection_stats": reports.collection_stats},
+    "show": {"star_preview": lambda flat: reports.star_preview(star_schema(flat))},
+    "validations": {"validate_tags": list_violations},
+    "extended-stats": {
+        "album_track_counts": reports.album_track_counts,
+        "album_size_histogram": reports.album_size_histogram,
+    },
+    "windowed-aggs": {
+        "album_running_times": lambda flat: reports.album_running_times(normalize(flat))
+    },
+    NESTED_TOTALS: {"nested_album_totals": nesting.album_times},
+}
+_SINGLE_PASS_STEPS = (["stats"], [NESTED_TOTALS])
+
 
 @dataclass(frozen=True)
 class Request:
@@ -83,19 +99,18 @@ class Delivery:
 
 def run(spark: SparkSession, request: Request) -> list[Delivery]:
     """Run the request's commands and return what they wrote, in order."""
-    # Text is parsed, and a database read, only once. Each command then scans just its columns.
-    flat = materialize(read_source(spark, request))
+    flat = read_source(spark, request)
+    if request.steps not in _SINGLE_PASS_STEPS:
+        # Text is parsed, and a database read, only once. Each pass then scans just its columns.
+        flat = materialize(flat)
     folder = request.report_path or new_folder(spark, "reports")
-    star = star_schema(flat)
     deliveries = []
     for command in request.steps:
         if command == EXPORT:
             deliveries.append(_export(flat, request))
-        for name, report in _reports(command, flat, star):
-            path = f"{folder}/{name}"
-            counted, size = _counting(report)
-            written = write_table(counted, path)
-            deliveries.append(Delivery(command, name, path, size.get["rows"], written))
+        else:
+            for name, report in _REPORTS[command].items():
+                deliveries.append(_deliver(report(flat), command, name, f"{folder}/{name}"))
     return deliveries
 
 
@@ -112,37 +127,18 @@ def read_source(spark: SparkSession, request: Request) -> DataFrame:
     )
 
 
-def _reports(
-    command: str, flat: DataFrame, star: dict[str, DataFrame]
-) -> Iterator[tuple[str, DataFrame]]:
-    if command == "stats":
-        yield "collection_stats", reports.collection_stats(flat)
-    elif command == "show":
-        yield "star_preview", reports.star_preview(star)
-    elif command == "validations":
-        yield "validate_tags", list_violations(flat)
-    elif command == "extended-stats":
-        track_counts = reports.album_track_counts(flat)
-        yield "album_track_counts", track_counts
-        yield "album_size_histogram", reports.album_size_histogram(track_counts)
-    elif command == "windowed-aggs":
-        yield "album_running_times", reports.album_running_times(star[SONGS])
-    elif command == NESTED_TOTALS:
-        yield "nested_album_totals", nesting.album_times(flat)
+def _deliver(report: DataFrame, command: str, name: str, path: str) -> Delivery:
+    counted, size = measured(report, row_count=F.count("*"))
+    written = write_table(counted, path)
+    return Delivery(command, name, path, size.get["row_count"], written)
 
 
 def _export(flat: DataFrame, request: Request) -> Delivery:
     spark = flat.sparkSession
     path = request.output_path or new_folder(spark, "export")
     nested = nesting.nest_artists(nesting.for_export(flat), songs_key=request.songs_key)
-    counted, size = _counting(nested)
-    documents.write_documents(counted, path, single_file=request.single_file)
-    # The parts of an artist too large for one line count as one document.
-    artists = flat.select("artist").distinct().count() if "part" in nested.columns else None
-    lines = documents.read_lines(spark, path)
-    return Delivery(EXPORT, "documents", path, artists or size.get["rows"], lines)
-
-
-def _counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    size = Observation()
-    return rows.observe(size, F.count("*").alias("rows")), size
+    count = documents.write_documents(nested, path, single_file=request.single_file)
+    if "part" in nested.columns:
+        # The parts of an artist too large for one line count as one document.
+        count = flat.select("artist").distinct().count()
+    return Delivery(EXPORT, "documents", path, count, documents.read_lines(spark, path))

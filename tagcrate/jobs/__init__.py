@@ -3,4 +3,7 @@
 Every job takes `(spark, data_dir)` and returns a DataFrame. A job that writes also takes an
 `output` folder, by default a new one in the shared folder. Streams and updates resume when given
 the same `output` again; the other jobs refuse to overwrite it.
+
+Unless a job says otherwise, repeated rows count each time, text is compared exactly, empty text is
+a value like any other, and an album is a pair of a non-null artist and a non-null album title.
 """

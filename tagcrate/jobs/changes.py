@@ -1,4 +1,7 @@
-"""Jobs that apply and explain the change log."""
+"""Jobs that apply and explain the change log.
+
+Of a file's changes, the one that was seen last decides, whenever it arrived.
+"""
 
 from functools import reduce
 
@@ -15,7 +18,11 @@ from tagcrate.sources.tables import read_table
 
 
 def merge_tag_changes(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Store the flat table, merge the logged changes into it and return the result."""
+    """Bring the stored flat table up to date without scraping again.
+
+    The first run stores `flat_tags` in `output`, and every run merges `tag_changes` into it as one
+    commit. Returns the whole table: the flat columns, and the `change_id` of a changed file.
+    """
     collection = StoredCollection(spark, output or new_folder(spark, "collection"))
     collection.create(read_table(spark, data_dir, "flat_tags"))
     collection.merge(read_table(spark, data_dir, "tag_changes"))
@@ -23,7 +30,12 @@ def merge_tag_changes(spark: SparkSession, data_dir: str, output: str = "") -> D
 
 
 def upsert_id_tables(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Store the three id tables, add the names that changes brought, and return all their pairs."""
+    """Add newly seen artists, albums and genres to the stored id tables.
+
+    The first run stores the id tables of `flat_tags` below `output`, and every run adds what is new
+    in `tag_changes`. Nothing is removed, so ids in use stay valid. Returns `dataset`, `id`, `name`
+    and, for an added name, the first change that had it as `added_by`.
+    """
     output = output or new_folder(spark, "id-tables")
     flat = read_table(spark, data_dir, "flat_tags")
     log = read_table(spark, data_dir, "tag_changes")
@@ -39,7 +51,12 @@ def upsert_id_tables(spark: SparkSession, data_dir: str, output: str = "") -> Da
 
 
 def refresh_nested_export(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Export the collection, rebuild the documents that changes affect, and summarise them all."""
+    """Update a stored JSON export, rebuilding only the artists that changes touch.
+
+    The first run exports `flat_tags` below `output`, and every run adds a complete new version with
+    `tag_changes` applied. Returns each `artist` in it with its `albums`, `songs` and `total_ms`,
+    and whether it has been `affected` since the first export.
+    """
     export = StoredExport(spark, output or new_folder(spark, "export"))
     export.create(read_table(spark, data_dir, "flat_tags"))
     export.refresh(read_table(spark, data_dir, "tag_changes"))
@@ -49,11 +66,20 @@ def refresh_nested_export(spark: SparkSession, data_dir: str, output: str = "")
 
 
 def tag_history(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write every version of each file's tags with the period in which it held."""
+    """Keep every version of each file's tags, so that a bad edit can be traced.
+
+    Writes to `output` and returns one row for each of the `tag_changes` that gave a file new tags:
+    `change_id`, `version` from 1, `valid_from`, `valid_to` and the flat columns. `valid_to` is null
+    while the version holds.
+    """
     history = changes.tag_history(read_table(spark, data_dir, "tag_changes"))
     return write_table(history, output or new_folder(spark, "tag-history"))
 
 
 def follow_file_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each moved file ended up, so that names in old reports can still be found."""
+    """Tell where each moved file ended up, so that names in old reports can be found.
+
+    Returns the `change_id` and `moved_from` of each move in `tag_changes`, with the
+    `final_filename` after all later moves and the number of `hops`, this one included.
+    """
     return moves.follow_moves(read_table(spark, data_dir, "tag_changes"))

@@ -8,7 +8,12 @@ from tagcrate.sources.tables import read_table
 
 
 def predict_missing_genre(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Suggest genres for unlabelled and held-out albums; `accuracy` tells how far to trust them."""
+    """Suggest a genre for each album that has none.
+
+    Learns from the albums of `flat_tags` that have one, except three in sixteen that are held out.
+    Writes the `model`, the `suggestions` and the held-out `accuracy` below `output`. Returns
+    `artist`, `album`, `actual_genre` and `predicted_genre` for unlabelled and held-out albums.
+    """
     output = output or new_folder(spark, "genre-model")
     suggested = genres.suggest_genres(read_table(spark, data_dir, "flat_tags"), f"{output}/model")
     suggestions = write_table(suggested, f"{output}/suggestions")
@@ -17,7 +22,12 @@ def predict_missing_genre(spark: SparkSession, data_dir: str, output: str = "")
 
 
 def predict_missing_year(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Suggest years for undated and held-out albums; `error` tells how far to trust them."""
+    """Suggest a release year for each album that has no valid one.
+
+    Learns from the dated albums of `flat_tags`, except three in sixteen that are held out. Writes
+    the `model`, the `suggestions` and the held-out `error` below `output`. Returns `artist`,
+    `album`, `actual_year` and `predicted_year` for undated and held-out albums.
+    """
     output = output or new_folder(spark, "year-model")
     suggested = years.suggest_years(read_table(spark, data_dir, "flat_tags"), f"{output}/model")
     suggestions = write_table(suggested, f"{output}/suggestions")
@@ -26,7 +36,11 @@ def predict_missing_year(spark: SparkSession, data_dir: str, output: str = "") -
 
 
 def cluster_artists(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Sort artists into eight groups by their mix of genres, and write each group's centre."""
+    """Sort the artists into eight groups with a similar mix of genres, for browsing.
+
+    Writes each group's mean share of every genre to `output`. Returns each `artist` of `flat_tags`
+    with at least five `songs` that have a genre, and its `cluster` from 0.
+    """
     profiles = materialize(clusters.genre_profiles(read_table(spark, data_dir, "flat_tags")))
     members = clusters.cluster_profiles(profiles)
     centres = clusters.cluster_centres(profiles, members)
@@ -35,7 +49,12 @@ def cluster_artists(spark: SparkSession, data_dir: str, output: str = "") -> Dat
 
 
 def score_suspect_tags(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Rank the files that pass every rule but look mistagged, and write what counts as usual."""
+    """Rank the files that pass every rule but look mistagged.
+
+    Writes the usual numbers of each genre in `flat_tags` to `output`. Returns the `filename` of
+    each file that departs from its genre or folder, or has a blank or placeholder tag, with its
+    `score` in bits of surprise, the strongest `reason` and its `rank` from 1.
+    """
     flat = read_table(spark, data_dir, "flat_tags")
     norms = write_table(suspects.genre_norms(flat), output or new_folder(spark, "genre-norms"))
     return suspects.rank_suspects(flat, norms)

@@ -1,30 +1,42 @@
-"""Jobs that load, convert and cross-check delimited scrapes."""
+"""Jobs that load, convert and cross-check delimited scrapes.
+
+`tagcrate.sources.delimited` describes the format. Headers and blank lines are never records.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcrate.operators.comparing import compare_scrapes
-from tagcrate.plans.staging import materialize, new_folder, write_split, write_table
+from tagcrate.plans.staging import materialize, new_folder, write_scratch, write_split, write_table
 from tagcrate.sources import delimited
 from tagcrate.sources.delimited import COMMA, TAB
 from tagcrate.sources.tables import read_table
 
 
 def unpack_scrapes(spark: SparkSession, data_dir: str) -> str:
-    """Restore the scrape files archived in `tsv_lines` to a new folder, and return its path."""
-    folder = new_folder(spark, "scrape-files")
-    delimited.scrape_files_writer(read_table(spark, data_dir, "tsv_lines")).save(folder)
-    return folder
+    """Restore the scrape files archived in `tsv_lines` to a scratch folder, and return its path."""
+    lines = read_table(spark, data_dir, "tsv_lines")
+    return write_scratch(spark, delimited.scrape_files_writer(lines))
 
 
 def load_tsv_typed(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Load the scrape files into a typed table, whatever is wrong with single values."""
+    """Load the scrape files into a typed table, whatever is wrong with single values.
+
+    Every record in the files of `tsv_lines` gives a row; a missing field or an unreadable number
+    is null. Writes `scrape_file` and the flat columns to `output`, and returns that table.
+    """
     lines = delimited.read_scrape_lines(spark, unpack_scrapes(spark, data_dir))
     return write_table(delimited.parse_records(lines), output or new_folder(spark, "records"))
 
 
 def quarantine_bad_tsv_lines(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Load only the sound lines, quarantine the others with their text, and return the reasons."""
+    """Load only the sound lines of the scrape files, and set the others aside.
+
+    The records of `tsv_lines` go typed to `destination=accepted` below `output`, or with their raw
+    text to `destination=quarantine`. Returns the `line_id`, `scrape_file` and first `reason` of
+    each refused line: `quoting`, `field_count`, `bad_track`, `bad_year`, `bad_length` or
+    `no_filename`.
+    """
     checked = delimited.check_records(read_table(spark, data_dir, "tsv_lines"))
     is_refused = F.col("reason").isNotNull()
     routing = {
@@ -37,7 +49,12 @@ def quarantine_bad_tsv_lines(spark: SparkSession, data_dir: str, output: str = "
 
 
 def convert_csv_to_tsv(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write the table as the scraper's CSV, convert that to TSV, and return what the TSV holds."""
+    """Write the collection as CSV, and convert those files to TSV.
+
+    A scrape comes with commas, while reports read tabs. Writes `flat_tags` to `csv` below `output`
+    and that to `tsv`, and returns the rows of the latter. They equal the input, except that empty
+    text has become null.
+    """
     output = output or new_folder(spark, "converted")
     delimited.write_delimited(read_table(spark, data_dir, "flat_tags"), f"{output}/csv", COMMA)
     delimited.convert_delimited(spark, f"{output}/csv", f"{output}/tsv")
@@ -45,6 +62,12 @@ def convert_csv_to_tsv(spark: SparkSession, data_dir: str, output: str = "") ->
 
 
 def cross_check_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files on which the newer scrape and the loaded table differ."""
-    records = materialize(delimited.parse_records(read_table(spark, data_dir, "tsv_lines")))
+    """List the files on which a newer scrape and the loaded table differ.
+
+    Compares `tsv_lines` with those roots of `flat_tags` that it covers. Returns `filename`, a
+    `status` of `added`, `missing` or `changed`, and how many different rows the file has on either
+    side, as `old_versions` and `new_versions`.
+    """
+    lines = read_table(spark, data_dir, "tsv_lines").select("line_text")
+    records = materialize(delimited.parse_records(lines))
     return compare_scrapes(read_table(spark, data_dir, "flat_tags"), records)

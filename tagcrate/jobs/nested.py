@@ -1,4 +1,8 @@
-"""Jobs that write, read and combine nested artist documents."""
+"""Jobs that write, read and combine nested artist documents.
+
+A document holds an artist's album entries, one for each album and year, and an entry its songs.
+`tagcrate.operators.nesting` tells what happens to an artist too large for one document.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +16,23 @@ from tagcrate.sources.tables import read_table
 
 
 def nest_albums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An album table with each album's songs in playing order."""
+    """Build an album table with each album's songs in playing order.
+
+    Returns `artist`, `album`, `year` and the list of `songs`. Every row of `flat_tags` is in
+    exactly one list, so singles and songs without an artist have rows with null keys.
+    """
     return nesting.nest_albums(nesting.for_export(read_table(spark, data_dir, "flat_tags")))
 
 
 def export_nested_json(
     spark: SparkSession, data_dir: str, output: str = "", *, single_file: bool = False
 ) -> DataFrame:
-    """Write one JSON document for each artist, and return the songs of the written files."""
+    """Export the collection as JSON lines, one document for each artist.
+
+    Writes `flat_tags` to the new folder `output`, as one file if `single_file` is set. Returns the
+    songs as read back: their flat columns, the number of entries in their document as `doc_albums`
+    and that of songs in their entry as `entry_songs`.
+    """
     output = output or new_folder(spark, "export")
     nested = nesting.nest_artists(nesting.for_export(read_table(spark, data_dir, "flat_tags")))
     documents.write_documents(nested, output, single_file=single_file)
@@ -27,24 +40,41 @@ def export_nested_json(
 
 
 def nested_album_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of songs and the playing time of each album in nested documents."""
+    """Total the songs and playing time of each album in nested documents.
+
+    Returns `artist`, `album` and `year` with `nbrTracks` and, in minutes and seconds, `totalTime`.
+    An album that is spread over several documents of `artist_docs` gets one row.
+    """
     return nesting.album_times(nesting.flatten(read_table(spark, data_dir, "artist_docs")))
 
 
 def nested_track_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each album entry's track numbers, and whether it is stored in playing order."""
+    """Tell whether each album entry is stored in playing order.
+
+    Other exporters do not sort their lists. Returns the `artist`, `album` and `year` of each entry
+    with songs in `artist_docs`, its `track_numbers` as stored, whether they are `in_order`, and
+    its `total_ms`.
+    """
     return nesting.track_numbers(read_table(spark, data_dir, "artist_docs"))
 
 
 def nested_source_report(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write the violations in nested documents, and return their counts and the collection's."""
+    """Count and validate nested documents, as is done for the flat table.
+
+    Writes the violations among the songs of `artist_docs` to `output`. Returns `measure` and
+    `value` for the three counts of `collection_stats` and for each built-in rule.
+    """
     songs = nesting.flatten(read_table(spark, data_dir, "artist_docs"))
     validation.list_violations(songs).write.parquet(output or new_folder(spark, "violations"))
     return validation.health_measures(songs)
 
 
 def merge_artist_docs(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write one document for each artist without repeated songs; tell what each album kept."""
+    """Merge overlapping exports into one document for each artist, without repeats.
+
+    Writes the merged `artist_docs` to `output`. Returns the `artist`, `album` and `year` of each
+    written entry, with the `songs` that it kept, the repeats `dropped` and its `total_ms`.
+    """
     exports = read_table(spark, data_dir, "artist_docs")
     merged = nesting.nest_artists(nesting.flatten(exports), distinct=True)
     written = write_table(merged, output or new_folder(spark, "merged-documents"))
@@ -52,18 +82,31 @@ def merge_artist_docs(spark: SparkSession, data_dir: str, output: str = "") -> D
 
 
 def compare_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each album, how many titles this collection or the other ones lack."""
+    """Tell for each album how many titles this collection or the others lack.
+
+    Returns `artist` and `album` with the numbers of different titles `in_both`, `only_flat` for
+    those that only `flat_tags` has, and `only_nested` for those that only `artist_docs` has.
+    """
     others = nesting.flatten(read_table(spark, data_dir, "artist_docs"))
     return compare_titles(read_table(spark, data_dir, "flat_tags"), others)
 
 
 def json_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and types found in JSON exports, to spot unknown keys and fields of mixed type."""
+    """Report the keys and types in JSON exports, to spot unknown and mixed-type fields.
+
+    Returns each `path`, such as `albums[].year`, and each `json_type` found there in `json_lines`,
+    with its number of `occurrences` and of `documents`. Broken lines are passed over.
+    """
     return documents.schema_report(read_table(spark, data_dir, "json_lines"))
 
 
 def load_json_flat(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write the songs of JSON exports as a flat table, and their broken lines to a quarantine."""
+    """Restore the flat table from JSON exports, and set broken lines aside.
+
+    Writes the songs of `json_lines` to `flat` below `output`, and the lines that are neither one
+    whole object nor blank to `quarantine`. Numbers may be given as strings. Returns each song's
+    `line_id` and flat columns.
+    """
     output = output or new_folder(spark, "loaded-json")
     lines = documents.parse_documents(read_table(spark, data_dir, "json_lines"))
     broken = lines.where(~F.col("is_document") & F.col("line_text").rlike(r"\S"))

@@ -1,21 +1,33 @@
-"""Jobs that find and mend bad tags."""
+"""Jobs that find and mend bad tags.
+
+The built-in rules are `tagcrate.operators.validation.TAG_RULES`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcrate.operators import aliases, duplicates, repair, similarity, validation
+from tagcrate.operators import aliases, duplicates, repair, rule_tables, similarity, validation
 from tagcrate.plans.staging import new_folder, write_table
 from tagcrate.sources.tables import read_table
 
 
 def validate_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every violation of the eight built-in rules, by rule and filename."""
+    """List every file that breaks one of the eight built-in rules.
+
+    Returns `rule`, `filename` and the offending number as `value`, if there is one, for each row
+    of `flat_tags` and each rule that it breaks. The list is whole, and sorted by rule and filename.
+    """
     return validation.list_violations(read_table(spark, data_dir, "flat_tags"))
 
 
 def validate_by_rule_table(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write the violations of a user's own rules, and tell how each rule fared."""
-    return validation.check_rule_table(
+    """Check the collection against a user's own table of rules.
+
+    Writes `rule_id`, `filename` and the checked `value` to `output` for each violation of
+    `check_rules` in `flat_tags`. Returns each `rule_id` with its number of `violations` and their
+    `first_filename`. A rule of an unknown kind, or on an unsuitable column, is not `usable`.
+    """
+    return rule_tables.check_rule_table(
         read_table(spark, data_dir, "flat_tags"),
         read_table(spark, data_dir, "check_rules"),
         output or new_folder(spark, "violations"),
@@ -23,68 +35,123 @@ def validate_by_rule_table(spark: SparkSession, data_dir: str, output: str = "")
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write a clean table and a quarantine, and count their rows by what is wrong with them."""
+    """Split the collection into the rows that pass every rule and a quarantine.
+
+    Each row of `flat_tags` goes to `destination=clean` or `destination=quarantine` below `output`.
+    Returns the `row_count` of each combination of `violations`, with its `destination`.
+    """
     flat = read_table(spark, data_dir, "flat_tags")
     written = validation.quarantine_invalid(flat, output or new_folder(spark, "checked-rows"))
     return written.groupBy("violations", "destination").agg(F.count("*").alias("row_count"))
 
 
 def cleanup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folders in the order in which editing them clears the most violations."""
+    """Rank the folders by how many violations editing them would clear.
+
+    Tag editors open a folder at a time. Returns each `folder` of `flat_tags` that needs work, with
+    its `files`, `failing_files` and `violations`, and its `priority` from 1. A file counts once
+    however many rows it has.
+    """
     return validation.cleanup_worklist(read_table(spark, data_dir, "flat_tags"))
 
 
 def validation_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the logged edits did for each rule."""
+    """Tell for each rule whether the logged edits are making things better.
+
+    Compares `flat_tags` with its state after `tag_changes`. Returns each `rule` with the numbers
+    of files on which its violation is `remaining`, was `repaired`, is `gone` with the file, or was
+    `introduced`.
+    """
     return validation.validation_progress(
         read_table(spark, data_dir, "flat_tags"), read_table(spark, data_dir, "tag_changes")
     )
 
 
 def album_numbering_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The albums with gaps or repeats in their track numbers."""
+    """Find the albums with gaps or repeats in their track numbers.
+
+    A gap suggests a lost file, a repeat a second copy or disc. Returns the `artist` and `album` in
+    `flat_tags`, its `highest` valid number, the numbers `missing` below that and those `repeated`
+    by different files.
+    """
     return repair.numbering_faults(read_table(spark, data_dir, "flat_tags"))
 
 
 def folder_tag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folders whose files disagree on a tag, which splits their album in the reports."""
+    """Find the folders whose files disagree on artist, album, genre or year.
+
+    Such a folder's album falls apart in the reports. Returns each `folder` and `tag` with its
+    number of `variants`, the `top_value` with its `top_rows`, and the `other_rows`. Repeated rows
+    of `flat_tags` get one vote.
+    """
     return repair.folder_conflicts(read_table(spark, data_dir, "flat_tags").distinct())
 
 
 def fill_tags_from_album(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write the table with genres and years filled in from each song's album; tell what changed."""
+    """Fill in missing genres and missing or invalid years from each song's album.
+
+    Writes all of `flat_tags` to `output`, with the gaps set to the album's commonest value. Returns
+    each row's `filename`, `genre` and `year`, and the flags `genre_changed` and `year_changed`.
+    """
     filled = repair.fill_from_album(read_table(spark, data_dir, "flat_tags"))
     written = write_table(filled, output or new_folder(spark, "filled-tags"))
     return written.select("filename", "genre", "year", "genre_changed", "year_changed")
 
 
 def tags_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles and track numbers that the names of untagged files suggest."""
+    """Suggest missing titles and track numbers from names like `03 - Title.mp3`.
+
+    Returns each `filename` of `flat_tags` that lacks a title, or a track number on an album, with
+    the `suggested_title` and `suggested_track`; null where none is needed or the name has none.
+    """
     return repair.tags_from_filename(read_table(spark, data_dir, "flat_tags"))
 
 
 def repair_garbled_filenames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paths under which files with garbled names can be found on disk."""
+    """Recover the paths under which files with garbled names can be found on disk.
+
+    A scrape records `café` as `cafÃ©`. Returns each non-ASCII `filename` of `flat_tags` with the
+    `repaired` one; null if its bytes were never valid UTF-8.
+    """
     return repair.true_filenames(read_table(spark, data_dir, "flat_tags"))
 
 
 def artist_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One preferred spelling for artists that differ in case, spacing or Unicode form."""
+    """Pick one spelling for artists that differ only in case, spacing or Unicode form.
+
+    Returns each such `artist` of `flat_tags` with the `preferred` spelling, which is the one on
+    most rows, its own `row_count` and the number of `spellings`.
+    """
     return aliases.spelling_variants(read_table(spark, data_dir, "flat_tags"))
 
 
 def artist_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of artist names that are probably typos of each other."""
+    """Group the artist names that are probably typos of each other.
+
+    Names of at least eight characters in `flat_tags` belong together if a chain of single edits
+    connects them. Returns each grouped name in lower case as `artist_key`, with the group's most
+    used name as `preferred`, its own `row_count` and the `cluster_size`.
+    """
     return aliases.typo_clusters(read_table(spark, data_dir, "flat_tags"))
 
 
 def duplicate_songs(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write the files of songs held more than once, to be looked over; return one row per song."""
+    """Find songs held in several files: same artist and title, about the same length.
+
+    Lengths in `flat_tags` chain into a group in steps of up to two seconds. Writes every group's
+    filenames to `output`, to be looked over before any is deleted. Returns one row for each group:
+    `artist_key`, `title_key`, `min_length`, `max_length`, `files` and `first_filename`.
+    """
     files = duplicates.duplicate_files(read_table(spark, data_dir, "flat_tags"))
     written = write_table(files, output or new_folder(spark, "duplicate-files"))
     return duplicates.duplicate_groups(written)
 
 
 def similar_albums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Albums with nearly the same titles: reissues, and copies filed under another name."""
+    """Find albums with nearly the same song titles, such as reissues and misfiled copies.
+
+    Among the albums of `flat_tags` with five titles or more, returns every pair that has at least
+    70% of its titles in common: `artist_a`, `album_a`, `artist_b`, `album_b`, the number of
+    `shared` titles and their share as `similarity`.
+    """
     return similarity.similar_albums(read_table(spark, data_dir, "flat_tags"))

@@ -12,69 +12,127 @@ BROWSING_ORDER = ("artist", "album", "year", "track", "title", "filename", "genr
 
 
 def collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the collection in records, artists and albums."""
+    """Tell how large the collection is.
+
+    Returns one row, even for an empty `flat_tags`: its `raw_records`, and the exact numbers of
+    different `artists` and `albums`. Two artists' `Greatest Hits` are two albums.
+    """
     return reports.collection_stats(read_table(spark, data_dir, "flat_tags"))
 
 
 def star_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five artists, albums, genres and songs, to see what normalising gives."""
+    """Show the first five artists, albums, genres and songs that normalising gives.
+
+    A quick look at `flat_tags` before building the star schema. Returns `dataset`, `position`,
+    `id` and `name`, numbered by name with nulls first. A song shows its filename as its id.
+    """
     return reports.star_preview(star.star_schema(read_table(spark, data_dir, "flat_tags")))
 
 
 def album_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of files on each album, largest first."""
+    """Count the files on each album, largest first.
+
+    Box sets and catch-all albums come out on top. Returns `ARTIST`, `ALBUM` and `count`. Every row
+    of `flat_tags` is counted: an artist's singles form one group, and all rows without an artist
+    another.
+    """
     return reports.album_track_counts(read_table(spark, data_dir, "flat_tags"))
 
 
 def album_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many albums have each number of files."""
-    return reports.album_size_histogram(album_track_counts(spark, data_dir))
+    """Tell how many albums have each number of files.
+
+    Many tiny albums point to incomplete or inconsistently tagged ones. Returns `trackCount` and
+    `numberOfAlbums` over the groups of `album_track_counts`, commonest size first.
+    """
+    return reports.album_size_histogram(read_table(spark, data_dir, "flat_tags"))
 
 
 def album_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each song's place, length and running time within its album."""
+    """List each album's songs with their length and the time played so far.
+
+    Returns the numbered album songs of `flat_tags`, in order of `ALBUM_ID` and track. Beside the
+    `title`, `fmtTrack` is the track over the sum of the album's track numbers, and `fmtLength` and
+    `fmtRunningTime` are minutes and seconds. Songs with the same number end at the same time.
+    """
     return reports.album_running_times(star.normalize(read_table(spark, data_dir, "flat_tags")))
 
 
 def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line for each artist: output, active years, playing time and main genre."""
+    """Sum up each artist's output, active years, playing time and main genre.
+
+    Returns one row for each `artist` of `flat_tags`: `songs`, `albums`, `singles`, the
+    `first_year` and `last_year` among valid years, `total_ms` and `main_genre`.
+    """
     return reports.artist_summary(read_table(spark, data_dir, "flat_tags"))
 
 
 def genre_decade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection counts by genre and decade."""
+    """Break the collection counts down by genre and decade.
+
+    Shows when each genre of `flat_tags` had its day. Returns the counts of `collection_stats` for
+    each `genre` and `decade`, which is null for invalid years, with the songs' `mean_length` and
+    the decade's `genre_share` of the genre's rows.
+    """
     return reports.genre_decade_stats(read_table(spark, data_dir, "flat_tags"))
 
 
 def longest_albums_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five albums of each genre that play longest."""
+    """Find the five albums of each genre that play longest.
+
+    An album of `flat_tags` competes in a genre with those of its songs that have this genre and a
+    length. Returns `genre`, `position`, `artist`, `album`, `songs`, `total_ms` and `totalTime`.
+    """
     return reports.longest_albums(read_table(spark, data_dir, "flat_tags"))
 
 
 def export_sorted_listing(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write every row, numbered in browsing order, to files whose names sort the same way."""
+    """Write the whole collection as one numbered listing in browsing order.
+
+    Every row of `flat_tags` gets a `position` from 1, by artist, album, year, track and then its
+    other columns. The Parquet files in `output` sort by name as their rows do, so a reader can
+    page through them without sorting. Returns the written rows.
+    """
     listing = number_rows(read_table(spark, data_dir, "flat_tags"), "position", *BROWSING_ORDER)
     output = output or new_folder(spark, "listing")
     return write_in_order(listing.select("position", *FLAT_COLUMNS), "position", output)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing, blank, distinct and extreme values of each column."""
+    """Count each column's missing, blank and distinct values, and find its extremes.
+
+    A first look at an unfamiliar `flat_tags`. Returns `column_name`, `null_rows`, `blank_rows`,
+    `distinct_values`, `smallest` and `largest`; for text, the extremes are those of its length.
+    """
     return profiling.column_profile(read_table(spark, data_dir, "flat_tags"))
 
 
 def approx_collection_stats(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Store a small summary of each root, and estimate the counts per root and overall from them."""
+    """Estimate the artists, albums and files of each root from small stored sketches.
+
+    Writes one summary for each root of `flat_tags` to `output`. Summaries combine, so a new disk
+    can be counted in without reading the others again. Returns the exact `raw_records` and the
+    estimated `artists`, `albums` and `files` of each `root`, and of all of them under a null root.
+    The estimates have a standard error below 1%.
+    """
     summaries = profiling.root_summaries(read_table(spark, data_dir, "flat_tags"))
     stored = write_table(summaries, output or new_folder(spark, "root-summaries"))
     return profiling.estimate_stats(stored)
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usual and extreme song lengths of each genre, to base range rules on."""
+    """Estimate each genre's usual and extreme song lengths, to base range rules on.
+
+    Returns, for each `genre` of `flat_tags` and each `percent` of 1, 25, 50, 75 and 99, the number
+    of `songs` with a length and one real `length` whose rank is within 0.05 points of that percent.
+    """
     return profiling.length_quantiles(read_table(spark, data_dir, "flat_tags"))
 
 
 def frequent_tag_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values on at least one row in a thousand, such as placeholders and hot keys."""
+    """Find the values on at least one row in a thousand, such as placeholders.
+
+    These are also the hot keys of other jobs. Looks at the four text tags of `flat_tags`, and
+    returns `tag`, `value` and its count as `estimated_rows`.
+    """
     return profiling.frequent_values(read_table(spark, data_dir, "flat_tags"))

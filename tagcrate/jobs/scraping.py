@@ -1,4 +1,7 @@
-"""Jobs on folder trees and raw tag reads."""
+"""Jobs on folder trees and raw tag reads.
+
+An audio file is one whose name ends in `.mp3`, `.flac` or `.m4a`, in any case.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,27 +13,49 @@ from tagcrate.sources.tables import read_table
 
 
 def walk_audio_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audio files under all roots, with their full paths."""
+    """List the audio files under all roots, with their full paths.
+
+    Follows `dir_entries` to any depth; entries that no root leads to are left out. Returns
+    `entry_id`, `path`, the lower-case `extension`, `size_bytes` and `modified_at`.
+    """
     return folders.walk_audio_files(read_table(spark, data_dir, "dir_entries"))
 
 
 def folder_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files and bytes below every folder."""
+    """Total the files and bytes below every folder, to see what is worth scraping.
+
+    Returns the `entry_id` and `depth` of each folder of `dir_entries` that a root leads to, with
+    the `files`, `audio_files`, `total_bytes` and `newest` change anywhere below it.
+    """
     return folders.folder_rollup(read_table(spark, data_dir, "dir_entries"))
 
 
 def flag_non_ascii_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that a scrape will record in garbled form."""
+    """Warn about the file and folder names that a scrape will garble.
+
+    A scrape records one character for each byte of a path. Returns the `entry_id` and `entry_name`
+    of each non-ASCII name in `dir_entries`, with the `recorded_name` that it will get.
+    """
     return folders.non_ascii_names(read_table(spark, data_dir, "dir_entries"))
 
 
 def clean_raw_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed tags from raw frames."""
+    """Turn raw tag frames into typed tags.
+
+    Returns `read_id`, `entry_id` and the seven tags for each row of `tag_reads` that has frames.
+    Track `03/12` becomes 3, the date `1999-05-04` becomes 1999 and an unreadable number null. A
+    file that declares no length gets the measured one.
+    """
     return scraping.clean_tags(read_table(spark, data_dir, "tag_reads"))
 
 
 def scrape_to_csv(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write the scrape of all roots as CSV, and return the written rows."""
+    """Write the scrape of all roots as CSV files.
+
+    Joins the audio files of `dir_entries` to their `tag_reads`, skipping reads without tags or
+    without any length. Numbers are clipped but stay text, so that nothing is lost before loading.
+    Returns the flat columns as read back from `output`.
+    """
     output = output or new_folder(spark, "scrape")
     entries = read_table(spark, data_dir, "dir_entries")
     rows = scraping.scrape(entries, read_table(spark, data_dir, "tag_reads"))
@@ -39,12 +64,22 @@ def scrape_to_csv(spark: SparkSession, data_dir: str, output: str = "") -> DataF
 
 
 def scrape_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each audio file was scraped, was skipped or must be read again."""
+    """Tell whether each audio file was scraped, was skipped or must be read again.
+
+    Returns the `entry_id` in `dir_entries`, its number of `reads` in `tag_reads`, the
+    `last_read_id` and an `outcome`: `unread`, `stale` if the file has changed since, `no_tags`,
+    `no_length` or `scraped`.
+    """
     return scraping.scrape_outcomes(
         read_table(spark, data_dir, "dir_entries"), read_table(spark, data_dir, "tag_reads")
     )
 
 
 def album_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each disc against the track total in its raw tags, which the flat table discards."""
+    """Check each disc against the track total that its files declare.
+
+    The flat table drops the 12 of `03/12`, so this uses each file's last row of `tag_reads`.
+    Returns `artist`, `album` and `disc`, the `declared` total, how many different numbers are
+    `present`, and whether the disc is `complete`.
+    """
     return scraping.disc_completeness(read_table(spark, data_dir, "tag_reads"))

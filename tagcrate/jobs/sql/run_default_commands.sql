@@ -1,6 +1,7 @@
 WITH records AS (${tsv_records}),
 sizes AS (
-    SELECT count(*) AS size FROM records GROUP BY artist, CASE WHEN artist IS NOT NULL THEN album END)
+    SELECT count(*) AS size
+    FROM records GROUP BY artist, CASE WHEN artist IS NOT NULL THEN album END)
 SELECT 1 AS position, 'collection_stats' AS report, 1::BIGINT AS row_count
 UNION ALL
 SELECT 2, 'star_preview',

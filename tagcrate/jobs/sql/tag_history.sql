@@ -6,9 +6,11 @@ WITH compared AS (
           FROM tag_changes)
     WINDOW in_time AS (PARTITION BY filename ORDER BY scanned_at, change_id)),
 periods AS (
-    SELECT *, lead(scanned_at) OVER (PARTITION BY filename ORDER BY scanned_at, change_id) AS valid_to
+    SELECT *,
+           lead(scanned_at) OVER (PARTITION BY filename ORDER BY scanned_at, change_id) AS valid_to
     FROM compared WHERE ends_period)
 SELECT change_id,
        row_number() OVER (PARTITION BY filename ORDER BY scanned_at, change_id)::INT AS version,
-       scanned_at AS valid_from, valid_to, album, artist, genre, title, track, year, length, filename
+       scanned_at AS valid_from, valid_to,
+       album, artist, genre, title, track, year, length, filename
 FROM periods WHERE NOT removed

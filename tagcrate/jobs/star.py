@@ -1,4 +1,8 @@
-"""Jobs that build and use the star schema."""
+"""Jobs that build and use the star schema.
+
+An id is the hex MD5 of a name. It can be computed from a row alone, so it is the same in every run
+and on every cluster. An album's id hashes the artist and the title together.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,33 +16,56 @@ from tagcrate.sources.tables import read_table
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist id table."""
+    """Build the artist id table.
+
+    Returns `ARTIST_ID` and `ARTIST` once for each artist of `flat_tags`, blank ones included.
+    """
     return id_table(read_table(spark, data_dir, "flat_tags"), ARTISTS)
 
 
 def dim_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genre id table."""
+    """Build the genre id table.
+
+    Returns `GENRE_ID` and `GENRE` once for each genre of `flat_tags`, blank ones included.
+    """
     return id_table(read_table(spark, data_dir, "flat_tags"), GENRES)
 
 
 def dim_albums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The album id table. Ids cover the artist too, so equal titles by different artists differ."""
+    """Build the album id table, in which equal titles by different artists differ.
+
+    Returns the distinct `ALBUM_ID` and `ALBUM` of `flat_tags`. A title without an artist is
+    listed with a null id.
+    """
     return id_table(read_table(spark, data_dir, "flat_tags"), ALBUMS)
 
 
 def dim_albums_skip_blank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The album id table without the albums whose title or artist is null or blank."""
+    """Build the album id table without null or blank titles and artists.
+
+    For a catalogue in which every album must have an id and a readable name. Returns the distinct
+    `ALBUM_ID` and `ALBUM` of the other rows of `flat_tags`.
+    """
     return id_table(read_table(spark, data_dir, "flat_tags"), ALBUMS, skip_blank=True)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Write the three id tables and the song table, and return the songs."""
+    """Normalise the collection into three id tables and a song table.
+
+    Writes `albums`, `artists`, `genres` and `songs` below `output`. Returns the songs: every row of
+    `flat_tags`, with `ALBUM_ID`, `ARTIST_ID` and `GENRE_ID` in place of the three names.
+    """
     flat = read_table(spark, data_dir, "flat_tags")
     return star.write_star_schema(flat, output or new_folder(spark, "star"))[SONGS]
 
 
 def replace_by_hash_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of newly scanned files in the existing id tables; null where a name is new."""
+    """Give newly scanned files the ids that the collection already has.
+
+    Returns `change_id`, `filename` and the three ids for each row of `tag_changes` that is no
+    removal. An id is null if the id tables of `flat_tags` lack it, so none points nowhere. A row
+    whose album id is shared by two titles comes twice; see `album_id_collisions`.
+    """
     flat = read_table(spark, data_dir, "flat_tags")
     scanned = read_table(spark, data_dir, "tag_changes").where(~F.col("removed"))
     for dimension in DIMENSIONS:
@@ -47,7 +74,11 @@ def replace_by_hash_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_by_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs of other collections, with the ids that their artist and genre have in this one."""
+    """Match other collections' artists and genres to this one's ids, by name.
+
+    Returns `filename`, `title` and `album` for every song of `artist_docs`, with the `ARTIST_ID`
+    and `GENRE_ID` that its names have in `flat_tags`; null for a name that is not known there.
+    """
     flat = read_table(spark, data_dir, "flat_tags")
     songs = flatten(read_table(spark, data_dir, "artist_docs"))
     for dimension in (ARTISTS, GENRES):
@@ -56,12 +87,21 @@ def replace_by_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def denormalize_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The song table joined back to its id tables, as flat rows."""
+    """Join the song table back to its id tables, as a reader of the star schema would.
+
+    Returns the flat columns, and so shows what normalising `flat_tags` costs: a song without an
+    artist loses its album, and one whose album id is shared comes once for each title.
+    """
     tables = star.star_schema(read_table(spark, data_dir, "flat_tags"))
     songs = tables.pop(SONGS)
     return songs.transform(star.denormalize, *tables.values()).select(*FLAT_COLUMNS)
 
 
 def album_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different albums that got the same id, each with an id that is safe to switch to."""
+    """Find different albums that got the same id, and offer each a safe one.
+
+    Artist `AB` with album `C` hashes like artist `A` with album `BC`. Returns each such `artist`
+    and `album` of `flat_tags` with its `ALBUM_ID`, the number of `pairs` that share it, its own
+    `row_count`, and a `safe_id` hashed with a separator between the two.
+    """
     return star.key_collisions(read_table(spark, data_dir, "flat_tags"), ALBUMS)

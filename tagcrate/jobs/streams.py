@@ -1,4 +1,8 @@
-"""Jobs that run a stream until it has caught up, and return the table that it keeps."""
+"""Jobs that run a stream until it has caught up, and return the table that it keeps.
+
+Progress and tables lie in `output`. Run with the same folder again, a job reads only the files that
+have arrived since. Its result does not depend on the order or batches in which rows arrived.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +18,11 @@ from tagcrate.streaming.scrapes import ScrapeLoader, ScrapeProgress
 
 
 def stream_load_scrapes(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Load each arriving scrape file exactly once, and return the counts of every file."""
+    """Load each arriving scrape file into a typed table, exactly once.
+
+    The first run restores the files of `tsv_lines` to the folder that the stream watches. Returns
+    each loaded `scrape_file` with the counts of `collection_stats` and its `total_ms`.
+    """
     output = output or new_folder(spark, "scrape-loader")
     files = scrape_files_writer(read_table(spark, data_dir, "tsv_lines"))
     inbox = write_once(spark, files, f"{output}/inbox")
@@ -23,44 +31,74 @@ def stream_load_scrapes(spark: SparkSession, data_dir: str, output: str = "") ->
 
 
 def stream_scrape_progress(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """A running scrape's reads per hour, and how many of them lack tags or a length."""
+    """Watch a running scrape: its reads per hour, and how many lack tags or a length.
+
+    Returns each UTC `hour_start` of `tag_reads` with its `reads`, divided into `no_tags`,
+    `tagged_length`, `measured_length` and `no_length`.
+    """
     job = ScrapeProgress(spark, output or new_folder(spark, "scrape-progress"))
     return job.catch_up(stream_table(spark, data_dir, "tag_reads"))
 
 
 def stream_validate_changes(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """One alert for each rule that a newly scanned file breaks."""
+    """Raise an alert for each built-in rule that a newly scanned file breaks.
+
+    Returns `change_id`, `rule`, `filename` and `scanned_at`. A row of `tag_changes` that is
+    delivered again raises no second alert.
+    """
     job = RuleAlerts(spark, output or new_folder(spark, "rule-alerts"))
     return job.catch_up(stream_table(spark, data_dir, "tag_changes"))
 
 
 def stream_current_tags(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """The current tags of every changed file that still exists."""
+    """Keep the current tags of every changed file that still exists.
+
+    Returns the flat columns, `change_id` and `scanned_at` of each file's deciding row of
+    `tag_changes`. A late change neither undoes a newer one nor brings a removed file back.
+    """
     job = CurrentTags(spark, output or new_folder(spark, "current-tags"))
     return job.catch_up(stream_table(spark, data_dir, "tag_changes"))
 
 
 def stream_album_totals(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Each album's songs and playing time, as files are added, retagged and removed."""
+    """Keep each album's size current as files are added, retagged and removed.
+
+    Starts from `flat_tags` and follows `tag_changes`. Returns `artist`, `album`, `songs` and
+    `total_ms` for every album that still has a song.
+    """
     flat = read_table(spark, data_dir, "flat_tags")
     job = AlbumTotals(spark, output or new_folder(spark, "album-totals"), flat)
     return job.catch_up(stream_table(spark, data_dir, "tag_changes"))
 
 
 def stream_new_albums(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """The albums that scans have turned up since the last full scrape."""
+    """Announce the albums that scans have turned up since the last full scrape.
+
+    Returns each `artist` and `album` that is in `tag_changes` but not in `flat_tags`, when it was
+    `first_seen`, its number of `files`, and whether it is by a `new_artist`.
+    """
     flat = read_table(spark, data_dir, "flat_tags")
     job = NewAlbums(spark, output or new_folder(spark, "new-albums"), flat)
     return job.catch_up(stream_table(spark, data_dir, "tag_changes"))
 
 
 def stream_scan_sessions(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Each scanner's sessions, with their size and how many changes were logged late."""
+    """Group each scanner's changes into sessions, to see how busy and prompt it is.
+
+    A pause of over half an hour in `tag_changes` ends a session. Returns `scanner_id`,
+    `started_at`, `ended_at`, and the numbers of `changes`, `removals` and `late_changes`, which
+    took over an hour to reach the log.
+    """
     job = ScanSessions(spark, output or new_folder(spark, "scan-sessions"))
     return job.catch_up(stream_table(spark, data_dir, "tag_changes"))
 
 
 def stream_confirm_moves(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
-    """Whether each relocated file was moved or copied."""
+    """Tell whether each file that turned up under a new name was moved or copied.
+
+    It was moved if `tag_changes` shows its old name removed within ten minutes. Returns
+    `change_id`, `moved_from`, `filename`, the least such `removal_id` and the `verdict`, which
+    turns from `copy` to `move` when a removal arrives late.
+    """
     job = MoveVerdicts(spark, output or new_folder(spark, "move-verdicts"))
     return job.catch_up(stream_table(spark, data_dir, "tag_changes"))

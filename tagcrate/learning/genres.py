@@ -54,7 +54,8 @@ def album_features(flat: DataFrame) -> DataFrame:
 def train(albums: DataFrame, features: DataFrame) -> DataFrame:
     """The model for albums labelled with a `genre`: each telling feature's `weight` for a genre."""
     total = albums.agg(F.count("*")).scalar()
-    priors = albums.groupBy("genre").count().select("genre", (F.col("count") / total).alias("prior"))
+    genres = albums.groupBy("genre").count()
+    priors = genres.select("genre", (F.col("count") / total).alias("prior"))
     labelled = lookup(features, albums.select(*ALBUM_KEY, "genre"), ALBUM_KEY, "inner")
     counts = materialize(labelled.groupBy(*_FEATURE_KEY, "genre").count())
     seen = counts.groupBy(*_FEATURE_KEY).agg(F.sum("count").alias("seen"))
@@ -82,7 +83,8 @@ def suggest_genres(flat: DataFrame, model_path: str) -> DataFrame:
     """Train and save a model, and apply it to the held-out albums and those without a genre."""
     albums = materialize(labelled_albums(flat))
     features = materialize(album_features(flat))
-    training, asked = albums.where(is_for_training("genre")), albums.where(~is_for_training("genre"))
+    training = albums.where(is_for_training("genre"))
+    asked = albums.where(~is_for_training("genre"))
     model = write_table(train(training, features), model_path)
 
     predicted = predict(model, lookup(features, asked.select(*ALBUM_KEY), ALBUM_KEY, "left_semi"))

@@ -57,7 +57,7 @@ def predict(model: DataFrame, albums: DataFrame) -> DataFrame:
 
 
 def suggest_years(flat: DataFrame, model_path: str) -> DataFrame:
-    """Train and save a model, and apply it to the held-out albums and those without a valid year."""
+    """Train and save a model, and apply it to the held-out and the undated albums."""
     albums = materialize(labelled_albums(flat))
     model = write_table(train(albums.where(is_for_training("year"))), model_path)
     return predict(model, albums.where(~is_for_training("year")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.functions.durations import seconds_to_ms, seconds_to_ms_text
 from tagcrate.functions.frames import DISC_FRAME, TAG_FRAMES, frame_text, tag_text
+from tagcrate.functions.genres import genre_name
 from tagcrate.functions.tags import is_on_album, typed_numbers
 from tagcrate.functions.text import garbled
 from tagcrate.functions.values import is_finite
@@ -37,25 +38,31 @@ def clean_tags(reads: DataFrame) -> DataFrame:
     return _tag_texts(reads).withColumns(numbers).select("read_id", "entry_id", *TAG_COLUMNS)
 
 
-def scraped_tags(reads: DataFrame, *keep: str) -> DataFrame:
+def scrape(entries: DataFrame, reads: DataFrame) -> DataFrame:
+    """One row of flat text columns for every usable read of a reached audio file."""
+    paths = walk_audio_files(entries).select("entry_id", "path")
+    tags = lookup(_scraped_tags(reads, "entry_id"), paths, ["entry_id"], "inner")
+    return _with_recorded_filename(tags)
+
+
+def scrape_files(reads: DataFrame) -> DataFrame:
+    """Like `scrape`, for the reads of `tagcrate.sources.audio`. Numbered genres get their names."""
+    tags = _scraped_tags(reads, "path")
+    return _with_recorded_filename(tags.withColumn("genre", genre_name("genre")))
+
+
+def _scraped_tags(reads: DataFrame, *keep: str) -> DataFrame:
     """The tags as a scrape records them: clipped but unparsed, and only for reads with a length."""
     length = F.coalesce("length", seconds_to_ms_text(F.col("audio_seconds")))
     timed = _tag_texts(reads).withColumn("length", length).where(F.col("length").isNotNull())
     return timed.select(*TAG_COLUMNS, *keep)
 
 
-def with_recorded_filename(tags: DataFrame) -> DataFrame:
+def _with_recorded_filename(tags: DataFrame) -> DataFrame:
     """The flat text columns of scraped tags that have their file's true `path`."""
     return tags.select(*TAG_COLUMNS, garbled(F.col("path")).alias("filename"))
 
 
-def scrape(entries: DataFrame, reads: DataFrame) -> DataFrame:
-    """One row of flat text columns for every usable read of a reached audio file."""
-    paths = walk_audio_files(entries).select("entry_id", "path")
-    tags = lookup(scraped_tags(reads, "entry_id"), paths, ["entry_id"], "inner")
-    return with_recorded_filename(tags)
-
-
 def _tag_texts(reads: DataFrame) -> DataFrame:
     tagged = reads.where(F.col("frames").isNotNull())
     return tagged.withColumns({tag: tag_text(tag) for tag in TAG_COLUMNS})

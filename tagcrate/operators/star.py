@@ -105,7 +105,10 @@ def replace_by_hash(rows: DataFrame, dimension: Dimension, ids: DataFrame) -> Da
 
 
 def replace_by_value(rows: DataFrame, dimension: Dimension, ids: DataFrame) -> DataFrame:
-    """Replace a name by the id listed with it, else by null; once for each id if there are several."""
+    """Replace a name by the id listed with it, else by null.
+
+    A row whose name is listed with several ids, as album titles are, comes once for each.
+    """
     return lookup(rows, ids, [dimension.name_column]).drop(dimension.column)
 
 

@@ -62,7 +62,7 @@ class StoredIdTable:
         self._table.create(id_table(flat, self._dimension).dropna())
 
     def add(self, changes: DataFrame) -> None:
-        """Insert the pairs that are not stored yet, each `added_by` the first change that has it."""
+        """Insert the pairs that are new, each `added_by` the first change that has it."""
         seen = (
             changes.where(~F.col("removed"))
             .groupBy(self._dimension.key(), self._dimension.column)

@@ -69,11 +69,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, also evaluating aggregates over the rows as they are written."""
+def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates over them that are known once they have been written.
+
+    Write them without a further shuffle, or a stage that runs again would be counted twice.
+    """
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, also evaluating aggregates over the rows as they are written."""
+    observed, observation = measured(rows, **measures)
+    return materialize(observed), observation.get
 
 
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tagcrate.functions.paths import audio_extension, base_name
 from tagcrate.functions.text import garbled
-from tagcrate.plans.staging import materialize_measured
+from tagcrate.plans.staging import materialize_measured, spread
 from tagcrate.sources import id3
 from tagcrate.sources.tables import local_table
 
@@ -35,13 +35,20 @@ cloudpickle.register_pickle_by_value(id3)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def read_audio(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """A read of every audio file below `roots`, which are either mounted folders or URIs."""
+    if any("://" in root for root in roots):
+        return read_audio_objects(spark, roots)
+    return read_audio_folders(spark, [os.path.abspath(root) for root in roots])
+
+
 def read_audio_folders(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """A read of every audio file below `roots`, which all executors must have mounted.
 
     A file that cannot be read gets null `frames`, and a folder that cannot be listed is skipped.
     """
     files = _audio_only(list_files(spark, roots))
-    return _spread(files).mapInArrow(_read_files, from_arrow_schema(_READ))
+    return spread(files, "path").mapInArrow(_read_files, from_arrow_schema(_READ))
 
 
 def read_audio_objects(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
@@ -64,7 +71,7 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     listings = []
     while True:
         entries, left = materialize_measured(
-            _spread(folders).mapInArrow(_list_folders, from_arrow_schema(_ENTRY)),
+            spread(folders, "path").mapInArrow(_list_folders, from_arrow_schema(_ENTRY)),
             folders=F.count_if("is_dir"),
         )
         listings.append(entries.where("NOT is_dir").select("path"))
@@ -77,11 +84,6 @@ def _audio_only(files: DataFrame) -> DataFrame:
     return files.where(audio_extension(base_name(garbled(F.col("path")))).isNotNull())
 
 
-def _spread(paths: DataFrame) -> DataFrame:
-    # Paths are few bytes but much work, so their size must not decide the number of tasks.
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
-
-
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _in_batches(_walk(_values(batches, "path")), _ENTRY)
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagcrate.plans.staging import measured
 from tagcrate.schema import DOCUMENT_SCHEMA, document_schema
 
 # `part` numbers the documents of an artist too large for one. Other documents leave it out.
@@ -18,13 +19,16 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "tagcrate: end of line"
 
 
-def write_documents(documents: DataFrame, path: str, *, single_file: bool = False) -> None:
+def write_documents(documents: DataFrame, path: str, *, single_file: bool = False) -> int:
     """Write one line per document, without null fields, to a folder that must not exist yet.
 
-    A `single_file` is written by a single task, so ask for it only for small collections.
+    Returns the number of lines. A `single_file` is written by a single task, so ask for it only
+    for small collections.
     """
     arranged = documents.repartition(1) if single_file else documents
-    arranged.write.options(**_WRITE_OPTIONS).json(path)
+    counted, size = measured(arranged, lines=F.count("*"))
+    counted.write.options(**_WRITE_OPTIONS).json(path)
+    return size.get["lines"]
 
 
 def document_lines(documents: DataFrame) -> DataFrame:

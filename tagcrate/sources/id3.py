@@ -8,8 +8,18 @@ from typing import BinaryIO
 
 Frame = tuple[str, list[str]]
 
+_V1_TAG_BYTES = 128
+_V2_HEADER_BYTES = 10
+
+# Flags of an ID3v2 tag and of a version 2.4 frame. Stuffed data has a zero byte after each 0xFF.
+_TAG_IS_STUFFED = 0x80
+_TAG_HAS_EXTENSION = 0x40
+_FRAME_IS_STUFFED = 0x02
+_FRAME_HAS_LENGTH = 0x01
+
 # ID3v2 text encodings, by the code that opens a text frame.
 _ENCODINGS = {0: "latin-1", 1: "utf-16", 2: "utf-16-be", 3: "utf-8"}
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The ID3v2.4 names of the frames that versions 2.2 and 2.3 call differently.
 _RENAMED = {
@@ -26,61 +36,85 @@ _RENAMED = {
 
 # MPEG Layer III: kilobits per second by header code for MPEG-1 and for later versions, and the
 # samples per second by the header's version and rate codes.
+_MPEG1 = 3
 _MPEG1_KBPS = (None, 32, 40, 48, 56, 64, 80, 96, 112, 128, 160, 192, 224, 256, 320, None)
 _MPEG2_KBPS = (None, 8, 16, 24, 32, 40, 48, 56, 64, 80, 96, 112, 128, 144, 160, None)
 _SAMPLE_RATES = {3: (44100, 48000, 32000), 2: (22050, 24000, 16000), 0: (11025, 12000, 8000)}
+
 _LAYER3_HEADER = re.compile(rb"\xff(?=[\xe2\xe3\xf2\xf3\xfa\xfb]..)", re.DOTALL)
-_FRAME_COUNT = re.compile(rb"(?:(?:Xing|Info)\0\0\0[\1\3\5\7\x09\x0b\x0d\x0f]|VBRI.{10})(.{4})", re.S)
+# The two kinds of note in which an encoder states how many audio frames a file has.
+_FRAME_COUNT = re.compile(
+    rb"(?:(?:Xing|Info)\0\0\0[\1\3\5\7\x09\x0b\x0d\x0f]|VBRI.{10})(.{4})", re.DOTALL
+)
 _SEARCHED_BYTES = 65_536
 
 
 def read_tags(file: BinaryIO) -> tuple[list[Frame] | None, float | None]:
     """The file's text frames and its seconds of audio, each None if it cannot be read."""
-    header = file.read(10)
-    if len(header) == 10 and header[:3] == b"ID3" and header[3] in (2, 3, 4):
-        audio_start = 10 + _seven_bit(header[6:])
-        frames = list(_v2_frames(file.read(audio_start - 10), header[3], header[5]))
-    else:
-        audio_start, frames = 0, _v1_frames(file)
-    return frames, _seconds(file, audio_start)
+    header = file.read(_V2_HEADER_BYTES)
+    if len(header) < _V2_HEADER_BYTES or header[:4] not in (b"ID3\2", b"ID3\3", b"ID3\4"):
+        return _v1_frames(file), _seconds(file, audio_start=0)
+    version, flags, size = header[3], header[5], _seven_bit(header[6:])
+    frames = list(_v2_frames(file.read(size), version, flags))
+    return frames, _seconds(file, audio_start=_V2_HEADER_BYTES + size)
+
+
+def _v2_frames(tag: bytes, version: int, tag_flags: int) -> Iterator[Frame]:
+    """The text frames of an ID3v2 tag, except compressed, encrypted and grouped ones."""
+    for name, flags, body in _raw_frames(tag, version, tag_flags):
+        if version == 4:
+            if tag_flags & _TAG_IS_STUFFED or flags & _FRAME_IS_STUFFED:
+                body = _unstuffed(body)
+            if flags & _FRAME_HAS_LENGTH:
+                body = body[4:]
+            flags &= ~(_FRAME_IS_STUFFED | _FRAME_HAS_LENGTH)
+        if name.startswith("T") and not flags and body and body[0] in _ENCODINGS:
+            texts = body[1:].decode(_ENCODINGS[body[0]], "replace").removesuffix("\0").split("\0")
+            yield _RENAMED.get(name, name), [text.removeprefix(_BYTE_ORDER_MARK) for text in texts]
+
+
+def _raw_frames(tag: bytes, version: int, tag_flags: int) -> Iterator[tuple[str, int, bytes]]:
+    """The name, format flags and body of each frame, up to the padding or the first damage."""
+    if tag_flags & _TAG_IS_STUFFED and version < 4:
+        tag = _unstuffed(tag)
+    size_of = _seven_bit if version == 4 else int.from_bytes
+    field_bytes, header_bytes = (3, 6) if version == 2 else (4, 10)
+    at = 0
+    if tag_flags & _TAG_HAS_EXTENSION:
+        # Only version 2.4 counts the size field itself.
+        at = size_of(tag[:4]) + (0 if version == 4 else 4)
+    while at + header_bytes <= len(tag) and (name := tag[at : at + field_bytes]).isalnum():
+        start = at + header_bytes
+        end = start + size_of(tag[at + field_bytes : at + 2 * field_bytes])
+        yield name.decode(), 0 if version == 2 else tag[start - 1], tag[start:end]
+        at = end
 
 
 def _seven_bit(data: bytes) -> int:
+    """A big-endian number that uses only the low seven bits of each byte."""
     return sum((byte & 0x7F) << (7 * place) for place, byte in enumerate(reversed(data)))
 
 
-def _v2_frames(tag: bytes, version: int, flags: int) -> Iterator[Frame]:
-    is_stuffed, has_extension = flags & 0x80, flags & 0x40
-    if is_stuffed and version < 4:
-        tag = tag.replace(b"\xff\x00", b"\xff")
-    size_of = _seven_bit if version == 4 else int.from_bytes
-    width, header_size = (3, 6) if version == 2 else (4, 10)
-    at = size_of(tag[:4]) + (4 if version == 3 else 0) if has_extension else 0
-    while at + header_size <= len(tag) and tag[at : at + width].isalnum():
-        name, start = tag[at : at + width].decode(), at + header_size
-        layout = tag[start - 1] if version > 2 else 0
-        at = start + size_of(tag[at + width : at + 2 * width])
-        body = tag[start:at]
-        if version == 4:
-            # The two lowest bits announce stuffed bytes and a length prefix.
-            body = body.replace(b"\xff\x00", b"\xff") if is_stuffed or layout & 2 else body
-            body, layout = body[4 * (layout & 1) :], layout & ~3
-        # Any other bit marks a compressed, encrypted or grouped frame, which is passed over.
-        if name[0] == "T" and not layout and body and body[0] in _ENCODINGS:
-            texts = body[1:].decode(_ENCODINGS[body[0]], "replace").removesuffix("\0").split("\0")
-            yield _RENAMED.get(name, name), [text.removeprefix("\ufeff") for text in texts]
+def _unstuffed(data: bytes) -> bytes:
+    return data.replace(b"\xff\x00", b"\xff")
 
 
 def _v1_frames(file: BinaryIO) -> list[Frame] | None:
-    file.seek(max(0, file.seek(0, io.SEEK_END) - 128))
+    """The fixed fields of an ID3v1 tag at the end of the file, as frames."""
+    file.seek(max(0, file.seek(0, io.SEEK_END) - _V1_TAG_BYTES))
     tag = file.read()
-    if len(tag) != 128 or tag[:3] != b"TAG":
+    if len(tag) != _V1_TAG_BYTES or not tag.startswith(b"TAG"):
         return None
     *fields, comment_end, track, genre = struct.unpack("3x30s30s30s4s28xBBB", tag)
-    texts = [field.partition(b"\0")[0].decode("latin-1").strip() for field in fields]
-    texts += [str(track) if track and not comment_end else "", f"({genre})" if genre < 255 else ""]
-    names = ("TIT2", "TPE1", "TALB", "TDRC", "TRCK", "TCON")
-    return [(name, [text]) for name, text in zip(names, texts) if text]
+    texts = {
+        name: field.partition(b"\0")[0].decode("latin-1").strip()
+        for name, field in zip(("TIT2", "TPE1", "TALB", "TDRC"), fields)
+    }
+    if track and not comment_end:
+        texts["TRCK"] = str(track)
+    if genre != 0xFF:
+        texts["TCON"] = f"({genre})"
+    return [(name, [text]) for name, text in texts.items() if text]
 
 
 def _seconds(file: BinaryIO, audio_start: int) -> float | None:
@@ -90,15 +124,16 @@ def _seconds(file: BinaryIO, audio_start: int) -> float | None:
     audio = file.read(_SEARCHED_BYTES)
     for match in _LAYER3_HEADER.finditer(audio):
         at = match.start()
-        version, rate_code = audio[at + 1] >> 3 & 3, audio[at + 2] >> 2 & 3
-        kbps = (_MPEG1_KBPS if version == 3 else _MPEG2_KBPS)[audio[at + 2] >> 4]
+        version, codes = audio[at + 1] >> 3 & 3, audio[at + 2]
+        kbps_code, rate_code, padding = codes >> 4, codes >> 2 & 3, codes >> 1 & 1
+        kbps = (_MPEG1_KBPS if version == _MPEG1 else _MPEG2_KBPS)[kbps_code]
         if kbps is None or rate_code == 3:
             continue
-        rate, samples = _SAMPLE_RATES[version][rate_code], 1152 if version == 3 else 576
+        rate, samples = _SAMPLE_RATES[version][rate_code], 1152 if version == _MPEG1 else 576
         if counted := _FRAME_COUNT.search(audio, at + 4, at + 56):
             return int.from_bytes(counted[1]) * samples / rate
         # Any data may look like a header, but only a true one is followed by another.
-        following = at + samples * kbps * 125 // rate + (audio[at + 2] >> 1 & 1)
-        if _LAYER3_HEADER.match(audio, following):
-            return (audio_bytes - at) / (kbps * 125)
+        bytes_per_second = kbps * 1_000 // 8
+        if _LAYER3_HEADER.match(audio, at + samples * bytes_per_second // rate + padding):
+            return (audio_bytes - at) / bytes_per_second
     return None

@@ -62,7 +62,7 @@ class TableJob(StreamJob):
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once for the block. Spark then knows whether they are few enough to broadcast."""
+    """Compute the rows once for the block, which also tells Spark if it can broadcast them."""
     rows.persist().count()
     try:
         yield rows

@@ -131,7 +131,8 @@ class NewAlbums(TableJob):
 
     def _on_new_albums(self, seen: DataFrame) -> DataFrame:
         """The sightings of unknown albums, flagged `new_artist` if the artist is unknown too."""
-        known = lookup(self._known.read(), seen.select("artist").distinct(), ["artist"], "left_semi")
+        seen_artists = seen.select("artist").distinct()
+        known = lookup(self._known.read(), seen_artists, ["artist"], "left_semi")
         artists = known.select("artist", F.lit(False).alias("new_artist")).distinct()
         unknown = lookup(seen, known, ALBUM_KEY, "left_anti")
         return lookup(unknown, artists, ["artist"]).fillna({"new_artist": True})

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward values. Every name and every damaged line is made up for tests."""
+"""Small input tables full of awkward values. All names and damaged lines are made up for tests."""
 
 import json
 import random
@@ -17,7 +17,8 @@ START = datetime(2024, 3, 10, 6, tzinfo=UTC)
 ODD_TEXT = [None, "", " ", "  ", "null", "\t", 'say "hi"', '"', "a,b", "a\\", '\\"', "#1", "🎵", "￮"]
 LINE_BREAKS = ["a\nb", "a\r\nb", "end\n", "\r"]
 ARTISTS = [
-    *("AB", "A", "ABC", "Caf\u00e9 Noir", "Cafe\u0301 Noir", "CAFÉ  NOIR ", "The Walnuts", "The Walnut"),
+    *("AB", "A", "ABC", "Caf\u00e9 Noir", "Cafe\u0301 Noir", "CAFÉ  NOIR "),
+    *("The Walnuts", "The Walnut"),
     *("The Wallnut", "the walnuts", "The Walnats", "The Wanluts", "🎵🎵 Singers", "🎵 Singers"),
     *(None, None, "", " ", "null"),
     *["Various Artists"] * 9,
@@ -28,7 +29,10 @@ TITLES = ["Intro", "intro ", "Outro", "One", "Two", "Three", "Four", "Five", "É
 TRACKS = [None, None, -1, 0, 1, 1, 2, 3, 4, 5, 7, 1000, 1001, 2**31 - 1]
 YEARS = [None, None, 0, 1919, 1920, 1987, 1999, 1999, 2000, 10_000, 10_001]
 LENGTHS = [None, -61_000, -1, 0, 1, 59_999, 180_000, 182_000, 184_001, 7_200_000, 2**32]
-NUMBER_TEXT = ["", "3", "03", "+4", "-5", " 7", "7 ", "A1", "2/9", "2004.0", "٣", "99999999999", "1" * 20]
+NUMBER_TEXT = [
+    *("", "3", "03", "+4", "-5"),
+    *(" 7", "7 ", "A1", "2/9", "2004.0", "٣", "99999999999", "1" * 20),
+]
 FOLDERS = ["/d1/a/", "/d1/a/", "/d1/b.c/", "/d2/", "/d3/x/y/", "/", "", "rel/in/", "//"]
 NAMES = [
     *("01 One.mp3", "002 - Two.flac", "1234 Year.mp3", "0_Zero.m4a", "7.mp3", "03 ._-", ".mp3"),
@@ -111,7 +115,8 @@ def _tsv_line(rng: random.Random) -> str:
         if name in ("track", "year", "length") and rng.random() < 0.15:
             text = rng.choice(NUMBER_TEXT)
         must_wrap = "\t" in text or text.startswith('"')
-        fields.append('"' + text.replace('"', '""') + '"' if must_wrap or rng.random() < 0.1 else text)
+        wrapped = '"' + text.replace('"', '""') + '"'
+        fields.append(wrapped if must_wrap or rng.random() < 0.1 else text)
     return "\t".join((fields + ["surplus", ""])[: rng.choice([8] * 12 + [2, 7, 9, 10])])
 
 
@@ -160,12 +165,13 @@ def _entries(rng: random.Random) -> list[dict]:
 
 
 def _read(rng: random.Random, read_id: int, entries: int) -> dict:
+    bad_places = ["0/3", "4/3", "/5", "1/2\n", "1/12345"]
     texts = {
         "TALB": ["Live", "Live", "Live", " ", ""],
         "TPE1": ["AB", "AB", "A"],
         "TCON": GENRES,
         "TIT2": [*ODD_TEXT, *LINE_BREAKS],
-        "TRCK": [*NUMBER_TEXT, *["1/2", "02/02", "3/3"] * 5, "0/3", "4/3", "/5", "1/2\n", "1/12345"],
+        "TRCK": [*NUMBER_TEXT, *["1/2", "02/02", "3/3"] * 5, *bad_places],
         "TDRC": ["1999", "1999-05-04", "-5", "199x", ""],
         "TLEN": NUMBER_TEXT,
         "TPOS": ["1", "1/2", ""],
@@ -199,7 +205,10 @@ def _document(rng: random.Random, number=lambda value: value) -> dict:
 
 
 def _json_line(rng: random.Random) -> str:
-    document = _document(rng, lambda n: rng.choice([n, n, str(n), rng.choice(NUMBER_TEXT), 2.5, True]))
+    def as_any_type(number: int | None):
+        return rng.choice([number, number, str(number), rng.choice(NUMBER_TEXT), 2.5, True])
+
+    document = _document(rng, as_any_type)
     if rng.random() < 0.3:
         document |= {"Artist": 1, "a.b": {"": [[1, None], {"deep": [False, {}]}], "[]": []}}
     text = json.dumps(document, ensure_ascii=rng.random() < 0.5, sort_keys=rng.random() < 0.5)

@@ -56,7 +56,8 @@ def test_version_4_frames_in_every_encoding():
 
 
 def test_version_3_with_an_extended_header_and_stuffed_bytes():
-    frames = v3_frame(b"TIT2", b"\1" + ("x" * 100).encode("utf-16")) + v3_frame(b"TYER", b"\x001999")
+    title = ("x" * 100).encode("utf-16")
+    frames = v3_frame(b"TIT2", b"\1" + title) + v3_frame(b"TYER", b"\x001999")
     stuffed = ((6).to_bytes(4) + bytes(6) + frames).replace(b"\xff", b"\xff\0")
     assert decode(tag(3, stuffed, flags=0xC0))[0] == [("TIT2", ["x" * 100]), ("TDRC", ["1999"])]
 
@@ -96,9 +97,12 @@ def disk(tmp_path):
 
 
 @pytest.mark.parametrize("entries_per_task", [1, 100_000])
-def test_every_file_is_listed_once_however_the_walk_is_shared(spark, monkeypatch, disk, entries_per_task):
+def test_every_file_is_listed_once_however_the_walk_is_shared(
+    spark, monkeypatch, disk, entries_per_task
+):
     monkeypatch.setattr(audio, "_ENTRIES_PER_TASK", entries_per_task)
-    expected = [(os.path.join(top, name),) for top, _, names in os.walk(bytes(disk)) for name in names]
+    folders = os.walk(bytes(disk))
+    expected = [(os.path.join(top, name),) for top, _, names in folders for name in names]
     listed = audio.list_files(spark, [str(disk), f"{disk}/missing"])
     assert sorted(rows_of(listed)) == sorted(expected)
 

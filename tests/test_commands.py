@@ -8,7 +8,7 @@ from tagcrate import cli
 from tagcrate.commands import COMMANDS, Request, run
 from tagcrate.jobs.catalog import JOBS, summary
 from tagcrate.schema import FLAT_COLUMNS, FLAT_TEXT_SCHEMA
-from tagcrate.sources.database import Database, embedded_database
+from tagcrate.sources.database import embedded_database
 from tagcrate.sources.tables import read_table
 from tests.helpers import bag, flat, rows_of, song, table, written_lines
 
@@ -22,7 +22,8 @@ def scrape(tmp_path) -> str:
 
 
 def test_without_commands_everything_but_the_export_runs(tmp_path):
-    (tmp_path / "db").write_text("# test\nurl=jdbc:postgresql://db.invalid/music\nuser=a\npassword=%x=\n")
+    made_up = "# test\nurl=jdbc:postgresql://db.invalid/music\nuser=a\npassword=%x=\n"
+    (tmp_path / "db").write_text(made_up)
     request, _ = cli.parse_request(["-s", "postgres", "--database", f"{tmp_path}/db"])
     assert request.location == "public.raw"
     assert request.steps == ["stats", "show", "validations", "extended-stats", "windowed-aggs"]
@@ -59,8 +60,8 @@ def test_a_bad_command_line_ends_with_its_usage(capsys, line):
 
 
 def test_only_what_was_requested_is_written(spark, scrape, tmp_path):
-    request = Request("csv", scrape, f"{tmp_path}/export", ["extended-stats"], f"{tmp_path}/reports")
-    deliveries = run(spark, request)
+    export, reports = f"{tmp_path}/export", f"{tmp_path}/reports"
+    deliveries = run(spark, Request("csv", scrape, export, ["extended-stats"], reports))
     assert [(d.name, d.row_count) for d in deliveries] == [
         ("album_track_counts", 2),
         ("album_size_histogram", 2),
@@ -112,6 +113,15 @@ def test_the_job_list_says_what_every_job_does(capsys):
     assert all(f"{name:26}{summary(job)}" in printed for name, job in JOBS.items())
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_the_help_of_a_job_says_what_it_returns(capsys, name):
+    with pytest.raises(SystemExit):
+        cli.main(["job", name, "--help"])
+    printed = capsys.readouterr().out
+    assert summary(JOBS[name]) in printed
+    assert "returns" in printed.lower()
+
+
 def test_a_job_writes_its_output_and_its_result(spark, capsys, odd_dir, tmp_path):
     output, result = tmp_path / "checked", tmp_path / "the result"
     cli.main(["job", "quarantine_invalid_rows", odd_dir, "-o", str(output), f"--result={result}"])

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tagcrate.functions import durations, paths, text
+from tagcrate.functions import durations, genres, paths, text, values
 from tests.helpers import rows_of, table
 
 
@@ -69,10 +69,23 @@ def test_spelling_key_ignores_case_spacing_and_form_but_not_accents():
     assert_maps(text.spelling_key, "string", expected)
 
 
+def test_numbered_genres_get_their_names():
+    named = {"0": "Blues", "(17)": "Rock", "(4)Eurodisco": "Disco", "79": "Hard Rock"}
+    kept = ["(80)", "170", "80s", "(17", "Top (17)", "17\n", "", None]
+    assert_maps(genres.genre_name, "string", named | {genre: genre for genre in kept})
+
+
+def test_rounding_down_goes_below_zero_too():
+    expected = {19: 10, 10: 10, 0: 0, -1: -10, -10: -10, None: None}
+    assert_maps(lambda value: values.round_down(value, 10), "int", expected)
+
+
 def test_audio_extension_agrees_with_splitext():
-    names = ["x.MP3", "y.flac", "z.m4a", ".a.mp3", ".mp3", "...mp3", "a..mp3", "a.mp3.bak", "amp3", ""]
-    endings = {name: os.path.splitext(name)[1].lower() for name in [*names, "a.mp3\n"]}
-    expected = {name: end if end in paths.AUDIO_EXTENSIONS else None for name, end in endings.items()}
+    names = ["x.MP3", "y.flac", "z.m4a", ".a.mp3", ".mp3", "...mp3", "a..mp3", "a.mp3.bak"]
+    endings = {name: os.path.splitext(name)[1].lower() for name in [*names, "amp3", "", "a.mp3\n"]}
+    expected = {
+        name: end if end in paths.AUDIO_EXTENSIONS else None for name, end in endings.items()
+    }
     assert_maps(paths.audio_extension, "string", expected)
 
 

@@ -1,4 +1,4 @@
-"""The models: held-out quality, no use of held-out labels, and inputs with nothing to learn from."""
+"""The models: held-out quality, no use of held-out labels, and nothing to learn from."""
 
 import json
 from hashlib import md5
@@ -141,7 +141,12 @@ def test_planted_mistakes_are_ranked_with_their_reason(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.predict_missing_genre, jobs.predict_missing_year, jobs.cluster_artists, jobs.score_suspect_tags],
+    [
+        jobs.predict_missing_genre,
+        jobs.predict_missing_year,
+        jobs.cluster_artists,
+        jobs.score_suspect_tags,
+    ],
 )
 def test_odd_and_empty_tables_are_no_obstacle(spark, odd_dir, empty_dir, job):
     assert job(spark, odd_dir).collect()

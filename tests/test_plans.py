@@ -142,7 +142,9 @@ def test_identical_rows_are_sorted_by_several_tasks(configure, skewed):
 
 
 @pytest.mark.parametrize("files_per_volume", [100_000, 3])
-def test_numbered_files_read_in_name_order(configure, monkeypatch, skewed, tmp_path, files_per_volume):
+def test_numbered_files_read_in_name_order(
+    configure, monkeypatch, skewed, tmp_path, files_per_volume
+):
     configure(FIXED_PARTITIONS)
     monkeypatch.setattr(ordering, "_FILES_PER_VOLUME", files_per_volume)
     numbered = ordering.number_rows(skewed.select("key"), "position", F.desc("key"))
@@ -157,7 +159,8 @@ def test_numbered_files_read_in_name_order(configure, monkeypatch, skewed, tmp_p
 
 def test_most_frequent_skips_nulls_and_breaks_ties_by_value():
     rows = [(1, "b", None), (1, "a", None), (1, None, 7), (1, None, None), (2, None, None)]
-    modes = most_frequent(table(rows, "key int, text string, number int"), ["key"], "text", "number")
+    values = table(rows, "key int, text string, number int")
+    modes = most_frequent(values, ["key"], "text", "number")
     assert set(bag(modes)) == {(1, "a", 7), (2, None, None)}
 
 
@@ -178,7 +181,8 @@ def test_a_deep_chain_takes_few_passes_and_totals_every_subtree(spark):
 
 
 def test_links_into_cycles_and_to_unknown_nodes_are_not_reached():
-    links = [(1, None, "a"), (2, 1, "b"), (3, 4, "c"), (4, 3, "d"), (5, 4, "e"), (6, 6, "f"), (7, 9, "g")]
+    links = [(1, None, "a"), (2, 1, "b")]
+    links += [(3, 4, "c"), (4, 3, "d"), (5, 4, "e"), (6, 6, "f"), (7, 9, "g")]
     forest = follow_links(table(links, "node int, next int, value string"), F.concat)
     assert set(bag(forest.reached)) == {(1, "a"), (2, "ba")}
 

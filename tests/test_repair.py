@@ -38,7 +38,8 @@ def test_duplicates_chain_by_length_and_list_each_file_once():
     lengths = [("a", 1_000), ("b", 3_000), ("b", 5_000), ("c", 7_000), ("d", 9_001), ("d", 9_002)]
     files = duplicates.duplicate_files(flat(*(song(filename=f, length=ms) for f, ms in lengths)))
     assert sorted(rows_of(files.select("filename"))) == [("a",), ("b",), ("c",)]
-    assert rows_of(duplicates.duplicate_groups(files)) == [("artist", "title", 1_000, 7_000, 3, "a")]
+    groups = duplicates.duplicate_groups(files)
+    assert rows_of(groups) == [("artist", "title", 1_000, 7_000, 3, "a")]
 
 
 def test_similar_albums_are_exactly_those_that_comparing_all_pairs_finds():

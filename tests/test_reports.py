@@ -64,7 +64,8 @@ def test_stats_scan_two_columns_once(spark, sample_dir):
 
 
 def test_longest_albums_are_thinned_before_they_meet_their_genre(spark, sample_dir):
-    assert "row_number(), 5, Partial" in final_plan(jobs.longest_albums_per_genre(spark, sample_dir))
+    plan = final_plan(jobs.longest_albums_per_genre(spark, sample_dir))
+    assert "row_number(), 5, Partial" in plan
 
 
 def test_estimated_counts_are_close_to_exact_ones(spark, sample_dir, odd_dir, empty_dir):

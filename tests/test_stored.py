@@ -12,7 +12,17 @@ from tagcrate.operators.changes import apply_changes, latest_changes
 from tagcrate.operators.upkeep import StoredCollection, StoredExport
 from tagcrate.sources.stored import StoredTable, list_commits, upserted
 from tagcrate.sources.tables import read_table
-from tests.helpers import bag, change, changes, data_files, flat, rows_of, song, table, written_lines
+from tests.helpers import (
+    bag,
+    change,
+    changes,
+    data_files,
+    flat,
+    rows_of,
+    song,
+    table,
+    written_lines,
+)
 
 PAIRS = "key int, value string"
 
@@ -52,7 +62,9 @@ def test_a_version_is_committed_only_once(spark, tmp_path):
 def test_failed_and_half_finished_writes_leave_the_old_table(spark, tmp_path):
     stored = pairs_table(spark, tmp_path)
     stored.create(table([(1, "old")], PAIRS))
-    failing = spark.range(8).selectExpr("int(id) key", "if(id < 7, 'new', raise_error('lost')) value")
+    failing = spark.range(8).selectExpr(
+        "int(id) AS key", "if(id < 7, 'new', raise_error('lost')) AS value"
+    )
     with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
         stored.commit(failing)
     stored.commit(table([(1, "unfinished")], PAIRS))
@@ -74,7 +86,9 @@ def test_an_older_change_merged_later_neither_overwrites_nor_revives(spark, tmp_
     assert files == [("edited", 2), ("same", None), ("same", None)]
 
 
-@pytest.mark.parametrize("job", [jobs.merge_tag_changes, jobs.upsert_id_tables, jobs.refresh_nested_export])
+@pytest.mark.parametrize(
+    "job", [jobs.merge_tag_changes, jobs.upsert_id_tables, jobs.refresh_nested_export]
+)
 def test_running_an_update_again_gives_the_same_result(spark, odd_dir, tmp_path, job):
     first = bag(job(spark, odd_dir, str(tmp_path)))
     assert bag(job(spark, odd_dir, str(tmp_path))) == first
@@ -86,7 +100,8 @@ def test_a_refreshed_export_equals_a_fresh_one(spark, odd_dir, tmp_path):
     refreshed.create(songs)
     refreshed.refresh(log)
     fresh.create(apply_changes(songs, latest_changes(log)))
-    assert sorted(written_lines(refreshed.current().path)) == sorted(written_lines(fresh.current().path))
+    expected = sorted(written_lines(fresh.current().path))
+    assert sorted(written_lines(refreshed.current().path)) == expected
 
 
 def test_a_refresh_adds_and_drops_documents_and_copies_the_others(spark, tmp_path):

@@ -64,7 +64,8 @@ def test_batches_in_time_order_see_enough_of_the_history(spark, monkeypatch, tmp
     data_dir = write_tables(tmp_path, {}, files=1)
     for start in range(0, len(log), 140):
         deliver(data_dir, "tag_changes", log[start : start + 145])
-    assert bag(getattr(streams, name)(spark, data_dir)) == bag(run_sql(statements()[name], data_dir))
+    result = getattr(streams, name)(spark, data_dir)
+    assert bag(result) == bag(run_sql(statements()[name], data_dir))
 
 
 def test_a_late_change_unites_two_sessions_of_a_running_stream(spark, tmp_path):

@@ -3,7 +3,7 @@
 import pytest
 
 from tagcrate.jobs import nested, quality
-from tagcrate.operators import validation
+from tagcrate.operators import rule_tables, validation
 from tagcrate.operators.rules import RuleSet
 from tagcrate.operators.validation import TAG_RULES
 from tagcrate.schema import FLAT_COLUMNS, TABLE_SCHEMAS
@@ -36,7 +36,8 @@ def test_violations_come_from_one_scan_in_rule_and_filename_order(spark, sample_
 def test_rule_sets_chain_over_any_table_without_changing_their_base():
     base = RuleSet().in_range("too_loud", "gain", None, 6)
     rules = base.required("no_unit", "unit", where_set=["gain"])
-    rows = table([(1, 6.5, None), (2, -90.0, "dB"), (3, None, None)], "id int, gain double, unit string")
+    gains = [(1, 6.5, None), (2, -90.0, "dB"), (3, None, None)]
+    rows = table(gains, "id int, gain double, unit string")
     assert set(bag(rules.violations(rows, "id"))) == {("too_loud", 1, "6.5"), ("no_unit", 1, None)}
     assert base.names == ["too_loud"]
     assert RuleSet().violations(rows, "id").isEmpty()
@@ -66,16 +67,21 @@ def test_clean_table_and_quarantine_hold_every_row_once(spark, odd_dir, tmp_path
 
 
 def test_a_rule_table_of_any_length_writes_each_violation(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(validation, "_RULES_PER_PASS", 2)
+    monkeypatch.setattr(rule_tables, "_RULES_PER_PASS", 2)
     rules = [
         {"rule_id": 1, "rule_kind": "range", "tag_name": "Length", "max_value": 999},
         {"rule_id": 2, "rule_kind": "not_null", "tag_name": "genre"},
-        {"rule_id": 3, "rule_kind": "not_null", "tag_name": "title", "anti_conditional_on": "GENRE"},
+        {
+            "rule_id": 3,
+            "rule_kind": "not_null",
+            "tag_name": "title",
+            "anti_conditional_on": "GENRE",
+        },
         {"rule_id": 4, "rule_kind": "range", "tag_name": "title", "max_value": 1},
     ]
     songs = flat(song(genre=None, filename="a"), song(length=999, filename="b"))
     rule_table = table(rules, TABLE_SCHEMAS["check_rules"])
-    report = validation.check_rule_table(songs, rule_table, str(tmp_path))
+    report = rule_tables.check_rule_table(songs, rule_table, str(tmp_path))
 
     written = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
     assert sorted(rows_of(written)) == [(1, "a", "1000"), (2, "a", None), (3, "a", "Title")]
