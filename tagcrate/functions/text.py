@@ -1,8 +1,5 @@
 """Expressions over tag text: blanks, strict integers, match keys and mis-decoded names."""
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,16 +35,16 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
-def spelling_key(text: Column | str) -> Column:
-    """A key shared by spellings that differ only in case, spacing or Unicode form.
+def composed(text: Column | str) -> Column:
+    """The text in Unicode form NFC. Spark has no function for it, but ships the ICU library."""
+    compose = (F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"))
+    with_compatibility_forms = F.lit(False)
+    normalized = F.java_method(*compose, text, with_compatibility_forms)
+    return F.coalesce(F.when(has_non_ascii(text), normalized), text)
 
-    Spark has no Unicode normalisation, so this calls Python: apply it to distinct values.
-    """
-
-    @F.pandas_udf("string")
-    def composed(values: pd.Series) -> pd.Series:
-        return values.map(lambda value: unicodedata.normalize("NFC", value), na_action="ignore")
 
+def spelling_key(text: Column | str) -> Column:
+    """A key shared by spellings that differ only in case, spacing or Unicode form."""
     return F.regexp_replace(folded(composed(text)), " {2,}", " ")
 
 

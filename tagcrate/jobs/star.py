@@ -68,9 +68,9 @@ def replace_by_hash_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     flat = read_table(spark, data_dir, "flat_tags")
     scanned = read_table(spark, data_dir, "tag_changes").where(~F.col("removed"))
-    for dimension in DIMENSIONS:
-        scanned = star.replace_by_hash(scanned, dimension, id_table(flat, dimension))
-    return scanned.select("change_id", "filename", *(d.id_column for d in DIMENSIONS))
+    id_tables = {dimension: id_table(flat, dimension) for dimension in DIMENSIONS}
+    found = star.replace_by_hash(scanned, id_tables)
+    return found.select("change_id", "filename", *(d.id_column for d in DIMENSIONS))
 
 
 def replace_by_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +81,9 @@ def replace_by_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     flat = read_table(spark, data_dir, "flat_tags")
     songs = flatten(read_table(spark, data_dir, "artist_docs"))
-    for dimension in (ARTISTS, GENRES):
-        songs = star.replace_by_value(songs, dimension, id_table(flat, dimension))
-    return songs.select("filename", "title", "album", ARTISTS.id_column, GENRES.id_column)
+    id_tables = {dimension: id_table(flat, dimension) for dimension in (ARTISTS, GENRES)}
+    found = star.replace_by_value(songs, id_tables)
+    return found.select("filename", "title", "album", ARTISTS.id_column, GENRES.id_column)
 
 
 def denormalize_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ _SMOOTHING = 20.0
 # A feature keeps the genres that have this share of its albums, hence at most fifty.
 _MIN_SHARE = 0.02
 
+# Most words meet most genres by chance. A word counts for a genre only if it does so this many
+# standard deviations more often than expected.
+_WORD_DEVIATIONS = 3
+
 _PLAUSIBLE_MS = (10_000, 3_600_000)
 _LOG_LENGTH_STEP = 0.125
 _YEAR_STEP = 8
@@ -64,8 +68,14 @@ def train(albums: DataFrame, features: DataFrame) -> DataFrame:
     smoothing = F.when(F.col("kind") == "artist", _ARTIST_SMOOTHING).otherwise(_SMOOTHING)
     share = (F.col("count") + smoothing * F.col("prior")) / (F.col("seen") + smoothing)
     weight = F.log(share / F.col("prior")).alias("weight")
-    model = lookup(counts, priors, ["genre"]).select(*_FEATURE_KEY, "genre", "prior", weight)
-    return model.where("weight > 0")
+    telling = lookup(counts, priors, ["genre"]).where((F.col("kind") != "word") | _beyond_chance())
+    return telling.select(*_FEATURE_KEY, "genre", "prior", weight).where("weight > 0")
+
+
+def _beyond_chance() -> Column:
+    """Whether a feature's `count` in a genre is surprising, leaving its first sighting aside."""
+    expected = F.col("seen") * F.col("prior")
+    return F.col("count") - 1 > expected + _WORD_DEVIATIONS * F.sqrt(expected)
 
 
 def predict(model: DataFrame, features: DataFrame) -> DataFrame:

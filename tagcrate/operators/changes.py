@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcrate.plans.groups import latest
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import salted_lookup
 from tagcrate.plans.windows import following, ordered_groups, previous, running_sum
 from tagcrate.schema import FLAT_COLUMNS, TAG_COLUMNS
 
@@ -23,7 +23,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(flat: DataFrame, deciding: DataFrame) -> DataFrame:
     """The flat rows with all rows of a changed file replaced by its row of `latest_changes`."""
-    untouched = lookup(flat, deciding.select("filename"), ["filename"], "left_anti")
+    untouched = salted_lookup(flat, deciding.select("filename"), ["filename"], "left_anti")
     return untouched.unionByName(deciding.where(~F.col("removed")).select(*FLAT_COLUMNS))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagcrate.functions.paths import root_of
 from tagcrate.functions.tags import is_on_album
 from tagcrate.functions.text import empty_to_null
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import salted_lookup
 from tagcrate.plans.staging import materialize
 from tagcrate.schema import ALBUM_KEY, FLAT_COLUMNS, TEXT_TAGS
 
@@ -37,7 +37,7 @@ def compare_scrapes(old: DataFrame, new: DataFrame) -> DataFrame:
     new = new.where(F.col("filename").isNotNull())
     root = root_of("filename").alias("root")
     roots = materialize(new.select(root).distinct())
-    covered = lookup(old.select("*", root), roots, ["root"], "left_semi")
+    covered = salted_lookup(old.select("*", root), roots, ["root"], "left_semi")
     comparable = {tag: empty_to_null(tag) for tag in TEXT_TAGS}
     versions = _presence(covered.withColumns(comparable), new.withColumns(comparable), FLAT_COLUMNS)
     files = versions.groupBy("filename").agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcrate.functions.text import folded
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import salted_lookup
 from tagcrate.plans.staging import materialize
 from tagcrate.plans.windows import following, ordered_groups, previous, running_max
 
@@ -27,7 +27,7 @@ def duplicate_files(flat: DataFrame, tolerance_ms: int = 2_000) -> DataFrame:
         F.count("*").alias("files"),
         F.min("filename").alias("first_filename"),
     )
-    return lookup(files.drop("length"), groups.where("files > 1"), _GROUP_KEY, "inner")
+    return salted_lookup(files.drop("length"), groups.where("files > 1"), _GROUP_KEY, "inner")
 
 
 def duplicate_groups(files: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagcrate.functions.paths import audio_extension
 from tagcrate.functions.text import garbled, has_non_ascii
 from tagcrate.plans.graphs import Extend, Forest, follow_links
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import salted_lookup
 
 
 def audio_files(entries: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def walk_audio_files(entries: DataFrame) -> DataFrame:
     """Every reached audio file with its full `path`."""
     step = F.concat(F.lit("/"), "entry_name")
     folders = _climb(entries, step, lambda below, above: F.concat(above, below))
-    files = lookup(audio_files(entries), folders.reached.toDF("parent_id", "folder"), ["parent_id"])
+    parents = folders.reached.toDF("parent_id", "folder")
+    files = salted_lookup(audio_files(entries), parents, ["parent_id"], keys_like=entries)
     reached = files.where(F.col("parent_id").isNull() | F.col("folder").isNotNull())
     path = F.concat_ws("", "folder", step).alias("path")
     return reached.select("entry_id", path, "extension", "size_bytes", "modified_at")

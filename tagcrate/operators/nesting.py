@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.functions.durations import time_text, total_of
 from tagcrate.functions.tags import credited_album, is_on_album
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import lookup, salted_lookup
 from tagcrate.plans.staging import materialize
 from tagcrate.schema import ENTRY_KEY, FLAT_COLUMNS, SONG_FIELDS
 from tagcrate.session import max_document_songs
@@ -80,7 +80,7 @@ def _deal(songs: DataFrame, groups: DataFrame, by: Sequence[Column | str], name:
     """Add the column `name`: a song's share of its group, or null if that is not among `groups`."""
     keys = [column for column in groups.columns if column != "_shares"]
     hashed = songs.withColumn("_hash", F.xxhash64(*by))
-    found = lookup(hashed, materialize(groups), keys, null_safe=True)
+    found = salted_lookup(hashed, materialize(groups), keys, null_safe=True)
     return found.withColumn(name, F.pmod("_hash", "_shares").cast("int")).drop("_hash", "_shares")
 
 
@@ -103,20 +103,27 @@ def flatten_with_sizes(documents: DataFrame) -> DataFrame:
 
     The parts of a continued artist count as one document.
     """
-    if "part" not in documents.columns:
-        sized = documents.withColumn("doc_albums", F.size("albums").cast("bigint"))
-        entry_songs = F.size("songs").cast("bigint").alias("entry_songs")
-        songs = album_entries(sized, "doc_albums").select("*", entry_songs)
-        songs = songs.select(*ENTRY_KEY, "doc_albums", "entry_songs", F.inline("songs"))
-        return songs.select(*FLAT_COLUMNS, "doc_albums", "entry_songs")
-
-    parts = documents.where("part IS NOT NULL")
-    entries = materialize(entry_totals(parts).select(*ENTRY_KEY, "songs"))
+    if "part" in documents.columns:
+        entries = _sized_entries(documents.where("part IS NULL")).unionByName(
+            _sized_entries_of_parts(documents.where("part IS NOT NULL"))
+        )
+    else:
+        entries = _sized_entries(documents)
+    return entries.select("*", F.inline("songs")).select(*FLAT_COLUMNS, "doc_albums", "entry_songs")
+
+
+def _sized_entries(documents: DataFrame) -> DataFrame:
+    sized = documents.withColumn("doc_albums", F.size("albums").cast("bigint"))
+    entries = album_entries(sized, "doc_albums")
+    return entries.withColumn("entry_songs", F.size("songs").cast("bigint"))
+
+
+def _sized_entries_of_parts(parts: DataFrame) -> DataFrame:
+    totals = entry_totals(parts).select(*ENTRY_KEY, F.col("songs").alias("entry_songs"))
+    entries = materialize(totals)
     artists = entries.groupBy("artist").agg(F.count("*").alias("doc_albums"))
-    sizes = lookup(entries, artists, ["artist"], null_safe=True)
-    continued = lookup(flatten(parts), sizes, ENTRY_KEY, null_safe=True)
-    whole = flatten_with_sizes(documents.where("part IS NULL").drop("part"))
-    return whole.unionByName(continued.withColumnRenamed("songs", "entry_songs"))
+    sizes = materialize(lookup(entries, artists, ["artist"], null_safe=True))
+    return salted_lookup(album_entries(parts), sizes, ENTRY_KEY, null_safe=True)
 
 
 def entry_totals(documents: DataFrame) -> DataFrame:

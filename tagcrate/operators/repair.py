@@ -7,7 +7,7 @@ from tagcrate.functions.paths import folder_of, stem_of
 from tagcrate.functions.tags import is_on_album, valid_year
 from tagcrate.functions.text import empty_to_null, has_non_ascii, is_blank, ungarbled
 from tagcrate.plans.groups import most_frequent, top_by
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import salted_lookup
 from tagcrate.schema import ALBUM_KEY, FLAT_COLUMNS, VALID_TRACK
 
 # The tags that all files of an album's folder should share.
@@ -64,7 +64,7 @@ def fill_from_album(flat: DataFrame) -> DataFrame:
     usual = usual.withColumnsRenamed({"genre": "album_genre", "year": "album_year"})
 
     has_gap = is_on_album() & (F.col("genre").isNull() | valid_year().isNull())
-    rows = lookup(flat.where(has_gap), usual, ALBUM_KEY)
+    rows = salted_lookup(flat.where(has_gap), usual, ALBUM_KEY)
     rows = rows.unionByName(flat.where(~has_gap), allowMissingColumns=True)
     filled = {
         "genre": F.coalesce("genre", "album_genre"),

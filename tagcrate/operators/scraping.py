@@ -11,7 +11,7 @@ from tagcrate.functions.text import garbled
 from tagcrate.functions.values import is_finite
 from tagcrate.operators.folders import audio_files, walk_audio_files
 from tagcrate.plans.groups import latest
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import salted_lookup
 from tagcrate.schema import ALBUM_KEY, TAG_COLUMNS
 
 READ_ORDER = ("read_at", "read_id")
@@ -41,8 +41,9 @@ def clean_tags(reads: DataFrame) -> DataFrame:
 def scrape(entries: DataFrame, reads: DataFrame) -> DataFrame:
     """One row of flat text columns for every usable read of a reached audio file."""
     paths = walk_audio_files(entries).select("entry_id", "path")
-    tags = lookup(_scraped_tags(reads, "entry_id"), paths, ["entry_id"], "inner")
-    return _with_recorded_filename(tags)
+    tags = _scraped_tags(reads, "entry_id")
+    located = salted_lookup(tags, paths, ["entry_id"], "inner", keys_like=reads)
+    return _with_recorded_filename(located)
 
 
 def scrape_files(reads: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.functions.tags import is_on_album
 from tagcrate.functions.text import folded
-from tagcrate.plans.joins import lookup, tiled_join
+from tagcrate.plans.joins import lookup, salted_lookup, tiled_join
 from tagcrate.plans.staging import materialize
 from tagcrate.plans.windows import ordered_groups, running_sum
 from tagcrate.schema import ALBUM_KEY
@@ -46,8 +46,8 @@ def _shared_titles(titles: DataFrame, albums: DataFrame) -> DataFrame:
     A title that only one album has counts toward the size and can be forgotten otherwise.
     """
     uses = titles.groupBy("title").agg(F.count("*").alias("uses")).where("uses > 1")
-    shared = lookup(titles, uses, ["title"], "inner")
-    members = lookup(shared, albums, ALBUM_KEY, "inner")
+    shared = salted_lookup(titles, uses, ["title"], "inner")
+    members = salted_lookup(shared, albums, ALBUM_KEY, "inner", keys_like=titles)
     return members.select("set", "size", "title", "uses").distinct()
 
 

@@ -1,6 +1,6 @@
 """Normalising the flat table into id tables with hashed keys, and back."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.functions.tags import surrogate_key
 from tagcrate.functions.text import is_blank
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import salted_lookup
 from tagcrate.plans.staging import side_by_side, write_table
 from tagcrate.schema import ALBUM_KEY
 
@@ -93,33 +93,39 @@ def write_star_schema(flat: DataFrame, folder: str) -> dict[str, DataFrame]:
     return dict(side_by_side(flat.sparkSession, write, list(star)))
 
 
-def replace_by_hash(rows: DataFrame, dimension: Dimension, ids: DataFrame) -> DataFrame:
-    """Replace a name by its id if the id table lists that id, else by null.
+def replace_by_hash(rows: DataFrame, id_tables: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Replace each dimension's name by its id if the id table lists that id, else by null.
 
-    A row whose id is listed under several names comes once for each. Replace albums before
-    artists, as an album's key needs the artist's name.
+    A row whose id is listed under several names comes once for each.
     """
-    listed = ids.select(dimension.id_column, F.col(dimension.id_column).alias("_key"))
-    found = lookup(rows.withColumn("_key", dimension.key()), listed, ["_key"])
-    return found.drop("_key", dimension.column)
+    keys = {dimension: f"_{dimension.id_column}" for dimension in id_tables}
+    found = keyed = rows.withColumns({key: dimension.key() for dimension, key in keys.items()})
+    for dimension, ids in id_tables.items():
+        listed = ids.select(dimension.id_column, F.col(dimension.id_column).alias(keys[dimension]))
+        found = salted_lookup(found, listed, [keys[dimension]], keys_like=keyed)
+    return found.drop(*keys.values(), *(dimension.column for dimension in id_tables))
 
 
-def replace_by_value(rows: DataFrame, dimension: Dimension, ids: DataFrame) -> DataFrame:
-    """Replace a name by the id listed with it, else by null.
+def replace_by_value(rows: DataFrame, id_tables: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Replace each dimension's name by the id listed with it, else by null.
 
     A row whose name is listed with several ids, as album titles are, comes once for each.
     """
-    return lookup(rows, ids, [dimension.name_column]).drop(dimension.column)
+    found = rows
+    for dimension, ids in id_tables.items():
+        found = salted_lookup(found, ids, [dimension.name_column], keys_like=rows)
+    return found.drop(*(dimension.column for dimension in id_tables))
 
 
 def denormalize(rows: DataFrame, *id_tables: DataFrame) -> DataFrame:
     """Replace ids by names. Each id table is matched on its one column that ends in `_ID`."""
+    named = rows
     for table in id_tables:
         id_columns = [name for name in table.columns if name.upper().endswith("_ID")]
         if len(id_columns) != 1:
             raise ValueError(f"an id table needs exactly one _ID column, not {table.columns}")
-        rows = lookup(rows, table, id_columns).drop(*id_columns)
-    return rows
+        named = salted_lookup(named, table, id_columns, keys_like=rows).drop(*id_columns)
+    return named
 
 
 def key_collisions(flat: DataFrame, dimension: Dimension) -> DataFrame:

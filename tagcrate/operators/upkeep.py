@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcrate.operators.changes import apply_changes, latest_changes
-from tagcrate.operators.nesting import flatten, for_export, nest_artists
+from tagcrate.operators.nesting import album_entries, flatten, for_export, nest_artists
 from tagcrate.operators.star import Dimension, id_table
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import lookup, salted_lookup
 from tagcrate.plans.staging import materialize
 from tagcrate.schema import FLAT_SCHEMA
-from tagcrate.sources.documents import document_lines, read_export, read_lines
+from tagcrate.sources.documents import (
+    document_lines,
+    parse_export_lines,
+    read_export,
+    read_export_lines,
+)
 from tagcrate.sources.stored import Commit, StoredTable, appended, list_commits, write_commit
 
 
@@ -43,7 +48,7 @@ class StoredCollection:
     @staticmethod
     def _merged(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         scraped = snapshot.where("change_id IS NULL")
-        untouched = lookup(scraped, changes.select("filename"), ["filename"], "left_anti")
+        untouched = salted_lookup(scraped, changes.select("filename"), ["filename"], "left_anti")
         changed = appended(snapshot.where("change_id IS NOT NULL"), changes)
         return untouched.unionByName(latest_changes(changed))
 
@@ -108,25 +113,29 @@ class StoredExport:
         All other lines are carried over byte for byte. The export does not know when its songs
         were seen, so `changes` must hold each changed file's latest change.
         """
-        stored = self.current()
-        version = stored.version + 1
+        version = self.current().version + 1
         deciding = materialize(latest_changes(changes))
-        owners = flatten(self.read()).select("artist", "filename")
-        losing = lookup(owners, deciding.select("filename"), ["filename"], "left_semi")
-        gaining = deciding.where(~F.col("removed"))
-        artists = losing.select("artist").union(gaining.select("artist")).distinct()
         # Recorded before the export changes, as a second run would no longer find who lost a song.
-        record = artists.write.format("parquet")
-        affected = self._artists(write_commit(record, self._affected_folder, version, False))
+        record = self._losing_or_gaining(deciding).write.format("parquet")
+        recorded = write_commit(record, self._affected_folder, version, is_snapshot=False)
+        affected = self._artists(recorded)
 
-        artist = F.from_json("line_text", "artist string")["artist"]
-        lines = read_lines(self._spark, stored.path).withColumn("artist", artist)
+        lines = read_export_lines(self._spark, self.current().path)
         kept = lookup(lines, affected, ["artist"], "left_anti", null_safe=True)
-        stale = lookup(self.read(), affected, ["artist"], "left_semi", null_safe=True)
-        songs = materialize(for_export(apply_changes(flatten(stale), deciding)))
-        rebuilt = document_lines(nest_artists(songs))
+        stale = lookup(lines, affected, ["artist"], "left_semi", null_safe=True)
+        songs = apply_changes(materialize(flatten(parse_export_lines(stale))), deciding)
+        rebuilt = document_lines(nest_artists(for_export(songs)))
         self._write(kept.select("line_text").union(rebuilt), version)
 
+    def _losing_or_gaining(self, deciding: DataFrame) -> DataFrame:
+        """The artists who have a changed file now, or will have one."""
+        # Copies of a song are merged within their entry, so that no filename is a hot key.
+        filenames = F.explode(F.array_distinct("songs.filename")).alias("filename")
+        owners = album_entries(self.read()).select("artist", filenames)
+        losing = lookup(owners, deciding.select("filename"), ["filename"], "left_semi")
+        gaining = deciding.where(~F.col("removed"))
+        return losing.select("artist").union(gaining.select("artist")).distinct()
+
     def _artists(self, *records: Commit) -> DataFrame:
         return self._spark.read.schema("artist string").parquet(*(r.path for r in records))
 

@@ -1,15 +1,14 @@
 """Aggregations that never hold a whole group, and finding the groups too large for one task."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcrate.session import hot_group_rows
 
-# Any group beyond this many larger ones holds less than a ten-thousandth of the rows.
-_MAX_HOT_GROUPS = 10_000
+# This many sampled rows tell a group's size to within about a tenth.
+_SAMPLES_PER_HOT_GROUP = 100
 
 # Enough tasks to keep a large cluster busy, and few enough sketches for one task to merge.
 _MAX_SKETCHES = 4_096
@@ -46,18 +45,24 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MAX_SKETCHES)
 
 
-@dataclass(frozen=True)
-class HotGroups:
-    """The largest groups of a table: a test for their rows, and how many rows pass it."""
+def key_hash(keys: Sequence[str]) -> Column:
+    """A hash of the columns as text, because equal numbers of different widths hash differently."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in keys))
 
-    includes_row: Column
-    rows: int
 
+def in_hot_group(rows: DataFrame, keys: Sequence[str], most: int = 10_000) -> Column | None:
+    """A test for the groups above about the session's hot-group size; None if there are none.
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    """The groups above the session's hot-group size, found in one pass over the key columns."""
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count()
-    large = sizes.where(F.col("count") > hot_group_rows(rows.sparkSession))
-    hot = dict(large.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS))
-    return HotGroups(group.isin(*hot), sum(hot.values())) if hot else None
+    Only the `most` largest are taken, so any other has less than one in `most` of the rows. Sizes
+    are estimated from a thin sample. That decides how work is shared out, never a result.
+    """
+    spark = rows.sparkSession
+    fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / hot_group_rows(spark))
+    sampled = rows.select(*keys).sample(fraction, seed=0).rollup(key_hash(keys)).count()
+    large = sampled.where(F.col("count") > hot_group_rows(spark) * fraction)
+    sizes = dict(large.orderBy(F.desc("count")).take(most + 1))
+    # The rollup's grand total has a null key.
+    table_rows = round(sizes.pop(None, 0) / fraction)
+    limit = hot_group_rows(spark, table_rows) * fraction
+    hot = [group for group, size in sizes.items() if size > limit]
+    return key_hash(keys).isin(hot) if hot else None

@@ -2,9 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagcrate.plans.groups import in_hot_group, key_hash
+from tagcrate.session import shuffle_partitions
+
+# Any key beyond this many larger ones has less than a hundredth of the rows, and is left to Spark.
+_MAX_SALTED_KEYS = 100
+
 _TILE_ROWS = 500
 _MAX_TILES = 4_096
 
@@ -24,15 +30,44 @@ def lookup(
     a neighbouring aggregation or join. Matching on a hash of the key as well ensures that.
     """
     theirs = [f"_their_{name}" for name in on]
-    same_key = [_key_hash(on) == _key_hash(theirs)]
+    same_key = [key_hash(on) == key_hash(theirs)]
     for left, right in zip(map(F.col, on), map(F.col, theirs)):
         same_key.append(left.eqNullSafe(right) if null_safe else left == right)
     return rows.join(table.withColumnsRenamed(dict(zip(on, theirs))), same_key, how).drop(*theirs)
 
 
-def _key_hash(names: Sequence[str]) -> Column:
-    # Hashed as text, because equal numbers of different widths hash differently.
-    return F.xxhash64(*(F.col(name).cast("string") for name in names))
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` for stored rows, among which a hot key may be many copies of one row.
+
+    Spark judges skew by compressed bytes, and so overlooks copies. Unless a side is small enough
+    to broadcast, hot keys are therefore found first, in `keys_like` if that is cheaper to read than
+    `rows`. Their rows stay as spread out as they were read, and the table's rows go to each share.
+    """
+    keys_like = rows if keys_like is None else keys_like
+    is_small = _fits_broadcast(table) or _fits_broadcast(keys_like)
+    is_hot = None if is_small else in_hot_group(keys_like, on, _MAX_SALTED_KEYS)
+    if is_hot is None:
+        return lookup(rows, table, on, how, null_safe=null_safe)
+
+    shares = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # Unlike a random salt, the partition is the same when a lost task runs again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % shares)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return lookup(salted, repeated, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark expects the table to be within the session's broadcast limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def tiled_join(spread: DataFrame, repeated: DataFrame, on: str, key_rows: str) -> DataFrame:

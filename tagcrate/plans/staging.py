@@ -13,7 +13,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
-from tagcrate.session import is_single_process
+from tagcrate.session import is_single_process, shuffle_partitions
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -88,8 +88,7 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """Deal the rows out to all cores, for work that is much larger than the rows' bytes suggest."""
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     return rows.repartition(tasks, unique_column)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagcrate.functions.values import add_known, constant
-from tagcrate.plans.groups import find_hot_groups
+from tagcrate.plans.groups import in_hot_group
 from tagcrate.plans.staging import materialize_measured
 from tagcrate.session import hot_group_rows
 
@@ -150,17 +150,17 @@ def ordered_groups(
     Rows that tie in `order` share a slice, so no cut can part the copies of a row. Unless
     `copies_matter` to the caller's result, hot groups therefore keep only one of them.
     """
-    hot = find_hot_groups(rows, keys)
-    if hot is None:
+    is_hot = in_hot_group(rows, keys)
+    if is_hot is None:
         return OrderedGroups(keys, order, rows)
 
-    hot_rows = rows.where(hot.includes_row)
+    hot_rows = rows.where(is_hot)
     stored, size = materialize_measured(
         hot_rows if copies_matter else hot_rows.distinct(), row_count=F.count("*")
     )
     cuts = _choose_cuts(stored.select(_position(order)), size["row_count"])
     sliced = stored.withColumn(_SLICE, _cuts_passed(_position(order), cuts))
-    return OrderedGroups(keys, order, rows.where(~hot.includes_row), sliced)
+    return OrderedGroups(keys, order, rows.where(~is_hot), sliced)
 
 
 def _position(order: Sequence[Column | str]) -> Column:

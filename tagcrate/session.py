@@ -34,9 +34,18 @@ def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def hot_group_rows(spark: SparkSession) -> int:
-    """The size above which a group is shared out among tasks."""
-    return int(spark.conf.get(HOT_GROUP_ROWS, "50000"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_group_rows(spark: SparkSession, table_rows: int = 0) -> int:
+    """The size above which a group is shared out among tasks.
+
+    Unless it is set, that is one task's fair share of the table, but no fewer than 10,000 rows.
+    """
+    fair_share = max(10_000, table_rows // shuffle_partitions(spark))
+    return int(spark.conf.get(HOT_GROUP_ROWS, str(fair_share)))
 
 
 def max_document_songs(spark: SparkSession) -> int:

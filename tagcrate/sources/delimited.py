@@ -48,7 +48,9 @@ def read_delimited(
     spark: SparkSession, path: str, separator: str, schema: str = FLAT_SCHEMA
 ) -> DataFrame:
     """Read well-formed files whose fields may hold line breaks. Each file takes one task."""
-    return spark.read.csv(path, schema, sep=separator, header=True, escape='"', multiLine=True)
+    # By default a NUL character, with which some tags end, would escape a quote and be lost.
+    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    return spark.read.csv(path, schema, sep=separator, header=True, multiLine=True, **quoting)
 
 
 def convert_delimited(spark: SparkSession, csv_path: str, tsv_path: str) -> None:
@@ -103,7 +105,10 @@ def scrape_files_writer(lines: DataFrame) -> DataFrameWriter:
     A scrape whose lines lie in several partitions comes out as several parts.
     """
     folder = F.concat(F.lit("x"), F.hex("scrape_file")).alias("scrape")
-    writer = lines.select(folder, "line_text").write.partitionBy("scrape")
+    # A byte order mark would be dropped from the start of a file, but not after a blank line.
+    line = F.col("line_text")
+    guard = F.when(line.startswith("\N{BYTE ORDER MARK}"), "\n")
+    writer = lines.select(folder, F.concat_ws("", guard, line)).write.partitionBy("scrape")
     return writer.format("text").option("lineSep", "\r\n")
 
 

@@ -41,6 +41,19 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).json(path, mode="FAILFAST")
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed `line_text` of such an export, with each line's `artist`."""
+    # The artist is written before the albums, so the bulk of the line need not be parsed.
+    head = F.concat(F.substring_index("line_text", '"albums":[', 1), F.lit('"albums":[]}'))
+    return read_lines(spark, path).withColumn("artist", F.get_json_object(head, "$.artist"))
+
+
+def parse_export_lines(lines: DataFrame) -> DataFrame:
+    """The documents on some lines of `read_export_lines`."""
+    document = F.from_json("line_text", EXPORT_SCHEMA, {"mode": "FAILFAST"})
+    return lines.select(F.inline(F.array(document)))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed `line_text` of JSON-lines files."""
     return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line_text"))

@@ -19,8 +19,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its files, present and future."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    """A table, which must exist, as a stream of its present and future files."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # A stream wants a folder or a pattern; the braces make a pattern that also fits a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)

@@ -8,7 +8,7 @@ from tagcrate.functions.tags import is_on_album
 from tagcrate.operators.changes import CHANGE_ORDER
 from tagcrate.operators.upkeep import StoredCollection
 from tagcrate.plans.groups import latest
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import lookup, salted_lookup
 from tagcrate.schema import ALBUM_KEY
 from tagcrate.sources.stored import StoredTable, combined, upserted
 from tagcrate.streaming.base import TableJob, cached
@@ -69,12 +69,12 @@ class AlbumTotals(TableJob):
             cached(files.join(arrived.select("filename"), "filename", "left_semi")) as stored,
         ):
             deciding = latest(stored.unionByName(arrived), ["filename"], CHANGE_ORDER)
-            scraped = lookup(self._scraped, arrived.select("filename"), ["filename"], "left_semi")
-            still_scraped = lookup(scraped, stored.select("filename"), ["filename"], "left_anti")
+            first_changed = arrived.select("filename").join(stored, "filename", "left_anti")
+            scraped = salted_lookup(self._scraped, first_changed, ["filename"], "left_semi")
             differences = (
                 self._counted(deciding.where("NOT removed"), 1)
                 .union(self._counted(stored.where("NOT removed"), -1))
-                .union(self._counted(still_scraped, -1))
+                .union(self._counted(scraped, -1))
             )
             self._totals.commit(self._summed(differences), version)
             self._files.commit(deciding, version)

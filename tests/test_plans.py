@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tagcrate.plans import ordering, staging, windows
 from tagcrate.plans.graphs import connected_components, follow_links
-from tagcrate.plans.groups import find_hot_groups, for_sketching, latest, most_frequent
-from tagcrate.plans.joins import lookup, tiled_join
+from tagcrate.plans.groups import for_sketching, in_hot_group, latest, most_frequent
+from tagcrate.plans.joins import lookup, salted_lookup, tiled_join
 from tagcrate.session import HOT_GROUP_ROWS
 from tests.helpers import bag, data_files, final_plan, rows_of, table
 
@@ -92,10 +92,22 @@ def test_sketches_to_merge_do_not_grow_with_the_input_splits(spark):
 
 
 def test_only_groups_above_the_limit_are_hot(configure, skewed):
-    assert find_hot_groups(skewed, ["key"]) is None
+    configure({HOT_GROUP_ROWS: 50_000})
+    assert in_hot_group(skewed, ["key"]) is None
     configure({HOT_GROUP_ROWS: 500})
-    hot = find_hot_groups(skewed, ["key"])
-    assert rows_of(skewed.where(hot.includes_row).groupBy("key").count()) == [(0, hot.rows)]
+    assert bag(skewed.where(in_hot_group(skewed, ["key"]))) == bag(skewed.where("key = 0"))
+
+
+def test_by_default_a_large_group_is_hot_if_it_exceeds_the_share_of_one_task(spark, configure):
+    rows = spark.range(900_000).selectExpr("if(id < 300000, 0, if(id < 330000, 1, id)) AS key")
+
+    def hot_keys() -> list[tuple]:
+        return sorted(rows_of(rows.where(in_hot_group(rows, ["key"])).distinct()))
+
+    assert in_hot_group(rows.limit(5_000), ["key"]) is None
+    assert hot_keys() == [(0,)]
+    configure({"spark.sql.shuffle.partitions": 100})
+    assert hot_keys() == [(0,), (1,)]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -125,6 +137,24 @@ def test_lookup_matches_null_keys_only_on_request():
     assert set(bag(lookup(rows, names, ["key"], null_safe=True))) == {(None, "nothing"), (1, "one")}
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("copied_key", [0, 2_500, None])
+def test_salted_lookup_spreads_copies_of_a_known_unknown_or_null_key(
+    spark, configure, skewed, how, copied_key
+):
+    configure({HOT_GROUP_ROWS: 500, **FIXED_PARTITIONS, "spark.sql.shuffle.partitions": 16})
+    rows = skewed.select(F.when(F.col("key") > 0, F.col("key")).otherwise(copied_key).alias("key"))
+    names = spark.range(2_000).selectExpr("int(id) AS key", "hex(id) AS name")
+    salted = staging.checkpoint(salted_lookup(rows, names, ["key"], how))
+    assert bag(salted) == bag(rows.join(names, "key", how))
+    assert largest_share(salted) < 0.3
+
+
+def test_salted_lookup_reads_nothing_early_if_the_table_can_be_broadcast(spark):
+    unreadable = spark.range(10**9).selectExpr("if(id < 0, id, raise_error('was read')) AS key")
+    assert salted_lookup(unreadable, table([(1,)], "key bigint"), ["key"]).columns == ["key"]
+
+
 def test_tiled_join_spreads_the_product_of_one_key(spark, configure):
     configure(FIXED_PARTITIONS)
     left = spark.range(ROWS).selectExpr("id AS a", "0 AS key", f"{ROWS} AS size")

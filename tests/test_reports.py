@@ -63,6 +63,11 @@ def test_stats_scan_two_columns_once(spark, sample_dir):
     assert "ReadSchema: struct<album:string,artist:string>" in plan
 
 
+def test_a_mean_length_loses_nothing_beside_huge_lengths():
+    songs = flat(*(song(length=length) for length in (2**62, 2**62, 10, -(2**62), -(2**62))))
+    assert reports.genre_decade_stats(songs).first().mean_length == 2.0
+
+
 def test_longest_albums_are_thinned_before_they_meet_their_genre(spark, sample_dir):
     plan = final_plan(jobs.longest_albums_per_genre(spark, sample_dir))
     assert "row_number(), 5, Partial" in plan

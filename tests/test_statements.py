@@ -12,15 +12,24 @@ STATEMENTS = statements()
 # The jobs that change their plan when a group is too large for one task.
 SPLITTING_JOBS = [
     "album_running_times",
+    "cross_check_sources",
+    "denormalize_star",
     "duplicate_songs",
     "export_nested_json",
+    "fill_tags_from_album",
     "follow_file_moves",
     "merge_artist_docs",
+    "merge_tag_changes",
     "refresh_nested_export",
+    "replace_by_hash_lookup",
+    "replace_by_value_lookup",
     "run_selected_commands",
+    "scrape_to_csv",
     "similar_albums",
+    "stream_album_totals",
     "stream_confirm_moves",
     "tag_history",
+    "walk_audio_files",
 ]
 
 

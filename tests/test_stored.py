@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagcrate.jobs import changes as jobs
 from tagcrate.operators.changes import apply_changes, latest_changes
 from tagcrate.operators.upkeep import StoredCollection, StoredExport
+from tagcrate.sources.documents import read_export_lines
 from tagcrate.sources.stored import StoredTable, list_commits, upserted
 from tagcrate.sources.tables import read_table
 from tests.helpers import (
@@ -104,6 +105,14 @@ def test_a_refreshed_export_equals_a_fresh_one(spark, odd_dir, tmp_path):
     assert sorted(written_lines(refreshed.current().path)) == expected
 
 
+def test_the_artist_of_an_exported_line_is_found_whatever_the_name(spark, tmp_path):
+    names = [None, "", "null", "albums", '"albums":[', 'x","albums":[{', "\\", "a\nb", "🎵"]
+    export = StoredExport(spark, str(tmp_path))
+    export.create(flat(*(song(artist=name) for name in names)))
+    lines = read_export_lines(spark, export.current().path)
+    assert bag(lines.select("artist")) == {(name,): 1 for name in names}
+
+
 def test_a_refresh_adds_and_drops_documents_and_copies_the_others(spark, tmp_path):
     export = StoredExport(spark, str(tmp_path))
     export.create(flat(song(artist="Stays", filename="a"), song(artist="Leaves", filename="b")))

@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tagcrate.jobs import streams
 from tagcrate.jobs.sql import statements
@@ -99,6 +99,11 @@ def test_each_scrape_file_is_loaded_once_even_if_its_batch_is_repeated(spark, tm
     assert load() == [("first.tsv", "A"), ("first.tsv", "A"), ("second.tsv", "B")]
 
 
+def test_a_stream_of_a_missing_table_fails_instead_of_staying_empty(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_current_tags(spark, str(tmp_path))
+
+
 def test_loading_archived_scrapes_again_adds_nothing(spark, odd_dir, tmp_path):
     first = bag(streams.stream_load_scrapes(spark, odd_dir, str(tmp_path)))
     assert bag(streams.stream_load_scrapes(spark, odd_dir, str(tmp_path))) == first
