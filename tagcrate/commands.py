@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.functions.tags import typed_numbers
 from tagcrate.operators import nesting, reports
+from tagcrate.operators.running_times import album_running_times
 from tagcrate.operators.star import normalize, star_schema
 from tagcrate.operators.validation import list_violations
 from tagcrate.plans.staging import materialize, measured, new_folder, write_table
@@ -31,9 +32,7 @@ _REPORTS = {
         "album_track_counts": reports.album_track_counts,
         "album_size_histogram": reports.album_size_histogram,
     },
-    "windowed-aggs": {
-        "album_running_times": lambda flat: reports.album_running_times(normalize(flat))
-    },
+    "windowed-aggs": {"album_running_times": lambda flat: album_running_times(normalize(flat))},
     NESTED_TOTALS: {"nested_album_totals": nesting.album_times},
 }
 _SINGLE_PASS_STEPS = (["stats"], [NESTED_TOTALS])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagcrate.operators import profiling, reports, star
+from tagcrate.operators import profiling, reports, running_times, star
 from tagcrate.plans.ordering import number_rows, write_in_order
 from tagcrate.plans.staging import new_folder, write_table
 from tagcrate.schema import FLAT_COLUMNS
@@ -55,7 +55,8 @@ def album_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     `title`, `fmtTrack` is the track over the sum of the album's track numbers, and `fmtLength` and
     `fmtRunningTime` are minutes and seconds. Songs with the same number end at the same time.
     """
-    return reports.album_running_times(star.normalize(read_table(spark, data_dir, "flat_tags")))
+    songs = star.normalize(read_table(spark, data_dir, "flat_tags"))
+    return running_times.album_running_times(songs)
 
 
 def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagcrate.functions.tags import is_on_album, valid_year
 from tagcrate.learning.holdout import is_for_training, labelled_albums
 from tagcrate.plans.groups import top_by
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import lookup, salted_lookup
 from tagcrate.plans.staging import materialize, write_table
 from tagcrate.schema import ALBUM_KEY
 
@@ -60,7 +60,7 @@ def train(albums: DataFrame, features: DataFrame) -> DataFrame:
     total = albums.agg(F.count("*")).scalar()
     genres = albums.groupBy("genre").count()
     priors = genres.select("genre", (F.col("count") / total).alias("prior"))
-    labelled = lookup(features, albums.select(*ALBUM_KEY, "genre"), ALBUM_KEY, "inner")
+    labelled = salted_lookup(features, albums.select(*ALBUM_KEY, "genre"), ALBUM_KEY, "inner")
     counts = materialize(labelled.groupBy(*_FEATURE_KEY, "genre").count())
     seen = counts.groupBy(*_FEATURE_KEY).agg(F.sum("count").alias("seen"))
     counts = lookup(counts, seen, _FEATURE_KEY).where(F.col("count") >= F.col("seen") * _MIN_SHARE)
@@ -78,10 +78,11 @@ def _beyond_chance() -> Column:
     return F.col("count") - 1 > expected + _WORD_DEVIATIONS * F.sqrt(expected)
 
 
-def predict(model: DataFrame, features: DataFrame) -> DataFrame:
-    """The `predicted_genre` of every album that has a feature the model knows."""
+def predict(model: DataFrame, albums: DataFrame, features: DataFrame) -> DataFrame:
+    """The `predicted_genre` of each of the albums that has a feature the model knows."""
+    theirs = salted_lookup(features, albums.select(*ALBUM_KEY), ALBUM_KEY, "left_semi")
     scores = (
-        lookup(features, model, _FEATURE_KEY, "inner")
+        salted_lookup(theirs, model, _FEATURE_KEY, "inner", keys_like=features)
         .groupBy(*ALBUM_KEY, "genre")
         # Rounded, so that the order of summing cannot decide between equal scores.
         .agg(F.round(F.log(F.max("prior")) + F.sum("weight"), 9).alias("score"))
@@ -97,7 +98,7 @@ def suggest_genres(flat: DataFrame, model_path: str) -> DataFrame:
     asked = albums.where(~is_for_training("genre"))
     model = write_table(train(training, features), model_path)
 
-    predicted = predict(model, lookup(features, asked.select(*ALBUM_KEY), ALBUM_KEY, "left_semi"))
+    predicted = predict(model, asked, features)
     commonest = training.groupBy("genre").count().agg(top_by("genre", "count")).scalar()
     return asked.join(predicted, list(ALBUM_KEY), "left").select(
         *ALBUM_KEY,

@@ -17,7 +17,7 @@ from tagcrate.operators.profiling import frequent_values
 from tagcrate.operators.repair import FOLDER_TAGS, folder_conflicts
 from tagcrate.operators.validation import TAG_RULES
 from tagcrate.plans.groups import for_sketching, top_by
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import salted_lookup
 from tagcrate.plans.ordering import number_rows
 from tagcrate.plans.staging import materialize
 from tagcrate.schema import TEXT_TAGS
@@ -95,11 +95,11 @@ def _unusual_for_genre(flat: DataFrame, norms: DataFrame) -> DataFrame:
     bits = {"rare_genre": F.log2(_ESTABLISHED_SONGS / genre_songs)}
     for measure in _MEASURES:
         bits[f"unusual_{measure.tag}"] = F.when(genre_songs >= _ESTABLISHED_SONGS, measure.bits())
-    return _signals(lookup(flat, norms, ["genre"], "inner"), bits)
+    return _signals(salted_lookup(flat, norms, ["genre"], "inner"), bits)
 
 
 def _unlike_folder(flat: DataFrame) -> DataFrame:
-    """Signals for tags that differ from their folder's majority: the stronger, the clearer that."""
+    """Signals for tags that differ from their folder's majority, stronger the larger it is."""
     odds = F.log2(1 + F.col("top_rows") / F.col("other_rows")).alias("bits")
     by_tag = F.map_from_entries(F.collect_list(F.struct("tag", F.struct("top_value", odds))))
     disputed = materialize(folder_conflicts(flat).groupBy("folder").agg(by_tag.alias("majority")))
@@ -109,7 +109,7 @@ def _unlike_folder(flat: DataFrame) -> DataFrame:
         differs = F.col(tag).cast("string") != majority["top_value"]
         bits[f"{tag}_unlike_folder"] = F.when(differs, majority["bits"])
     files = flat.withColumn("folder", folder_of("filename"))
-    return _signals(lookup(files, disputed, ["folder"], "inner"), bits)
+    return _signals(salted_lookup(files, disputed, ["folder"], "inner"), bits)
 
 
 def _blanks_and_placeholders(flat: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def _blanks_and_placeholders(flat: DataFrame) -> DataFrame:
     placeholders = materialize(frequent.select("value", "estimated_rows").toDF("title", "copies"))
     bits = {f"blank_{tag}": F.when(is_blank(tag), _BLANK_BITS) for tag in TEXT_TAGS}
     bits["placeholder_title"] = F.log2(F.col("copies") / _PLAUSIBLE_COPIES)
-    return _signals(lookup(flat, placeholders, ["title"]), bits)
+    return _signals(salted_lookup(flat, placeholders, ["title"]), bits)
 
 
 def _signals(rows: DataFrame, bits: Mapping[str, Column]) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcrate.learning.holdout import is_for_training, labelled_albums
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.groups import for_sketching
+from tagcrate.plans.joins import salted_lookup
 from tagcrate.plans.staging import materialize, write_table
 from tagcrate.schema import ALBUM_KEY
 
@@ -31,7 +32,7 @@ def _memberships(albums: DataFrame) -> DataFrame:
 def train(albums: DataFrame) -> DataFrame:
     """The model for albums labelled with a `year`: each group's `median` year and its `weight`."""
     groups = (
-        _memberships(albums)
+        _memberships(for_sketching(albums))
         .groupBy("kind", "name")
         .agg(
             F.count("*").alias("albums"),
@@ -50,7 +51,7 @@ def predict(model: DataFrame, albums: DataFrame) -> DataFrame:
     """Every album's `actual_year`, which is only passed through, and its `predicted_year`."""
     estimate = F.sum(F.col("median") * F.col("weight")) / F.sum("weight")
     return (
-        lookup(_memberships(albums), model, ["kind", "name"])
+        salted_lookup(_memberships(albums), model, ["kind", "name"])
         .groupBy(*ALBUM_KEY, F.col("year").alias("actual_year"))
         .agg(F.round(F.round(estimate, 6)).cast("int").alias("predicted_year"))
     )

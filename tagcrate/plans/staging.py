@@ -6,8 +6,9 @@ when it is small and shuffles it when it is not.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -69,6 +70,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a stream's batches leave nothing behind."""
+    path = new_folder(rows.sparkSession, "scratch")
+    table = write_table(rows, path)
+    try:
+        yield table
+    finally:
+        file_system, location = hadoop_path(rows.sparkSession, path)
+        file_system.delete(location, True)
+
+
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """The rows, and aggregates over them that are known once they have been written.
 

@@ -8,7 +8,7 @@ import os
 import sys
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -23,7 +23,11 @@ from tagcrate.plans.staging import materialize_measured, spread
 from tagcrate.sources import id3
 from tagcrate.sources.tables import local_table
 
+# A task hands its remaining folders back after this many entries, and sooner while there are too
+# few folders to keep all tasks busy.
 _ENTRIES_PER_TASK = 100_000
+_ENTRIES_PER_WAITING_FOLDER = 1_000
+
 _ROWS_PER_BATCH = 2_000
 
 _FRAMES = pa.list_(pa.struct({"frame_id": pa.string(), "texts": pa.list_(pa.string())}))
@@ -68,39 +72,40 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     not entered by then are dealt out again, so one large tree does not stay with one task.
     """
     folders = local_table(spark, [(os.fsencode(root),) for root in roots], "path binary")
+    waiting = len(roots)
     listings = []
     while True:
-        entries, left = materialize_measured(
-            spread(folders, "path").mapInArrow(_list_folders, from_arrow_schema(_ENTRY)),
-            folders=F.count_if("is_dir"),
-        )
+        budget = min(_ENTRIES_PER_TASK, _ENTRIES_PER_WAITING_FOLDER * waiting)
+        walk = partial(_list_folders, budget=budget)
+        found = spread(folders, "path").mapInArrow(walk, from_arrow_schema(_ENTRY))
+        entries, left = materialize_measured(found, folders=F.count_if("is_dir"))
         listings.append(entries.where("NOT is_dir").select("path"))
         if not left["folders"]:
             return reduce(DataFrame.union, listings)
-        folders = entries.where("is_dir").select("path")
+        folders, waiting = entries.where("is_dir").select("path"), left["folders"]
 
 
 def _audio_only(files: DataFrame) -> DataFrame:
     return files.where(audio_extension(base_name(garbled(F.col("path")))).isNotNull())
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _in_batches(_walk(_values(batches, "path")), _ENTRY)
+def _list_folders(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
+    return _in_batches(_walk(_values(batches, "path"), budget), _ENTRY)
 
 
-def _walk(folders: Iterable[bytes]) -> Iterator[tuple[bytes, bool]]:
-    """The files below `folders`, and the subfolders left for another task."""
+def _walk(folders: Iterable[bytes], budget: int) -> Iterator[tuple[bytes, bool]]:
+    """The files below `folders`, and the subfolders not entered within `budget` entries."""
     seen = 0
     for folder in folders:
         pending = deque([folder])
         while pending:
             for path, is_dir in _entries(pending.popleft()):
                 seen += 1
-                if is_dir and seen < _ENTRIES_PER_TASK:
+                if is_dir and seen < budget:
                     pending.append(path)
                 else:
                     yield path, is_dir
-            while pending and seen >= _ENTRIES_PER_TASK:
+            while pending and seen >= budget:
                 yield pending.pop(), True
 
 

@@ -11,18 +11,15 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tagcrate.plans.groups import latest
-from tagcrate.plans.joins import lookup
 from tagcrate.plans.staging import hadoop_path
 
-# Takes a snapshot and the changes since, which carry their `_version`; gives the current rows.
+# Takes a snapshot and all changes since, in no order, and gives the current rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_COMMIT_NAME = re.compile(r"/v(\d+)-(snapshot|changes)-[0-9a-f]+\Z")
+_COMMIT_NAME = re.compile(r"v(\d+)-(snapshot|changes)-[0-9a-f]+")
 
 
 @dataclass(frozen=True, order=True)
@@ -37,9 +34,12 @@ class Commit:
 def list_commits(spark: SparkSession, folder: str) -> list[Commit]:
     """The finished writes in a table's folder, oldest first."""
     file_system, pattern = hadoop_path(spark, f"{folder}/v*/_SUCCESS")
-    paths = (status.getPath().getParent().toString() for status in file_system.globStatus(pattern))
-    names = filter(None, map(_COMMIT_NAME.search, paths))
-    return sorted(Commit(int(name[1]), name[2] == "snapshot", name.string) for name in names)
+    commits = []
+    for marker in file_system.globStatus(pattern):
+        path = marker.getPath().getParent().toString()
+        if name := _COMMIT_NAME.fullmatch(path.rpartition("/")[2]):
+            commits.append(Commit(int(name[1]), name[2] == "snapshot", path))
+    return sorted(commits)
 
 
 def write_commit(writer: DataFrameWriter, folder: str, version: int, is_snapshot: bool) -> Commit:
@@ -58,7 +58,7 @@ def write_once(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str
 
 def appended(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge: changes are further rows."""
-    return snapshot.unionByName(changes.drop("_version"))
+    return snapshot.unionByName(changes)
 
 
 def combined(combine: Callable[[DataFrame], DataFrame]) -> Merge:
@@ -66,17 +66,6 @@ def combined(combine: Callable[[DataFrame], DataFrame]) -> Merge:
     return lambda snapshot, changes: combine(appended(snapshot, changes))
 
 
-def upserted(keys: Sequence[str], deleted: Column | None = None) -> Merge:
-    """Merge: a key's last change replaces its stored row, or removes it where `deleted` holds."""
-
-    def merge(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = lookup(snapshot, changes.select(*keys), keys, "left_anti")
-        newest = latest(changes, keys, ["_version"])
-        return appended(untouched, newest if deleted is None else newest.where(~deleted))
-
-    return merge
-
-
 class StoredTable:
     """A Parquet table made of numbered commits, every `compact_every`-th of them a snapshot."""
 
@@ -84,7 +73,7 @@ class StoredTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: StructType | str,
+        schema: str,
         merge: Merge = appended,
         compact_every: int = 32,
     ):
@@ -95,17 +84,19 @@ class StoredTable:
         self._compact_every = compact_every
         self._written: list[Commit] = []
 
-    def version(self) -> int | None:
-        """The number of the last commit; None before the first."""
-        return max((commit.version for commit in self._live_commits()), default=None)
-
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the commit numbered `before` started from."""
-        return self._rows(self._live_commits(before))
+        live = self._live_commits(before)
+        snapshot = self._scan(live[:1])
+        return self._merged(snapshot, self._scan(live[1:])) if live[1:] else snapshot
+
+    def read_unmerged(self, before: int | None = None) -> DataFrame:
+        """The rows that `read` would merge, for a reader who wants only a few of them merged."""
+        return self._scan(self._live_commits(before))
 
     def create(self, rows: DataFrame) -> None:
         """Store the first snapshot, as version 0, unless the table exists."""
-        if self.version() is None:
+        if not self._live_commits():
             self._write(rows, 0, is_snapshot=True)
 
     def commit(self, changes: DataFrame, version: int | None = None) -> bool:
@@ -119,31 +110,23 @@ class StoredTable:
         if 0 < len(live) < self._compact_every:
             self._write(changes, version, is_snapshot=False)
         else:
-            merged = self._rows(live, changes.withColumn("_version", F.lit(version)))
-            self._write(merged, version, is_snapshot=True)
+            all_changes = self._scan(live[1:]).unionByName(changes)
+            self._write(self._merged(self._scan(live[:1]), all_changes), version, is_snapshot=True)
             self._remove_own_commits(before=live[0].version if live else 0)
         return True
 
     def _live_commits(self, before: int | None = None) -> list[Commit]:
+        """The last snapshot, followed by the changes since."""
         commits = list_commits(self._spark, self._folder)
         commits = [commit for commit in commits if before is None or commit.version < before]
         start = max((at for at, commit in enumerate(commits) if commit.is_snapshot), default=0)
         return commits[start:]
 
-    def _rows(self, commits: list[Commit], pending: DataFrame | None = None) -> DataFrame:
-        snapshot = self._scan([commit for commit in commits if commit.is_snapshot])
-        later = [commit for commit in commits if not commit.is_snapshot]
-        if not later and pending is None:
-            return snapshot
-        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)-changes-\w+/[^/]+\z", 1)
-        changes = self._scan(later, version.cast("bigint").alias("_version"))
-        if pending is not None:
-            changes = changes.unionByName(pending)
+    def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         return self._merge(snapshot, changes).select(*snapshot.columns)
 
-    def _scan(self, commits: list[Commit], *extra: Column) -> DataFrame:
-        reader = self._spark.read.schema(self._schema)
-        rows = reader.parquet(*(commit.path for commit in commits)).select("*", *extra)
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*(commit.path for commit in commits))
         # Spark only prunes the joins and unions of a side that it can see is empty.
         return rows if commits else rows.where(F.lit(False))
 

@@ -9,9 +9,10 @@ from tagcrate.operators.changes import CHANGE_ORDER
 from tagcrate.operators.upkeep import StoredCollection
 from tagcrate.plans.groups import latest
 from tagcrate.plans.joins import lookup, salted_lookup
+from tagcrate.plans.staging import temporary_table
 from tagcrate.schema import ALBUM_KEY
-from tagcrate.sources.stored import StoredTable, combined, upserted
-from tagcrate.streaming.base import TableJob, cached
+from tagcrate.sources.stored import StoredTable, combined
+from tagcrate.streaming.base import TableJob
 
 _ALBUM = "artist string, album string"
 
@@ -37,15 +38,17 @@ class AlbumTotals(TableJob):
     writes only those differences, and the state of those files.
     """
 
+    _FILE = ("filename", *ALBUM_KEY, "length")
+
     def __init__(self, spark: SparkSession, folder: str, flat: DataFrame):
         super().__init__(spark, folder)
-        self._scraped = flat.where(is_on_album()).select("filename", *ALBUM_KEY, "length")
+        self._scraped = flat.where(is_on_album()).select(*self._FILE)
         self._files = StoredTable(
             spark,
             f"{folder}/files",
             f"filename string, {_ALBUM}, length bigint, removed boolean, "
             "scanned_at timestamp, change_id bigint",
-            upserted(["filename"]),
+            combined(self._deciding),
         )
         self._totals = StoredTable(
             spark,
@@ -63,24 +66,30 @@ class AlbumTotals(TableJob):
         return self._totals.read().select(*ALBUM_KEY, "songs", total_ms)
 
     def _commit(self, batch: DataFrame, version: int) -> None:
-        files = self._files.read(before=version)
-        with (
-            cached(latest(batch.select(*files.columns), ["filename"], CHANGE_ORDER)) as arrived,
-            cached(files.join(arrived.select("filename"), "filename", "left_semi")) as stored,
-        ):
-            deciding = latest(stored.unionByName(arrived), ["filename"], CHANGE_ORDER)
-            first_changed = arrived.select("filename").join(stored, "filename", "left_anti")
-            scraped = salted_lookup(self._scraped, first_changed, ["filename"], "left_semi")
+        changes = batch.select(*self._FILE, "removed", *CHANGE_ORDER)
+        with temporary_table(self._deciding(changes)) as arrived:
+            names = arrived.select("filename")
+            earlier = self._files.read_unmerged(before=version).join(names, "filename", "left_semi")
+            before = self._deciding(earlier).where("NOT removed")
+            after = self._deciding(earlier.unionByName(arrived)).where("NOT removed")
+            # A file counts with its rows of the scrape until its first change.
+            scraped = salted_lookup(self._scraped, names, ["filename"], "left_semi")
+            replaced = lookup(scraped, earlier.select("filename"), ["filename"], "left_anti")
             differences = (
-                self._counted(deciding.where("NOT removed"), 1)
-                .union(self._counted(stored.where("NOT removed"), -1))
-                .union(self._counted(scraped, -1))
+                self._counted(after, 1)
+                .union(self._counted(before, -1))
+                .union(self._counted(replaced, -1))
             )
             self._totals.commit(self._summed(differences), version)
-            self._files.commit(deciding, version)
+            self._files.commit(arrived, version)
+
+    @staticmethod
+    def _deciding(changes: DataFrame) -> DataFrame:
+        return latest(changes, ["filename"], CHANGE_ORDER)
 
     @staticmethod
     def _counted(rows: DataFrame, sign: int) -> DataFrame:
+        """What each row adds to its album, or takes away. `timed` counts the known lengths."""
         return rows.where(is_on_album()).select(
             *ALBUM_KEY,
             F.lit(sign).alias("songs"),
@@ -95,7 +104,10 @@ class AlbumTotals(TableJob):
 
 
 class NewAlbums(TableJob):
-    """Keeps the albums that turn up in changes and that the fixed scrape `flat` does not have."""
+    """Keeps the albums that turn up in changes and that the fixed scrape `flat` does not have.
+
+    It also remembers which files it has counted for them, so that none is counted twice.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, flat: DataFrame):
         super().__init__(spark, folder)
@@ -119,10 +131,8 @@ class NewAlbums(TableJob):
     def _commit(self, batch: DataFrame, version: int) -> None:
         file_key = [*ALBUM_KEY, "filename"]
         present = batch.where(~F.col("removed") & is_on_album())
-        with (
-            cached(present.groupBy(*file_key).agg(F.min("scanned_at").alias("first_seen"))) as seen,
-            cached(self._on_new_albums(seen)) as new,
-        ):
+        sightings = present.groupBy(*file_key).agg(F.min("scanned_at").alias("first_seen"))
+        with temporary_table(sightings) as seen, temporary_table(self._on_new_albums(seen)) as new:
             counted = self._files.read(before=version).join(new, file_key, "left_semi")
             files = new.join(counted.withColumn("files", F.lit(0)), file_key, "left")
             files = files.fillna({"files": 1})

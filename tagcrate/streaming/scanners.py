@@ -1,19 +1,26 @@
 """Streams that watch what the scanners report: broken rules, sessions and moves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcrate.operators.moves import MOVE_TOLERANCE_US, is_relocation, match_removals
 from tagcrate.operators.rules import RuleSet
 from tagcrate.operators.scan_sessions import merge_sessions, session_pieces
 from tagcrate.operators.validation import TAG_RULES
+from tagcrate.plans.staging import temporary_table
 from tagcrate.sources.stored import StoredTable, combined
-from tagcrate.streaming.base import TableJob, cached, in_range_of
+from tagcrate.streaming.base import TableJob
+
+
+def _in_range_of(batch: DataFrame, column: str, margin: int = 0) -> Column:
+    """A filter for stored rows near the batch's values, by which Parquet skips older history."""
+    low, high = batch.agg(F.min(column) - margin, F.max(column) + margin).first()
+    return F.col(column).between(F.lit(low), F.lit(high))
 
 
 def _not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows whose `change_id` is not stored."""
-    nearby = stored.select("change_id").where(in_range_of(rows, "change_id"))
+    nearby = stored.select("change_id").where(_in_range_of(rows, "change_id"))
     return rows.join(nearby, "change_id", "left_anti")
 
 
@@ -33,7 +40,7 @@ class RuleAlerts(TableJob):
         raised = self._alerts.read(before=version)
         present = batch.where("NOT removed")
         violations = self._rules.violations(present, "change_id", "filename", "scanned_at")
-        with cached(violations.select(*raised.columns).distinct()) as alerts:
+        with temporary_table(violations.select(*raised.columns).distinct()) as alerts:
             self._alerts.commit(_not_yet_in(raised, alerts), version)
 
 
@@ -56,14 +63,17 @@ class ScanSessions(TableJob):
 
     def _commit(self, batch: DataFrame, version: int) -> None:
         timings = batch.select("change_id", "scanner_id", "scanned_at", "logged_at", "removed")
-        with cached(timings.distinct()) as changes:
+        with temporary_table(timings.distinct()) as changes:
             fresh = _not_yet_in(self._counted.read(before=version), changes)
             self._sessions.commit(session_pieces(fresh), version)
             self._counted.commit(fresh.select("change_id"), version)
 
 
 class MoveVerdicts(TableJob):
-    """Tells moves from copies. A copy becomes a move when the removal of its old name arrives."""
+    """Tells moves from copies. A copy becomes a move when the removal of its old name arrives.
+
+    A batch is matched together with the stored moves and removals that are near it in time.
+    """
 
     _MOVE = ("change_id", "moved_from", "filename", "scanned_us")
 
@@ -86,9 +96,9 @@ class MoveVerdicts(TableJob):
     def _commit(self, batch: DataFrame, version: int) -> None:
         timed = batch.withColumn("scanned_us", F.unix_micros("scanned_at"))
         relevant = timed.where(F.col("removed") | is_relocation()).select("removed", *self._MOVE)
-        with cached(relevant.distinct()) as changes:
+        with temporary_table(relevant.distinct()) as changes:
             removals = changes.where("removed").drop("removed", "moved_from")
-            nearby = in_range_of(changes, "scanned_us", MOVE_TOLERANCE_US)
+            nearby = _in_range_of(changes, "scanned_us", MOVE_TOLERANCE_US)
             old_moves = self._verdicts.read(before=version).where(nearby).select(*self._MOVE)
             old_removals = self._removals.read(before=version).where(nearby)
             moves = changes.where("NOT removed").select(*self._MOVE)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagcrate.operators.scraping import LENGTH_SOURCES, length_source
+from tagcrate.plans.groups import latest
 from tagcrate.schema import FLAT_SCHEMA
 from tagcrate.sources.delimited import parse_records
-from tagcrate.sources.stored import StoredTable, upserted
+from tagcrate.sources.stored import StoredTable, combined
 from tagcrate.streaming.base import StreamJob, TableJob
 
 
@@ -33,7 +34,9 @@ class ScrapeProgress(TableJob):
         super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in ("reads", *LENGTH_SOURCES))
         schema = f"hour_start timestamp, {counts}"
-        self._hours = StoredTable(spark, f"{folder}/hours", schema, upserted(["hour_start"]))
+        # Counts only grow, so an hour's row with the most reads is its newest.
+        newest = combined(lambda hours: latest(hours, ["hour_start"], ["reads"]))
+        self._hours = StoredTable(spark, f"{folder}/hours", schema, newest)
 
     def read(self) -> DataFrame:
         return self._hours.read()

@@ -235,6 +235,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert staging.shared_folder(spark).removeprefix("file:") in path
 
 
+def test_a_temporary_table_is_removed_even_if_its_block_fails(spark):
+    with pytest.raises(InterruptedError), staging.temporary_table(spark.range(3)) as stored:
+        folder = stored.inputFiles()[0].rpartition("/")[0]
+        assert data_files(folder)
+        raise InterruptedError
+    assert not data_files(folder)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

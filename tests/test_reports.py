@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.jobs import reports as jobs
 from tagcrate.operators import profiling, reports
+from tagcrate.operators.running_times import album_running_times
 from tagcrate.operators.star import normalize
 from tagcrate.plans.staging import checkpoint
 from tagcrate.session import HOT_GROUP_ROWS
@@ -22,7 +23,7 @@ def test_tied_tracks_share_a_running_time_and_the_total_sums_track_numbers():
         song(title="unnumbered", track=None),
         song(title="single", album=None),
     )
-    assert sorted(rows_of(reports.album_running_times(normalize(songs)).drop("ALBUM_ID"))) == [
+    assert sorted(rows_of(album_running_times(normalize(songs)).drop("ALBUM_ID"))) == [
         ("a", "1/4", "00:10", "00:30"),
         ("b", "1/4", "00:20", "00:30"),
         ("c", "2/4", "00:05", "00:35"),
@@ -42,7 +43,7 @@ def test_a_hot_album_of_copies_is_spread_and_stays_in_order(spark, configure):
         "int(if(id % 2 = 0, 5, id % 13)) AS track",
         "1000L AS length",
     )
-    report = checkpoint(reports.album_running_times(songs))
+    report = checkpoint(album_running_times(songs))
     places = [(row.ALBUM_ID, int(row.fmtTrack.split("/")[0])) for row in report.collect()]
     assert len(places) == 20_000
     assert places == sorted(places)

@@ -5,13 +5,13 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tagcrate.jobs import changes as jobs
 from tagcrate.operators.changes import apply_changes, latest_changes
 from tagcrate.operators.upkeep import StoredCollection, StoredExport
+from tagcrate.plans.groups import latest
 from tagcrate.sources.documents import read_export_lines
-from tagcrate.sources.stored import StoredTable, list_commits, upserted
+from tagcrate.sources.stored import StoredTable, combined, list_commits
 from tagcrate.sources.tables import read_table
 from tests.helpers import (
     bag,
@@ -25,11 +25,21 @@ from tests.helpers import (
     written_lines,
 )
 
-PAIRS = "key int, value string"
+PAIRS = "key int, value string, time int"
 
 
 def pairs_table(spark, folder, **options) -> StoredTable:
-    return StoredTable(spark, str(folder), PAIRS, upserted(["key"], F.isnull("value")), **options)
+    """A key's latest value holds, and a null one deletes the key."""
+    merge = combined(lambda rows: latest(rows, ["key"], ["time"]).dropna())
+    return StoredTable(spark, str(folder), PAIRS, merge, **options)
+
+
+def pairs(values: dict, time: int):
+    return table([(key, value, time) for key, value in values.items()], PAIRS)
+
+
+def pairs_in(rows) -> list[tuple]:
+    return sorted(rows_of(rows.drop("time")))
 
 
 def test_upserts_and_deletes_give_the_same_rows_across_compactions(spark, tmp_path):
@@ -37,43 +47,43 @@ def test_upserts_and_deletes_give_the_same_rows_across_compactions(spark, tmp_pa
     for version in range(8):
         before = dict(expected)
         update = {version % 4: f"v{version}", (version + 2) % 4: None, 10 + version: "new"}
-        assert stored.commit(table(update.items(), PAIRS), version)
+        assert stored.commit(pairs(update, version), version)
         expected = {key: value for key, value in (expected | update).items() if value}
-        assert sorted(rows_of(stored.read())) == sorted(expected.items())
-        assert dict(rows_of(stored.read(before=version))) == before
+        assert pairs_in(stored.read()) == sorted(expected.items())
+        assert pairs_in(stored.read(before=version)) == sorted(before.items())
     assert [commit.version for commit in list_commits(spark, str(tmp_path))] == [3, 4, 5, 6, 7]
 
 
 def test_compaction_leaves_the_files_of_earlier_runs_alone(spark, tmp_path):
-    pairs_table(spark, tmp_path).create(table([(1, "first")], PAIRS))
+    pairs_table(spark, tmp_path).create(pairs({1: "first"}, 0))
     earlier = data_files(tmp_path)
     later_run = pairs_table(spark, tmp_path, compact_every=1)
-    for value in "abc":
-        later_run.commit(table([(1, value)], PAIRS))
+    for time, value in enumerate("abc", start=1):
+        later_run.commit(pairs({1: value}, time))
     assert all(path.exists() for path in earlier)
 
 
 def test_a_version_is_committed_only_once(spark, tmp_path):
     stored = pairs_table(spark, tmp_path)
-    assert stored.commit(table([(1, "first")], PAIRS), 1)
-    assert not stored.commit(table([(1, "again")], PAIRS), 1)
-    assert rows_of(stored.read()) == [(1, "first")]
+    assert stored.commit(pairs({1: "first"}, 1), 1)
+    assert not stored.commit(pairs({1: "again"}, 2), 1)
+    assert pairs_in(stored.read()) == [(1, "first")]
 
 
 def test_failed_and_half_finished_writes_leave_the_old_table(spark, tmp_path):
     stored = pairs_table(spark, tmp_path)
-    stored.create(table([(1, "old")], PAIRS))
+    stored.create(pairs({1: "old"}, 0))
     failing = spark.range(8).selectExpr(
-        "int(id) AS key", "if(id < 7, 'new', raise_error('lost')) AS value"
+        "int(id) AS key", "if(id < 7, 'new', raise_error('lost')) AS value", "1 AS time"
     )
     with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
         stored.commit(failing)
-    stored.commit(table([(1, "unfinished")], PAIRS))
+    stored.commit(pairs({1: "unfinished"}, 2))
     max(tmp_path.glob("*/_SUCCESS")).unlink()
-    assert rows_of(stored.read()) == [(1, "old")]
+    assert pairs_in(stored.read()) == [(1, "old")]
 
-    stored.commit(table([(2, "new")], PAIRS))
-    assert sorted(rows_of(stored.read())) == [(1, "old"), (2, "new")]
+    stored.commit(pairs({2: "new"}, 3))
+    assert pairs_in(stored.read()) == [(1, "old"), (2, "new")]
 
 
 def test_an_older_change_merged_later_neither_overwrites_nor_revives(spark, tmp_path):
