@@ -7,7 +7,10 @@ from tagcrate.functions.text import folded, spelling_key
 from tagcrate.plans.graphs import connected_components
 from tagcrate.plans.groups import top_by
 from tagcrate.plans.joins import lookup
-from tagcrate.plans.staging import materialize, spread
+from tagcrate.plans.staging import materialize, materialize_measured, spread
+
+# A name is looked up once for each of its characters.
+_NAMES_PER_TASK = 100_000
 
 
 def spelling_variants(flat: DataFrame) -> DataFrame:
@@ -25,8 +28,10 @@ def typo_clusters(flat: DataFrame, min_length: int = 8) -> DataFrame:
     """
     names = _row_counts(flat, folded("artist"), "artist_key")
     names = names.where(F.length("artist_key") >= min_length)
-    names = materialize(names.withColumn("node", _fingerprint(F.col("artist_key"))))
-    clusters = connected_components(_typo_links(names)).withColumnRenamed("component", "group")
+    nodes = names.withColumn("node", _fingerprint(F.col("artist_key")))
+    names, size = materialize_measured(nodes, names=F.count("*"))
+    links = _typo_links(spread(names, "node", size["names"] // _NAMES_PER_TASK))
+    clusters = connected_components(links).withColumnRenamed("component", "group")
     return _with_preferred(names.join(clusters, "node"), "artist_key", "cluster_size")
 
 
@@ -59,10 +64,8 @@ def _typo_links(names: DataFrame) -> DataFrame:
     key, position = F.col("artist_key"), F.col("position")
     positions = F.explode(F.sequence(F.lit(0), F.length(key))).alias("position")
     remainder = F.when(position == 0, key).otherwise(F.overlay(key, F.lit(""), position, 1))
-    variants = (
-        spread(names, "node")
-        .select("node", "artist_key", positions)
-        .select("node", "position", _fingerprint(remainder).alias("remainder"))
+    variants = names.select("node", "artist_key", positions).select(
+        "node", "position", _fingerprint(remainder).alias("remainder")
     )
 
     # The names in a window add one character to the same text, so the alphabet bounds its size.

@@ -93,7 +93,7 @@ def scrape_outcomes(entries: DataFrame, reads: DataFrame) -> DataFrame:
 
 
 def disc_completeness(reads: DataFrame) -> DataFrame:
-    """Whether each disc has all the tracks that its `number/total` tags declare."""
+    """Whether each disc has all the songs that its `number/total` tags declare."""
     tags = reads.select(
         "entry_id",
         *READ_ORDER,

@@ -1,12 +1,12 @@
 """Albums with nearly the same song titles, found exactly without comparing all pairs.
 
 Albums with identical titles are compared once, as one *title set*. Two sets are compared only if
-they share one of their rarest titles, which similar sets must (Xiao et al., "Efficient similarity
+they share some of their rarest titles, which similar sets must (Xiao et al., "Efficient similarity
 joins for near duplicate detection", 2008). Titles stay in rows of their own throughout, so an
 album may have any number of them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagcrate.functions.tags import is_on_album
@@ -16,6 +16,9 @@ from tagcrate.plans.staging import materialize
 from tagcrate.plans.windows import ordered_groups, running_sum
 from tagcrate.schema import ALBUM_KEY
 
+# The most titles of a set that is small enough to combine its rarest ones two by two.
+_SMALL_SET = 40
+
 
 def similar_albums(flat: DataFrame, min_percent: int = 70, min_titles: int = 5) -> DataFrame:
     """Every pair of albums that share at least `min_percent` of the titles in either.
@@ -27,7 +30,8 @@ def similar_albums(flat: DataFrame, min_percent: int = 70, min_titles: int = 5)
     albums = materialize(_title_sets(titles).where(F.col("size") >= min_titles))
     members = materialize(_shared_titles(titles, albums))
 
-    overlaps = _overlaps(_candidate_pairs(members, min_percent), members)
+    signatures = materialize(_signatures(members, min_percent))
+    overlaps = _overlaps(_candidate_pairs(signatures, min_percent), members)
     alike = overlaps.where(F.col("shared") * 100 >= F.col("either") * min_percent)
     return _album_pairs(alike, albums)
 
@@ -51,28 +55,56 @@ def _shared_titles(titles: DataFrame, albums: DataFrame) -> DataFrame:
     return members.select("set", "size", "title", "uses").distinct()
 
 
-def _candidate_pairs(members: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of different sets, the smaller as `a`, that may be similar enough.
+def _is_similar(shared: Column, both_sizes: Column, min_percent: int) -> Column:
+    return shared * 100 >= (both_sizes - shared) * min_percent
+
+
+def _signatures(members: DataFrame, min_percent: int) -> DataFrame:
+    """A few signatures for each `set`, such that any two similar sets have one in common.
 
-    A title's `reach` counts its set's titles that are at least as common. If it is the rarest
-    title that two sets share, they share no more than its reach on either side. Common titles
-    such as `Intro` have too little reach to pair anything.
+    A title's `reach` counts its set's titles that are at least as common. Two sets share no more
+    titles than the reach of the rarest that they share, which is a signature's `most_shared`.
+    Common titles such as `Intro` have too little reach to make a signature at all.
+
+    A large set signs with single titles, and a small one with two at a time. That keeps apart the
+    many compilations that draw on one repertoire, in which no single title is rare.
     """
     commonest_first = ordered_groups(members, ["set"], [-F.col("uses"), F.xxhash64("title")])
     ranked = commonest_first.add(reach=running_sum(F.lit(1))).rows()
+    reach, size = F.col("reach"), F.col("size")
 
-    def suffices(shared: Column, both_sizes: Column) -> Column:
-        return shared * 100 >= (both_sizes - shared) * min_percent
+    def may_suffice(shared: Column) -> Column:
+        """Whether so many titles are enough for a partner that has no others."""
+        return _is_similar(shared, size + shared, min_percent)
 
-    # A larger partner has at least this set's size, a smaller one at least the shared titles.
-    reach, size = F.col("reach"), F.col("size")
-    as_smaller = _side(ranked.where(suffices(reach, size * 2)), "a", "set", "size", "reach")
-    as_larger = _side(ranked.where(suffices(reach, size + reach)), "b", "set", "size", "reach")
+    signs_singly = (size > _SMALL_SET) | may_suffice(F.lit(1))
+    singles = ranked.where(signs_singly & may_suffice(reach))
+
+    may_match_small_set = size * min_percent <= _SMALL_SET * 100
+    rarer = Window.partitionBy("set").orderBy("reach").rowsBetween(1, Window.unboundedFollowing)
+    couples = (
+        ranked.where(may_match_small_set & may_suffice(reach + 1))
+        .withColumn("rarer_titles", F.collect_list("title").over(rarer))
+        .withColumn("rarer_title", F.explode("rarer_titles"))
+    )
+    signed = singles.select("set", "size", F.xxhash64("title"), reach).union(
+        couples.select("set", "size", F.xxhash64("title", "rarer_title"), reach + 1)
+    )
+    return signed.toDF("set", "size", "signature", "most_shared")
+
+
+def _candidate_pairs(signatures: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs of different sets, the smaller as `a`, that may be similar enough."""
+    signers = signatures.groupBy("signature").agg(F.count("*").alias("signers"))
+    common = lookup(signatures, signers.where("signers > 1"), ["signature"], "inner")
+    # A partner that is at least as large needs more titles in common.
+    smaller = common.where(_is_similar(F.col("most_shared"), F.col("size") * 2, min_percent))
+    own = ("set", "size", "most_shared")
+    pairs = tiled_join(_side(common, "b", *own), _side(smaller, "a", *own), "signature", "signers")
     both_sizes = F.col("size_a") + F.col("size_b")
     return (
-        tiled_join(as_larger, as_smaller, "title", key_rows="uses")
-        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(suffices(F.least("reach_a", "reach_b"), both_sizes))
+        pairs.where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
+        .where(_is_similar(F.least("most_shared_a", "most_shared_b"), both_sizes, min_percent))
         .select("set_a", "set_b", both_sizes.alias("both_sizes"))
         .distinct()
     )

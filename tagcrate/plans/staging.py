@@ -14,7 +14,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
-from tagcrate.session import is_single_process, shuffle_partitions
+from tagcrate.session import is_single_process
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -98,11 +98,13 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(observed), observation.get
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal the rows out to all cores, for work that is much larger than the rows' bytes suggest."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return rows.repartition(tasks, unique_column)
+def spread(rows: DataFrame, unique_column: str, tasks: int) -> DataFrame:
+    """Deal the rows out to so many tasks, and at least one for each core.
+
+    For work that is much larger than the rows' bytes, by which Spark would size the tasks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, cores), unique_column)
 
 
 def side_by_side(spark: SparkSession, action: Callable, items: Sequence) -> list:

@@ -8,7 +8,7 @@ import os
 import sys
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -28,6 +28,7 @@ from tagcrate.sources.tables import local_table
 _ENTRIES_PER_TASK = 100_000
 _ENTRIES_PER_WAITING_FOLDER = 1_000
 
+_PATHS_PER_TASK = 20_000
 _ROWS_PER_BATCH = 2_000
 
 _FRAMES = pa.list_(pa.struct({"frame_id": pa.string(), "texts": pa.list_(pa.string())}))
@@ -52,7 +53,8 @@ def read_audio_folders(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     A file that cannot be read gets null `frames`, and a folder that cannot be listed is skipped.
     """
     files = _audio_only(list_files(spark, roots))
-    return spread(files, "path").mapInArrow(_read_files, from_arrow_schema(_READ))
+    dealt = spread(files, "path", files.count() // _PATHS_PER_TASK)
+    return dealt.mapInArrow(_read_files, from_arrow_schema(_READ))
 
 
 def read_audio_objects(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
@@ -72,17 +74,15 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     not entered by then are dealt out again, so one large tree does not stay with one task.
     """
     folders = local_table(spark, [(os.fsencode(root),) for root in roots], "path binary")
-    waiting = len(roots)
-    listings = []
-    while True:
+    files, waiting = folders.limit(0), len(roots)
+    while waiting:
         budget = min(_ENTRIES_PER_TASK, _ENTRIES_PER_WAITING_FOLDER * waiting)
-        walk = partial(_list_folders, budget=budget)
-        found = spread(folders, "path").mapInArrow(walk, from_arrow_schema(_ENTRY))
+        dealt = spread(folders, "path", waiting // _PATHS_PER_TASK)
+        found = dealt.mapInArrow(partial(_list_folders, budget=budget), from_arrow_schema(_ENTRY))
         entries, left = materialize_measured(found, folders=F.count_if("is_dir"))
-        listings.append(entries.where("NOT is_dir").select("path"))
-        if not left["folders"]:
-            return reduce(DataFrame.union, listings)
+        files = files.union(entries.where("NOT is_dir").select("path"))
         folders, waiting = entries.where("is_dir").select("path"), left["folders"]
+    return files
 
 
 def _audio_only(files: DataFrame) -> DataFrame:

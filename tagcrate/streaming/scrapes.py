@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagcrate.operators.scraping import LENGTH_SOURCES, length_source
-from tagcrate.plans.groups import latest
 from tagcrate.schema import FLAT_SCHEMA
 from tagcrate.sources.delimited import parse_records
 from tagcrate.sources.stored import StoredTable, combined
@@ -25,31 +24,26 @@ class ScrapeLoader(StreamJob):
 
 
 class ScrapeProgress(TableJob):
-    """Counts a stream of tag reads by UTC hour and by where their length comes from.
+    """Counts a stream of tag reads by UTC hour and by where their length comes from."""
 
-    Its state is one row for each hour, small enough to leave to Spark without a watermark.
-    """
+    _COUNTS = ("reads", *LENGTH_SOURCES)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        counts = ", ".join(f"{name} bigint" for name in ("reads", *LENGTH_SOURCES))
-        schema = f"hour_start timestamp, {counts}"
-        # Counts only grow, so an hour's row with the most reads is its newest.
-        newest = combined(lambda hours: latest(hours, ["hour_start"], ["reads"]))
-        self._hours = StoredTable(spark, f"{folder}/hours", schema, newest)
+        schema = ", ".join(["hour_start timestamp", *(f"{name} bigint" for name in self._COUNTS)])
+        self._hours = StoredTable(spark, f"{folder}/hours", schema, combined(self._summed))
 
     def read(self) -> DataFrame:
         return self._hours.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        reads = stream.select("read_at", length_source().alias("source"))
+    def _commit(self, batch: DataFrame, version: int) -> None:
+        reads = batch.select("read_at", length_source().alias("source"))
         hours = reads.groupBy(F.window("read_at", "1 hour")["start"].alias("hour_start")).agg(
             F.count("*").alias("reads"),
             *(F.count_if(F.col("source") == name).alias(name) for name in LENGTH_SOURCES),
         )
-        return super()._writer(hours).outputMode("update")
+        self._hours.commit(hours, version)
 
-    def _commit(self, batch: DataFrame, version: int) -> None:
-        if not self._hours.commit(batch, version):
-            # Spark saves the counts' state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
+    @classmethod
+    def _summed(cls, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in cls._COUNTS))

@@ -26,7 +26,7 @@ ARTISTS = [
 ALBUMS = ["C", "BC", "", " ", None, None, "Live", "Live", "live", "Best Of", '"Hits", Vol. 1']
 GENRES = ["Rock", "Rock", "rock", "Jazz", "Folk", None, None, "", " "]
 TITLES = ["Intro", "intro ", "Outro", "One", "Two", "Three", "Four", "Five", "ÉTÉ", "été"]
-TRACKS = [None, None, -1, 0, 1, 1, 2, 3, 4, 5, 7, 1000, 1001, 2**31 - 1]
+TRACK_NUMBERS = [None, None, -1, 0, 1, 1, 2, 3, 4, 5, 7, 1000, 1001, 2**31 - 1]
 YEARS = [None, None, 0, 1919, 1920, 1987, 1999, 1999, 2000, 10_000, 10_001]
 LENGTHS = [None, -61_000, -1, 0, 1, 59_999, 180_000, 182_000, 184_001, 7_200_000, 2**32]
 NUMBER_TEXT = [
@@ -93,7 +93,7 @@ def _filename(rng: random.Random) -> str:
 
 def _song(rng: random.Random) -> dict:
     titles = TITLES if rng.random() < 0.85 else [*ODD_TEXT, *LINE_BREAKS, "long " * 8_000]
-    pools = (ALBUMS, ARTISTS, GENRES, titles, TRACKS, YEARS, LENGTHS, [_filename(rng)])
+    pools = (ALBUMS, ARTISTS, GENRES, titles, TRACK_NUMBERS, YEARS, LENGTHS, [_filename(rng)])
     return dict(zip(FLAT_COLUMNS, map(rng.choice, pools)))
 
 

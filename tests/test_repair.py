@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from tagcrate.operators import aliases, duplicates, repair, similarity
 from tagcrate.schema import FLAT_COLUMNS
 from tagcrate.sources.tables import read_table
@@ -59,3 +61,23 @@ def test_similar_albums_are_exactly_those_that_comparing_all_pairs_finds():
     found = similarity.similar_albums(songs).select("album_a", "album_b", "shared")
     assert len(expected) > 300
     assert sorted(rows_of(found)) == expected
+
+
+@pytest.mark.parametrize("percent", [30, 70, 100])
+def test_similar_albums_of_every_size_are_found_at_any_threshold(percent):
+    rng = random.Random(percent)
+    albums = {}
+    for size in range(1, 90):
+        titles = rng.sample(range(300), size)
+        # The second album is just similar enough to the first, and the third just not.
+        kept = -(-size * percent // 100)
+        for version, some in enumerate(filter(None, [titles, titles[:kept], titles[: kept - 1]])):
+            albums[f"{size:02}-{version}"] = set(some)
+    expected = [
+        (a, b)
+        for a, b in combinations(albums, 2)
+        if 100 * len(albums[a] & albums[b]) >= percent * len(albums[a] | albums[b])
+    ]
+    songs = flat(*(song(album=name, title=f"T{n}") for name in albums for n in albums[name]))
+    found = similarity.similar_albums(songs, min_percent=percent, min_titles=1)
+    assert sorted(rows_of(found.select("album_a", "album_b"))) == expected
