@@ -10,6 +10,7 @@ import sys
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tagcrate import commands
@@ -27,13 +28,18 @@ _SEPARATORS = {"tab": TAB, "comma": COMMA}
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line that the first argument names, by default the reports."""
-    match sys.argv[1:] if arguments is None else arguments:
-        case ["scrape", *rest]:
-            scrape_main(rest)
-        case ["job", *rest]:
-            job_main(rest)
-        case rest:
-            report_main(rest)
+    try:
+        match sys.argv[1:] if arguments is None else arguments:
+            case ["scrape", *rest]:
+                scrape_main(rest)
+            case ["job", *rest]:
+                job_main(rest)
+            case rest:
+                report_main(rest)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        sys.exit(f"tagcrate: {error}")
 
 
 def parse_request(arguments: Sequence[str]) -> tuple[commands.Request, int]:

@@ -12,7 +12,7 @@ from tagcrate.operators import nesting, validation
 from tagcrate.operators.comparing import compare_titles
 from tagcrate.plans.staging import new_folder, write_table
 from tagcrate.sources import documents
-from tagcrate.sources.tables import read_table
+from tagcrate.sources.tables import read_artist_docs, read_table
 
 
 def nest_albums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def nested_album_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns `artist`, `album` and `year` with `nbrTracks` and, in minutes and seconds, `totalTime`.
     An album that is spread over several documents of `artist_docs` gets one row.
     """
-    return nesting.album_times(nesting.flatten(read_table(spark, data_dir, "artist_docs")))
+    return nesting.album_times(nesting.flatten(read_artist_docs(spark, data_dir, "length")))
 
 
 def nested_track_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def nested_track_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     with songs in `artist_docs`, its `track_numbers` as stored, whether they are `in_order`, and
     its `total_ms`.
     """
-    return nesting.track_numbers(read_table(spark, data_dir, "artist_docs"))
+    return nesting.track_numbers(read_artist_docs(spark, data_dir, "track", "length"))
 
 
 def nested_source_report(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
@@ -78,7 +78,7 @@ def merge_artist_docs(spark: SparkSession, data_dir: str, output: str = "") -> D
     exports = read_table(spark, data_dir, "artist_docs")
     merged = nesting.nest_artists(nesting.flatten(exports), distinct=True)
     written = write_table(merged, output or new_folder(spark, "merged-documents"))
-    return nesting.dropped_songs(exports, written)
+    return nesting.dropped_songs(read_artist_docs(spark, data_dir, "length"), written)
 
 
 def compare_collections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def compare_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns `artist` and `album` with the numbers of different titles `in_both`, `only_flat` for
     those that only `flat_tags` has, and `only_nested` for those that only `artist_docs` has.
     """
-    others = nesting.flatten(read_table(spark, data_dir, "artist_docs"))
+    others = nesting.flatten(read_artist_docs(spark, data_dir, "title"))
     return compare_titles(read_table(spark, data_dir, "flat_tags"), others)
 
 

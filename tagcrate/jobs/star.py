@@ -12,7 +12,7 @@ from tagcrate.operators.nesting import flatten
 from tagcrate.operators.star import ALBUMS, ARTISTS, DIMENSIONS, GENRES, SONGS, id_table
 from tagcrate.plans.staging import new_folder
 from tagcrate.schema import FLAT_COLUMNS
-from tagcrate.sources.tables import read_table
+from tagcrate.sources.tables import read_artist_docs, read_table
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def replace_by_value_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     and `GENRE_ID` that its names have in `flat_tags`; null for a name that is not known there.
     """
     flat = read_table(spark, data_dir, "flat_tags")
-    songs = flatten(read_table(spark, data_dir, "artist_docs"))
+    songs = flatten(read_artist_docs(spark, data_dir, "title", "filename", "genre"))
     id_tables = {dimension: id_table(flat, dimension) for dimension in (ARTISTS, GENRES)}
     found = star.replace_by_value(songs, id_tables)
     return found.select("filename", "title", "album", ARTISTS.id_column, GENRES.id_column)

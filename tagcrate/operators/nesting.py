@@ -7,7 +7,7 @@ different tasks build. No song is left out.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcrate.functions.durations import time_text, total_of
@@ -30,11 +30,10 @@ def for_export(flat: DataFrame) -> DataFrame:
 
 def nest_albums(songs: DataFrame) -> DataFrame:
     """One row for each (artist, album, year), with its `songs` in playing order."""
-    limit = max_document_songs(songs.sparkSession)
-    if _oversized(songs, ENTRY_KEY, limit).isEmpty():
+    large_entries = _oversized(songs, ENTRY_KEY, max_document_songs(songs.sparkSession))
+    if large_entries.isEmpty():
         return _entries(songs)
-    parted = _deal(songs, _oversized(songs, ENTRY_KEY, limit), _song_identity(), "part")
-    return _entries(parted, "part").drop("part")
+    return _entries(_deal(_numbered(songs), large_entries, ["_row"], "part"), "part").drop("part")
 
 
 def nest_artists(
@@ -50,14 +49,11 @@ def nest_artists(
     large_entries = _oversized(songs, ENTRY_KEY, max(1, limit // _ENTRIES_PER_LIMIT))
     if distinct:
         songs = songs.distinct()
-    part = []
-    if not large_artists.isEmpty():
-        pieces = _deal(songs, large_entries, _song_identity(), "piece")
-        songs = _deal(pieces, large_artists, ["album", "year", "piece"], "part")
-        part = ["part"]
-    entries = _entries(songs.repartition("artist", *part), *part)
-    entry = F.struct("album", "year", F.col("songs").alias(songs_key))
-    return entries.groupBy("artist", *part).agg(F.sort_array(F.collect_list(entry)).alias("albums"))
+    if large_artists.isEmpty():
+        return _documents(songs, songs_key)
+    pieces = _deal(_numbered(songs), large_entries, ["_row"], "piece")
+    parts = _deal(pieces, large_artists, ["album", "year", "piece"], "part")
+    return _documents(parts, songs_key, "part")
 
 
 def _entries(songs: DataFrame, *part: str) -> DataFrame:
@@ -65,23 +61,29 @@ def _entries(songs: DataFrame, *part: str) -> DataFrame:
     return songs.groupBy(*ENTRY_KEY, *part).agg(in_order.alias("songs"))
 
 
+def _documents(songs: DataFrame, songs_key: str, *part: str) -> DataFrame:
+    entries = _entries(songs.repartition("artist", *part), *part)
+    entry = F.struct("album", "year", F.col("songs").alias(songs_key))
+    return entries.groupBy("artist", *part).agg(F.sort_array(F.collect_list(entry)).alias("albums"))
+
+
 def _oversized(songs: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The groups with more than `limit` songs, and into how many `_shares` to divide each."""
     sizes = songs.groupBy(*keys).count().where(F.col("count") > limit)
     return sizes.select(*keys, F.ceil(F.col("count") * _PARTS_PER_LIMIT / limit).alias("_shares"))
 
 
-def _song_identity() -> list[Column | str]:
-    # The partition tells copies of one song apart, and is the same when a lost task runs again.
-    return [*SONG_FIELDS, F.spark_partition_id()]
+def _numbered(songs: DataFrame) -> DataFrame:
+    """Add `_row`, which tells even copies apart. Sorting keeps it the same if a task runs again."""
+    in_order = songs.sortWithinPartitions(*ENTRY_KEY, *SONG_FIELDS)
+    return in_order.withColumn("_row", F.monotonically_increasing_id())
 
 
-def _deal(songs: DataFrame, groups: DataFrame, by: Sequence[Column | str], name: str) -> DataFrame:
+def _deal(songs: DataFrame, groups: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Add the column `name`: a song's share of its group, or null if that is not among `groups`."""
     keys = [column for column in groups.columns if column != "_shares"]
-    hashed = songs.withColumn("_hash", F.xxhash64(*by))
-    found = salted_lookup(hashed, materialize(groups), keys, null_safe=True)
-    return found.withColumn(name, F.pmod("_hash", "_shares").cast("int")).drop("_hash", "_shares")
+    found = salted_lookup(songs, materialize(groups), keys, null_safe=True)
+    return found.withColumn(name, F.pmod(F.xxhash64(*by), "_shares").cast("int")).drop("_shares")
 
 
 def album_entries(documents: DataFrame, *keep: str) -> DataFrame:
@@ -91,11 +93,9 @@ def album_entries(documents: DataFrame, *keep: str) -> DataFrame:
 
 def flatten(documents: DataFrame, *keep: str) -> DataFrame:
     """One flat row for each song. Null and empty lists give none; a null song has null fields."""
-    entries = documents.select(*keep, "artist", F.explode("albums").alias("entry"))
-    songs = entries.select(
-        *keep, "artist", "entry.album", "entry.year", F.explode("entry.songs").alias("song")
-    )
-    return songs.select(*keep, *(f"song.{c}" if c in SONG_FIELDS else c for c in FLAT_COLUMNS))
+    songs = album_entries(documents, *keep).select("*", F.inline("songs"))
+    fields = songs.columns
+    return songs.select(*keep, *(name for name in FLAT_COLUMNS if name in fields))
 
 
 def flatten_with_sizes(documents: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tagcrate.operators.rules import DependentRule, RangeRule, RequiredRule, Rule, RuleSet
 from tagcrate.schema import FLAT_COLUMNS, NUMBER_TYPES
 
-# Rules become expressions instead of being joined to the songs, this many for each pass over them.
-_RULES_PER_PASS = 200
+# Rules become expressions instead of being joined to the songs. Many more in one pass would
+# make a method too large for Spark to compile.
+_RULES_PER_PASS = 40
 _VIOLATION_SCHEMA = "rule_id bigint, filename string, value string"
 
 

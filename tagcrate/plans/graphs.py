@@ -92,14 +92,14 @@ def _jump(moving: DataFrame, links: DataFrame, extend: Extend) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for every `node` of the undirected edges (`a`, `b`), where a != b.
 
-    In each pass every node takes the name of the lowest-hashing node among itself and its
-    neighbours. That shrinks any component by a constant factor on average (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    In each pass every node takes the name of the lowest-hashing node near it. That shrinks any
+    component by a constant factor on average (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). Looking two edges far settles a star of any size in one pass.
     """
     edges = materialize(edges)
     labels = None
     for seed in count():
-        names = materialize(_lowest_neighbours(edges, seed))
+        names = materialize(_lowest_nearby(edges, seed))
         labels = names if labels is None else _renamed(labels, "component", names)
         contracted = _renamed(_renamed(edges, "a", names), "b", names).where("a != b")
         undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -108,13 +108,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-
-    lower_end = F.least(ranked("a"), ranked("b")).alias("lower")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
-    return ends.groupBy("node").agg(F.min("lower")["name"].alias("component"))
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """For every `node`, the lowest-hashing one at most two edges away, as its `component`."""
+    either_end = F.explode(F.array("a", "b"))
+    neighbours = edges.withColumn("node", either_end).select("node", either_end.alias("neighbour"))
+    ranked = F.struct(F.xxhash64(F.lit(seed), "neighbour"), F.col("neighbour").alias("name"))
+    nearest = neighbours.groupBy("node").agg(F.min(ranked)).toDF("neighbour", "lowest")
+    two_away = lookup(neighbours, nearest, ["neighbour"])
+    return two_away.groupBy("node").agg(F.min("lowest")["name"].alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:

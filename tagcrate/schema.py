@@ -20,10 +20,15 @@ def _fields(names: tuple[str, ...], numbers_as_text: bool) -> str:
     return ", ".join(f"{name} {types.get(name, 'string')}" for name in names)
 
 
-def document_schema(songs_key: str = "songs", *, numbers_as_text: bool = False) -> str:
+def document_schema(
+    songs_key: str = "songs",
+    *,
+    song_fields: tuple[str, ...] = SONG_FIELDS,
+    numbers_as_text: bool = False,
+) -> str:
     """The schema of an artist document whose album entries list their songs under `songs_key`."""
     entry = _fields(("album", "year"), numbers_as_text)
-    song = _fields(SONG_FIELDS, numbers_as_text)
+    song = _fields(song_fields, numbers_as_text)
     return f"artist string, albums array<struct<{entry}, `{songs_key}` array<struct<{song}>>>>"
 
 

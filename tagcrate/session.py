@@ -14,6 +14,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spares the sort before rows are split into a clean table and a quarantine.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and loops run the same plans again and again. Spark compiles them anew each time

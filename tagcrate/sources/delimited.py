@@ -29,6 +29,9 @@ _PARTS_FOLDER = "scrape=x"
 # By default a lone carriage return inside a tag would end a line too.
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
+# By default a NUL character, with which some tags end, would escape a quote and be lost.
+_FIELD_OPTIONS = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def write_delimited(rows: DataFrame, path: str, separator: str) -> None:
     """Write UTF-8 files with a header, quoting only where needed and keeping all spaces."""
@@ -48,9 +51,7 @@ def read_delimited(
     spark: SparkSession, path: str, separator: str, schema: str = FLAT_SCHEMA
 ) -> DataFrame:
     """Read well-formed files whose fields may hold line breaks. Each file takes one task."""
-    # By default a NUL character, with which some tags end, would escape a quote and be lost.
-    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-    return spark.read.csv(path, schema, sep=separator, header=True, multiLine=True, **quoting)
+    return spark.read.csv(path, schema, sep=separator, header=True, **_FIELD_OPTIONS)
 
 
 def convert_delimited(spark: SparkSession, csv_path: str, tsv_path: str) -> None:
@@ -68,7 +69,9 @@ def read_scrape(
     """
     if separator == TAB and not multiline:
         return parse_records(read_scrape_lines(spark, path)).select(*FLAT_COLUMNS)
-    fields = read_delimited(spark, path, separator, FLAT_TEXT_SCHEMA)
+    fields = spark.read.csv(
+        path, FLAT_TEXT_SCHEMA, sep=separator, recursiveFileLookup=True, **_FIELD_OPTIONS
+    )
     return fields.where(_is_record(F.concat_ws(TAB, *FLAT_COLUMNS))).withColumns(typed_numbers())
 
 

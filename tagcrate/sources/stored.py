@@ -12,14 +12,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from tagcrate.plans.staging import hadoop_path
+from tagcrate.sources.tables import local_table
 
 # Takes a snapshot and all changes since, in no order, and gives the current rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _COMMIT_NAME = re.compile(r"v(\d+)-(snapshot|changes)-[0-9a-f]+")
+_PATTERN_CHARACTERS = frozenset("*?[]{}")
 
 
 @dataclass(frozen=True, order=True)
@@ -33,6 +34,8 @@ class Commit:
 
 def list_commits(spark: SparkSession, folder: str) -> list[Commit]:
     """The finished writes in a table's folder, oldest first."""
+    if _PATTERN_CHARACTERS & set(folder):
+        raise ValueError(f"Spark would read the folder {folder!r} as a file pattern")
     file_system, pattern = hadoop_path(spark, f"{folder}/v*/_SUCCESS")
     commits = []
     for marker in file_system.globStatus(pattern):
@@ -126,9 +129,9 @@ class StoredTable:
         return self._merge(snapshot, changes).select(*snapshot.columns)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*(commit.path for commit in commits))
-        # Spark only prunes the joins and unions of a side that it can see is empty.
-        return rows if commits else rows.where(F.lit(False))
+        if not commits:
+            return local_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(commit.path for commit in commits))
 
     def _write(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
         writer = rows.write.format("parquet")

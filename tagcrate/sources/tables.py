@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tagcrate.schema import TABLE_SCHEMAS
+from tagcrate.schema import TABLE_SCHEMAS, document_schema
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
 BYTES_PER_BATCH = 256 * 2**30
@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_artist_docs(spark: SparkSession, data_dir: str, *song_fields: str) -> DataFrame:
+    """`artist_docs` with only some fields of its songs, which Spark cannot prune two lists deep."""
+    schema = document_schema(song_fields=song_fields)
+    return spark.read.schema(schema).parquet(f"{data_dir}/artist_docs.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, which must exist, as a stream of its present and future files."""
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)

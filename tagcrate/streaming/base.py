@@ -49,8 +49,13 @@ class TableJob(StreamJob):
     """
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = self._needed(stream).writeStream
         # Version 0 is left for what a table holds before the stream starts.
-        return stream.writeStream.foreachBatch(lambda rows, number: self._commit(rows, number + 1))
+        return writer.foreachBatch(lambda batch, number: self._commit(batch, number + 1))
+
+    @abstractmethod
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that `_commit` gets. What it filters itself is read all the same."""
 
     @abstractmethod
     def _commit(self, batch: DataFrame, version: int) -> None:

@@ -10,7 +10,7 @@ from tagcrate.operators.upkeep import StoredCollection
 from tagcrate.plans.groups import latest
 from tagcrate.plans.joins import lookup, salted_lookup
 from tagcrate.plans.staging import temporary_table
-from tagcrate.schema import ALBUM_KEY
+from tagcrate.schema import ALBUM_KEY, FLAT_COLUMNS
 from tagcrate.sources.stored import StoredTable, combined
 from tagcrate.streaming.base import TableJob
 
@@ -27,6 +27,9 @@ class CurrentTags(TableJob):
     def read(self) -> DataFrame:
         return self._files.read()
 
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*FLAT_COLUMNS, "removed", *CHANGE_ORDER)
+
     def _commit(self, batch: DataFrame, version: int) -> None:
         self._files.merge(batch, version)
 
@@ -65,9 +68,11 @@ class AlbumTotals(TableJob):
         total_ms = F.when(F.col("timed") > 0, F.col("total_ms")).alias("total_ms")
         return self._totals.read().select(*ALBUM_KEY, "songs", total_ms)
 
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self._FILE, "removed", *CHANGE_ORDER)
+
     def _commit(self, batch: DataFrame, version: int) -> None:
-        changes = batch.select(*self._FILE, "removed", *CHANGE_ORDER)
-        with temporary_table(self._deciding(changes)) as arrived:
+        with temporary_table(self._deciding(batch)) as arrived:
             names = arrived.select("filename")
             earlier = self._files.read_unmerged(before=version).join(names, "filename", "left_semi")
             before = self._deciding(earlier).where("NOT removed")
@@ -128,10 +133,13 @@ class NewAlbums(TableJob):
     def read(self) -> DataFrame:
         return self._albums.read()
 
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        present = stream.where(~F.col("removed") & is_on_album())
+        return present.select(*ALBUM_KEY, "filename", "scanned_at")
+
     def _commit(self, batch: DataFrame, version: int) -> None:
         file_key = [*ALBUM_KEY, "filename"]
-        present = batch.where(~F.col("removed") & is_on_album())
-        sightings = present.groupBy(*file_key).agg(F.min("scanned_at").alias("first_seen"))
+        sightings = batch.groupBy(*file_key).agg(F.min("scanned_at").alias("first_seen"))
         with temporary_table(sightings) as seen, temporary_table(self._on_new_albums(seen)) as new:
             counted = self._files.read(before=version).join(new, file_key, "left_semi")
             files = new.join(counted.withColumn("files", F.lit(0)), file_key, "left")

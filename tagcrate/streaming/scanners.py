@@ -36,12 +36,13 @@ class RuleAlerts(TableJob):
     def read(self) -> DataFrame:
         return self._alerts.read()
 
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        present = stream.where("NOT removed")
+        return self._rules.violations(present, "change_id", "filename", "scanned_at").drop("value")
+
     def _commit(self, batch: DataFrame, version: int) -> None:
-        raised = self._alerts.read(before=version)
-        present = batch.where("NOT removed")
-        violations = self._rules.violations(present, "change_id", "filename", "scanned_at")
-        with temporary_table(violations.select(*raised.columns).distinct()) as alerts:
-            self._alerts.commit(_not_yet_in(raised, alerts), version)
+        with temporary_table(batch.distinct()) as alerts:
+            self._alerts.commit(_not_yet_in(self._alerts.read(before=version), alerts), version)
 
 
 class ScanSessions(TableJob):
@@ -61,9 +62,11 @@ class ScanSessions(TableJob):
     def read(self) -> DataFrame:
         return self._sessions.read()
 
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        return stream.select("change_id", "scanner_id", "scanned_at", "logged_at", "removed")
+
     def _commit(self, batch: DataFrame, version: int) -> None:
-        timings = batch.select("change_id", "scanner_id", "scanned_at", "logged_at", "removed")
-        with temporary_table(timings.distinct()) as changes:
+        with temporary_table(batch.distinct()) as changes:
             fresh = _not_yet_in(self._counted.read(before=version), changes)
             self._sessions.commit(session_pieces(fresh), version)
             self._counted.commit(fresh.select("change_id"), version)
@@ -93,10 +96,12 @@ class MoveVerdicts(TableJob):
         verdicts = self._verdicts.read()
         return verdicts.select("change_id", "moved_from", "filename", "removal_id", "verdict")
 
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        timed = stream.withColumn("scanned_us", F.unix_micros("scanned_at"))
+        return timed.where(F.col("removed") | is_relocation()).select("removed", *self._MOVE)
+
     def _commit(self, batch: DataFrame, version: int) -> None:
-        timed = batch.withColumn("scanned_us", F.unix_micros("scanned_at"))
-        relevant = timed.where(F.col("removed") | is_relocation()).select("removed", *self._MOVE)
-        with temporary_table(relevant.distinct()) as changes:
+        with temporary_table(batch.distinct()) as changes:
             removals = changes.where("removed").drop("removed", "moved_from")
             nearby = _in_range_of(changes, "scanned_us", MOVE_TOLERANCE_US)
             old_moves = self._verdicts.read(before=version).where(nearby).select(*self._MOVE)

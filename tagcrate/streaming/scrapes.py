@@ -36,9 +36,11 @@ class ScrapeProgress(TableJob):
     def read(self) -> DataFrame:
         return self._hours.read()
 
+    def _needed(self, stream: DataFrame) -> DataFrame:
+        return stream.select("read_at", length_source().alias("source"))
+
     def _commit(self, batch: DataFrame, version: int) -> None:
-        reads = batch.select("read_at", length_source().alias("source"))
-        hours = reads.groupBy(F.window("read_at", "1 hour")["start"].alias("hour_start")).agg(
+        hours = batch.groupBy(F.window("read_at", "1 hour")["start"].alias("hour_start")).agg(
             F.count("*").alias("reads"),
             *(F.count_if(F.col("source") == name).alias(name) for name in LENGTH_SOURCES),
         )

@@ -59,6 +59,11 @@ def test_a_bad_command_line_ends_with_its_usage(capsys, line):
     assert "usage: tagcrate" in capsys.readouterr().err
 
 
+def test_a_missing_input_ends_with_one_line(tmp_path):
+    with pytest.raises(SystemExit, match="tagcrate: .*Path does not exist"):
+        cli.main(["-s", "csv", "-i", f"{tmp_path}/missing.tsv"])
+
+
 def test_only_what_was_requested_is_written(spark, scrape, tmp_path):
     export, reports = f"{tmp_path}/export", f"{tmp_path}/reports"
     deliveries = run(spark, Request("csv", scrape, export, ["extended-stats"], reports))

@@ -49,6 +49,11 @@ def test_both_levels_are_nested_on_one_shuffle(spark, sample_dir):
     assert final_plan(nested_artists).count("Exchange") == 1
 
 
+def test_album_totals_read_only_the_lengths_of_songs(spark, sample_dir):
+    plan = final_plan(nested.nested_album_totals(spark, sample_dir))
+    assert "songs:array<struct<length:bigint>>" in plan
+
+
 def test_an_oversized_artist_is_continued_and_loses_no_song(configure):
     configure({MAX_DOCUMENT_SONGS: 400})
     huge_album = [song(album="Huge", filename=str(n)) for n in range(1_500)]
@@ -68,6 +73,16 @@ def test_an_oversized_artist_is_continued_and_loses_no_song(configure):
     assert max(sizes) <= 400
 
 
+def test_copies_from_one_partition_are_continued_too(configure):
+    configure({MAX_DOCUMENT_SONGS: 400})
+    copies = flat(*[song()] * 3_000).coalesce(1)
+    entries = nesting.album_entries(nesting.nest_artists(copies))
+    for nested_rows in (entries, nesting.nest_albums(copies)):
+        sizes = [size for (size,) in rows_of(nested_rows.select(F.size("songs")))]
+        assert sum(sizes) == 3_000
+        assert max(sizes) <= 400
+
+
 def test_merging_merged_documents_changes_none(spark, odd_dir, tmp_path):
     nested.merge_artist_docs(spark, odd_dir, f"{tmp_path}/artist_docs.parquet")
     report = nested.merge_artist_docs(spark, str(tmp_path), f"{tmp_path}/again")

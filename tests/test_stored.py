@@ -70,6 +70,11 @@ def test_a_version_is_committed_only_once(spark, tmp_path):
     assert pairs_in(stored.read()) == [(1, "first")]
 
 
+def test_a_folder_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="file pattern"):
+        pairs_table(spark, tmp_path / "Live [1999]").create(pairs({1: "lost"}, 0))
+
+
 def test_failed_and_half_finished_writes_leave_the_old_table(spark, tmp_path):
     stored = pairs_table(spark, tmp_path)
     stored.create(pairs({1: "old"}, 0))

@@ -1,5 +1,6 @@
 """Streams give the batch answer however rows arrive and wherever the job is stopped."""
 
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,18 @@ def test_batches_in_time_order_see_enough_of_the_history(spark, monkeypatch, tmp
     assert bag(result) == bag(run_sql(statements()[name], data_dir))
 
 
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_compacting_between_batches_changes_no_result(spark, monkeypatch, tmp_path, name):
+    monkeypatch.setattr(tables, "BYTES_PER_BATCH", 1)
+    compact_often = partialmethod(StoredTable.__init__, compact_every=2)
+    monkeypatch.setattr(StoredTable, "__init__", compact_often)
+    data_dir = write_tables(tmp_path / "in", odd_tables(seed=3), files=4)
+
+    result = getattr(streams, name)(spark, data_dir, f"{tmp_path}/out")
+    assert bag(result) == bag(run_sql(statements()[name], data_dir))
+    assert list(tmp_path.glob("out/*/v0000000003-snapshot-*"))
+
+
 def test_a_late_change_unites_two_sessions_of_a_running_stream(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {"tag_changes": [change(1, 0), change(2, 3_000)]})
     job = ScanSessions(spark, f"{tmp_path}/out")

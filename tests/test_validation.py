@@ -31,6 +31,7 @@ def test_violations_come_from_one_scan_in_rule_and_filename_order(spark, sample_
     listed = [row[:2] for row in rows_of(violations)]
     assert listed == sorted(listed)
     assert final_plan(violations).count("FileScan") == 1
+    assert "PushedFilters: [Or(" in final_plan(violations)
 
 
 def test_rule_sets_chain_over_any_table_without_changing_their_base():
