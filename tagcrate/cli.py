@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tagcrate import commands
 from tagcrate.jobs import catalog
+from tagcrate.operators.json_schema import schema_report
 from tagcrate.operators.scraping import scrape_files
 from tagcrate.operators.validation import TAG_RULES
 from tagcrate.plans.staging import write_table
@@ -77,7 +78,7 @@ def report_main(arguments: Sequence[str]) -> None:
     request, rows = parse_request(arguments)
     spark = build_session()
     if request.source == "json":
-        found = documents.schema_report(documents.read_lines(spark, request.location))
+        found = schema_report(documents.read_lines(spark, request.location))
         print(f"schema of {request.location}")
         found.orderBy("path", "json_type").show(rows, truncate=False)
     for delivery in commands.run(spark, request):

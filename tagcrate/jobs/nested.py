@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagcrate.functions.tags import typed_numbers
 from tagcrate.operators import nesting, validation
 from tagcrate.operators.comparing import compare_titles
+from tagcrate.operators.json_schema import schema_report
 from tagcrate.plans.staging import new_folder, write_table
 from tagcrate.sources import documents
 from tagcrate.sources.tables import read_artist_docs, read_table
@@ -97,7 +98,7 @@ def json_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each `path`, such as `albums[].year`, and each `json_type` found there in `json_lines`,
     with its number of `occurrences` and of `documents`. Broken lines are passed over.
     """
-    return documents.schema_report(read_table(spark, data_dir, "json_lines"))
+    return schema_report(read_table(spark, data_dir, "json_lines"))
 
 
 def load_json_flat(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 HOT_GROUP_ROWS = "spark.tagcrate.hotGroupRows"
 MAX_DOCUMENT_SONGS = "spark.tagcrate.maxDocumentSongs"
 
+_SMALL_GROUP_ROWS = 10_000
+_LARGE_GROUP_ROWS = 1_000_000
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -44,10 +47,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def hot_group_rows(spark: SparkSession, table_rows: int = 0) -> int:
     """The size above which a group is shared out among tasks.
 
-    Unless it is set, that is one task's fair share of the table, but no fewer than 10,000 rows.
+    Unless it is set, that is one task's fair share of the table. Sharing takes extra passes,
+    though, which only pay for a group that is large in itself or dominates its table.
     """
-    fair_share = max(10_000, table_rows // shuffle_partitions(spark))
-    return int(spark.conf.get(HOT_GROUP_ROWS, str(fair_share)))
+    fair_share = table_rows // shuffle_partitions(spark)
+    worth_sharing = max(_SMALL_GROUP_ROWS, min(_LARGE_GROUP_ROWS, table_rows // 8))
+    return int(spark.conf.get(HOT_GROUP_ROWS, str(max(fair_share, worth_sharing))))
 
 
 def max_document_songs(spark: SparkSession) -> int:

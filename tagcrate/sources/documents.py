@@ -1,10 +1,5 @@
 """Artist documents as JSON lines."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,61 +82,3 @@ def _with_end_mark(songs_key: str) -> Column:
     marked = F.concat(F.lit("["), "line_text", F.lit(f',{{"artist":"{_END_MARK}"}}]'))
     schema = f"array<struct<{document_schema(songs_key, numbers_as_text=True)}>>"
     return F.from_json(marked, schema, _STRICT_JSON)
-
-
-def schema_report(lines: DataFrame) -> DataFrame:
-    """How often each `path` holds each `json_type`, in the lines that are one whole JSON object.
-
-    A path joins keys with `.` and adds `[]` for each step into a list. Expressions cannot recurse
-    to an unknown depth, so Python walks each batch of lines and passes on only its counts.
-    """
-    type_names = {
-        dict: "object",
-        list: "array",
-        str: "string",
-        bool: "boolean",
-        float: "number",
-        type(None): "null",
-    }
-
-    def refuse(name: str) -> None:
-        raise ValueError(f"{name} is not JSON")
-
-    def typed_paths(line: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, str]]:
-        try:
-            document = decoder.decode(line)
-        except (ValueError, RecursionError):
-            return
-        pending = list(document.items()) if isinstance(document, dict) else []
-        while pending:
-            path, value = pending.pop()
-            yield path, type_names[type(value)]
-            if isinstance(value, dict):
-                pending += [(f"{path}.{key}", item) for key, item in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", item) for item in value]
-
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
-        for batch in batches:
-            occurrences, documents = Counter(), Counter()
-            for line in batch["line_text"].to_pylist():
-                found = Counter(typed_paths(line, decoder))
-                occurrences.update(found)
-                documents.update(found.keys())
-            if occurrences:
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "path": [path.encode(errors="replace").decode() for path, _ in occurrences],
-                        "json_type": [json_type for _, json_type in occurrences],
-                        "occurrences": list(occurrences.values()),
-                        "documents": [documents[key] for key in occurrences],
-                    }
-                )
-
-    counts = lines.select("line_text").mapInArrow(
-        count_paths, "path string, json_type string, occurrences bigint, documents bigint"
-    )
-    return counts.groupBy("path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")
-    )

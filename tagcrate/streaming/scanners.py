@@ -7,6 +7,7 @@ from tagcrate.operators.moves import MOVE_TOLERANCE_US, is_relocation, match_rem
 from tagcrate.operators.rules import RuleSet
 from tagcrate.operators.scan_sessions import merge_sessions, session_pieces
 from tagcrate.operators.validation import TAG_RULES
+from tagcrate.plans.joins import lookup
 from tagcrate.plans.staging import temporary_table
 from tagcrate.sources.stored import StoredTable, combined
 from tagcrate.streaming.base import TableJob
@@ -75,7 +76,7 @@ class ScanSessions(TableJob):
 class MoveVerdicts(TableJob):
     """Tells moves from copies. A copy becomes a move when the removal of its old name arrives.
 
-    A batch is matched together with the stored moves and removals that are near it in time.
+    A batch is matched together with the stored moves and removals of its names and its time.
     """
 
     _MOVE = ("change_id", "moved_from", "filename", "scanned_us")
@@ -102,12 +103,19 @@ class MoveVerdicts(TableJob):
 
     def _commit(self, batch: DataFrame, version: int) -> None:
         with temporary_table(batch.distinct()) as changes:
+            moves = changes.where("NOT removed").select(*self._MOVE)
             removals = changes.where("removed").drop("removed", "moved_from")
             nearby = _in_range_of(changes, "scanned_us", MOVE_TOLERANCE_US)
-            old_moves = self._verdicts.read(before=version).where(nearby).select(*self._MOVE)
+            old_moves = self._verdicts.read_unmerged(before=version).where(nearby)
             old_removals = self._removals.read(before=version).where(nearby)
-            moves = changes.where("NOT removed").select(*self._MOVE)
-            matched = match_removals(moves.union(old_moves), removals.unionByName(old_removals))
+
+            removed_names = removals.select(F.col("filename").alias("moved_from")).distinct()
+            left_names = moves.select(F.col("moved_from").alias("filename")).distinct()
+            reopened = lookup(old_moves, removed_names, ["moved_from"], "left_semi")
+            recalled = lookup(old_removals, left_names, ["filename"], "left_semi")
+            matched = match_removals(
+                moves.union(reopened.select(*self._MOVE)), removals.unionByName(recalled)
+            )
             self._verdicts.commit(self._decided(matched), version)
             self._removals.commit(removals.join(old_removals, "change_id", "left_anti"), version)
 

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tagcrate import cli
 from tagcrate.commands import COMMANDS, Request, run
@@ -102,6 +103,18 @@ def test_a_database_returns_every_row_unchanged_over_several_connections(spark,
         assert bag(stored) == bag(songs)
 
 
+def test_a_load_that_doubles_rows_is_reported(spark, monkeypatch):
+    load = DataFrameWriter.jdbc
+
+    def load_twice(writer, url, name, properties):
+        load(writer, url, name, "append", properties)
+        load(writer, url, name, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", load_twice)
+    with embedded_database(spark) as database, pytest.raises(RuntimeError, match="2 rows, not 1"):
+        database.write_flat(flat(song()), "raw")
+
+
 def test_commands_run_on_a_database_that_holds_numbers_as_text(spark):
     as_text = {name: str(value) for name, value in song(year="199x").items()}
     with embedded_database(spark) as database:

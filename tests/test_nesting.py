@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.jobs import nested
 from tagcrate.operators import nesting
+from tagcrate.operators.json_schema import schema_report
 from tagcrate.session import MAX_DOCUMENT_SONGS
 from tagcrate.sources import documents
 from tagcrate.sources.tables import read_table
@@ -112,6 +113,6 @@ def test_lines_that_are_neither_documents_nor_blank_are_quarantined(spark, tmp_p
 
 def test_the_schema_report_goes_to_any_depth():
     line = '{"a":' + "[" * 200 + "1,null" + "]" * 200 + "}"
-    report = documents.schema_report(table([(line,), (line,)], "line_text string"))
+    report = schema_report(table([(line,), (line,)], "line_text string"))
     assert report.count() == 202
     assert ("a" + "[]" * 200, "null", 2, 2) in bag(report)

@@ -99,15 +99,17 @@ def test_only_groups_above_the_limit_are_hot(configure, skewed):
 
 
 def test_by_default_a_large_group_is_hot_if_it_exceeds_the_share_of_one_task(spark, configure):
-    rows = spark.range(900_000).selectExpr("if(id < 300000, 0, if(id < 330000, 1, id)) AS key")
-
-    def hot_keys() -> list[tuple]:
-        return sorted(rows_of(rows.where(in_hot_group(rows, ["key"])).distinct()))
-
-    assert in_hot_group(rows.limit(5_000), ["key"]) is None
-    assert hot_keys() == [(0,)]
+    def hot_keys(size: int) -> list[int]:
+        """Of key 0, with a third of the rows, and key 1, with a fifteenth."""
+        rows = spark.range(size).selectExpr("if(id % 3 = 0, 0, if(id % 15 = 1, 1, id)) AS key")
+        is_hot = in_hot_group(rows, ["key"])
+        return [] if is_hot is None else sorted(k for (k,) in bag(rows.where(is_hot).distinct()))
+
+    assert hot_keys(15_000) == []
+    assert hot_keys(900_000) == hot_keys(18_000_000) == [0]
     configure({"spark.sql.shuffle.partitions": 100})
-    assert hot_keys() == [(0,), (1,)]
+    assert hot_keys(900_000) == [0]
+    assert hot_keys(18_000_000) == [0, 1]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
