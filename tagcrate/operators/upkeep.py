@@ -121,8 +121,13 @@ class StoredExport:
         affected = self._artists(recorded)
 
         lines = read_export_lines(self._spark, self.current().path)
-        kept = lookup(lines, affected, ["artist"], "left_anti", null_safe=True)
-        stale = lookup(lines, affected, ["artist"], "left_semi", null_safe=True)
+        # Lines are matched by their whole key, so that a continued artist's parts stay apart.
+        key = ["artist", "part"]
+        stale_keys = materialize(
+            lookup(lines.select(*key), affected, ["artist"], "left_semi", null_safe=True)
+        )
+        kept = lookup(lines, stale_keys, key, "left_anti", null_safe=True)
+        stale = lookup(lines, stale_keys, key, "left_semi", null_safe=True)
         songs = apply_changes(materialize(flatten(parse_export_lines(stale))), deciding)
         rebuilt = document_lines(nest_artists(for_export(songs)))
         self._write(kept.select("line_text").union(rebuilt), version)

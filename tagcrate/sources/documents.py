@@ -37,10 +37,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed `line_text` of such an export, with each line's `artist`."""
-    # The artist is written before the albums, so the bulk of the line need not be parsed.
+    """The unparsed `line_text` of such an export, with each line's `artist` and `part`."""
+    # Both are written before the albums, so the bulk of the line need not be parsed.
     head = F.concat(F.substring_index("line_text", '"albums":[', 1), F.lit('"albums":[]}'))
-    return read_lines(spark, path).withColumn("artist", F.get_json_object(head, "$.artist"))
+    key = F.json_tuple(head, "artist", "part").alias("artist", "part")
+    return read_lines(spark, path).select("line_text", key)
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

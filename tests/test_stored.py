@@ -10,6 +10,7 @@ from tagcrate.jobs import changes as jobs
 from tagcrate.operators.changes import apply_changes, latest_changes
 from tagcrate.operators.upkeep import StoredCollection, StoredExport
 from tagcrate.plans.groups import latest
+from tagcrate.session import MAX_DOCUMENT_SONGS
 from tagcrate.sources.documents import read_export_lines
 from tagcrate.sources.stored import StoredTable, combined, list_commits
 from tagcrate.sources.tables import read_table
@@ -128,6 +129,14 @@ def test_the_artist_of_an_exported_line_is_found_whatever_the_name(spark, tmp_pa
     assert bag(lines.select("artist")) == {(name,): 1 for name in names}
 
 
+def test_each_line_of_a_continued_artist_has_its_own_part(spark, configure, tmp_path):
+    configure({MAX_DOCUMENT_SONGS: 20})
+    export = StoredExport(spark, str(tmp_path))
+    export.create(flat(*(song(album=str(number)) for number in range(100))))
+    keys = bag(read_export_lines(spark, export.current().path).select("artist", "part"))
+    assert len(keys) == keys.total() > 1
+
+
 def test_a_refresh_adds_and_drops_documents_and_copies_the_others(spark, tmp_path):
     export = StoredExport(spark, str(tmp_path))
     export.create(flat(song(artist="Stays", filename="a"), song(artist="Leaves", filename="b")))
