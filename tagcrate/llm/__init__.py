@@ -1,7 +1,8 @@
 """Cleaning, deduplicating, searching and packing text corpora for language-model training.
 
 Operators take DataFrames and read only the columns that they name, so further columns never clash
-with theirs. `queries` applies each to a data folder. The rest of tagcrate does not need this package.
+with theirs. `queries` applies each to a data folder. The rest of tagcrate does not need this
+package.
 """
 
 import sys

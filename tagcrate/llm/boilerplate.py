@@ -20,15 +20,15 @@ _DOUBT_IN_ERRORS = 6
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = 5, sketch_bits: int = 10) -> DataFrame:
-    """Delete from the documents (`doc_id`, `text`, `source`) each line found on `min_sites` sources.
+    """Delete from documents (`doc_id`, `text`, `source`) each line found on `min_sites` sources.
 
     Lines end at line feeds and are compared without the white space around them. Returns a row for
     each input row, repeated ones too: `doc_id`, the remaining `text`, `n_lines` before, and
     `n_removed`.
 
     Blank lines always stay. A null source counts as no site, but its documents are cleaned as well.
-    A null text stays null and has no lines; a text of nothing but boilerplate becomes empty. Ids may
-    be null or reused, and texts of any length. An empty table gives an empty result.
+    A null text stays null and has no lines; a text of nothing but boilerplate becomes empty. Ids
+    may be null or reused, and texts of any length. An empty table gives an empty result.
     """
     keyed = docs.select(row_key(), "text", F.col("source").cast("string").alias("site"))
     lines = materialize(_hashed_lines(keyed))
@@ -53,8 +53,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 5, sketch_bits: int = 1
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     """Each `line_hash` that occurs with at least `min_sites` different values of `site`.
 
-    A sketch has 2 ** `sketch_bits` registers, and decides alone only where its estimate is more than
-    six standard errors from the threshold.
+    A sketch has 2 ** `sketch_bits` registers, and decides alone only where its estimate is more
+    than six standard errors from the threshold.
     """
     doubt = min_sites * _DOUBT_IN_ERRORS * _SKETCH_ERROR / math.sqrt(2**sketch_bits)
     sited = lines.where(F.col("site").isNotNull()).select("line_hash", "site")

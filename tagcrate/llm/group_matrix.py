@@ -1,13 +1,14 @@
 """Finding similar sets with a token-group matrix.
 
-Similar sets are partitioned into groups of bounded size, and the matrix says which tokens each group
-holds; it is stored by column, as each group's token union. A query's overlap with a union bounds its
-overlap with every member, so a group is opened only for the queries that this bound lets through
-(Li, Yu and Koudas, "LES3: learning-based exact set similarity search", 2021).
-
-A row of `nodes` has a unique `node`, the number of documents that it stands for as `weight`, its set's
-`size`, the tokens that are `shared` with other sets (rarest first, in an order common to all), and
-an `anchor` that similar sets are likely to agree on. Anchors decide only how much work is done.
+Similar sets are partitioned into groups of bounded size, and the matrix says which tokens each
+group holds; it is stored by column, as each group's token union. A query's overlap with a union
+bounds its overlap with every member, so a group is opened only for the queries that this bound lets
+through (Li, Yu and Koudas, "LES3: learning-based exact set similarity search", 2021).
+
+A row of `nodes` has a unique `node`, the number of documents that it stands for as `weight`, its
+set's `size`, the tokens that are `shared` with other sets (rarest first, in an order common to
+all), and an `anchor` that similar sets are likely to agree on. Anchors decide only how much work is
+done.
 """
 
 from collections.abc import Iterator
@@ -35,7 +36,7 @@ def spare_tokens(percent: int) -> Column:
 
 
 def leading_count(percent: int) -> Column:
-    """How many of its rarest `shared` tokens a set must offer for every similar set to offer one too.
+    """How many of its rarest `shared` tokens a set must offer to meet every similar set's.
 
     Tokens that it shares with nobody use up its spare ones, so for a loner this is not positive.
     """
@@ -45,11 +46,13 @@ def leading_count(percent: int) -> Column:
 def link_nodes(nodes: DataFrame, percent: int, group_rows: int) -> DataFrame:
     """Rows (`node`, `partner`, `links`) that connect what has a Jaccard similarity of `percent`.
 
-    Pairs never leave the task that finds them. The rows span the same components, and the `links` of a
-    node add up to the weights of all nodes similar to it.
+    Pairs never leave the task that finds them. The rows span the same components, and the `links`
+    of a node add up to the weights of all nodes similar to it.
     """
     groups = materialize(_partition(nodes, percent, group_rows))
-    queries = groups.selectExpr("anchor AS query_anchor", "part AS query_part", "members AS queries")
+    queries = groups.selectExpr(
+        "anchor AS query_anchor", "part AS query_part", "members AS queries"
+    )
     targets = groups.select("anchor", "part", "members", "token_union")
 
     def each_of(parts: str) -> Column:
@@ -70,7 +73,7 @@ def link_nodes(nodes: DataFrame, percent: int, group_rows: int) -> DataFrame:
 
 
 def _partition(nodes: DataFrame, percent: int, group_rows: int) -> DataFrame:
-    """One row for each group. The nodes of an `anchor` are dealt to as many `parts` as they need."""
+    """One row for each group. The nodes of an `anchor` go to as many `parts` as they need."""
     load = F.sum(F.greatest(F.size("shared"), F.lit(_TOKENS_PER_ROW)))
     sized = with_group_totals(
         nodes, ["anchor"], "node", parts=F.ceil(load / (group_rows * _TOKENS_PER_ROW))
@@ -162,8 +165,10 @@ def _slabs(sets: pa.StructArray, tokens: np.ndarray) -> Iterator[np.ndarray]:
         yield slab
 
 
-def _spanning_links(queries: pa.StructArray, members: pa.StructArray, linked: np.ndarray) -> pa.RecordBatch:
-    """One row for each linked query and member, with the first query of its component as partner."""
+def _spanning_links(
+    queries: pa.StructArray, members: pa.StructArray, linked: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each linked query and member, with its component's first query as partner."""
     has_member, has_query = linked.any(axis=1), linked.any(axis=0)
     links = (
         (linked @ members.field("weight").to_numpy())[has_member],

@@ -1,9 +1,9 @@
 """Exact top-k vector search with one KD-tree for each shard.
 
-Vectors are dealt to shards by a hash of their id, so a pile of equal vectors burdens no task. A task
-searches one shard for one block of queries. Shards are searched in waves of growing size, and each
-wave starts from the kth best score so far. That prunes its trees from the first step, and keeps the
-candidates that leave a task few however many shards there are.
+Vectors are dealt to shards by a hash of their id, so a pile of equal vectors burdens no task. A
+task searches one shard for one block of queries. Shards are searched in waves of growing size, and
+each wave starts from the kth best score so far. That prunes its trees from the first step, and
+keeps the candidates that leave a task few however many shards there are.
 """
 
 import math
@@ -92,7 +92,9 @@ def nearest_neighbours(
         )
         # A fixed number of tasks, because Spark would size them by bytes and not by their work.
         tasks = min((last - first + 1) * blocks * 4, shuffle_partitions(points.sparkSession))
-        left, right = (s.repartition(tasks, "shard", "block").groupBy("shard", "block") for s in sides)
+        left, right = (
+            s.repartition(tasks, "shard", "block").groupBy("shard", "block") for s in sides
+        )
         found = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score double")
         ranked = best.drop("rank").unionByName(found).withColumn("rank", rank)
         best = materialize(ranked.where(F.col("rank") <= k).select(*best.columns))
@@ -101,8 +103,10 @@ def nearest_neighbours(
 
 
 def _dealt(vectors: DataFrame, part: str, part_rows: int) -> tuple[DataFrame, int, int]:
-    """The usable vectors with the number of their `part`, the count of parts, and the widest size."""
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    """The usable vectors with the number of their `part`, the parts' count and the width."""
+    typed = vectors.selectExpr(
+        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector"
+    )
     usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", is_finite))
     unique = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     table, size = materialize_measured(unique, count=F.count("*"), width=F.max(F.size("vector")))
@@ -111,7 +115,9 @@ def _dealt(vectors: DataFrame, part: str, part_rows: int) -> tuple[DataFrame, in
     return table.withColumn(part, number), parts, size["width"] or 0
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, metric: Metric, leaf_rows: int) -> pa.Table:
+def _search_shard(
+    shard: pa.Table, block: pa.Table, k: int, metric: Metric, leaf_rows: int
+) -> pa.Table:
     """Up to `k` points of the shard for each query: those that beat its kth from earlier waves."""
     query_ids = block["vec_id"].to_numpy()
     kth_ids = block["kth_id"].fill_null(_LAST_ID).to_numpy()[:, None]
@@ -152,7 +158,7 @@ class Leaders:
 
 
 class KdTree:
-    """A complete tree of median splits. The root is node 1, and node n has children 2n and 2n + 1."""
+    """A complete tree of median splits. Node 1 is the root; node n has children 2n and 2n + 1."""
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_rows: int) -> None:
         first_leaf = 2 ** max(0, math.ceil(math.log2(len(ids) / max(2, leaf_rows))))

@@ -33,7 +33,7 @@ def sample_labels(labels: DataFrame, rows_per_class: int) -> DataFrame:
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add its `text` to each `doc_id` of a sample of bounded size; the smallest, if it has several."""
+    """Add its `text` to each `doc_id` of a bounded sample; the smallest, if it has several."""
     found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return found.groupBy(*sample.columns).agg(F.min("text").alias("text"))
 
@@ -72,6 +72,6 @@ class Cuts:
         return float(self.thresholds[np.abs(below - self.zeros_below[-1]).argmin()])
 
     def with_fewest_errors(self) -> float:
-        """The threshold that puts the fewest documents on the wrong side; of several, the highest."""
+        """The threshold with the fewest documents on the wrong side; of several, the highest."""
         errors = self.ones_below + self.zeros_below[-1] - self.zeros_below
         return float(self.thresholds[errors == errors.min()][-1])

@@ -1,7 +1,7 @@
 """Language identification by the nearest of several centroids for each language.
 
-A text is a TF-IDF vector of hashed byte n-grams with length one. Each language is clustered, so that
-its scripts, registers and very short texts get centroids of their own.
+A text is a TF-IDF vector of hashed byte n-grams with length one. Each language is clustered, so
+that its scripts, registers and very short texts get centroids of their own.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,12 +33,12 @@ def identify_languages(
 
     Document frequencies count all labelled texts. A language's `centroids` are fitted on at most
     `rows_per_language` distinct ones. Returns for each input row `doc_id`, the nearest language
-    `lang_pred`, the cosine as `score`, and `rejected`. A text is rejected if it is farther away than
-    all but `reject_share` of the texts that were rightly given that language.
+    `lang_pred`, the cosine as `score`, and `rejected`. A text is rejected if it is farther away
+    than all but `reject_share` of the texts that were rightly given that language.
 
-    A null text or one without a letter is `und`, scores 0 and is rejected, as is every text if none is
-    labelled. Ties go to the first language by name. Texts of any length count whole. Ids may be null
-    or reused. An empty table gives an empty result.
+    A null text or one without a letter is `und`, scores 0 and is rejected, as is every text if none
+    is labelled. Ties go to the first language by name. Texts of any length count whole. Ids may be
+    null or reused. An empty table gives an empty result.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     training = labelled.select(F.col("lang").cast("string"), text_bytes().alias("text"))
@@ -49,7 +49,9 @@ def identify_languages(
         found = _centroids(sorted(texts["text"].to_pylist()), idf, centroids)
         return pa.table({"lang": texts["lang"][:1], "centroids": [found.tobytes()]})
 
-    fitted = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary").collect())
+    fitted = sorted(
+        sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary").collect()
+    )
     names = [lang for lang, _ in fitted for _ in range(centroids)]
     matrix = np.frombuffer(b"".join(found for _, found in fitted), np.float32).reshape(-1, _BUCKETS)
     by_bucket = docs.sparkSession.sparkContext.broadcast(matrix.T.copy())
@@ -58,7 +60,9 @@ def identify_languages(
         return lambda text: _nearest(text, idf, by_bucket.value, names)
 
     nearest = per_text(predictor, "lang_pred string, score double").alias("nearest")
-    predicted = materialize(docs.select("doc_id", "lang", nearest).select("doc_id", "lang", "nearest.*"))
+    predicted = materialize(
+        docs.select("doc_id", "lang", nearest).select("doc_id", "lang", "nearest.*")
+    )
     return _with_rejections(predicted, reject_share)
 
 
@@ -123,7 +127,9 @@ def _centroids(texts: list[bytes], idf: np.ndarray, count: int) -> np.ndarray:
     return centroids.astype(np.float32)
 
 
-def _nearest(text: bytes, idf: np.ndarray, by_bucket: np.ndarray, names: list[str]) -> tuple[str, float]:
+def _nearest(
+    text: bytes, idf: np.ndarray, by_bucket: np.ndarray, names: list[str]
+) -> tuple[str, float]:
     if not names or not any(map(str.isalpha, text.decode(errors="replace"))):
         return UNDETERMINED, 0.0
     buckets, weights = _unit_vector(text, idf)
@@ -132,8 +138,8 @@ def _nearest(text: bytes, idf: np.ndarray, by_bucket: np.ndarray, names: list[st
 
 
 def _with_rejections(predicted: DataFrame, reject_share: float) -> DataFrame:
-    # Rounding keeps the exact percentile's state to a thousand values, and there is one row for each
-    # learnt language to broadcast.
+    # Rounding keeps the exact percentile's state to a thousand values, and there is one row for
+    # each learnt language to broadcast.
     lowest = F.percentile(F.floor(F.col("score") * 1_000) / 1_000, reject_share).alias("lowest")
     right = predicted.where(F.col("lang").cast("string") == F.col("lang_pred"))
     limits = right.groupBy("lang_pred").agg(lowest)

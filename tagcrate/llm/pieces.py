@@ -24,12 +24,14 @@ _KEY_DIGITS = 16
 _STRETCHES_AT_ONCE = 2**18
 
 
-def encode_sampled(docs: DataFrame, model_path: str, alpha: float = 0.5, seed: int = 0) -> DataFrame:
+def encode_sampled(
+    docs: DataFrame, model_path: str, alpha: float = 0.5, seed: int = 0
+) -> DataFrame:
     """Draw a segmentation of every document (`doc_id`, `text`) under a model with byte fallback.
 
-    A segmentation is as likely as the product of its pieces' probabilities to the power `alpha`; use
-    a new `seed` for each epoch. Returns for each input row `doc_id`, the piece `ids`, and `lossless`,
-    which says that decoding them gave the text back.
+    A segmentation is as likely as the product of its pieces' probabilities to the power `alpha`;
+    use a new `seed` for each epoch. Returns for each input row `doc_id`, the piece `ids`, and
+    `lossless`, which says that decoding them gave the text back.
 
     Texts are not normalised, and are encoded whole at any length. A null or empty text has no ids.
     Rows with the same id and text, a null id too, get the same ids. An empty table gives an empty
@@ -76,8 +78,11 @@ def read_model(path: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         raise ValueError(f"{path} has no byte fallback, so some texts could not be decoded")
     ids = range(model.vocab_size())
     is_silent = [model.is_control(n) or model.is_unknown(n) or model.is_unused(n) for n in ids]
-    # The model writes a space as U+2581. That character itself thus has no piece and falls back to bytes.
-    spellings = [b"" if is_silent[n] else model.id_to_piece(n).replace("\u2581", " ").encode() for n in ids]
+    # The model writes a space as U+2581. That character itself thus has no piece and falls back to
+    # bytes.
+    spellings = [
+        b"" if is_silent[n] else model.id_to_piece(n).replace("\u2581", " ").encode() for n in ids
+    ]
     for byte, n in enumerate(byte_ids):
         spellings[n] = bytes([byte])
     scores = np.array([model.get_score(n) for n in ids])
@@ -97,7 +102,9 @@ class Vocabulary:
         self.is_character = np.array([len(s.decode(errors="ignore")) == 1 for s in spellings])
 
         fallback = set(byte_ids.tolist())
-        pieces = {spelling: n for n, spelling in enumerate(spellings) if spelling and n not in fallback}
+        pieces = {
+            spelling: n for n, spelling in enumerate(spellings) if spelling and n not in fallback
+        }
         prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         self.piece_at = np.array([pieces.get(prefix, -1) for prefix in prefixes])
@@ -114,8 +121,8 @@ class Vocabulary:
     def sample(self, texts: list[bytes], keys: np.ndarray, alpha: float) -> pa.ListArray:
         """The ids of one drawn segmentation of each text, which gets a leading space as is usual.
 
-        A text falls into independent stretches, mostly words. The forward pass is made once for each
-        distinct stretch, and the backward walk once for each occurrence.
+        A text falls into independent stretches, mostly words. The forward pass is made once for
+        each distinct stretch, and the backward walk once for each occurrence.
         """
         spaced = [b" " + text if text else b"" for text in texts]
         bounds = np.cumsum([0, *map(len, spaced)])
@@ -127,7 +134,9 @@ class Vocabulary:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         # The draw at a position is numbered by the row's key plus the position in its own text.
-        origins = np.repeat(keys - bounds[:-1].view(np.uint64), np.diff(np.searchsorted(cuts, bounds)))
+        origins = np.repeat(
+            keys - bounds[:-1].view(np.uint64), np.diff(np.searchsorted(cuts, bounds))
+        )
 
         starting_at = np.full(len(data), -1, np.int32)
         for first in range(0, len(stretches), _STRETCHES_AT_ONCE):
@@ -170,8 +179,8 @@ class Vocabulary:
 class _Lattice:
     """The filtered lattices of distinct stretches.
 
-    Nodes are positions, numbered by their depth in their stretch, so that one step of the forward pass
-    handles a depth of all stretches. The edges into a node lie together, from `first_edge` on.
+    Nodes are positions, numbered by their depth in their stretch, so that one step of the forward
+    pass handles a depth of all stretches. The edges into a node lie together, from `first_edge` on.
     """
 
     def __init__(self, vocabulary: Vocabulary, stretches: list[bytes], alpha: float) -> None:
@@ -205,7 +214,9 @@ class _Lattice:
         # A node's last edge takes whatever rounding has left over.
         self.chances[self.first_edge[len(stretches) + 1 :] - 1] = np.inf
 
-    def draw(self, which: np.ndarray, ends: np.ndarray, origins: np.ndarray, out: np.ndarray) -> None:
+    def draw(
+        self, which: np.ndarray, ends: np.ndarray, origins: np.ndarray, out: np.ndarray
+    ) -> None:
         """Walk back from the `ends` of the stretches `which`, noting each piece where it starts."""
         nodes = self.last_nodes[which]
         while len(nodes):

@@ -23,7 +23,15 @@ from tagcrate.sources.tables import local_table
 
 # The kinds of ASCII character. The bytes of other scripts count as lower-case letters, and
 # whatever is left, mostly symbols, is a kind of its own.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:", "!?")
+_KINDS = (
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.digits,
+    " \t",
+    "\r\n",
+    ".,;:",
+    "!?",
+)
 _KIND_COUNT = len(_KINDS) + 1
 _LONG_WORD = 16
 
@@ -42,15 +50,17 @@ def classify_quality(
     row `doc_id`, `row_key`, a `score` from 0 to 1 that is `keep_from` at the threshold, and `keep`.
 
     A null, empty or blank text scores 0. Texts of any length are scored whole, and equal texts
-    score alike. Null and contradictory labels are ignored; unless both labels occur, every text with
-    words scores 1. Ids may be null or reused. An empty table gives an empty result.
+    score alike. Null and contradictory labels are ignored; unless both labels occur, every text
+    with words scores 1. Ids may be null or reused. An empty table gives an empty result.
     """
     labels = usable_labels(docs, labels)
     pairs = _pairs_from_labels(sample_labels(labels, rows_per_class))
     ranked = rank_documents(docs, pairs, _PAIRS_PER_DOCUMENT * rows_per_class)
     strength = F.col("strength")
     if cuts := Cuts.of(ranked, "strength", labels):
-        score = logistic(strength - cuts.at_share_of_zeros() + math.log(keep_from / (1 - keep_from)))
+        score = logistic(
+            strength - cuts.at_share_of_zeros() + math.log(keep_from / (1 - keep_from))
+        )
     else:
         score = F.when(strength.isNotNull(), 1.0)
     scored = ranked.select("doc_id", "row_key", F.coalesce(score, F.lit(0.0)).alias("score"))
@@ -75,7 +85,9 @@ def rank_documents(docs: DataFrame, pairs: DataFrame, max_pairs: int = 16_000) -
         describe = _describer()
         return lambda text: None if (own := describe(text)) is None else (own * weights).sum()
 
-    return materialize(docs.select("doc_id", row_key(), per_text(scorer, "double").alias("strength")))
+    return materialize(
+        docs.select("doc_id", row_key(), per_text(scorer, "double").alias("strength"))
+    )
 
 
 def fit_weights(differences: np.ndarray) -> np.ndarray:

@@ -66,20 +66,22 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     Components are first quantised to floor(256 x), so that scores are integers and ties are exact.
     """
     vectors = read_table(spark, data_dir, "embeddings")
-    steps = F.transform("embedding", lambda x: F.when(is_finite(x), F.floor(256 * x.cast("double"))))
+    steps = F.transform(
+        "embedding", lambda x: F.when(is_finite(x), F.floor(256 * x.cast("double")))
+    )
     quantised = vectors.select("vec_id", steps.alias("embedding"))
     found = nearest_neighbours(quantised.where(F.col("vec_id") % 50 == 0), quantised, k=5)
     return found.withColumn("score", F.col("score").try_cast("bigint"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed: by `URL_RULES`, or else by how bad the pages of its template are."""
+    """Whether each page is allowed: by `URL_RULES`, or else by the purity of its template."""
     pages = read_table(spark, data_dir, "pages")
     return judge_urls(pages, URL_RULES, looks_bad(F.col("url"), F.col("html")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality from 0 to 1, `predicted` good from 0.3, and whether it was held out."""
+    """Every document's quality from 0 to 1, `predicted` good from 0.3, and if it was held out."""
     docs = read_table(spark, data_dir, "documents")
     return _predictions(classify_quality(docs, training_labels(spark, data_dir, "quality")), "keep")
 
@@ -97,7 +99,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_boilerplate(read_table(spark, data_dir, "documents"))
 
 
-def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sampled_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """A sampled SentencePiece encoding of every document, and whether it decodes to the text."""
     docs = read_table(spark, data_dir, "documents")
     encoded = encode_sampled(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -109,15 +113,17 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(read_table(spark, data_dir, "documents")).drop("kept", "row_key")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of up to 2048 tokens, and its checksum."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of a document lies in sequences of up to 2048 tokens, and its checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity from 0 to 1, `predicted` from 0.5, and whether it was held out."""
+    """Every document's toxicity from 0 to 1, `predicted` from 0.5, and if it was held out."""
     docs = read_table(spark, data_dir, "documents")
     return _predictions(classify_toxicity(docs, training_labels(spark, data_dir, "toxic")), "toxic")
 

@@ -9,7 +9,8 @@ from tagcrate.llm.texts import scramble
 def shingle_set(text: bytes, width: int = 5) -> np.ndarray:
     """The sorted, distinct 64-bit hashes of all runs of `width` words, with A to Z in lower case.
 
-    Words lie between ASCII white space. Fewer words than `width` make one shingle, and none make none.
+    Words lie between ASCII white space. Fewer words than `width` make one shingle, and none make
+    none.
     """
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
     width = min(width, len(words))

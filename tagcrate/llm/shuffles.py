@@ -1,4 +1,4 @@
-"""Keeping shuffles even when one group is huge, and their files few when a job has many steps."""
+"""Keeping shuffles rare, even when one group is huge, and short-lived when a job has many steps."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -6,10 +6,36 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagcrate.llm.texts import row_key
+from tagcrate.plans.staging import materialize_measured
 from tagcrate.session import shuffle_partitions
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A hash table of this many row keys takes about 100 MB.
+_MAX_BROADCAST_KEYS = 1_000_000
+
+
+def key_list(rows: DataFrame) -> DataFrame:
+    """The `row_key` of these rows, to pick documents by.
+
+    They are counted and broadcast if they are few enough, so that no text has to move. Beyond that,
+    a join shuffles the texts once.
+    """
+    keys, size = materialize_measured(rows.select("row_key"), count=F.count("*"))
+    return F.broadcast(keys) if size["count"] <= _MAX_BROADCAST_KEYS else keys
+
+
+def without_rows(docs: DataFrame, rejected: DataFrame, *, distinct: bool = False) -> DataFrame:
+    """`docs`, with all columns, less the rows whose `row_key` is in `rejected`.
+
+    With `distinct`, only one stays of several rows with the same id and text.
+    """
+    keyed = docs.select(row_key(), F.struct("*").alias("row"))
+    if distinct and not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates(["row_key"])
+    return keyed.join(key_list(rejected), "row_key", "left_anti").select("row.*")
+
 
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Column
@@ -23,7 +49,9 @@ def with_group_totals(
     salted = rows.withColumn("_salt", salt)
     named = (total.alias(name) for name, total in totals.items())
     groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *named)
-    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+    return salted.join(
+        groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]
+    ).drop("_salt")
 
 
 @contextmanager

@@ -6,7 +6,8 @@ WITH normalised AS (
            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare
     FROM documents
 )
-SELECT doc_id, first_value(doc_id) OVER copies AS keep_id, count(*) OVER (PARTITION BY bare) AS group_size,
+SELECT doc_id, first_value(doc_id) OVER copies AS keep_id,
+       count(*) OVER (PARTITION BY bare) AS group_size,
        doc_id = first_value(doc_id) OVER copies AS kept, sha256(bare) AS text_sha256
 FROM normalised
 WINDOW copies AS (PARTITION BY bare ORDER BY code_points DESC, doc_id)
@@ -34,7 +35,8 @@ WITH numbered AS (
            generate_subscripts(string_split(text, chr(10)), 1) AS place
     FROM documents
 ), lines AS (
-    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare FROM numbered
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
+    FROM numbered
 ), spread AS (
     SELECT bare, bare != '' AND count(DISTINCT source) >= 5 AS goes FROM lines GROUP BY bare
 ), cleaned AS (
@@ -50,7 +52,8 @@ FROM documents LEFT JOIN cleaned USING (doc_id)
 NEAR_COPIES = r"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
-        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
 ), shingles AS (
@@ -61,7 +64,9 @@ WITH RECURSIVE split AS (
     FROM split
     WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY ALL
 ), meetings AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
     FROM shingles x JOIN shingles y ON x.shingle = y.shingle AND x.doc_id != y.doc_id

@@ -35,7 +35,9 @@ _MIN_LOG_LIKELIHOOD = 12
 # leading run makes every window compressible, since a window that is stored as it is shows no gain.
 # The compressor does not search the last eight bytes.
 _WINDOW_WORDS = 30
-_WINDOW = b"=" * 32 + b"".join(_PADDED_WORD + bytes([n + 1]) for n in range(_WINDOW_WORDS)) + b"12345678"
+_WINDOW = b"=" * 32 + b"".join(
+    _PADDED_WORD + bytes([n + 1]) for n in range(_WINDOW_WORDS)
+) + b"12345678"
 
 # A passage is so many consecutive windows. A long text has many, so its best one must gain more.
 _PASSAGE_WINDOWS = 8
@@ -49,9 +51,9 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int =
     """Score the documents (`doc_id`, `text`), given labels (`doc_id`, `label`) in which 1 is toxic.
 
     Dictionaries are trained on at most `rows_per_class` documents of each label. A document's
-    evidence is what it gains beyond a toll for each window, as a whole or in its worst passage. Toll
-    and threshold are calibrated on all labelled documents. Returns for each input row `doc_id`,
-    `row_key`, a `score` from 0 to 1, and `toxic`, which holds from 0.5.
+    evidence is what it gains beyond a toll for each window, as a whole or in its worst passage.
+    Toll and threshold are calibrated on all labelled documents. Returns for each input row
+    `doc_id`, `row_key`, a `score` from 0 to 1, and `toxic`, which holds from 0.5.
 
     A null or empty text, or one without words, scores 0. Every window of a long text is scored, and
     equal texts score alike. Null and contradictory labels are ignored; unless both labels occur,
@@ -127,7 +129,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         search_log=1,
     )
     margin = bytes(8)
-    dictionary = zstandard.ZstdCompressionDict(margin + content + margin, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(
+        margin + content + margin, zstandard.DICT_TYPE_RAWCONTENT
+    )
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
@@ -170,7 +174,9 @@ def _toll(gains: DataFrame, labels: DataFrame) -> float:
 
     If typical words strike at random, that is the logarithmic mean of the two classes' gains.
     """
-    labelled = lookup(gains.select("doc_id", "gain", "windows").dropna(), labels, ["doc_id"], "inner")
+    labelled = lookup(
+        gains.select("doc_id", "gain", "windows").dropna(), labels, ["doc_id"], "inner"
+    )
     rate = F.greatest(F.sum("gain"), F.lit(1)) / F.sum("windows")
     rates = dict(labelled.groupBy("label").agg(rate).collect())
     if len(rates) < 2 or rates[1] <= rates[0]:

@@ -49,9 +49,10 @@ class TreeSettings:
     """How templates are formed and judged.
 
     A segment with fewer than `min_pages` pages below its parent is variable, and so is everything
-    after `levels` segments, written `**`. Branches within `max_z` standard errors of their siblings'
-    share of bad pages are alike. A template's *purity* is that share after adding `smoothing` pages
-    like its host's, whose own share is smoothed towards `prior`. From `reject_from` it is blocked.
+    after `levels` segments, written `**`. Branches within `max_z` standard errors of their
+    siblings' share of bad pages are alike. A template's *purity* is that share after adding
+    `smoothing` pages like its host's, whose own share is smoothed towards `prior`. From
+    `reject_from` it is blocked.
     """
 
     min_pages: int = 5
@@ -77,7 +78,7 @@ def looks_bad(url: Column, html: Column) -> Column:
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], is_bad: Column, tree: TreeSettings = TreeSettings()
 ) -> DataFrame:
-    """A verdict for every page (`page_id`, `url`): its longest fitting rule's, or else its template's.
+    """A verdict for every page (`page_id`, `url`): its longest rule's, or else its template's.
 
     Templates learn from the rules' verdicts and, where no rule fits, from the label `is_bad`, which
     is null for unlabelled pages. Returns `page_id`, `host`, `path`, `rule`, `verdict`, `template`
@@ -95,7 +96,9 @@ def judge_urls(
 
     label = F.coalesce(F.col("rule.verdict") == BLOCK, "is_bad")
     shapes = parsed.groupBy("host", "shape").agg(
-        F.count("*").alias("pages"), F.count(label).alias("labelled"), F.count_if(label).alias("bad")
+        F.count("*").alias("pages"),
+        F.count(label).alias("labelled"),
+        F.count_if(label).alias("bad"),
     )
     templates = _with_purity(_grow_trees(shapes, tree), tree)
     learnt = F.when(F.col("purity") >= tree.reject_from, BLOCK).otherwise(ALLOW)

@@ -36,7 +36,9 @@ def test_only_the_spread_over_sites_counts():
 
 def test_lines_near_the_threshold_are_right_although_their_sketches_are_not():
     spreads = [1, 20, *range(180, 221), 2_000]
-    lines = table(((n, str((n, site))) for n in spreads for site in range(n)), "line_hash int, site string")
+    lines = table(
+        ((n, str((n, site))) for n in spreads for site in range(n)), "line_hash int, site string"
+    )
     found = widespread_lines(lines.union(lines), min_sites=200, sketch_bits=7)
     assert sorted(rows_of(found)) == [(n,) for n in spreads if n >= 200]
 

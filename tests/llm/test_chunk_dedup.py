@@ -11,7 +11,15 @@ from hypothesis import strategies as st
 from tagcrate.llm import queries, sql
 from tagcrate.llm.chunk_dedup import Chunker, find_exact_copies
 from tests.helpers import bag
-from tests.llm.corpus import ODD_ROWS, corpus_sql, distinct_documents, documents, id_order, odd_documents, prose
+from tests.llm.corpus import (
+    ODD_ROWS,
+    corpus_sql,
+    distinct_documents,
+    documents,
+    id_order,
+    odd_documents,
+    prose,
+)
 
 TINY_CHUNKS = Chunker(min_bytes=2, cut_one_in=4, max_bytes=9, fingerprint_bits=1)
 
@@ -44,8 +52,13 @@ def test_an_empty_table_gives_no_rows():
 
 def test_colliding_fingerprints_merge_no_texts():
     rng = random.Random(0)
-    rows = [(n, "".join(rng.choices(["ab", "ba ", "abcdefghi"], k=rng.randrange(5)))) for n in range(300)]
-    assert bag(find_exact_copies(documents(rows), TINY_CHUNKS).drop("row_key")) == by_whole_texts(rows)
+    rows = [
+        (n, "".join(rng.choices(["ab", "ba ", "abcdefghi"], k=rng.randrange(5))))
+        for n in range(300)
+    ]
+    assert bag(
+        find_exact_copies(documents(rows), TINY_CHUNKS).drop("row_key")
+    ) == by_whole_texts(rows)
 
 
 @given(st.binary(max_size=200))

@@ -26,20 +26,24 @@ def insulting(seed: int) -> str:
 
 
 def training_set(make_one, label: int) -> tuple[list[tuple], list[tuple]]:
-    """Documents 100 to 139 are plain prose, and 140 to 179 are made by `make_one` and have `label`."""
+    """Documents 100 to 139 are plain prose; 140 to 179 come from `make_one` and have `label`."""
     rows = [(n, prose(n, 60) if n < 140 else make_one(n)) for n in range(100, 180)]
     return rows, [(n, 1 - label if n < 140 else label) for n, _ in rows]
 
 
 @pytest.mark.parametrize(("kind", "threshold"), [("quality", 0.3), ("toxic", 0.5)])
-def test_held_out_documents_are_predicted_from_their_text_alone(spark, sample_dir, tmp_path, kind, threshold):
+def test_held_out_documents_are_predicted_from_their_text_alone(
+    spark, sample_dir, tmp_path, kind, threshold
+):
     scores = SCORES[kind](spark, sample_dir)
     labels = queries.read_table(spark, sample_dir, "labels")
     outcomes = bag(scores.where("held_out").join(labels, "doc_id").select(kind, "predicted"))
     for label in (0, 1):
         assert outcomes[label, label] > 4 * outcomes[label, 1 - label]
     assert outcomes[0, 0] + outcomes[1, 1] >= 0.97 * outcomes.total()
-    assert all(0 <= r.score <= 1 and r.predicted == (r.score >= threshold) for r in scores.collect())
+    assert all(
+        0 <= r.score <= 1 and r.predicted == (r.score >= threshold) for r in scores.collect()
+    )
 
     flipped = F.when(queries.in_fold(0, 5), 1 - F.col(kind)).otherwise(F.col(kind))
     labels.withColumn(kind, flipped).write.parquet(f"{tmp_path}/labels.parquet")
@@ -51,8 +55,12 @@ def test_held_out_documents_are_predicted_from_their_text_alone(spark, sample_di
 def test_quality_of_odd_rows():
     rows, labels = training_set(junk, 0)
     spoilt = (20, prose(0, 100) + " " + LONG_TEXT.replace(" ", "$$$ "))
-    scored = classify_quality(odd_documents(*rows, spoilt), table([*labels, (1, 1), (2, 0)], LABELS)).collect()
-    assert Counter(row.doc_id for row in scored) == Counter(row[0] for row in [*ODD_ROWS, *rows, spoilt])
+    scored = classify_quality(
+        odd_documents(*rows, spoilt), table([*labels, (1, 1), (2, 0)], LABELS)
+    ).collect()
+    assert Counter(row.doc_id for row in scored) == Counter(
+        row[0] for row in [*ODD_ROWS, *rows, spoilt]
+    )
     assert all(0 <= row.score <= 1 for row in scored)
     by_id = {row.doc_id: row for row in scored}
     assert [by_id[n].score for n in (1, 2, 3)] == [0, 0, 0]
@@ -64,7 +72,9 @@ def test_quality_of_odd_rows():
 def test_toxicity_of_odd_rows_and_of_a_passage_at_the_end_of_a_long_text():
     rows, labels = training_set(insulting, 1)
     rows += [(20, LONG_TEXT + insulting(1) + insulting(2) + insulting(3)), (21, INSULTS.upper())]
-    scored = classify_toxicity(odd_documents(*rows), table([*labels, (1, 1), (2, 0)], LABELS)).collect()
+    scored = classify_toxicity(
+        odd_documents(*rows), table([*labels, (1, 1), (2, 0)], LABELS)
+    ).collect()
     assert Counter(row.doc_id for row in scored) == Counter(row[0] for row in [*ODD_ROWS, *rows])
     assert all(0 <= row.score <= 1 for row in scored)
     assert [row.score for row in scored if row.doc_id in (1, 2, 3, 8)] == [0] * 4
@@ -83,10 +93,19 @@ def test_preferences_rank_unseen_documents():
     def spoilt(seed: int, words: int) -> tuple[int, str]:
         return seed, prose(seed, 200).replace(" ", "### ", words)
 
-    seen, unseen = [spoilt(n, 5 * n) for n in range(40)], [spoilt(100 + n, 60 * n) for n in range(4)]
-    pairs = table([(n, n + 8) for n in range(32)] + [(None, 1), (1, 999)], "winner bigint, loser bigint")
+    seen, unseen = [spoilt(n, 5 * n) for n in range(40)], [
+        spoilt(100 + n, 60 * n) for n in range(4)
+    ]
+    pairs = table(
+        [(n, n + 8) for n in range(32)] + [(None, 1), (1, 999)], "winner bigint, loser bigint"
+    )
     ranked = rank_documents(documents(seen + unseen), pairs).where("doc_id >= 100")
-    assert rows_of(ranked.orderBy(F.desc("strength")).select("doc_id")) == [(100,), (101,), (102,), (103,)]
+    assert rows_of(ranked.orderBy(F.desc("strength")).select("doc_id")) == [
+        (100,),
+        (101,),
+        (102,),
+        (103,),
+    ]
 
 
 def test_fitting_recovers_the_weights_behind_noisy_preferences():
@@ -103,7 +122,9 @@ def test_each_dictionary_wins_on_its_own_words_wherever_they_stand():
     assert gains(b"") == []
     for words_before in range(0, 70):
         filler = b"the " * words_before
-        assert sum(gains(filler + b"kindly")) < sum(gains(filler)) == 0 < sum(gains(filler + b"grumbleworm"))
+        assert sum(gains(filler + b"kindly")) < sum(gains(filler)) == 0 < sum(
+            gains(filler + b"grumbleworm")
+        )
 
 
 def test_only_sound_labels_are_used_and_their_sample_is_bounded():
@@ -116,5 +137,9 @@ def test_only_sound_labels_are_used_and_their_sample_is_bounded():
 
 def test_thresholds_lie_midway_between_labelled_scores():
     scores, labels = [0.0, 1.0, 2.0, 4.0, 6.0, 1e9], [0, 1, 0, 0, 1, 1]
-    cuts = Cuts.of(table(enumerate(scores), "doc_id bigint, raw double"), "raw", table(enumerate(labels), LABELS))
+    cuts = Cuts.of(
+        table(enumerate(scores), "doc_id bigint, raw double"),
+        "raw",
+        table(enumerate(labels), LABELS),
+    )
     assert (cuts.at_share_of_zeros(), cuts.with_fewest_errors()) == (3, 5)

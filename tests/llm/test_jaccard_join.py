@@ -9,7 +9,15 @@ from tagcrate.llm import jaccard_join, queries, sql
 from tagcrate.llm.group_matrix import link_nodes
 from tagcrate.llm.jaccard_join import find_near_copies
 from tests.helpers import bag, rows_of
-from tests.llm.corpus import ODD_ROWS, corpus_sql, distinct_documents, documents, id_order, odd_documents, prose
+from tests.llm.corpus import (
+    ODD_ROWS,
+    corpus_sql,
+    distinct_documents,
+    documents,
+    id_order,
+    odd_documents,
+    prose,
+)
 
 
 def by_all_pairs(rows: list[tuple], percent: int = 80, width: int = 5) -> Counter:
@@ -17,7 +25,9 @@ def by_all_pairs(rows: list[tuple], percent: int = 80, width: int = 5) -> Counte
     sets = []
     for _, text in docs:
         words = text.encode().lower().split()
-        sets.append({tuple(words[n : n + width]) for n in range(max(1, len(words) - width + 1)) if words})
+        sets.append(
+            {tuple(words[n : n + width]) for n in range(max(1, len(words) - width + 1)) if words}
+        )
     links = [
         [m for m, b in enumerate(sets) if m != n and a and 100 * len(a & b) >= percent * len(a | b)]
         for n, a in enumerate(sets)
@@ -39,18 +49,24 @@ def drifting_families(seed: int) -> list[tuple]:
     """Texts that are each an edit of an earlier one, many of them sharing a passage."""
     rng = random.Random(seed)
     passage = prose(seed, 25).split()
-    texts = [prose(seed * 100 + n, rng.randint(1, 120)).split() + passage * (n % 2) for n in range(1, 13)]
+    texts = [
+        prose(seed * 100 + n, rng.randint(1, 120)).split() + passage * (n % 2) for n in range(1, 13)
+    ]
     for _ in range(300):
         words = list(rng.choice(texts))
         at = rng.randrange(len(words) + 1)
-        words[at : at + rng.choice([0, 1, 1, 8])] = rng.choices(["the", str(rng.random())], k=rng.randint(0, 2))
+        words[at : at + rng.choice([0, 1, 1, 8])] = rng.choices(
+            ["the", str(rng.random())], k=rng.randint(0, 2)
+        )
         texts.append(words)
     return list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
 
 
 def test_the_sample_corpus_matches_the_statement(spark, sample_dir):
     result = queries.near_dedup(spark, sample_dir)
-    assert result.dtypes == [(name, "bigint") for name in ("doc_id", "n_shingles", "component_id", "n_links")]
+    assert result.dtypes == [
+        (name, "bigint") for name in ("doc_id", "n_shingles", "component_id", "n_links")
+    ]
     assert bag(result) == bag(corpus_sql(sql.NEAR_COPIES, sample_dir))
 
 

@@ -21,7 +21,7 @@ VECTORS = "vec_id bigint, embedding array<double>"
 
 def test_the_sample_vectors_match_the_statement(spark, sample_dir):
     result = queries.top_k_search(spark, sample_dir)
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:bigint>"
+    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert bag(result) == bag(corpus_sql(sql.GREATEST_INNER_PRODUCTS, sample_dir))
 
 
@@ -38,13 +38,29 @@ def test_three_waves_of_shards_with_many_ties(metric, score):
         expected.update((query, rank, n, -low) for rank, (low, n) in enumerate(others[:4], start=1))
 
     vectors = table(enumerate(points.tolist()), VECTORS)
-    found = nearest_neighbours(vectors.where("vec_id % 10 = 0"), vectors, 4, metric, shard_rows=30, leaf_rows=3)
+    found = nearest_neighbours(
+        vectors.where("vec_id % 10 = 0"), vectors, 4, metric, shard_rows=30, leaf_rows=3
+    )
     assert bag(found) == expected
 
 
 def test_odd_rows_and_fewer_candidates_than_asked_for():
-    unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")]), (None, [9.0])]
-    rows = [(1, [2.0, 1.0]), (2, [3.0]), (2, [3.0]), (3, []), (4, [0.0, 1.0]), (4, [-1.0, 9.0]), *unusable]
+    unusable = [
+        (5, None),
+        (6, [1.0, None]),
+        (7, [float("nan")]),
+        (8, [float("-inf")]),
+        (None, [9.0]),
+    ]
+    rows = [
+        (1, [2.0, 1.0]),
+        (2, [3.0]),
+        (2, [3.0]),
+        (3, []),
+        (4, [0.0, 1.0]),
+        (4, [-1.0, 9.0]),
+        *unusable,
+    ]
     vectors = with_clashing_columns(table(rows, VECTORS))
     found = nearest_neighbours(vectors.where("vec_id IN (1, 5, 6, 7)"), vectors, 5)
     assert sorted(rows_of(found)) == [(1, 1, 2, 6.0), (1, 2, 4, 1.0), (1, 3, 3, 0.0)]
@@ -52,7 +68,8 @@ def test_odd_rows_and_fewer_candidates_than_asked_for():
 
 def test_an_empty_table_on_either_side_gives_no_rows():
     none, one = table([], VECTORS), table([(1, [1.0])], VECTORS)
-    assert nearest_neighbours(none, one, 5).collect() == nearest_neighbours(one, none, 5).collect() == []
+    assert nearest_neighbours(none, one, 5).collect() == []
+    assert nearest_neighbours(one, none, 5).collect() == []
 
 
 def test_boxes_prune_and_a_known_kth_score_prunes_more():

@@ -12,7 +12,9 @@ from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
 
 def test_held_out_documents_are_predicted_without_their_labels(spark, sample_dir, tmp_path):
-    docs, predicted = queries.read_table(spark, sample_dir, "documents"), queries.language_id(spark, sample_dir)
+    docs, predicted = queries.read_table(
+        spark, sample_dir, "documents"
+    ), queries.language_id(spark, sample_dir)
     is_right = bag(predicted.where("held_out").join(docs, "doc_id").selectExpr("lang = lang_pred"))
     assert is_right[(True,)] >= 0.98 * is_right.total() > 0
 
@@ -25,10 +27,21 @@ def test_a_language_in_two_scripts_is_found_and_an_unknown_one_rejected():
     scripts = [("abcd", "two"), ("абвг", "two"), ("wxyz", "one")]
     known = [(n, prose(n, 80, scripts[n % 3][0]), scripts[n % 3][1]) for n in range(90)]
     mostly_second = prose(1, 50, "wxyz") + " " + prose(2, 5_000, "абвг")
-    texts = [prose(100, 200, "abcd"), mostly_second, prose(102, 200, "WXYZ"), prose(103, 200, "αβγδ")]
-    predicted = identify_languages(documents([*known, *enumerate(texts, start=100)]), rows_per_language=40)
+    texts = [
+        prose(100, 200, "abcd"),
+        mostly_second,
+        prose(102, 200, "WXYZ"),
+        prose(103, 200, "αβγδ"),
+    ]
+    predicted = identify_languages(
+        documents([*known, *enumerate(texts, start=100)]), rows_per_language=40
+    )
     *found, unknown = predicted.where("doc_id >= 100").orderBy("doc_id").collect()
-    assert [(row.lang_pred, row.rejected) for row in found] == [("two", False), ("two", False), ("one", False)]
+    assert [(row.lang_pred, row.rejected) for row in found] == [
+        ("two", False),
+        ("two", False),
+        ("one", False),
+    ]
     # Between its two scripts, a single centroid would have a cosine of 0.71 at best.
     assert found[0].score > 0.85
     assert unknown.rejected

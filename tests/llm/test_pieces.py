@@ -28,8 +28,12 @@ def test_the_library_decodes_the_sample_corpus(spark, sample_dir, model_path):
     plan = final_plan(encoded)
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    decoded = Counter((row.doc_id, model.decode(row.ids)) for row in encoded.collect() if row.lossless)
-    assert decoded == bag(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text"))
+    decoded = Counter(
+        (row.doc_id, model.decode(row.ids)) for row in encoded.collect() if row.lossless
+    )
+    assert decoded == bag(
+        queries.read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    )
 
 
 @pytest.mark.parametrize("text", ["there", "été", "a  b.", "in🎵"])
@@ -38,14 +42,19 @@ def test_segmentations_are_as_frequent_as_their_weights_say(vocabulary, model_pa
     ids = {spelling: n for n, spelling in enumerate(spellings) if n > max(byte_ids)}
 
     def paths(rest: str) -> list[tuple]:
-        starts = [(n, (ids[rest[:n].encode()],)) for n in range(1, len(rest) + 1) if rest[:n].encode() in ids]
+        starts = [
+            (n, (ids[rest[:n].encode()],))
+            for n in range(1, len(rest) + 1) if rest[:n].encode() in ids
+        ]
         if rest and rest[0].encode() not in ids:
             starts.append((1, tuple(byte_ids[list(rest[0].encode())])))
         return [start + tail for n, start in starts for tail in paths(rest[n:])] if rest else [()]
 
     weights = {path: np.exp(0.2 * scores[list(path)].sum()) for path in paths(" " + text)}
     keys = np.random.default_rng(0).integers(2**64, size=40_000, dtype=np.uint64)
-    drawn = Counter(map(tuple, vocabulary.sample([text.encode()] * len(keys), keys, 0.2).to_pylist()))
+    drawn = Counter(
+        map(tuple, vocabulary.sample([text.encode()] * len(keys), keys, 0.2).to_pylist())
+    )
     assert 1 < len(drawn) and set(drawn) <= set(weights)
     for path, weight in weights.items():
         assert drawn[path] / len(keys) == pytest.approx(weight / sum(weights.values()), abs=0.01)
@@ -83,4 +92,6 @@ def test_ids_that_spell_nothing_are_passed_over(model_path):
 
 
 def test_an_empty_table_gives_no_rows(model_path):
-    assert pieces.decode(pieces.encode_sampled(documents([]), model_path), model_path).collect() == []
+    assert pieces.decode(
+        pieces.encode_sampled(documents([]), model_path), model_path
+    ).collect() == []

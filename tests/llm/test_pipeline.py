@@ -44,13 +44,24 @@ def test_each_stage_drops_its_own_kind_and_keeps_clean_documents(spark, sample_d
     assert share_kept(ids_of(labels.where("quality = 0")), "quality") < 0.05
     assert share_kept(ids_of(labels.where("quality = 1 AND toxic = 1")), "toxicity") < 0.2
     assert share_kept(ids_of(clean), "toxicity") > 0.98
-    assert [sorted(n for n in ids if n < 0) for ids in kept.values()][1:4] == [[-3, -2, -1], [-3, -1], [-3]]
+    assert [sorted(n for n in ids if n < 0) for ids in kept.values()][1:4] == [
+        [-3, -2, -1],
+        [-3, -1],
+        [-3],
+    ]
     assert kept["packing"] == kept["near_dedup"]
 
 
 def test_odd_rows_pass_through_with_their_further_columns(spark, tmp_path):
     results = stage_results(spark, odd_documents(), without_labels(tmp_path))
-    assert sorted(rows_of(results["near_dedup"].select("doc_id"))) == [(-(2**63),), (7,), (8,), (9,), (11,), (11,)]
+    assert sorted(rows_of(results["near_dedup"].select("doc_id"))) == [
+        (-(2**63),),
+        (7,),
+        (8,),
+        (9,),
+        (11,),
+        (11,),
+    ]
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):

@@ -23,8 +23,18 @@ def test_every_sample_page_gets_a_verdict(spark, sample_dir):
 def test_hosts_paths_and_the_longest_rule():
     deep = "/a" * 5_000
     expected = {
-        "https://Shop.EXAMPLE.com/en/1?q=/x": ("shop.example.com", "/en/1", "example.com/en/", "block"),
-        "https://a.www.example.com/en/#top": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "https://Shop.EXAMPLE.com/en/1?q=/x": (
+            "shop.example.com",
+            "/en/1",
+            "example.com/en/",
+            "block",
+        ),
+        "https://a.www.example.com/en/#top": (
+            "a.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            "allow",
+        ),
         "https://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "https://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "https://other.com?next=/en/": ("other.com", "", None, "allow"),
@@ -37,14 +47,18 @@ def test_hosts_paths_and_the_longest_rule():
     }
     pages = with_clashing_columns(table([(None, url, None) for url in expected] * 2, PAGES))
     judged = judge_urls(pages, queries.URL_RULES, F.col("bad"), TreeSettings(levels=2))
-    assert bag(judged.select("host", "path", "rule", "verdict")) == Counter([*expected.values()] * 2)
+    assert bag(judged.select("host", "path", "rule", "verdict")) == Counter(
+        [*expected.values()] * 2
+    )
     assert ("É.org", "/*/*/**") in bag(judged.select("host", "template"))
 
 
 def test_templates_generalise_merge_and_judge_unlabelled_pages():
     def pages(start: str, endings: list, bad: bool) -> list[tuple]:
         """Every other page is labelled."""
-        return [(n, f"http://{start}/{end}", bad if n % 2 else None) for n, end in enumerate(endings)]
+        return [
+            (n, f"http://{start}/{end}", bad if n % 2 else None) for n, end in enumerate(endings)
+        ]
 
     slugs, numbers = [f"{word}-zz" for word in prose(0, 60).split()], list(range(60))
     rows = [
@@ -73,7 +87,9 @@ def test_weak_labels():
         ("http://a.org/", "<p></p>"): None,
         (None, None): None,
     }
-    labels = table(expected, "url string, html string").select(looks_bad(F.col("url"), F.col("html")))
+    labels = table(expected, "url string, html string").select(
+        looks_bad(F.col("url"), F.col("html"))
+    )
     assert [label for (label,) in rows_of(labels)] == list(expected.values())
 
 
