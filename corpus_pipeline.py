@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and `sf_dir`
-is the data folder. All but the last return rows of `docs` unchanged. Every result is written to the
-cluster's shared folder and read back, so a lost executor never repeats an earlier stage.
+Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and
+`sf_dir` is the data folder. All but the last return rows of `docs` unchanged. Every result is
+written to the cluster's shared folder and read back, so a lost executor never repeats an earlier
+stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from tagcrate.llm.queries import (
     tokenizer_file,
     training_labels,
 )
-from tagcrate.llm.texts import without_rows
+from tagcrate.llm.shuffles import without_rows
 from tagcrate.llm.toxicity import classify_toxicity
 from tagcrate.plans.staging import materialize
 
