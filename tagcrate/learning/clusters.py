@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tagcrate.functions.values import constant
-from tagcrate.plans.joins import lookup
+from tagcrate.plans.joins import lookup, salted_lookup
+from tagcrate.plans.ordering import number_rows
 from tagcrate.plans.staging import materialize
 
-# Genres are free text, but centres must stay small enough to send to every task. The commonest
-# genres get an axis each, and any others share as many further axes by hash.
-_OWN_AXES = 256
-
 
 def genre_profiles(flat: DataFrame, min_songs: int = 5) -> DataFrame:
     """Each `genre`'s `share` of the `songs` of every artist with enough of them."""
@@ -25,35 +21,34 @@ def genre_profiles(flat: DataFrame, min_songs: int = 5) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Every artist of `genre_profiles` with a `cluster` number, iterated until none would move."""
-    usage = profiles.groupBy("genre").agg(F.sum(F.round(F.expr("share * songs"))).alias("songs"))
-    common = [row.genre for row in usage.orderBy(F.desc("songs"), "genre").take(_OWN_AXES)]
-    if not common:
+    """Every artist of `genre_profiles` with a `cluster` number, iterated until none would move.
+
+    Each genre has an axis of its own, so a centre takes eight bytes for every distinct genre.
+    """
+    axes = number_rows(profiles.select("genre").distinct(), "axis", "genre")
+    width = axes.count()
+    if not width:
         return profiles.select("artist", "songs", F.lit(0).alias("cluster"))
-    vectors = materialize(_vectors(profiles, common))
+    vectors = materialize(_vectors(profiles, materialize(axes), width))
     k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9, predictionCol="cluster")
     return k_means.fit(vectors).transform(vectors).select("artist", "songs", "cluster")
 
 
-def _vectors(profiles: DataFrame, common: list[str]) -> DataFrame:
+def _vectors(profiles: DataFrame, axes: DataFrame, width: int) -> DataFrame:
     """One row for each artist, with the profile as a sparse `features` vector."""
-    rank = F.array_position(constant(common, "array<string>"), F.col("genre"))
-    shared_axis = _OWN_AXES + F.pmod(F.xxhash64("genre"), F.lit(_OWN_AXES))
-    axis = F.when(rank > 0, rank - 1).otherwise(shared_axis).cast("int").alias("axis")
-    # An artist's list has at most one element for each axis.
+    cell = F.struct((F.col("axis") - 1).alias("axis"), "share")
     return (
-        profiles.groupBy("artist", "songs", axis)
-        .agg(F.sum("share").alias("share"))
+        salted_lookup(profiles, axes, ["genre"], "inner")
         .groupBy("artist", "songs")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-        .withColumn("features", _sparse_vector(F.col("shares.axis"), F.col("shares.share")))
+        .agg(F.sort_array(F.collect_list(cell)).alias("shares"))
+        .withColumn("features", _sparse_vector(width, F.col("shares.axis"), F.col("shares.share")))
         .drop("shares")
     )
 
 
-def _sparse_vector(indices: Column, values: Column) -> Column:
+def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds one, but it reads a vector from the vector's JSON form."""
-    fields = {"type": F.lit(0), "size": F.lit(2 * _OWN_AXES), "indices": indices, "values": values}
+    fields = {"type": F.lit(0), "size": F.lit(width), "indices": indices, "values": values}
     stored = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
 

@@ -102,13 +102,27 @@ def test_clusters_are_tight_and_their_centres_are_the_mean_profiles(spark, sampl
         assert centre.share == pytest.approx(centres.loc[centre.cluster, centre.genre])
 
 
-def test_equal_profiles_share_a_cluster_even_with_more_genres_than_axes(monkeypatch):
-    monkeypatch.setattr(clusters, "_OWN_AXES", 2)
-    songs = [song(artist=f"{g}{n}", genre=g) for g in "abcdef" for n in (5, 9) for _ in range(n)]
+def test_with_many_genres_every_artist_is_at_its_truly_nearest_centre():
+    rng = np.random.default_rng(0)
+    mixes = np.column_stack([rng.integers(12, size=400), rng.integers(1_500, size=(400, 4))])
+    songs = [
+        song(artist=f"{n}{twin}", genre=str(g))
+        for twin in "ab"
+        for n in range(400)
+        for g in mixes[n]
+    ]
     members = clusters.cluster_profiles(clusters.genre_profiles(flat(*songs)))
     cluster_of = dict(rows_of(members.drop("songs")))
-    assert all(cluster_of[f"{g}5"] == cluster_of[f"{g}9"] for g in "abcdef")
-    assert cluster_of["a5"] != cluster_of["b5"]
+    own = np.array([cluster_of[f"{n}a"] for n in range(400)])
+    assert own.tolist() == [cluster_of[f"{n}b"] for n in range(400)]
+
+    profiles = np.array([np.bincount(mix, minlength=1_500) / 5 for mix in mixes])
+    assert profiles.any(axis=0).sum() > 512
+    distances = {
+        c: ((profiles - profiles[own == c].mean(axis=0)) ** 2).sum(axis=1) for c in set(own)
+    }
+    nearest = np.min(list(distances.values()), axis=0)
+    assert [distances[c][n] for n, c in enumerate(own)] == pytest.approx(nearest)
 
 
 def test_planted_mistakes_are_ranked_with_their_reason(spark, sample_dir):
