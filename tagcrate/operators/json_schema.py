@@ -1,28 +1,39 @@
 """Which keys and types JSON lines hold, whatever their shape.
 
-Expressions cannot recurse to an unknown depth, so Python walks each batch of lines. It passes on
-only the batch's counts, which Spark adds up.
+Spark parses each line as a variant and opens it level by level. Its parser has limits of depth and
+size, and an expression cannot recurse. The few lines that it refuses, or that go deeper than any
+export does, are therefore scanned in Python, which has no such limits.
 """
 
 import json
+import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagcrate.plans.staging import materialize
+
+# A song's fields are on the fifth level of a document.
+_LEVELS = 7
+_END_MARK = "tagcrate: end of line"
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 _COUNTS = "path string, json_type string, occurrences bigint, documents bigint"
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    float: "number",
-    type(None): "null",
-}
+
+_TOKEN = re.compile(
+    r"""[ \t\n\r]*+(?:
+        (?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")(?P<key>[ \t\n\r]*+:)?
+        |(?P<number>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)
+        |(?P<boolean>true|false)|(?P<null>null)|(?P<object>\{)|(?P<array>\[)
+        |(?P<end_of_object>\})|(?P<end_of_array>\])|(?P<comma>,)|(?P<end_of_line>\Z)
+    )""",
+    re.VERBOSE,
+)
+_VALUES = frozenset({"object", "array", "string", "number", "boolean", "null"})
 
 # Tasks get this code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,47 +44,122 @@ def schema_report(lines: DataFrame) -> DataFrame:
 
     A path joins keys with `.` and adds `[]` for each step into a list.
     """
-    counts = lines.select("line_text").mapInArrow(_count_paths, _COUNTS)
+    counts = materialize(_summed(_count_levels(lines)))
+    is_left_over = F.col("json_type").isNull()
+    scanned = counts.where(is_left_over).mapInArrow(_count_left_over, _COUNTS)
+    return _summed(counts.where(~is_left_over).union(scanned))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("path", "json_type").agg(
         F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")
     )
 
 
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+def _count_levels(lines: DataFrame) -> DataFrame:
+    """Counts for each line's values. A left-over line comes whole, as a path without type."""
+    # The parser ignores what follows a value. The mark is second and last only after exactly one.
+    marked = F.concat(F.lit("["), "line_text", F.lit(f',"{_END_MARK}"]'))
+    # Unlike a projection, a generator is not copied into later filters, so a line is parsed once.
+    parsed = F.explode(F.array(F.try_parse_json(marked).try_cast(_ARRAY)))
+    is_whole = (F.size("parsed") == 2) & (F.get("parsed", 1).try_cast("string") == _END_MARK)
+    top = F.when(is_whole, _members(F.lit(""), F.get("parsed", 0).try_cast(_OBJECT)))
+    opened = lines.select("line_text", parsed.alias("parsed")).select(
+        "line_text", top.alias("level")
+    )
+
+    found = F.array()
+    for _ in range(_LEVELS):
+        typed = F.transform("level", lambda node: F.struct(node["path"].alias("path"), _type(node)))
+        below = F.flatten(F.transform("level", _children))
+        opened = opened.withColumns({"found": F.concat(found, typed), "level": below})
+        found = F.col("found")
+
+    def counted(pairs: Column, occurrences: int, documents: int) -> Column:
+        counts = F.lit(occurrences), F.lit(documents)
+        rows = F.transform(pairs, lambda pair: F.struct(pair["path"], pair["json_type"], *counts))
+        return rows.cast(f"array<struct<{_COUNTS}>>")
+
+    left_over = F.array(F.struct(F.col("line_text").alias("path"), F.lit(None).alias("json_type")))
+    finished = F.concat(counted(found, 1, 0), counted(F.array_distinct(found), 0, 1))
+    return opened.select(
+        F.inline(F.when(F.size("level") == 0, finished).otherwise(counted(left_over, 0, 1)))
+    )
+
+
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(
+        path.alias("path"),
+        value.alias("value"),
+        value.try_cast(_OBJECT).alias("members"),
+        value.try_cast(_ARRAY).alias("items"),
+    )
+
+
+def _members(prefix: Column, members: Column) -> Column:
+    entries = F.map_entries(members)
+    return F.transform(entries, lambda entry: _node(F.concat(prefix, entry["key"]), entry["value"]))
+
+
+def _children(node: Column) -> Column:
+    members = _members(F.concat(node["path"], F.lit(".")), node["members"])
+    items = F.transform(
+        node["items"], lambda item: _node(F.concat(node["path"], F.lit("[]")), item)
+    )
+    return F.coalesce(members, items, F.array())
+
+
+def _type(node: Column) -> Column:
+    names = F.create_map(*map(F.lit, ["STRING", "string", "BOOLEAN", "boolean", "VOID", "null"]))
+    scalar = F.coalesce(names[F.schema_of_variant(node["value"])], F.lit("number"))
+    container = F.when(node["members"].isNotNull(), "object").when(
+        node["items"].isNotNull(), "array"
+    )
+    return container.otherwise(scalar).alias("json_type")
+
+
+def _count_left_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        occurrences, documents = Counter(), Counter()
-        for line in batch["line_text"].to_pylist():
-            found = Counter(_typed_paths(line, decoder))
-            occurrences.update(found)
-            documents.update(found.keys())
-        if occurrences:
-            yield pa.record_batch(
-                {
-                    # An escape in a key may be half a surrogate pair, which UTF-8 cannot hold.
-                    "path": [path.encode(errors="replace").decode() for path, _ in occurrences],
-                    "json_type": [json_type for _, json_type in occurrences],
-                    "occurrences": list(occurrences.values()),
-                    "documents": [documents[key] for key in occurrences],
-                }
-            )
-
-
-def _typed_paths(line: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, str]]:
-    """The path and type of every value below the line's object; none if the line is no object."""
-    try:
-        document = decoder.decode(line)
-    except (ValueError, RecursionError):
-        return
-    pending = list(document.items()) if isinstance(document, dict) else []
-    while pending:
-        path, value = pending.pop()
-        yield path, _JSON_TYPES[type(value)]
-        if isinstance(value, dict):
-            pending += [(f"{path}.{key}", item) for key, item in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", item) for item in value]
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+        for line, copies in zip(batch["path"].to_pylist(), batch["documents"].to_pylist()):
+            if found := scan_line(line):
+                yield pa.record_batch(
+                    {
+                        # An escape in a key may be half a surrogate pair, which UTF-8 cannot hold.
+                        "path": [path.encode(errors="replace").decode() for path, _ in found],
+                        "json_type": [json_type for _, json_type in found],
+                        "occurrences": [count * copies for count in found.values()],
+                        "documents": [copies] * len(found),
+                    }
+                )
+
+
+def scan_line(line: str) -> Counter[tuple[str, str]]:
+    """The path and type of every value below the line's object; none unless it is exactly one."""
+    found = Counter()
+    # The containers that are open, each with what its contents' paths start with.
+    inside = [("line", None)]
+    expected, path, position = {"object"}, None, 0
+    while (token := _TOKEN.match(line, position)) and (kind := token.lastgroup) in expected:
+        position = token.end()
+        if kind == "end_of_line":
+            return found
+        if kind == "key":
+            expected, path = _VALUES, inside[-1][1] + json.loads(token["string"])
+            continue
+        if kind in _VALUES and path is not None:
+            found[path, kind] += 1
+        if kind == "object":
+            inside.append((kind, "" if path is None else f"{path}."))
+        elif kind == "array":
+            inside.append((kind, f"{path}[]"))
+        elif kind.startswith("end_of"):
+            inside.pop()
+        container, path = inside[-1]
+        content, end = {"key"} if container == "object" else _VALUES, f"end_of_{container}"
+        if kind == "comma":
+            expected = content
+        elif kind == container:
+            expected = {*content, end}
+        else:
+            expected = {end} if container == "line" else {"comma", end}
+    return Counter()
