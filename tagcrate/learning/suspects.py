@@ -5,7 +5,6 @@ the song's genre, for its folder or overall. A file's score is the sum of its si
 reason the strongest one. Most files raise no signal, and only those that do are shuffled by name.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +24,9 @@ from tagcrate.schema import TEXT_TAGS
 _MAX_BITS = 10.0
 _BLANK_BITS = 6.0
 
+# A violation travels as one more signal, so that a single pass over the rows raises them all.
+_BROKEN_RULE = "broken_rule"
+
 # A genre on fewer songs than this is itself suspect, and too small to judge numbers by.
 _ESTABLISHED_SONGS = 20
 
@@ -73,55 +75,66 @@ def genre_norms(flat: DataFrame) -> DataFrame:
 
 def rank_suspects(flat: DataFrame, norms: DataFrame, min_bits: float = 2.0) -> DataFrame:
     """The files without a violation that score at least `min_bits`, most suspect first."""
-    signals = (
-        _unusual_for_genre(flat, norms)
-        .union(_unlike_folder(flat))
-        .union(_blanks_and_placeholders(flat))
-    )
-    files = (
-        signals.groupBy("filename", "reason")
+    usual = {"genre": norms, "title": _placeholders(flat), "folder": _folder_majorities(flat)}
+    rows = keyed = flat.withColumn("folder", folder_of("filename"))
+    for key, table in usual.items():
+        rows = salted_lookup(rows, table, [key], keys_like=keyed)
+    bits = {
+        **_unusual_for_genre(),
+        **_unlike_folder(),
+        **_blanks_and_placeholders(),
+        _BROKEN_RULE: F.when(TAG_RULES.any_broken(), _MAX_BITS),
+    }
+    signals = rows.withColumns(bits).unpivot("filename", list(bits), "reason", "bits")
+    suspects = (
+        signals.where("bits > 0")
+        .groupBy("filename", "reason")
         .agg(F.least(F.max("bits"), F.lit(_MAX_BITS)).alias("bits"))
         .groupBy("filename")
-        .agg(F.round(F.sum("bits"), 3).alias("score"), top_by("reason", "bits").alias("reason"))
+        .agg(
+            F.round(F.sum("bits"), 3).alias("score"),
+            top_by("reason", "bits").alias("reason"),
+            F.bool_or(F.col("reason") == _BROKEN_RULE).alias("fails"),
+        )
+        .where((F.col("score") >= min_bits) & ~F.col("fails"))
+        .drop("fails")
     )
-    failing = flat.where(TAG_RULES.any_broken()).select("filename").distinct()
-    suspects = files.where(F.col("score") >= min_bits).join(failing, "filename", "left_anti")
     return number_rows(suspects, "rank", F.desc("score"), "filename")
 
 
-def _unusual_for_genre(flat: DataFrame, norms: DataFrame) -> DataFrame:
+def _placeholders(flat: DataFrame) -> DataFrame:
+    """Titles such as `Track 01` that very many files share, with their number of `copies`."""
+    frequent = frequent_values(flat, ["title"], _PLACEHOLDER_ONE_IN)
+    return materialize(frequent.select("value", "estimated_rows").toDF("title", "copies"))
+
+
+def _folder_majorities(flat: DataFrame) -> DataFrame:
+    """For each disputed folder, a map from the tag to its `top_value` and the odds in `bits`."""
+    odds = F.log2(1 + F.col("top_rows") / F.col("other_rows")).alias("bits")
+    by_tag = F.map_from_entries(F.collect_list(F.struct("tag", F.struct("top_value", odds))))
+    return materialize(folder_conflicts(flat).groupBy("folder").agg(by_tag.alias("majority")))
+
+
+def _unusual_for_genre() -> dict[str, Column]:
     """Signals for rare genres, and for numbers far from those of an established one."""
     genre_songs = F.col("genre_songs")
     bits = {"rare_genre": F.log2(_ESTABLISHED_SONGS / genre_songs)}
     for measure in _MEASURES:
         bits[f"unusual_{measure.tag}"] = F.when(genre_songs >= _ESTABLISHED_SONGS, measure.bits())
-    return _signals(salted_lookup(flat, norms, ["genre"], "inner"), bits)
+    return bits
 
 
-def _unlike_folder(flat: DataFrame) -> DataFrame:
+def _unlike_folder() -> dict[str, Column]:
     """Signals for tags that differ from their folder's majority, stronger the larger it is."""
-    odds = F.log2(1 + F.col("top_rows") / F.col("other_rows")).alias("bits")
-    by_tag = F.map_from_entries(F.collect_list(F.struct("tag", F.struct("top_value", odds))))
-    disputed = materialize(folder_conflicts(flat).groupBy("folder").agg(by_tag.alias("majority")))
     bits = {}
     for tag in FOLDER_TAGS:
         majority = F.col("majority")[tag]
         differs = F.col(tag).cast("string") != majority["top_value"]
         bits[f"{tag}_unlike_folder"] = F.when(differs, majority["bits"])
-    files = flat.withColumn("folder", folder_of("filename"))
-    return _signals(salted_lookup(files, disputed, ["folder"], "inner"), bits)
+    return bits
 
 
-def _blanks_and_placeholders(flat: DataFrame) -> DataFrame:
-    """Signals for blank tags, and for titles such as `Track 01` that very many files share."""
-    frequent = frequent_values(flat, ["title"], _PLACEHOLDER_ONE_IN)
-    placeholders = materialize(frequent.select("value", "estimated_rows").toDF("title", "copies"))
+def _blanks_and_placeholders() -> dict[str, Column]:
+    """Signals for blank tags and placeholder titles."""
     bits = {f"blank_{tag}": F.when(is_blank(tag), _BLANK_BITS) for tag in TEXT_TAGS}
-    bits["placeholder_title"] = F.log2(F.col("copies") / _PLAUSIBLE_COPIES)
-    return _signals(salted_lookup(flat, placeholders, ["title"]), bits)
-
-
-def _signals(rows: DataFrame, bits: Mapping[str, Column]) -> DataFrame:
-    """`filename`, `reason` and `bits` for each row and each reason whose bits are positive."""
-    scored = rows.withColumns(dict(bits))
-    return scored.unpivot("filename", list(bits), "reason", "bits").where("bits > 0")
+    return bits | {"placeholder_title": F.log2(F.col("copies") / _PLAUSIBLE_COPIES)}
