@@ -1,17 +1,16 @@
 """Jobs that write, read and combine nested artist documents.
 
 A document holds an artist's album entries, one for each album and year, and an entry its songs.
-`tagcrate.operators.nesting` tells what happens to an artist too large for one document.
+A job fails, naming the artist, if a row or line would be larger than the 2 GB that Spark can read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagcrate.functions.tags import typed_numbers
 from tagcrate.operators import nesting, validation
 from tagcrate.operators.comparing import compare_titles
 from tagcrate.operators.json_schema import schema_report
-from tagcrate.plans.staging import new_folder, write_table
+from tagcrate.plans.staging import materialize, new_folder, write_table
 from tagcrate.sources import documents
 from tagcrate.sources.tables import read_artist_docs, read_table
 
@@ -35,9 +34,9 @@ def export_nested_json(
     and that of songs in their entry as `entry_songs`.
     """
     output = output or new_folder(spark, "export")
-    nested = nesting.nest_artists(nesting.for_export(read_table(spark, data_dir, "flat_tags")))
-    documents.write_documents(nested, output, single_file=single_file)
-    return nesting.flatten_with_sizes(documents.read_export(spark, output).select(*nested.columns))
+    songs = nesting.for_export(read_table(spark, data_dir, "flat_tags"))
+    documents.write_documents(songs, output, single_file=single_file)
+    return nesting.flatten_with_sizes(documents.read_export(spark, output))
 
 
 def nested_album_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def merge_artist_docs(spark: SparkSession, data_dir: str, output: str = "") -> D
     written entry, with the `songs` that it kept, the repeats `dropped` and its `total_ms`.
     """
     exports = read_table(spark, data_dir, "artist_docs")
-    merged = nesting.nest_artists(nesting.flatten(exports), distinct=True)
+    merged = nesting.nest_artists(materialize(nesting.flatten(exports).distinct()))
     written = write_table(merged, output or new_folder(spark, "merged-documents"))
     return nesting.dropped_songs(read_artist_docs(spark, data_dir, "length"), written)
 
@@ -109,8 +108,8 @@ def load_json_flat(spark: SparkSession, data_dir: str, output: str = "") -> Data
     `line_id` and flat columns.
     """
     output = output or new_folder(spark, "loaded-json")
-    lines = documents.parse_documents(read_table(spark, data_dir, "json_lines"))
-    broken = lines.where(~F.col("is_document") & F.col("line_text").rlike(r"\S"))
+    lines = materialize(documents.parse_documents(read_table(spark, data_dir, "json_lines")))
+    broken = lines.dropna(subset="line_text")
     broken.select("line_id", "export_file", "line_text").write.parquet(f"{output}/quarantine")
     songs = nesting.flatten(lines, "line_id").withColumns(typed_numbers())
     return write_table(songs, f"{output}/flat")

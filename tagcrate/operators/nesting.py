@@ -1,26 +1,22 @@
 """Between flat rows and nested documents: artist, album entries, songs.
 
-A nested row is held in memory whole, and Spark cannot hold one above 2 GB. An artist or entry with
-more songs than the session allows in a document is therefore continued in further rows, which
-different tasks build. No song is left out.
+A nested row is held in memory whole, and Spark cannot hold one above 2 GB. Nesting therefore fails
+at once, naming the artist or entry, if one is that large. JSON exports are written without such
+rows; see `tagcrate.sources.documents`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcrate.functions.durations import time_text, total_of
 from tagcrate.functions.tags import credited_album, is_on_album
-from tagcrate.plans.joins import lookup, salted_lookup
-from tagcrate.plans.staging import materialize
-from tagcrate.schema import ENTRY_KEY, FLAT_COLUMNS, SONG_FIELDS
-from tagcrate.session import max_document_songs
+from tagcrate.plans.joins import lookup
+from tagcrate.schema import ENTRY_KEY, FLAT_COLUMNS, MAX_ROW_BYTES, SONG_FIELDS
 
-# Entries are dealt to an artist's parts by hash. Parts are aimed at half the limit and entries cut
-# to a fraction of it, which leaves room for an uneven deal.
-_PARTS_PER_LIMIT = 2
-_ENTRIES_PER_LIMIT = 16
+# What a song takes in a nested row besides its text.
+_SONG_BYTES = 56
 
 
 def for_export(flat: DataFrame) -> DataFrame:
@@ -30,60 +26,27 @@ def for_export(flat: DataFrame) -> DataFrame:
 
 def nest_albums(songs: DataFrame) -> DataFrame:
     """One row for each (artist, album, year), with its `songs` in playing order."""
-    large_entries = _oversized(songs, ENTRY_KEY, max_document_songs(songs.sparkSession))
-    if large_entries.isEmpty():
-        return _entries(songs)
-    return _entries(_deal(_numbered(songs), large_entries, ["_row"], "part"), "part").drop("part")
-
-
-def nest_artists(
-    songs: DataFrame, *, distinct: bool = False, songs_key: str = "songs"
-) -> DataFrame:
-    """One document for each artist, with both levels sorted and built on a single shuffle.
-
-    `distinct` keeps repeated songs once. If an artist had to be continued, there is also a
-    column `part`, which numbers that artist's documents and is null for all others.
-    """
-    limit = max_document_songs(songs.sparkSession)
-    large_artists = _oversized(songs, ["artist"], limit)
-    large_entries = _oversized(songs, ENTRY_KEY, max(1, limit // _ENTRIES_PER_LIMIT))
-    if distinct:
-        songs = songs.distinct()
-    if large_artists.isEmpty():
-        return _documents(songs, songs_key)
-    pieces = _deal(_numbered(songs), large_entries, ["_row"], "piece")
-    parts = _deal(pieces, large_artists, ["album", "year", "piece"], "part")
-    return _documents(parts, songs_key, "part")
-
-
-def _entries(songs: DataFrame, *part: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(*SONG_FIELDS)))
-    return songs.groupBy(*ENTRY_KEY, *part).agg(in_order.alias("songs"))
-
+    _refuse_oversized(songs, ENTRY_KEY)
+    return _entries(songs)
 
-def _documents(songs: DataFrame, songs_key: str, *part: str) -> DataFrame:
-    entries = _entries(songs.repartition("artist", *part), *part)
-    entry = F.struct("album", "year", F.col("songs").alias(songs_key))
-    return entries.groupBy("artist", *part).agg(F.sort_array(F.collect_list(entry)).alias("albums"))
 
+def nest_artists(songs: DataFrame) -> DataFrame:
+    """One document for each artist, sorted at both levels. Its entries are built by many tasks."""
+    _refuse_oversized(songs, ["artist"])
+    albums = F.sort_array(F.collect_list(F.struct("album", "year", "songs")))
+    return _entries(songs).groupBy("artist").agg(albums.alias("albums"))
 
-def _oversized(songs: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The groups with more than `limit` songs, and into how many `_shares` to divide each."""
-    sizes = songs.groupBy(*keys).count().where(F.col("count") > limit)
-    return sizes.select(*keys, F.ceil(F.col("count") * _PARTS_PER_LIMIT / limit).alias("_shares"))
 
-
-def _numbered(songs: DataFrame) -> DataFrame:
-    """Add `_row`, which tells even copies apart. Sorting keeps it the same if a task runs again."""
-    in_order = songs.sortWithinPartitions(*ENTRY_KEY, *SONG_FIELDS)
-    return in_order.withColumn("_row", F.monotonically_increasing_id())
+def _entries(songs: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*SONG_FIELDS)))
+    return songs.groupBy(*ENTRY_KEY).agg(in_order.alias("songs"))
 
 
-def _deal(songs: DataFrame, groups: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Add the column `name`: a song's share of its group, or null if that is not among `groups`."""
-    keys = [column for column in groups.columns if column != "_shares"]
-    found = salted_lookup(songs, materialize(groups), keys, null_safe=True)
-    return found.withColumn(name, F.pmod(F.xxhash64(*by), "_shares").cast("int")).drop("_shares")
+def _refuse_oversized(songs: DataFrame, keys: Sequence[str]) -> None:
+    size = F.sum(_SONG_BYTES + F.octet_length(F.concat_ws("", "title", "filename", "genre")))
+    sizes = songs.groupBy(*keys).agg(size.alias("bytes"))
+    for group in sizes.where(F.col("bytes") > MAX_ROW_BYTES).take(1):
+        raise ValueError(f"too many songs for one nested row: {group.asDict()}")
 
 
 def album_entries(documents: DataFrame, *keep: str) -> DataFrame:
@@ -99,31 +62,11 @@ def flatten(documents: DataFrame, *keep: str) -> DataFrame:
 
 
 def flatten_with_sizes(documents: DataFrame) -> DataFrame:
-    """`flatten`, adding the sizes of the song's document and entry: `doc_albums`, `entry_songs`.
-
-    The parts of a continued artist count as one document.
-    """
-    if "part" in documents.columns:
-        entries = _sized_entries(documents.where("part IS NULL")).unionByName(
-            _sized_entries_of_parts(documents.where("part IS NOT NULL"))
-        )
-    else:
-        entries = _sized_entries(documents)
-    return entries.select("*", F.inline("songs")).select(*FLAT_COLUMNS, "doc_albums", "entry_songs")
-
-
-def _sized_entries(documents: DataFrame) -> DataFrame:
+    """`flatten`, adding the sizes of the song's document and entry: `doc_albums`, `entry_songs`."""
     sized = documents.withColumn("doc_albums", F.size("albums").cast("bigint"))
     entries = album_entries(sized, "doc_albums")
-    return entries.withColumn("entry_songs", F.size("songs").cast("bigint"))
-
-
-def _sized_entries_of_parts(parts: DataFrame) -> DataFrame:
-    totals = entry_totals(parts).select(*ENTRY_KEY, F.col("songs").alias("entry_songs"))
-    entries = materialize(totals)
-    artists = entries.groupBy("artist").agg(F.count("*").alias("doc_albums"))
-    sizes = materialize(lookup(entries, artists, ["artist"], null_safe=True))
-    return salted_lookup(album_entries(parts), sizes, ENTRY_KEY, null_safe=True)
+    entries = entries.withColumn("entry_songs", F.size("songs").cast("bigint"))
+    return entries.select("*", F.inline("songs")).select(*FLAT_COLUMNS, "doc_albums", "entry_songs")
 
 
 def entry_totals(documents: DataFrame) -> DataFrame:
@@ -147,13 +90,10 @@ def artist_totals(documents: DataFrame) -> DataFrame:
     )
 
 
-def album_times(songs: DataFrame) -> DataFrame:
-    """The number of songs and the playing time of each named album and year."""
-    return (
-        songs.where(is_on_album())
-        .groupBy(*ENTRY_KEY)
-        .agg(F.count("*").alias("nbrTracks"), time_text(F.sum("length")).alias("totalTime"))
-    )
+def album_times(songs: DataFrame, *more: Column) -> DataFrame:
+    """The number of songs, the playing time and any `more` totals of each named album and year."""
+    totals = F.count("*").alias("nbrTracks"), time_text(F.sum("length")).alias("totalTime")
+    return songs.where(is_on_album()).groupBy(*ENTRY_KEY).agg(*totals, *more)
 
 
 def track_numbers(documents: DataFrame) -> DataFrame:

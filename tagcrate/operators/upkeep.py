@@ -4,22 +4,27 @@ Every update is one commit, so a stop leaves the old state or the new one, and a
 changes again has no further effect.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcrate.operators.changes import apply_changes, latest_changes
-from tagcrate.operators.nesting import album_entries, flatten, for_export, nest_artists
+from tagcrate.operators.nesting import flatten, for_export
 from tagcrate.operators.star import Dimension, id_table
 from tagcrate.plans.joins import lookup, salted_lookup
-from tagcrate.plans.staging import materialize
+from tagcrate.plans.staging import hadoop_path, materialize
 from tagcrate.schema import FLAT_SCHEMA
-from tagcrate.sources.documents import (
-    document_lines,
-    parse_export_lines,
-    read_export,
-    read_export_lines,
+from tagcrate.session import shuffle_partitions
+from tagcrate.sources import documents
+from tagcrate.sources.stored import (
+    StoredTable,
+    appended,
+    bucket_of,
+    commit_path,
+    finish_commit,
+    list_commits,
 )
-from tagcrate.sources.stored import Commit, StoredTable, appended, list_commits, write_commit
 
 
 class StoredCollection:
@@ -83,66 +88,83 @@ class StoredIdTable:
 
 
 class StoredExport:
-    """A JSON-lines export in versions, each a complete folder that any JSON reader can use."""
+    """A JSON-lines export, laid out in folders by a hash bucket of the artist.
+
+    A refresh reads and rewrites only the buckets that hold an affected artist. The current export
+    is the newest folder of each bucket, and any JSON reader can use those `folders`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._affected_folder = f"{folder}/affected"
-
-    def current(self) -> Commit | None:
-        """The newest finished version."""
-        return max(list_commits(self._spark, self._folder), default=None)
+        # Who has ever had a file. That spares reading the documents to find who loses it.
+        self._owners = StoredTable(
+            spark, f"{folder}/owners", "filename string, artist string", key="filename"
+        )
+        self._affected = StoredTable(spark, f"{folder}/affected", "artist string")
 
     def create(self, flat: DataFrame) -> None:
-        """Write the first export, unless there is one."""
-        if self.current() is None:
-            self._write(document_lines(nest_artists(for_export(flat))), version=0)
+        """Write the first export, unless there is one. It gets a bucket per shuffle partition."""
+        self._owners.create(flat.select("filename", "artist").distinct())
+        if not list_commits(self._spark, self._folder):
+            buckets = shuffle_partitions(self._spark)
+            self._write(documents.render_fragments(for_export(flat)), range(buckets), buckets)
+
+    def folders(self) -> list[str]:
+        """The current folder of every bucket, in order."""
+        newest = {}
+        for commit in list_commits(self._spark, self._folder):
+            file_system, pattern = hadoop_path(self._spark, f"{commit.path}/bucket=*")
+            paths = (status.getPath().toString() for status in file_system.globStatus(pattern))
+            newest |= {int(path.rpartition("=")[2]): path for path in paths}
+        return [newest[bucket] for bucket in range(len(newest))]
 
     def read(self) -> DataFrame:
         """The current documents."""
-        return read_export(self._spark, self.current().path)
+        return documents.read_export(self._spark, *self.folders())
 
     def affected_artists(self) -> DataFrame:
         """The artists who have lost or gained a song since the first export."""
-        return self._artists(*list_commits(self._spark, self._affected_folder)).distinct()
+        return self._affected.read().distinct()
 
     def refresh(self, changes: DataFrame) -> None:
-        """Write a new version, rebuilding the documents of the artists who lose or gain a song.
+        """Rebuild the documents of the artists who lose or gain a song.
 
-        All other lines are carried over byte for byte. The export does not know when its songs
-        were seen, so `changes` must hold each changed file's latest change.
+        The other lines of their buckets are carried over byte for byte. The export does not know
+        when its songs were seen, so `changes` must hold each changed file's latest change.
         """
-        version = self.current().version + 1
         deciding = materialize(latest_changes(changes))
-        # Recorded before the export changes, as a second run would no longer find who lost a song.
-        record = self._losing_or_gaining(deciding).write.format("parquet")
-        recorded = write_commit(record, self._affected_folder, version, is_snapshot=False)
-        affected = self._artists(recorded)
-
-        lines = read_export_lines(self._spark, self.current().path)
-        # Lines are matched by their whole key, so that a continued artist's parts stay apart.
-        key = ["artist", "part"]
-        stale_keys = materialize(
-            lookup(lines.select(*key), affected, ["artist"], "left_semi", null_safe=True)
-        )
-        kept = lookup(lines, stale_keys, key, "left_anti", null_safe=True)
-        stale = lookup(lines, stale_keys, key, "left_semi", null_safe=True)
-        songs = apply_changes(materialize(flatten(parse_export_lines(stale))), deciding)
-        rebuilt = document_lines(nest_artists(for_export(songs)))
-        self._write(kept.select("line_text").union(rebuilt), version)
-
-    def _losing_or_gaining(self, deciding: DataFrame) -> DataFrame:
-        """The artists who have a changed file now, or will have one."""
-        # Copies of a song are merged within their entry, so that no filename is a hot key.
-        filenames = F.explode(F.array_distinct("songs.filename")).alias("filename")
-        owners = album_entries(self.read()).select("artist", filenames)
-        losing = lookup(owners, deciding.select("filename"), ["filename"], "left_semi")
-        gaining = deciding.where(~F.col("removed"))
-        return losing.select("artist").union(gaining.select("artist")).distinct()
-
-    def _artists(self, *records: Commit) -> DataFrame:
-        return self._spark.read.schema("artist string").parquet(*(r.path for r in records))
-
-    def _write(self, lines: DataFrame, version: int) -> None:
-        write_commit(lines.write.format("text"), self._folder, version, is_snapshot=True)
+        gained = deciding.where(~F.col("removed")).select("filename", "artist")
+        owned = self._owners.read_matching(deciding).unionByName(gained)
+        affected = materialize(owned.select("artist").distinct())
+        # Both only grow, so it does no harm if a stop leaves them ahead of the documents.
+        self._affected.commit(affected)
+        self._owners.commit(gained)
+
+        folders = self.folders()
+        in_use = affected.select(bucket_of("artist", len(folders))).distinct()
+        if touched := [bucket for (bucket,) in in_use.collect()]:
+            lines = documents.read_export_lines(self._spark, *(folders[n] for n in touched))
+            self._write(self._refreshed(lines, affected, deciding), touched, len(folders))
+
+    @staticmethod
+    def _refreshed(lines: DataFrame, affected: DataFrame, deciding: DataFrame) -> DataFrame:
+        """The fragments of the affected artists' new documents, and the other lines as they are."""
+        flagged = affected.withColumn("is_stale", F.lit(True))
+        marked = materialize(lookup(lines, flagged, ["artist"], null_safe=True))
+        stale = materialize(flatten(documents.parse_export_lines(marked.where("is_stale"))))
+        rebuilt = documents.render_fragments(for_export(apply_changes(stale, deciding)))
+        kept = marked.where("is_stale IS NULL").selectExpr("artist", "line_text AS text")
+        return rebuilt.unionByName(kept, allowMissingColumns=True)
+
+    def _write(self, fragments: DataFrame, touched: Iterable[int], buckets: int) -> None:
+        """Commit a new folder for each touched bucket, also for one that has become empty."""
+        bucketed = fragments.select("*", bucket_of("artist", buckets))
+        writer = documents.fragment_writer(documents.string_together(bucketed, "bucket"))
+        commits = list_commits(self._spark, self._folder)
+        version = commits[-1].version + 1 if commits else 0
+        path = commit_path(self._folder, version, is_snapshot=not commits)
+        for bucket in touched:
+            file_system, location = hadoop_path(self._spark, f"{path}/bucket={bucket}")
+            file_system.mkdirs(location)
+        finish_commit(writer.partitionBy("bucket").mode("append"), path)

@@ -14,12 +14,20 @@ SONG_FIELDS = ("track", "title", "filename", "genre", "length")
 VALID_TRACK = (1, 1_000)
 VALID_YEAR = (1920, 10_000)
 
+# Spark holds a row, or a line of text, in one array, which ends a little below 2 GB.
+MAX_ROW_BYTES = 2_000_000_000
+
 
 def _fields(names: tuple[str, ...], numbers_as_text: bool) -> str:
     types = {} if numbers_as_text else NUMBER_TYPES
     return ", ".join(f"{name} {types.get(name, 'string')}" for name in names)
 
 
+def songs_type(fields: tuple[str, ...] = SONG_FIELDS, *, numbers_as_text: bool = False) -> str:
+    """The type of an album entry's list of songs."""
+    return f"array<struct<{_fields(fields, numbers_as_text)}>>"
+
+
 def document_schema(
     songs_key: str = "songs",
     *,
@@ -28,8 +36,8 @@ def document_schema(
 ) -> str:
     """The schema of an artist document whose album entries list their songs under `songs_key`."""
     entry = _fields(("album", "year"), numbers_as_text)
-    song = _fields(song_fields, numbers_as_text)
-    return f"artist string, albums array<struct<{entry}, `{songs_key}` array<struct<{song}>>>>"
+    songs = songs_type(song_fields, numbers_as_text=numbers_as_text)
+    return f"artist string, albums array<struct<{entry}, `{songs_key}` {songs}>>"
 
 
 FLAT_SCHEMA = _fields(FLAT_COLUMNS, numbers_as_text=False)

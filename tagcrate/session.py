@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 HOT_GROUP_ROWS = "spark.tagcrate.hotGroupRows"
-MAX_DOCUMENT_SONGS = "spark.tagcrate.maxDocumentSongs"
 
 _SMALL_GROUP_ROWS = 10_000
 _LARGE_GROUP_ROWS = 1_000_000
@@ -53,8 +52,3 @@ def hot_group_rows(spark: SparkSession, table_rows: int = 0) -> int:
     fair_share = table_rows // shuffle_partitions(spark)
     worth_sharing = max(_SMALL_GROUP_ROWS, min(_LARGE_GROUP_ROWS, table_rows // 8))
     return int(spark.conf.get(HOT_GROUP_ROWS, str(max(fair_share, worth_sharing))))
-
-
-def max_document_songs(spark: SparkSession) -> int:
-    """The number of songs above which a nested row is continued in further rows."""
-    return int(spark.conf.get(MAX_DOCUMENT_SONGS, "1000000"))

@@ -1,77 +1,166 @@
-"""Artist documents as JSON lines."""
+"""Artist documents as JSON lines.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+A document is written in *fragments* of a bounded number of songs. Many tasks sort and render an
+artist's entries, and the task that writes the artist's line only strings their text together. No
+task holds the songs of an artist, or even of an entry, in memory at once.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagcrate.plans.staging import measured
-from tagcrate.schema import DOCUMENT_SCHEMA, document_schema
+from tagcrate.schema import (
+    DOCUMENT_SCHEMA,
+    ENTRY_KEY,
+    MAX_ROW_BYTES,
+    SONG_FIELDS,
+    document_schema,
+    songs_type,
+)
+
+_FRAGMENT_SONGS = 1_000
 
-# `part` numbers the documents of an artist too large for one. Other documents leave it out.
-EXPORT_SCHEMA = f"{DOCUMENT_SCHEMA}, part int"
+# `monotonically_increasing_id` counts a task's rows from a multiple of this.
+_ROWS_PER_TASK = 2**33
 
 _WRITE_OPTIONS = {"ignoreNullFields": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "tagcrate: end of line"
 
+# The text of a list in which some object has a field of a song.
+_SONG_LIST = rf'(?s)\A\[.*?"({"|".join(SONG_FIELDS)})"\s*:'
+
 
-def write_documents(documents: DataFrame, path: str, *, single_file: bool = False) -> int:
-    """Write one line per document, without null fields, to a folder that must not exist yet.
+def write_documents(
+    songs: DataFrame, path: str, *, songs_key: str = "songs", single_file: bool = False
+) -> int:
+    """Write one line per artist, without null fields, to a folder that must not exist yet.
 
     Returns the number of lines. A `single_file` is written by a single task, so ask for it only
     for small collections.
     """
-    arranged = documents.repartition(1) if single_file else documents
-    counted, size = measured(arranged, lines=F.count("*"))
-    counted.write.options(**_WRITE_OPTIONS).json(path)
+    fragments = render_fragments(songs, songs_key)
+    strung = string_together(fragments.repartition(1) if single_file else fragments)
+    counted, size = measured(strung, lines=F.count_if("starts_line"))
+    fragment_writer(counted).save(path)
     return size.get["lines"]
 
 
-def document_lines(documents: DataFrame) -> DataFrame:
-    """The `line_text` that `write_documents` would write for each document."""
-    return documents.select(F.to_json(F.struct("*"), _WRITE_OPTIONS).alias("line_text"))
+def render_fragments(songs: DataFrame, songs_key: str = "songs") -> DataFrame:
+    """The JSON `text` of every album entry, in playing order and in numbered `fragment`s."""
+    playing_order = Window.partitionBy(*ENTRY_KEY).orderBy(*SONG_FIELDS)
+    placed = songs.select(
+        *ENTRY_KEY,
+        F.to_json(F.struct(*SONG_FIELDS), _WRITE_OPTIONS).alias("song"),
+        (F.row_number().over(playing_order) - 1).alias("place"),
+        F.lead(F.lit(False), default=True).over(playing_order).alias("is_last"),
+    )
+    fragment = F.floor(F.col("place") / _FRAGMENT_SONGS).alias("fragment")
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("place", "song")))["song"], ",")
+    fragments = placed.groupBy(*ENTRY_KEY, fragment).agg(
+        F.concat_ws("", listed, F.when(F.bool_or("is_last"), "]}")).alias("text")
+    )
+    start = F.when(F.col("fragment") == 0, _opening(songs_key, "album", "year"))
+    return fragments.withColumn("text", F.concat_ws("", start, "text"))
+
+
+def string_together(fragments: DataFrame, file_key: str | None = None) -> DataFrame:
+    """Sort the fragments, and complete their `text` so that each artist's make up one line.
+
+    Each task writes one file, or one for each value of the column `file_key`. A row without a
+    `fragment` number is a finished line. A line too long to be read again fails with its artist.
+    """
+    in_order = Window.partitionBy(file_key or "artist").orderBy(*ENTRY_KEY, "fragment")
+    owner, is_part = F.struct("artist"), F.col("fragment").isNotNull()
+    size = F.octet_length("text")
+    marked = fragments.withColumns(
+        {
+            "starts_line": ~F.lag(owner).over(in_order).eqNullSafe(owner),
+            "ends_line": ~F.lead(owner).over(in_order).eqNullSafe(owner),
+            "offset": F.sum(size).over(in_order) - size,
+        }
+    )
+    line_start = F.max(F.when(F.col("starts_line"), F.col("offset"))).over(in_order)
+    marked = marked.withColumn("line_bytes", F.col("offset") + size - line_start)
+
+    place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
+    place_in_file = F.col("offset") if file_key else place_in_task
+    complaint = F.format_string("too many songs for one JSON line: artist %s", "artist")
+    text = F.concat_ws(
+        "",
+        F.when(F.col("line_bytes") > MAX_ROW_BYTES, F.raise_error(complaint)).cast("string"),
+        F.when(F.col("starts_line") & (place_in_file > 0), "\n"),
+        F.when(is_part, F.when(F.col("starts_line"), _opening("albums", "artist")).otherwise(",")),
+        "text",
+        F.when(is_part & F.col("ends_line"), "]}"),
+    )
+    return marked.select(*filter(None, [file_key]), "starts_line", text.alias("text"))
+
 
+def fragment_writer(strung: DataFrame) -> DataFrameWriter:
+    """A writer that puts the texts of `string_together` end to end.
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+    Spark insists on a separator after every row. All texts end in a brace, so that serves as one.
+    The last line of a file thus has no line feed.
+    """
+    rows = strung.drop("starts_line").withColumn("text", F.left("text", F.length("text") - 1))
+    return rows.write.format("text").options(lineSep="}", maxRecordsPerFile=0)
+
+
+def _opening(list_key: str, *fields: str) -> Column:
+    """The JSON of an object with these fields, up to the bracket that opens its list."""
+    empty = F.array().cast("array<int>").alias(list_key)
+    whole = F.to_json(F.struct(*fields, empty), _WRITE_OPTIONS)
+    return F.left(whole, F.length(whole) - len("]}"))
+
+
+def read_export(spark: SparkSession, *paths: str) -> DataFrame:
     """The documents of an export that this library wrote. For others, see `parse_documents`."""
-    return spark.read.schema(EXPORT_SCHEMA).json(path, mode="FAILFAST")
+    return spark.read.schema(DOCUMENT_SCHEMA).json(list(paths), mode="FAILFAST")
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed `line_text` of such an export, with each line's `artist` and `part`."""
-    # Both are written before the albums, so the bulk of the line need not be parsed.
+def read_export_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The unparsed `line_text` of such an export, with each line's `artist`."""
+    # The artist is written before the albums, so the bulk of the line need not be parsed.
     head = F.concat(F.substring_index("line_text", '"albums":[', 1), F.lit('"albums":[]}'))
-    key = F.json_tuple(head, "artist", "part").alias("artist", "part")
-    return read_lines(spark, path).select("line_text", key)
+    artist = F.json_tuple(head, "artist").alias("artist")
+    return read_lines(spark, *paths).select("line_text", artist)
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """The documents on some lines of `read_export_lines`."""
-    document = F.from_json("line_text", EXPORT_SCHEMA, {"mode": "FAILFAST"})
+    document = F.from_json("line_text", DOCUMENT_SCHEMA, {"mode": "FAILFAST"})
     return lines.select(F.inline(F.array(document)))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The unparsed `line_text` of JSON-lines files."""
-    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line_text"))
+    return spark.read.text(list(paths), lineSep="\n").select(F.col("value").alias("line_text"))
 
 
-def parse_documents(lines: DataFrame, songs_key: str = "songs") -> DataFrame:
-    """Add `is_document` and, for lines that are one whole JSON object, `artist` and `albums`.
+def parse_documents(
+    lines: DataFrame, songs_key: str = "songs", *, any_key: bool = False
+) -> DataFrame:
+    """Add `artist` and `albums` where a line is one whole JSON object.
 
-    Exports of untyped scrapes hold their numbers as strings, so all numbers are read as text;
-    apply `typed_numbers` after flattening. The lists under `songs_key` are named `songs`.
+    `line_text` stays only where the line is broken: neither such an object nor blank. Exports of
+    untyped scrapes hold their numbers as strings, so all numbers are read as text; apply
+    `typed_numbers` after flattening. The lists under `songs_key` are named `songs`. With `any_key`,
+    an entry that lacks it is searched for a list of songs under another key.
     """
     # Unlike a projection, a generator is not copied into later filters, so a line is parsed once.
     parsed = lines.withColumn("_parsed", F.explode(F.array(_with_end_mark(songs_key))))
     is_whole = (F.size("_parsed") == 2) & (F.get("_parsed", 1)["artist"] == _END_MARK)
     as_songs = f"struct<{document_schema(numbers_as_text=True)}>"
     document = F.when(is_whole, F.get("_parsed", 0)).cast(as_songs)
-    return parsed.withColumn("_document", document).select(
-        *lines.columns,
-        F.isnotnull("_document").alias("is_document"),
-        "_document.artist",
-        "_document.albums",
-    )
+    albums = F.col("_document.albums")
+    is_broken = F.isnull("_document") & F.col("line_text").rlike(r"\S")
+    columns = {
+        "artist": F.col("_document.artist"),
+        "albums": _with_songs_of_any_key(albums) if any_key else albums,
+        "line_text": F.when(is_broken, F.col("line_text")),
+    }
+    return parsed.withColumn("_document", document).withColumns(columns).drop("_document")
 
 
 def _with_end_mark(songs_key: str) -> Column:
@@ -83,3 +172,23 @@ def _with_end_mark(songs_key: str) -> Column:
     marked = F.concat(F.lit("["), "line_text", F.lit(f',{{"artist":"{_END_MARK}"}}]'))
     schema = f"array<struct<{document_schema(songs_key, numbers_as_text=True)}>>"
     return F.from_json(marked, schema, _STRICT_JSON)
+
+
+def _with_songs_of_any_key(albums: Column) -> Column:
+    """Give entries without songs their one list that looks like songs. Several such are an error.
+
+    Only a line with such an entry is parsed a second time.
+    """
+
+    def completed(entry: Column, fields: Column) -> Column:
+        lists = F.map_filter(fields, lambda _, text: text.rlike(_SONG_LIST))
+        complaint = F.concat_ws(" ", F.lit("name the songs key, one of:"), F.map_keys(lists))
+        only = F.when(F.size(lists) > 1, F.raise_error(complaint)).otherwise(
+            F.get(F.map_values(lists), 0)
+        )
+        found = F.from_json(only, songs_type(numbers_as_text=True), _STRICT_JSON)
+        return entry.withField("songs", F.coalesce(entry["songs"], found))
+
+    as_maps = F.from_json("line_text", "albums array<map<string, string>>")["albums"]
+    lacks_songs = F.exists(albums, lambda entry: entry["songs"].isNull())
+    return F.coalesce(F.when(lacks_songs, F.zip_with(albums, as_maps, completed)), albums)

@@ -11,8 +11,10 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from tagcrate.plans.joins import lookup
 from tagcrate.plans.staging import hadoop_path
 from tagcrate.sources.tables import local_table
 
@@ -22,6 +24,11 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 _COMMIT_NAME = re.compile(r"v(\d+)-(snapshot|changes)-[0-9a-f]+")
 _PATTERN_CHARACTERS = frozenset("*?[]{}")
 
+# A table with a key is sorted by this many hash buckets. Asked for more of them at once than the
+# limit, it is cheaper to scan all than to name each.
+_BUCKETS = 2**20
+_MAX_NAMED_BUCKETS = 2_000
+
 
 @dataclass(frozen=True, order=True)
 class Commit:
@@ -45,11 +52,26 @@ def list_commits(spark: SparkSession, folder: str) -> list[Commit]:
     return sorted(commits)
 
 
-def write_commit(writer: DataFrameWriter, folder: str, version: int, is_snapshot: bool) -> Commit:
-    """Run a write as a commit. The folder of an attempt that failed is never used again."""
+def bucket_of(key: str, buckets: int = _BUCKETS) -> Column:
+    """The hash `bucket` of a row, which every row has even if its key is null."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def commit_path(folder: str, version: int, is_snapshot: bool) -> str:
+    """A new folder for an attempt at a commit. That of a failed attempt is never used again."""
     kind = "snapshot" if is_snapshot else "changes"
-    path = f"{folder}/v{version:010d}-{kind}-{uuid.uuid4().hex}"
+    return f"{folder}/v{version:010d}-{kind}-{uuid.uuid4().hex}"
+
+
+def finish_commit(writer: DataFrameWriter, path: str) -> None:
+    """Run a write, and have Spark mark its folder as complete."""
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+
+
+def write_commit(writer: DataFrameWriter, folder: str, version: int, is_snapshot: bool) -> Commit:
+    """Run a write as a commit."""
+    path = commit_path(folder, version, is_snapshot)
+    finish_commit(writer, path)
     return Commit(version, is_snapshot, path)
 
 
@@ -70,7 +92,11 @@ def combined(combine: Callable[[DataFrame], DataFrame]) -> Merge:
 
 
 class StoredTable:
-    """A Parquet table made of numbered commits, every `compact_every`-th of them a snapshot."""
+    """A Parquet table made of numbered commits, every `compact_every`-th of them a snapshot.
+
+    With a `key` column, a commit keeps each hash bucket of it together and in order, so that
+    Parquet can skip what `read_matching` does not ask for.
+    """
 
     def __init__(
         self,
@@ -79,12 +105,14 @@ class StoredTable:
         schema: str,
         merge: Merge = appended,
         compact_every: int = 32,
+        key: str | None = None,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._merge = merge
         self._compact_every = compact_every
+        self._key = key
         self._written: list[Commit] = []
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -97,6 +125,15 @@ class StoredTable:
         """The rows that `read` would merge, for a reader who wants only a few of them merged."""
         return self._scan(self._live_commits(before))
 
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of `read_unmerged` whose key is in `wanted`, read from its buckets only."""
+        keys = wanted.select(self._key).distinct()
+        buckets = wanted.select(bucket_of(self._key)).distinct().take(_MAX_NAMED_BUCKETS + 1)
+        rows = self._scan(self._live_commits(before) if buckets else [], ", bucket int")
+        if 0 < len(buckets) <= _MAX_NAMED_BUCKETS:
+            rows = rows.where(f"bucket IN ({', '.join(str(bucket) for (bucket,) in buckets)})")
+        return lookup(rows.drop("bucket"), keys, [self._key], "left_semi")
+
     def create(self, rows: DataFrame) -> None:
         """Store the first snapshot, as version 0, unless the table exists."""
         if not self._live_commits():
@@ -128,12 +165,17 @@ class StoredTable:
     def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         return self._merge(snapshot, changes).select(*snapshot.columns)
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], more_columns: str = "") -> DataFrame:
+        schema = self._schema + more_columns
         if not commits:
-            return local_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(commit.path for commit in commits))
+            return local_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*(commit.path for commit in commits))
 
     def _write(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
+        if self._key:
+            # Unlike a repartition, a rebalance lets Spark share a hot bucket out among tasks.
+            bucketed = rows.select("*", bucket_of(self._key)).hint("rebalance", "bucket")
+            rows = bucketed.sortWithinPartitions("bucket", self._key)
         writer = rows.write.format("parquet")
         self._written.append(write_commit(writer, self._folder, version, is_snapshot))
 

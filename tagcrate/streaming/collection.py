@@ -8,13 +8,14 @@ from tagcrate.functions.tags import is_on_album
 from tagcrate.operators.changes import CHANGE_ORDER
 from tagcrate.operators.upkeep import StoredCollection
 from tagcrate.plans.groups import latest
-from tagcrate.plans.joins import lookup, salted_lookup
+from tagcrate.plans.joins import lookup
 from tagcrate.plans.staging import temporary_table
 from tagcrate.schema import ALBUM_KEY, FLAT_COLUMNS
 from tagcrate.sources.stored import StoredTable, combined
 from tagcrate.streaming.base import TableJob
 
 _ALBUM = "artist string, album string"
+_TOTALS = "songs bigint, timed bigint, total_ms bigint"
 
 
 class CurrentTags(TableJob):
@@ -38,30 +39,37 @@ class AlbumTotals(TableJob):
     """Keeps each album's songs and playing time, starting from the fixed scrape `flat`.
 
     A batch withdraws what its files counted for so far and adds what they count for now. It
-    writes only those differences, and the state of those files.
+    reads only the buckets of those files, and writes only the differences and the files' state.
     """
 
     _FILE = ("filename", *ALBUM_KEY, "length")
+    _SUMS = ("songs", "timed", "total_ms")
 
     def __init__(self, spark: SparkSession, folder: str, flat: DataFrame):
         super().__init__(spark, folder)
-        self._scraped = flat.where(is_on_album()).select(*self._FILE)
+        self._flat = flat
+        self._scraped = StoredTable(
+            spark, f"{folder}/scraped", f"filename string, {_ALBUM}, {_TOTALS}", key="filename"
+        )
         self._files = StoredTable(
             spark,
             f"{folder}/files",
             f"filename string, {_ALBUM}, length bigint, removed boolean, "
             "scanned_at timestamp, change_id bigint",
             combined(self._deciding),
+            key="filename",
         )
         self._totals = StoredTable(
             spark,
             f"{folder}/totals",
-            f"{_ALBUM}, songs bigint, timed bigint, total_ms bigint",
+            f"{_ALBUM}, {_TOTALS}",
             combined(lambda parts: self._summed(parts).where("songs > 0")),
         )
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        self._totals.create(self._summed(self._counted(self._scraped, 1)))
+        # Copies of a row are summed here, so that no filename is a hot key later.
+        self._scraped.create(self._summed(self._counted(self._flat), "filename"))
+        self._totals.create(self._summed(self._scraped.read()))
         return super().start(stream, every)
 
     def read(self) -> DataFrame:
@@ -73,18 +81,15 @@ class AlbumTotals(TableJob):
 
     def _commit(self, batch: DataFrame, version: int) -> None:
         with temporary_table(self._deciding(batch)) as arrived:
-            names = arrived.select("filename")
-            earlier = self._files.read_unmerged(before=version).join(names, "filename", "left_semi")
+            earlier = self._files.read_matching(arrived, before=version)
             before = self._deciding(earlier).where("NOT removed")
             after = self._deciding(earlier.unionByName(arrived)).where("NOT removed")
             # A file counts with its rows of the scrape until its first change.
-            scraped = salted_lookup(self._scraped, names, ["filename"], "left_semi")
+            scraped = self._scraped.read_matching(arrived)
             replaced = lookup(scraped, earlier.select("filename"), ["filename"], "left_anti")
-            differences = (
-                self._counted(after, 1)
-                .union(self._counted(before, -1))
-                .union(self._counted(replaced, -1))
-            )
+            withdrawn = self._counted(before).unionByName(replaced)
+            negated = withdrawn.withColumns({name: -F.col(name) for name in self._SUMS})
+            differences = self._counted(after).unionByName(negated)
             self._totals.commit(self._summed(differences), version)
             self._files.commit(arrived, version)
 
@@ -93,32 +98,35 @@ class AlbumTotals(TableJob):
         return latest(changes, ["filename"], CHANGE_ORDER)
 
     @staticmethod
-    def _counted(rows: DataFrame, sign: int) -> DataFrame:
-        """What each row adds to its album, or takes away. `timed` counts the known lengths."""
+    def _counted(rows: DataFrame) -> DataFrame:
+        """What each row adds to its album. `timed` counts the known lengths."""
         return rows.where(is_on_album()).select(
+            "filename",
             *ALBUM_KEY,
-            F.lit(sign).alias("songs"),
-            (F.isnotnull("length").cast("int") * sign).alias("timed"),
-            (F.col("length") * sign).alias("total_ms"),
+            F.lit(1).alias("songs"),
+            F.isnotnull("length").cast("int").alias("timed"),
+            F.col("length").alias("total_ms"),
         )
 
-    @staticmethod
-    def _summed(parts: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in ("songs", "timed", "total_ms"))
-        return parts.groupBy(*ALBUM_KEY).agg(*totals)
+    @classmethod
+    def _summed(cls, parts: DataFrame, *by: str) -> DataFrame:
+        return parts.groupBy(*by, *ALBUM_KEY).agg(*(F.sum(name).alias(name) for name in cls._SUMS))
 
 
 class NewAlbums(TableJob):
     """Keeps the albums that turn up in changes and that the fixed scrape `flat` does not have.
 
-    It also remembers which files it has counted for them, so that none is counted twice.
+    It also remembers which files it has counted for them, so that none is counted twice. A batch
+    reads only the buckets of its own artists and files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, flat: DataFrame):
         super().__init__(spark, folder)
         self._flat = flat
-        self._known = StoredTable(spark, f"{folder}/known", _ALBUM)
-        self._files = StoredTable(spark, f"{folder}/files", f"{_ALBUM}, filename string")
+        self._known = StoredTable(spark, f"{folder}/known", _ALBUM, key="artist")
+        self._files = StoredTable(
+            spark, f"{folder}/files", f"{_ALBUM}, filename string", key="filename"
+        )
         self._albums = StoredTable(
             spark,
             f"{folder}/albums",
@@ -141,7 +149,7 @@ class NewAlbums(TableJob):
         file_key = [*ALBUM_KEY, "filename"]
         sightings = batch.groupBy(*file_key).agg(F.min("scanned_at").alias("first_seen"))
         with temporary_table(sightings) as seen, temporary_table(self._on_new_albums(seen)) as new:
-            counted = self._files.read(before=version).join(new, file_key, "left_semi")
+            counted = self._files.read_matching(new, before=version)
             files = new.join(counted.withColumn("files", F.lit(0)), file_key, "left")
             files = files.fillna({"files": 1})
             self._albums.commit(self._summed(files), version)
@@ -149,8 +157,7 @@ class NewAlbums(TableJob):
 
     def _on_new_albums(self, seen: DataFrame) -> DataFrame:
         """The sightings of unknown albums, flagged `new_artist` if the artist is unknown too."""
-        seen_artists = seen.select("artist").distinct()
-        known = lookup(self._known.read(), seen_artists, ["artist"], "left_semi")
+        known = self._known.read_matching(seen)
         artists = known.select("artist", F.lit(False).alias("new_artist")).distinct()
         unknown = lookup(seen, known, ALBUM_KEY, "left_anti")
         return lookup(unknown, artists, ["artist"]).fillna({"new_artist": True})

@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 from pathlib import Path
 
@@ -87,6 +87,41 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """Run the query, and return the most rows that any of its file scans delivered."""
+    result.collect()
+    counts, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            counts.append(node.metrics().apply("numOutputRows").value())
+        elif kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        nodes += (node.children().apply(n) for n in range(node.children().size()))
+    return max(counts)
+
+
+def count_scans(path: str, action: Callable[[], object]) -> int:
+    """How many scans of the table at `path` the plans contain that `action` runs."""
+    spark = SparkSession.active()
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution() -> int:
+        spark.range(0).collect()
+        listeners.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = last_execution()
+    action()
+    graphs = (store.planGraph(n).allNodes() for n in range(first, last_execution()))
+    nodes = (graph.apply(n) for graph in graphs for n in range(graph.size()))
+    return sum(node.name().startswith("Scan") and path in node.desc() for node in nodes)
+
+
 def data_files(folder: Path | str) -> list[Path]:
     """The data files below a folder, in name order."""
     return sorted(Path(str(folder).removeprefix("file:")).rglob("part-*"))
@@ -94,4 +129,4 @@ def data_files(folder: Path | str) -> list[Path]:
 
 def written_lines(folder: Path | str) -> list[str]:
     texts = (path.read_bytes().decode() for path in data_files(folder))
-    return [line for text in texts for line in text.split("\n")[:-1]]
+    return [line for text in texts for line in text.removesuffix("\n").split("\n") if text]

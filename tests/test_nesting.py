@@ -1,15 +1,18 @@
 """Nested documents and their JSON files. The damaged lines are made up for the tests."""
 
 import json
+from collections import Counter
 
 import pytest
-from pyspark.errors import AnalysisException
+from hypothesis import given
+from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tagcrate.jobs import nested
 from tagcrate.operators import nesting
-from tagcrate.operators.json_schema import schema_report
-from tagcrate.session import MAX_DOCUMENT_SONGS
+from tagcrate.operators.json_schema import scan_line, schema_report
 from tagcrate.sources import documents
 from tagcrate.sources.tables import read_table
 from tests.helpers import bag, data_files, final_plan, flat, rows_of, song, table, written_lines
@@ -22,7 +25,7 @@ def test_a_document_is_sorted_and_leaves_null_fields_out(tmp_path):
         song(album="B", track=1, genre=None, filename="b1"),
         song(album="A", year=None, title="", genre=None, filename="a"),
     )
-    documents.write_documents(nesting.nest_artists(songs), f"{tmp_path}/out")
+    documents.write_documents(songs, f"{tmp_path}/out")
     (line,) = written_lines(tmp_path)
     first, second = json.loads(line)["albums"]
     assert first == {
@@ -45,9 +48,14 @@ def test_an_export_refuses_an_existing_folder(spark, odd_dir, tmp_path):
         nested.export_nested_json(spark, odd_dir, str(tmp_path))
 
 
-def test_both_levels_are_nested_on_one_shuffle(spark, sample_dir):
-    nested_artists = nesting.nest_artists(read_table(spark, sample_dir, "flat_tags"))
-    assert final_plan(nested_artists).count("Exchange") == 1
+def test_the_entries_of_one_artist_are_rendered_by_many_tasks(configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    songs = flat(*(song(album=str(n)) for n in range(100)), *[song(album="Huge")] * 2_500)
+    fragments = documents.render_fragments(songs).withColumn("task", F.spark_partition_id())
+    assert final_plan(fragments).count("Exchange") == 1
+    assert len(bag(fragments.select("task"))) == 8
+    huge = sorted(rows_of(fragments.where("album = 'Huge'").select("fragment", "text")))
+    assert [text.count("filename") for _, text in huge] == [1_000, 1_000, 500]
 
 
 def test_album_totals_read_only_the_lengths_of_songs(spark, sample_dir):
@@ -55,33 +63,29 @@ def test_album_totals_read_only_the_lengths_of_songs(spark, sample_dir):
     assert "songs:array<struct<length:bigint>>" in plan
 
 
-def test_an_oversized_artist_is_continued_and_loses_no_song(configure):
-    configure({MAX_DOCUMENT_SONGS: 400})
-    huge_album = [song(album="Huge", filename=str(n)) for n in range(1_500)]
-    small_albums = [song(album=str(n // 10), track=n % 10) for n in range(1_500)]
-    songs = flat(*huge_album, *small_albums, song(artist="Small"))
-    parts = nesting.nest_artists(songs)
-    restored = nesting.flatten(parts, "part")
+def test_a_million_songs_under_one_key_are_one_row_and_one_line(spark, tmp_path):
+    count = 1_000_001
+    others = {name: F.lit(None).cast("string") for name in ("genre", "title", "filename")}
+    songs = spark.range(count).selectExpr(
+        "'A' AS artist", "'B' AS album", "0 AS year", "int(-id) AS track", "bigint(null) AS length"
+    ).withColumns(others)
 
-    assert bag(restored.drop("part")) == bag(songs)
-    assert max(size for _, size in rows_of(restored.groupBy("part").count())) <= 400
-    assert rows_of(parts.where("part IS NULL").select("artist")) == [("Small",)]
-    divided = restored.groupBy("album").agg(F.count_distinct("part").alias("parts"))
-    assert rows_of(divided.where("parts > 1").select("album")) == [("Huge",)]
-
-    sizes = [size for (size,) in rows_of(nesting.nest_albums(songs).select(F.size("songs")))]
-    assert sum(sizes) == 3_001
-    assert max(sizes) <= 400
+    assert rows_of(nesting.nest_albums(songs).select(F.size("songs"))) == [(count,)]
+    assert documents.write_documents(songs, f"{tmp_path}/out") == 1
+    (line,) = written_lines(tmp_path)
+    (entry,) = json.loads(line)["albums"]
+    assert [one["track"] for one in entry["songs"]] == list(range(1 - count, 1))
 
 
-def test_copies_from_one_partition_are_continued_too(configure):
-    configure({MAX_DOCUMENT_SONGS: 400})
-    copies = flat(*[song()] * 3_000).coalesce(1)
-    entries = nesting.album_entries(nesting.nest_artists(copies))
-    for nested_rows in (entries, nesting.nest_albums(copies)):
-        sizes = [size for (size,) in rows_of(nested_rows.select(F.size("songs")))]
-        assert sum(sizes) == 3_000
-        assert max(sizes) <= 400
+def test_what_no_row_could_hold_fails_with_its_key(monkeypatch, tmp_path):
+    monkeypatch.setattr(nesting, "MAX_ROW_BYTES", 1_000)
+    monkeypatch.setattr(documents, "MAX_ROW_BYTES", 1_000)
+    songs = flat(*[song(artist="Prolific")] * 20, *(song(artist=str(n)) for n in range(50)))
+    for nest in (nesting.nest_albums, nesting.nest_artists):
+        with pytest.raises(ValueError, match="too many songs.*Prolific"):
+            nest(songs)
+    with pytest.raises((PySparkException, Py4JJavaError), match="too many songs.*Prolific"):
+        documents.write_documents(songs, f"{tmp_path}/out")
 
 
 def test_merging_merged_documents_changes_none(spark, odd_dir, tmp_path):
@@ -111,8 +115,47 @@ def test_lines_that_are_neither_documents_nor_blank_are_quarantined(spark, tmp_p
     assert sorted(rows_of(quarantine)) == list(enumerate(broken, start=4))
 
 
-def test_the_schema_report_goes_to_any_depth():
-    line = '{"a":' + "[" * 200 + "1,null" + "]" * 200 + "}"
-    report = schema_report(table([(line,), (line,)], "line_text string"))
-    assert report.count() == 202
-    assert ("a" + "[]" * 200, "null", 2, 2) in bag(report)
+@pytest.mark.parametrize("depth", [6, 7, 200, 12_000])
+def test_the_schema_report_goes_to_any_depth(depth):
+    line = '{"a":' + '{"":' * (depth - 1) + "[1,null]" + "}" * depth
+    report = bag(schema_report(table([(line,), (line,), (line[:-1],)], "line_text string")))
+    assert report.total() == depth + 2
+    assert ("a" + "." * (depth - 1) + "[]", "null", 2, 2) in report
+
+
+def test_numbers_that_no_type_holds_and_repeated_keys_lose_no_line():
+    lines = ['{"n":1e999}', '{"n":' + "9" * 2_000 + "}", '{"n":1,"k":null,"k":null}', '{"n":"1"}']
+    report = schema_report(table(zip(lines), "line_text string")).where("path = 'n'")
+    assert sorted(rows_of(report)) == [("n", "number", 3, 3), ("n", "string", 1, 1)]
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.floats(-1e30, 1e30) | st.text(max_size=3),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
+        st.text(max_size=2), inner, max_size=3
+    ),
+)
+
+
+@given(st.dictionaries(st.text(max_size=2), JSON_VALUES, max_size=3), st.data())
+def test_the_scanner_agrees_with_the_json_module(document, data):
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number"}
+
+    def walk(path: str, value) -> Counter:
+        found = Counter([(path, names.get(type(value), "null"))])
+        if isinstance(value, dict):
+            return sum((walk(f"{path}.{key}", item) for key, item in value.items()), found)
+        return sum(
+            (walk(f"{path}[]", item) for item in value), found
+        ) if isinstance(value, list) else found
+
+    line = json.dumps({"top": document})
+    assert scan_line(line) == walk("top", document)
+
+    at = data.draw(st.integers(1, len(line)))
+    damaged = line[:at] + data.draw(st.sampled_from(["", *',:[]{}"0 '])) + line[at + 1 :]
+    try:
+        is_sound = bool(json.loads(damaged))
+    except ValueError:
+        is_sound = False
+    assert bool(scan_line(damaged)) == is_sound

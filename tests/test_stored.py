@@ -10,7 +10,6 @@ from tagcrate.jobs import changes as jobs
 from tagcrate.operators.changes import apply_changes, latest_changes
 from tagcrate.operators.upkeep import StoredCollection, StoredExport
 from tagcrate.plans.groups import latest
-from tagcrate.session import MAX_DOCUMENT_SONGS
 from tagcrate.sources.documents import read_export_lines
 from tagcrate.sources.stored import StoredTable, combined, list_commits
 from tagcrate.sources.tables import read_table
@@ -21,6 +20,7 @@ from tests.helpers import (
     data_files,
     flat,
     rows_of,
+    scanned_rows,
     song,
     table,
     written_lines,
@@ -43,6 +43,20 @@ def pairs_in(rows) -> list[tuple]:
     return sorted(rows_of(rows.drop("time")))
 
 
+def lines_of(export: StoredExport) -> list[str]:
+    return sorted(line for folder in export.folders() for line in written_lines(folder))
+
+
+def test_asking_for_one_key_reads_only_its_bucket(spark, configure, tmp_path):
+    configure({"parquet.page.row.count.limit": 100})
+    stored = StoredTable(spark, str(tmp_path), PAIRS, key="key")
+    stored.create(spark.range(100_000).selectExpr("int(id) AS key", "'old' AS value", "0 AS time"))
+    stored.commit(pairs({7: "new", 8: "new"}, 1))
+    found = stored.read_matching(pairs({7: None}, 2))
+    assert pairs_in(found) == [(7, "new"), (7, "old")]
+    assert scanned_rows(found) < 500
+
+
 def test_upserts_and_deletes_give_the_same_rows_across_compactions(spark, tmp_path):
     stored, expected = pairs_table(spark, tmp_path, compact_every=3), {}
     for version in range(8):
@@ -117,32 +131,45 @@ def test_a_refreshed_export_equals_a_fresh_one(spark, odd_dir, tmp_path):
     refreshed.create(songs)
     refreshed.refresh(log)
     fresh.create(apply_changes(songs, latest_changes(log)))
-    expected = sorted(written_lines(fresh.current().path))
-    assert sorted(written_lines(refreshed.current().path)) == expected
+    assert lines_of(refreshed) == lines_of(fresh)
 
 
 def test_the_artist_of_an_exported_line_is_found_whatever_the_name(spark, tmp_path):
     names = [None, "", "null", "albums", '"albums":[', 'x","albums":[{', "\\", "a\nb", "🎵"]
     export = StoredExport(spark, str(tmp_path))
     export.create(flat(*(song(artist=name) for name in names)))
-    lines = read_export_lines(spark, export.current().path)
+    lines = read_export_lines(spark, *export.folders())
     assert bag(lines.select("artist")) == {(name,): 1 for name in names}
 
 
-def test_each_line_of_a_continued_artist_has_its_own_part(spark, configure, tmp_path):
-    configure({MAX_DOCUMENT_SONGS: 20})
+def test_a_refresh_neither_reads_nor_writes_the_buckets_of_other_artists(spark, tmp_path):
+    export = StoredExport(spark, str(tmp_path))
+    export.create(flat(*(song(artist=f"artist {n}", filename=str(n)) for n in range(100))))
+    before = export.folders()
+    others = [folder for folder in before if '"artist 7"' not in "".join(written_lines(folder))]
+    # Spoilt on purpose, so that reading them would fail.
+    for path in (path for folder in others for path in data_files(folder)):
+        path.write_text("unreadable")
+
+    export.refresh(changes(change(1, 0, filename="7", artist="artist 7", title="New")))
+    (rewritten,) = set(export.folders()) - set(others)
+    assert rewritten not in before
+    assert sum('"New"' in line for line in written_lines(rewritten)) == 1
+
+
+def test_a_bucket_that_loses_its_last_document_is_empty(spark, tmp_path):
     export = StoredExport(spark, str(tmp_path))
-    export.create(flat(*(song(album=str(number)) for number in range(100))))
-    keys = bag(read_export_lines(spark, export.current().path).select("artist", "part"))
-    assert len(keys) == keys.total() > 1
+    export.create(flat(song()))
+    export.refresh(changes(change(1, 0, removed=True)))
+    assert export.read().collect() == []
 
 
 def test_a_refresh_adds_and_drops_documents_and_copies_the_others(spark, tmp_path):
     export = StoredExport(spark, str(tmp_path))
     export.create(flat(song(artist="Stays", filename="a"), song(artist="Leaves", filename="b")))
-    before = {json.loads(line)["artist"]: line for line in written_lines(export.current().path)}
+    before = {json.loads(line)["artist"]: line for line in lines_of(export)}
     export.refresh(changes(change(1, 0, filename="b", artist="Arrives")))
-    after = {json.loads(line)["artist"]: line for line in written_lines(export.current().path)}
+    after = {json.loads(line)["artist"]: line for line in lines_of(export)}
 
     assert sorted(rows_of(export.affected_artists())) == [("Arrives",), ("Leaves",)]
     assert sorted(after) == ["Arrives", "Stays"]
