@@ -23,6 +23,7 @@ from tagcrate.session import build_session
 from tagcrate.sources import audio, documents
 from tagcrate.sources.database import Database
 from tagcrate.sources.delimited import COMMA, TAB, write_delimited
+from tagcrate.sources.layouts import HeaderError
 
 _SEPARATORS = {"tab": TAB, "comma": COMMA}
 
@@ -37,6 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 job_main(rest)
             case rest:
                 report_main(rest)
+    except HeaderError as error:
+        sys.exit(f"tagcrate: {error}")
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
             raise
@@ -57,14 +60,13 @@ def parse_request(arguments: Sequence[str]) -> tuple[commands.Request, int]:
     add("-o", "--output", dest="output_path", help="new folder for the JSON export")
     add("--reports", dest="report_path", help="folder for the full reports, as Parquet")
     add("--database", help="file with the JDBC url, user and password as key=value lines")
-    add("--separator", choices=_SEPARATORS, default="tab", help="of the csv source; default: tab")
-    add("--multiline", action="store_true", help="fields of the csv source may hold line breaks")
+    add("--standard-layout", action="store_true", help="ignore headers: eight columns, with tabs")
+    add("--multiline", action="store_true", help="tab-separated fields may hold line breaks")
     add("--songs-key", default="songs", help="JSON key of an album's songs; default: songs")
     add("--single-file", action="store_true", help="write the JSON export as one file")
     add("--rows", type=int, default=20, help="rows of each report to print; default: 20")
     options = vars(parser.parse_intermixed_args(arguments))
     rows = options.pop("rows")
-    options["separator"] = _SEPARATORS[options["separator"]]
     try:
         if options["database"]:
             options["database"] = Database.from_file(options["database"])
@@ -80,12 +82,15 @@ def report_main(arguments: Sequence[str]) -> None:
     if request.source == "json":
         found = schema_report(documents.read_lines(spark, request.location))
         print(f"schema of {request.location}")
-        found.orderBy("path", "json_type").show(rows, truncate=False)
+        for path, json_type, count, lines in found.orderBy("path", "json_type").toLocalIterator():
+            print(f" |-- {path}: {json_type} ({count} in {lines} documents)")
     for delivery in commands.run(spark, request):
         print(f"{delivery.name}: {delivery.row_count} rows in {delivery.path}")
         if delivery.command == "validations":
             print(*(f"  {rule.name}: {rule}" for rule in TAG_RULES), sep="\n")
         if delivery.command != commands.EXPORT:
+            if request.source == "json":
+                delivery.rows.printSchema()
             _show_start(delivery.rows, rows)
 
 

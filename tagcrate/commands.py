@@ -1,5 +1,6 @@
 """The entry point: read a collection from one source and run commands on it."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,10 +12,16 @@ from tagcrate.operators import nesting, reports
 from tagcrate.operators.running_times import album_running_times
 from tagcrate.operators.star import normalize, star_schema
 from tagcrate.operators.validation import list_violations
-from tagcrate.plans.staging import materialize, measured, new_folder, write_table
-from tagcrate.sources import documents
+from tagcrate.plans.staging import (
+    materialize,
+    materialize_measured,
+    measured,
+    new_folder,
+    write_table,
+)
+from tagcrate.sources import documents, layouts
 from tagcrate.sources.database import DEFAULT_TABLE, Database
-from tagcrate.sources.delimited import TAB, read_scrape
+from tagcrate.sources.delimited import read_scrape
 
 # The commands in the order in which they run, and the input that each source reads by default.
 COMMANDS = ("stats", "show", "validations", "extended-stats", "windowed-aggs", "generate-json")
@@ -23,19 +30,23 @@ DEFAULT_INPUTS = {"csv": "scrape.tsv", "postgres": DEFAULT_TABLE, "json": "expor
 EXPORT = "generate-json"
 NESTED_TOTALS = "nested-totals"
 
-# The reports of each command, as functions of the flat table.
+# The reports of each command, as functions of the flat table and of its `album_counts`.
 _REPORTS = {
-    "stats": {"collection_stats": reports.collection_stats},
-    "show": {"star_preview": lambda flat: reports.star_preview(star_schema(flat))},
-    "validations": {"validate_tags": list_violations},
+    "stats": {"collection_stats": lambda _, counts: reports.collection_stats(counts)},
+    "show": {
+        "star_preview": lambda flat, counts: reports.star_preview(star_schema(flat, names=counts))
+    },
+    "validations": {"validate_tags": lambda flat, _: list_violations(flat)},
     "extended-stats": {
-        "album_track_counts": reports.album_track_counts,
-        "album_size_histogram": reports.album_size_histogram,
+        "album_track_counts": lambda _, counts: reports.album_track_counts(counts),
+        "album_size_histogram": lambda _, counts: reports.album_size_histogram(counts),
     },
-    "windowed-aggs": {"album_running_times": lambda flat: album_running_times(normalize(flat))},
-    NESTED_TOTALS: {"nested_album_totals": nesting.album_times},
+    "windowed-aggs": {"album_running_times": lambda flat, _: album_running_times(normalize(flat))},
+    NESTED_TOTALS: {"nested_album_totals": lambda flat, _: nesting.album_times(flat)},
 }
-_SINGLE_PASS_STEPS = (["stats"], [NESTED_TOTALS])
+_COUNTING_COMMANDS = frozenset({"show", "extended-stats"})
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,8 +55,10 @@ class Request:
 
     `input_path` is a file or folder, or the table of a `database`. `output_path` is the new folder
     for the JSON export, and reports go below `report_path`; both default to the shared folder.
-    `separator` and `multiline` describe delimited input, and `songs_key` is the JSON key under
-    which an album lists its songs, for both reading and writing.
+
+    Delimited files are read by their headers, unless they are declared to have the
+    `standard_layout`. `multiline` says that tab-separated fields may hold line breaks. `songs_key`
+    is the JSON key under which an album's songs are written, and first looked for.
     """
 
     source: str
@@ -54,7 +67,7 @@ class Request:
     commands: Sequence[str] = ()
     report_path: str | None = None
     database: Database | None = None
-    separator: str = TAB
+    standard_layout: bool = False
     multiline: bool = False
     songs_key: str = "songs"
     single_file: bool = False
@@ -98,10 +111,15 @@ class Delivery:
 
 def run(spark: SparkSession, request: Request) -> list[Delivery]:
     """Run the request's commands and return what they wrote, in order."""
-    flat = read_source(spark, request)
-    if request.steps not in _SINGLE_PASS_STEPS:
-        # Text is parsed, and a database read, only once. Each pass then scans just its columns.
-        flat = materialize(flat)
+    return run_on(read_source(spark, request), request)
+
+
+def run_on(flat: DataFrame, request: Request) -> list[Delivery]:
+    """`run` on the result of `read_source`, for a caller who has further use for it."""
+    spark = flat.sparkSession
+    counts = flat
+    if _COUNTING_COMMANDS.intersection(request.steps):
+        counts = materialize(reports.album_counts(flat))
     folder = request.report_path or new_folder(spark, "reports")
     deliveries = []
     for command in request.steps:
@@ -109,21 +127,43 @@ def run(spark: SparkSession, request: Request) -> list[Delivery]:
             deliveries.append(_export(flat, request))
         else:
             for name, report in _REPORTS[command].items():
-                deliveries.append(_deliver(report(flat), command, name, f"{folder}/{name}"))
+                deliveries.append(_deliver(report(flat, counts), command, name, f"{folder}/{name}"))
     return deliveries
 
 
 def read_source(spark: SparkSession, request: Request) -> DataFrame:
-    """The request's input as a typed flat table."""
-    if request.source == "postgres":
-        return request.database.read_flat(spark, request.location)
+    """The request's input as a typed flat table. What is left out of it is logged as a warning."""
     if request.source == "json":
-        lines = documents.read_lines(spark, request.location)
-        songs = nesting.flatten(documents.parse_documents(lines, request.songs_key))
-        return songs.withColumns(typed_numbers())
-    return read_scrape(
-        spark, request.location, separator=request.separator, multiline=request.multiline
-    )
+        return _read_json(spark, request)
+    if request.source == "postgres":
+        flat = request.database.read_flat(spark, request.location)
+    elif request.standard_layout:
+        flat = read_scrape(spark, request.location)
+    else:
+        flat = _read_by_headers(spark, request)
+    # Text is parsed, and a database read, only once. Each pass then scans just its columns.
+    return flat if request.steps == ["stats"] else materialize(flat)
+
+
+def _read_by_headers(spark: SparkSession, request: Request) -> DataFrame:
+    files = layouts.find_layouts(spark, request.location)
+    for layout, paths in files.items():
+        if layout.unknown or layout.absent:
+            complaint = "%d files like %s have unknown columns %s and lack %s"
+            _log.warning(complaint, len(paths), paths[0], layout.unknown, layout.absent)
+    return layouts.read_layouts(spark, files, multiline=request.multiline)
+
+
+def _read_json(spark: SparkSession, request: Request) -> DataFrame:
+    """The songs of all whole documents. Broken lines go to `quarantine` below the report path."""
+    lines = documents.read_lines(spark, request.location)
+    parsed = documents.parse_documents(lines, request.songs_key, any_key=True)
+    parsed, found = materialize_measured(parsed, broken=F.count("line_text"))
+    if found["broken"]:
+        path = f"{request.report_path or new_folder(spark, 'reports')}/quarantine"
+        parsed.select("line_text").dropna().write.parquet(path)
+        _log.warning("%d broken lines were set aside in %s", found["broken"], path)
+    return nesting.flatten(parsed).withColumns(typed_numbers())
 
 
 def _deliver(report: DataFrame, command: str, name: str, path: str) -> Delivery:
@@ -135,9 +175,7 @@ def _deliver(report: DataFrame, command: str, name: str, path: str) -> Delivery:
 def _export(flat: DataFrame, request: Request) -> Delivery:
     spark = flat.sparkSession
     path = request.output_path or new_folder(spark, "export")
-    nested = nesting.nest_artists(nesting.for_export(flat), songs_key=request.songs_key)
-    count = documents.write_documents(nested, path, single_file=request.single_file)
-    if "part" in nested.columns:
-        # The parts of an artist too large for one line count as one document.
-        count = flat.select("artist").distinct().count()
+    count = documents.write_documents(
+        nesting.for_export(flat), path, songs_key=request.songs_key, single_file=request.single_file
+    )
     return Delivery(EXPORT, "documents", path, count, documents.read_lines(spark, path))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.operators.comparing import compare_scrapes
 from tagcrate.plans.staging import materialize, new_folder, write_scratch, write_split, write_table
-from tagcrate.sources import delimited
+from tagcrate.sources import delimited, layouts
 from tagcrate.sources.delimited import COMMA, TAB
 from tagcrate.sources.tables import read_table
 
@@ -25,10 +25,26 @@ def load_tsv_typed(spark: SparkSession, data_dir: str, output: str = "") -> Data
     Every record in the files of `tsv_lines` gives a row; a missing field or an unreadable number
     is null. Writes `scrape_file` and the flat columns to `output`, and returns that table.
     """
-    lines = delimited.read_scrape_lines(spark, unpack_scrapes(spark, data_dir))
+    names = delimited.scrape_names(read_table(spark, data_dir, "tsv_lines"))
+    restored = delimited.read_scrape_lines(spark, unpack_scrapes(spark, data_dir))
+    lines = delimited.with_scrape_names(restored, names)
     return write_table(delimited.parse_records(lines), output or new_folder(spark, "records"))
 
 
+def load_delimited_files(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Load files of differing layouts, finding each one's columns by its header.
+
+    Here `data_dir` is a folder of tab- or comma-separated files, whose fields may hold line breaks.
+    Column names match in any case and order. Writes each file's unknown and absent columns to
+    `layouts` below `output`, and the typed rows to `flat`. Returns that table. Fails if a header
+    names no flat column.
+    """
+    output = output or new_folder(spark, "loaded-files")
+    files = layouts.find_layouts(spark, data_dir)
+    layouts.layout_report(spark, files).write.parquet(f"{output}/layouts")
+    return write_table(layouts.read_layouts(spark, files, multiline=True), f"{output}/flat")
+
+
 def quarantine_bad_tsv_lines(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Load only the sound lines of the scrape files, and set the others aside.
 
@@ -51,9 +67,9 @@ def quarantine_bad_tsv_lines(spark: SparkSession, data_dir: str, output: str = "
 def convert_csv_to_tsv(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Write the collection as CSV, and convert those files to TSV.
 
-    A scrape comes with commas, while reports read tabs. Writes `flat_tags` to `csv` below `output`
-    and that to `tsv`, and returns the rows of the latter. They equal the input, except that empty
-    text has become null.
+    Tasks can share a file with tabs, but not with commas. Writes `flat_tags` to `csv` below
+    `output` and that to `tsv`, and returns the rows of the latter. They equal the input, except
+    that empty text has become null.
     """
     output = output or new_folder(spark, "converted")
     delimited.write_delimited(read_table(spark, data_dir, "flat_tags"), f"{output}/csv", COMMA)

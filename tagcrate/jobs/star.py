@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagcrate.operators import star
 from tagcrate.operators.nesting import flatten
 from tagcrate.operators.star import ALBUMS, ARTISTS, DIMENSIONS, GENRES, SONGS, id_table
-from tagcrate.plans.staging import new_folder
+from tagcrate.plans.staging import materialize, new_folder, side_by_side
 from tagcrate.schema import FLAT_COLUMNS
 from tagcrate.sources.tables import read_artist_docs, read_table
 
@@ -92,9 +92,12 @@ def denormalize_star(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the flat columns, and so shows what normalising `flat_tags` costs: a song without an
     artist loses its album, and one whose album id is shared comes once for each title.
     """
-    tables = star.star_schema(read_table(spark, data_dir, "flat_tags"))
+    flat = read_table(spark, data_dir, "flat_tags")
+    tables = star.star_schema(flat, names=star.stored_names(flat))
     songs = tables.pop(SONGS)
-    return songs.transform(star.denormalize, *tables.values()).select(*FLAT_COLUMNS)
+    # Once stored, their true sizes decide whether they are broadcast.
+    id_tables = side_by_side(spark, materialize, list(tables.values()))
+    return songs.transform(star.denormalize, *id_tables).select(*FLAT_COLUMNS)
 
 
 def album_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.operators.reports import collection_stats
 from tagcrate.plans.staging import new_folder
-from tagcrate.sources.delimited import scrape_files_writer, stream_scrape_lines
+from tagcrate.sources import delimited
 from tagcrate.sources.stored import write_once
 from tagcrate.sources.tables import read_table, stream_table
 from tagcrate.streaming.collection import AlbumTotals, CurrentTags, NewAlbums
@@ -24,9 +24,11 @@ def stream_load_scrapes(spark: SparkSession, data_dir: str, output: str = "") ->
     each loaded `scrape_file` with the counts of `collection_stats` and its `total_ms`.
     """
     output = output or new_folder(spark, "scrape-loader")
-    files = scrape_files_writer(read_table(spark, data_dir, "tsv_lines"))
-    inbox = write_once(spark, files, f"{output}/inbox")
-    records = ScrapeLoader(spark, output).catch_up(stream_scrape_lines(spark, inbox))
+    archive = read_table(spark, data_dir, "tsv_lines")
+    inbox = write_once(spark, delimited.scrape_files_writer(archive), f"{output}/inbox")
+    arriving = delimited.stream_scrape_lines(spark, inbox)
+    lines = delimited.with_scrape_names(arriving, delimited.scrape_names(archive))
+    records = ScrapeLoader(spark, output).catch_up(lines)
     return collection_stats(records, ["scrape_file"], total_ms=F.col("length"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagcrate.functions.tags import surrogate_key
 from tagcrate.functions.text import is_blank
 from tagcrate.plans.joins import salted_lookup
-from tagcrate.plans.staging import side_by_side, write_table
+from tagcrate.plans.staging import materialize, side_by_side, write_table
 from tagcrate.schema import ALBUM_KEY
 
 SONGS = "songs"
@@ -76,21 +76,36 @@ def normalize(flat: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) ->
 
 
 def star_schema(
-    flat: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
+    flat: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS, names: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """The id tables and the song table, by dataset name."""
-    tables = {dimension.dataset: id_table(flat, dimension) for dimension in dimensions}
+    """The id tables and the song table, by dataset name.
+
+    Id tables are made from `names`, if given: any smaller table with all of `flat`'s key columns.
+    """
+    names = flat if names is None else names
+    tables = {dimension.dataset: id_table(names, dimension) for dimension in dimensions}
     return {**tables, SONGS: normalize(flat, dimensions)}
 
 
+def stored_names(flat: DataFrame) -> DataFrame:
+    """The distinct combinations of names, from which all id tables follow without another scan."""
+    return materialize(flat.select(*(dimension.column for dimension in DIMENSIONS)).distinct())
+
+
 def write_star_schema(flat: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write each table of the star schema below `folder`, and return the written tables."""
-    star = star_schema(flat)
+    spark = flat.sparkSession
+
+    def write(dataset: str, table: DataFrame) -> tuple[str, DataFrame]:
+        return dataset, write_table(table, f"{folder}/{dataset}")
 
-    def write(dataset: str) -> tuple[str, DataFrame]:
-        return dataset, write_table(star[dataset], f"{folder}/{dataset}")
+    def write_id_tables() -> list[tuple[str, DataFrame]]:
+        names = stored_names(flat)
+        return side_by_side(spark, lambda d: write(d.dataset, id_table(names, d)), DIMENSIONS)
 
-    return dict(side_by_side(flat.sparkSession, write, list(star)))
+    steps = [write_id_tables, lambda: write(SONGS, normalize(flat))]
+    id_tables, songs = side_by_side(spark, lambda step: step(), steps)
+    return dict([*id_tables, songs])
 
 
 def replace_by_hash(rows: DataFrame, id_tables: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -1,16 +1,21 @@
 """Scrapes as comma- or tab-separated text.
 
-The fields are the flat columns in order. A field may be wrapped in double quotes, with inner
-quotes doubled; a backslash is an ordinary character, and a missing value is an empty field. A
-scrape of several roots repeats its header for each.
+A field may be wrapped in double quotes, with inner quotes doubled; a backslash is an ordinary
+character, and a missing value is an empty field. A scrape of several roots repeats its header for
+each. In a *standard* scrape the fields are the flat columns in order, separated by tabs;
+`tagcrate.sources.layouts` reads any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tagcrate.functions.paths import base_name
 from tagcrate.functions.tags import typed_numbers
 from tagcrate.functions.text import empty_to_null
+from tagcrate.plans.joins import lookup
+from tagcrate.plans.staging import materialize
 from tagcrate.schema import FLAT_COLUMNS, FLAT_SCHEMA, FLAT_TEXT_SCHEMA
 from tagcrate.sources.tables import BYTES_PER_BATCH
 
@@ -23,7 +28,8 @@ _SOUND_FIELD = rf'(?:{_WRAPPED}|[^"\t]*+)'
 _SOUND_LINE = rf"\A{_SOUND_FIELD}(?:\t{_SOUND_FIELD})*+\z"
 _HEADER = TAB.join(FLAT_COLUMNS)
 
-# A scrape that comes in parts is a folder `scrape=x<its name in hex>`, which any file system takes.
+# A scrape that comes in parts is a folder `scrape=x<a digest of its name>`, which any file system
+# takes.
 _PARTS_FOLDER = "scrape=x"
 
 # By default a lone carriage return inside a tag would end a line too.
@@ -59,20 +65,38 @@ def convert_delimited(spark: SparkSession, csv_path: str, tsv_path: str) -> None
     write_delimited(read_delimited(spark, csv_path, COMMA, FLAT_TEXT_SCHEMA), tsv_path, TAB)
 
 
-def read_scrape(
-    spark: SparkSession, path: str, *, separator: str = TAB, multiline: bool = False
+def read_scrape(spark: SparkSession, path: str) -> DataFrame:
+    """The typed flat table of the standard scrapes at `path`, which may lack their headers."""
+    return parse_records(read_scrape_lines(spark, path)).select(*FLAT_COLUMNS)
+
+
+def read_fields(
+    spark: SparkSession, paths: Sequence[str], separator: str, width: int, *, multiline: bool
 ) -> DataFrame:
-    """The typed flat table of the scrape files at `path`; unreadable numbers become null.
+    """The first `width` of every record's `fields`, with empty ones as null.
 
     Tab-separated files are read line by line, so that any number of tasks can share one file and
-    a stray quote spoils only its own line. Ask for `multiline` if fields hold line breaks.
+    a stray quote spoils only its own line. Ask for `multiline` if their fields hold line breaks.
     """
+    names = [f"field_{place}" for place in range(width)]
     if separator == TAB and not multiline:
-        return parse_records(read_scrape_lines(spark, path)).select(*FLAT_COLUMNS)
-    fields = spark.read.csv(
-        path, FLAT_TEXT_SCHEMA, sep=separator, recursiveFileLookup=True, **_FIELD_OPTIONS
+        lines = _with_fields(_named_lines(spark.read.text(list(paths), **_LINE_OPTIONS)))
+        records = lines.select(*(F.get("_fields", place) for place in range(width))).toDF(*names)
+    else:
+        schema = ", ".join(f"{name} string" for name in names)
+        records = spark.read.csv(list(paths), schema, sep=separator, **_FIELD_OPTIONS)
+    return records.select(F.array(*map(empty_to_null, names)).alias("fields"))
+
+
+def read_first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `uri` and first non-blank `line_text` of every file at or below `path` that has one."""
+    lines = spark.read.text(path, **_LINE_OPTIONS).where(F.col("value").rlike(r"\S"))
+    numbered = lines.where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("uri"),
+        "value",
+        F.monotonically_increasing_id().alias("n"),
     )
-    return fields.where(_is_record(F.concat_ws(TAB, *FLAT_COLUMNS))).withColumns(typed_numbers())
+    return numbered.groupBy("uri").agg(F.min_by("value", "n").alias("line_text"))
 
 
 def read_scrape_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -94,24 +118,42 @@ def _named_lines(text: DataFrame) -> DataFrame:
 
 
 def _scrape_name(uri: Column) -> Column:
-    """The name of the file, or that of the scrape if the file is one of its parts."""
+    """The name of the file, or the `_alias` of the scrape if the file is one of its parts."""
     folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
-    scrape = F.unhex(F.substring_index(folder, _PARTS_FOLDER, -1)).cast("string")
+    scrape = F.substring_index(folder, "=", -1)
     # In a URI's path a plus sign stands for itself, not for a space.
     file_name = F.url_decode(F.replace(base_name(uri), F.lit("+"), F.lit("%2B")))
     return F.when(folder.startswith(_PARTS_FOLDER), scrape).otherwise(file_name)
 
 
+def _alias() -> Column:
+    return F.concat(F.lit("x"), F.sha2("scrape_file", 256)).alias("scrape")
+
+
+def scrape_names(lines: DataFrame) -> DataFrame:
+    """Each `scrape_file` of a table of archived lines, with the alias of its restored `scrape`."""
+    return materialize(lines.select("scrape_file").distinct().select("scrape_file", _alias()))
+
+
+def with_scrape_names(restored: DataFrame, names: DataFrame) -> DataFrame:
+    """Give rows that were read from restored scrapes their true `scrape_file` back."""
+    aliased = restored.withColumnRenamed("scrape_file", "scrape")
+    named = lookup(aliased, names, ["scrape"]).withColumn(
+        "scrape_file", F.coalesce("scrape_file", "scrape")
+    )
+    return named.select(*restored.columns)
+
+
 def scrape_files_writer(lines: DataFrame) -> DataFrameWriter:
     """A writer that turns a table of archived lines back into scrape files, without a shuffle.
 
-    A scrape whose lines lie in several partitions comes out as several parts.
+    A scrape whose lines lie in several partitions comes out as several parts. Its name may be too
+    long for a folder, so it goes by an alias; see `with_scrape_names`.
     """
-    folder = F.concat(F.lit("x"), F.hex("scrape_file")).alias("scrape")
     # A byte order mark would be dropped from the start of a file, but not after a blank line.
     line = F.col("line_text")
     guard = F.when(line.startswith("\N{BYTE ORDER MARK}"), "\n")
-    writer = lines.select(folder, F.concat_ws("", guard, line)).write.partitionBy("scrape")
+    writer = lines.select(_alias(), F.concat_ws("", guard, line)).write.partitionBy("scrape")
     return writer.format("text").option("lineSep", "\r\n")
 
 

@@ -3,6 +3,8 @@
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from tagcrate import cli
@@ -87,12 +89,48 @@ def test_an_export_under_another_songs_key_gives_the_same_reports_back(spark, sc
 def test_the_command_line_prints_the_schema_and_totals_of_json(capsys, tmp_path):
     entry = {"album": "B", "year": "1999", "songs": [{"length": "61000"}, {"length": 1_000}]}
     (tmp_path / "export.json").write_text(json.dumps({"artist": "A", "albums": [entry]}))
-    cli.report_main(["-s", "json", "-i", f"{tmp_path}/export.json"])
+    cli.report_main(["-s", "json", "-i", f"{tmp_path}/export.json", "--rows", "1"])
     printed = capsys.readouterr().out.replace(" ", "")
-    assert "|albums[].year|string|1|1|" in printed
+    assert "albums[].year:string(1in1documents)" in printed
+    assert "totalTime:string" in printed
     assert "|A|B|1999|2|01:02|" in printed
 
 
+def test_song_lists_are_found_under_any_key_and_broken_lines_set_aside(spark, caplog, tmp_path):
+    entries = [
+        {"album": "B", "songs": [{"length": 1_000}], "bonus": [{"length": 9_000}]},
+        {"album": "B", "items": [{"length": "2000"}, {}], "labels": [{"name": "x"}]},
+        {"album": "B", "moods": ["calm"]},
+        None,
+    ]
+    line = json.dumps({"artist": "A", "albums": entries})
+    (tmp_path / "export.json").write_text("\n".join([line, "", line[:-1], "no JSON"]))
+    (totals,) = run(
+        spark, Request("json", f"{tmp_path}/export.json", report_path=f"{tmp_path}/out")
+    )
+    assert rows_of(totals.rows) == [("A", "B", None, 3, "00:03")]
+    assert set(bag(spark.read.parquet(f"{tmp_path}/out/quarantine"))) == {
+        (line[:-1],),
+        ("no JSON",),
+    }
+    assert "2 broken lines" in caplog.text
+
+
+def test_two_lists_that_could_be_the_songs_are_an_error(spark, tmp_path):
+    entry = {"side_a": [{"title": "x"}], "side_b": [{"title": "y"}]}
+    (tmp_path / "export.json").write_text(json.dumps({"albums": [entry]}))
+    with pytest.raises((PySparkException, Py4JJavaError), match="songs key, one of: side_a side_b"):
+        run(spark, Request("json", str(tmp_path)))
+
+
+def test_a_file_without_a_header_is_refused_unless_its_layout_is_declared(capsys, tmp_path):
+    (tmp_path / "scrape.tsv").write_text("Low Tide\tThe Walnuts\n")
+    with pytest.raises(SystemExit, match="tagcrate: .*scrape.tsv starts with"):
+        cli.main(["-s", "csv", "-i", str(tmp_path), "stats"])
+    cli.main(["-s", "csv", "-i", str(tmp_path), "stats", "--standard-layout"])
+    assert "|1|1|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_database_returns_every_row_unchanged_over_several_connections(spark, odd_dir):
     songs = read_table(spark, odd_dir, "flat_tags")
     with embedded_database(spark) as database:
