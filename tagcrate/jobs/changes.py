@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcrate.operators import changes, moves
+from tagcrate.operators import changes, moves, timeline
 from tagcrate.operators.nesting import artist_totals
 from tagcrate.operators.star import DIMENSIONS, Dimension
 from tagcrate.operators.upkeep import StoredCollection, StoredExport, StoredIdTable
@@ -53,9 +53,9 @@ def upsert_id_tables(spark: SparkSession, data_dir: str, output: str = "") -> Da
 def refresh_nested_export(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Update a stored JSON export, rebuilding only the artists that changes touch.
 
-    The first run exports `flat_tags` below `output`, and every run adds a complete new version with
-    `tag_changes` applied. Returns each `artist` in it with its `albums`, `songs` and `total_ms`,
-    and whether it has been `affected` since the first export.
+    The first run exports `flat_tags` below `output`, and every run applies `tag_changes` by writing
+    new folders for the buckets of artists that they touch. Returns each `artist` of the export with
+    its `albums`, `songs` and `total_ms`, and whether it has been `affected` since the first run.
     """
     export = StoredExport(spark, output or new_folder(spark, "export"))
     export.create(read_table(spark, data_dir, "flat_tags"))
@@ -83,3 +83,14 @@ def follow_file_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     `final_filename` after all later moves and the number of `hops`, this one included.
     """
     return moves.follow_moves(read_table(spark, data_dir, "tag_changes"))
+
+
+def collection_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the collection grew or shrank, day by day.
+
+    Replays `tag_changes` on `flat_tags`. Returns every UTC `day` from the first change to the last,
+    with the `raw_records`, `artists`, `albums` and `total_ms` that there were at its end.
+    """
+    return timeline.daily_totals(
+        read_table(spark, data_dir, "flat_tags"), read_table(spark, data_dir, "tag_changes")
+    )

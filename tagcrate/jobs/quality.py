@@ -6,8 +6,17 @@ The built-in rules are `tagcrate.operators.validation.TAG_RULES`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcrate.operators import aliases, duplicates, repair, rule_tables, similarity, validation
-from tagcrate.plans.staging import new_folder, write_table
+from tagcrate.operators import (
+    aliases,
+    cleanup,
+    compilations,
+    duplicates,
+    repair,
+    rule_tables,
+    similarity,
+    validation,
+)
+from tagcrate.plans.staging import materialize, new_folder, write_table
 from tagcrate.sources.tables import read_table
 
 
@@ -155,3 +164,39 @@ def similar_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     `shared` titles and their share as `similarity`.
     """
     return similarity.similar_albums(read_table(spark, data_dir, "flat_tags"))
+
+
+def similar_album_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather the reissues and copies of each album into one group.
+
+    A group holds all albums of `flat_tags` that a chain of `similar_albums` connects. Returns each
+    such `artist` and `album` with its number of `titles`, the group's `first_artist` and
+    `first_album`, its `group_size`, and its number of different titles as `group_titles`.
+    """
+    return similarity.album_groups(read_table(spark, data_dir, "flat_tags"))
+
+
+def identify_compilation_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest who really plays each song filed under `Various Artists`.
+
+    Looks in `flat_tags` for the same title within two seconds of its length. Returns each such
+    song's `filename`, `title` and `length` with the number of artists who are `candidates`, and the
+    `length_gap` and `suggested_artist` of the nearest; null if there is none.
+    """
+    return compilations.suggest_performers(read_table(spark, data_dir, "flat_tags"))
+
+
+def plan_tag_edits(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Apply all repairs, and list every edit that the files then need.
+
+    Below `output`, writes to `conflicts` the files on which `flat_tags` disagrees with itself, to
+    `repaired` all others, to `violations` what is still wrong with those, and to `edits` what it
+    returns: `filename`, `tag`, `old_value` and `new_value`.
+    """
+    output = output or new_folder(spark, "cleanup")
+    rows = materialize(cleanup.mark_conflicts(read_table(spark, data_dir, "flat_tags")))
+    rows.where("is_conflict").drop("is_conflict").write.parquet(f"{output}/conflicts")
+    sound = rows.where("NOT is_conflict").drop("is_conflict")
+    repaired = write_table(cleanup.repair_all(sound), f"{output}/repaired")
+    validation.list_violations(repaired).write.parquet(f"{output}/violations")
+    return write_table(cleanup.tag_edits(sound, repaired), f"{output}/edits")

@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs return, to cross-check Spark against a second engine.
 
 `<job>.sql` expects the input tables as views under their names. `${part}` stands for the text of
-`_<part>.sql`, which several statements share.
+`_<part>.sql`, which several statements share, or else for another job's statement.
 """
 
 import re
@@ -16,5 +16,6 @@ def statements() -> dict[str, str]:
 
 
 def _expanded(name: str) -> str:
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda part: _expanded(f"_{part[1]}"), text)
+    part, job = (files(__name__).joinpath(f"{prefix}{name}.sql") for prefix in ("_", ""))
+    text = (part if part.is_file() else job).read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda used: _expanded(used[1]), text)

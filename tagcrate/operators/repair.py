@@ -1,6 +1,6 @@
 """Finding inconsistent tags, and mending them from what the rest of the collection knows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcrate.functions.paths import folder_of, stem_of
@@ -76,23 +76,47 @@ def fill_from_album(flat: DataFrame) -> DataFrame:
 
 def tags_from_filename(flat: DataFrame) -> DataFrame:
     """A title and track number read off names like `03 - Title.mp3`, for files that lack them."""
-    wants_title = F.col("title").isNull() | is_blank("title")
-    wants_track = F.col("track").isNull() & is_on_album()
     files = (
-        flat.where(wants_title | wants_track)
+        flat.where(_wants_title() | _wants_track())
         .groupBy("filename")
-        .agg(F.bool_or(wants_title).alias("no_title"), F.bool_or(wants_track).alias("no_track"))
-        .withColumn("stem", stem_of("filename"))
+        .agg(
+            F.bool_or(_wants_title()).alias("no_title"), F.bool_or(_wants_track()).alias("no_track")
+        )
     )
-    name = empty_to_null(F.regexp_replace("stem", _LEADING_NUMBER, ""))
-    number = empty_to_null(F.regexp_extract("stem", _LEADING_NUMBER, 1)).cast("int")
+    title, track = _read_off(F.col("filename"))
     return files.select(
         "filename",
-        F.when(F.col("no_title"), name).alias("suggested_title"),
-        F.when(F.col("no_track") & (number >= 1), number).alias("suggested_track"),
+        F.when(F.col("no_title"), title).alias("suggested_title"),
+        F.when(F.col("no_track"), track).alias("suggested_track"),
     )
 
 
+def fill_from_filename(flat: DataFrame) -> DataFrame:
+    """The rows with missing titles and track numbers read off their files' true names."""
+    title, track = _read_off(F.col("path"))
+    filled = {
+        "title": F.coalesce(F.when(_wants_title(), title), "title"),
+        "track": F.coalesce(F.when(_wants_track(), track), "track"),
+    }
+    located = flat.withColumn("path", F.coalesce(ungarbled(F.col("filename")), "filename"))
+    return located.withColumns(filled).select(*FLAT_COLUMNS)
+
+
+def _wants_title() -> Column:
+    return F.col("title").isNull() | is_blank("title")
+
+
+def _wants_track() -> Column:
+    return F.col("track").isNull() & is_on_album()
+
+
+def _read_off(path: Column) -> tuple[Column, Column]:
+    """The title and the track number in a file's name; null where it has none."""
+    stem = stem_of(path)
+    number = empty_to_null(F.regexp_extract(stem, _LEADING_NUMBER, 1)).cast("int")
+    return empty_to_null(F.regexp_replace(stem, _LEADING_NUMBER, "")), F.when(number >= 1, number)
+
+
 def true_filenames(flat: DataFrame) -> DataFrame:
     """Every garbled filename with the path it stands for; null if that cannot be recovered."""
     names = flat.select("filename").where(has_non_ascii("filename")).distinct()

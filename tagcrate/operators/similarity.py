@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.functions.tags import is_on_album
 from tagcrate.functions.text import folded
+from tagcrate.plans.graphs import connected_components
 from tagcrate.plans.joins import lookup, salted_lookup, tiled_join
 from tagcrate.plans.staging import materialize
 from tagcrate.plans.windows import ordered_groups, running_sum
@@ -25,6 +26,42 @@ def similar_albums(flat: DataFrame, min_percent: int = 70, min_titles: int = 5)
 
     Case and outer spaces of titles are ignored, and so are albums with fewer than `min_titles`.
     """
+    _, albums, alike = _similar_sets(flat, min_percent, min_titles)
+    return _album_pairs(alike, albums)
+
+
+def album_groups(flat: DataFrame, min_percent: int = 70, min_titles: int = 5) -> DataFrame:
+    """One row for each album that a chain of `similar_albums` connects with another.
+
+    Only title sets are linked, so a thousand identical albums cost a thousand rows and no pairs.
+    """
+    titles, albums, alike = _similar_sets(flat, min_percent, min_titles)
+    components = connected_components(alike.select("set_a", "set_b").toDF("a", "b"))
+    placed = salted_lookup(albums, materialize(components.toDF("set", "group")), ["set"])
+    grouped = materialize(placed.withColumn("group", F.coalesce("group", "set")).drop("set"))
+    groups = grouped.groupBy("group").agg(
+        F.min(F.struct(*ALBUM_KEY)).alias("first"), F.count("*").alias("group_size")
+    )
+    several = materialize(groups.where("group_size > 1"))
+    members = materialize(salted_lookup(grouped, several, ["group"], "inner"))
+    repertoires = (
+        salted_lookup(titles, members.select(*ALBUM_KEY, "group"), ALBUM_KEY, "inner")
+        .groupBy("group")
+        .agg(F.count_distinct("title").alias("group_titles"))
+    )
+    return salted_lookup(members, materialize(repertoires), ["group"]).select(
+        *ALBUM_KEY,
+        F.col("size").alias("titles"),
+        *(F.col("first")[name].alias(f"first_{name}") for name in ALBUM_KEY),
+        "group_size",
+        "group_titles",
+    )
+
+
+def _similar_sets(
+    flat: DataFrame, min_percent: int, min_titles: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The albums' titles, the albums with their title sets, and the pairs of similar sets."""
     titles = flat.where(is_on_album()).select(*ALBUM_KEY, folded("title").alias("title"))
     titles = materialize(titles.where("title != ''").distinct())
     albums = materialize(_title_sets(titles).where(F.col("size") >= min_titles))
@@ -32,8 +69,7 @@ def similar_albums(flat: DataFrame, min_percent: int = 70, min_titles: int = 5)
 
     signatures = materialize(_signatures(members, min_percent))
     overlaps = _overlaps(_candidate_pairs(signatures, min_percent), members)
-    alike = overlaps.where(F.col("shared") * 100 >= F.col("either") * min_percent)
-    return _album_pairs(alike, albums)
+    return titles, albums, overlaps.where(F.col("shared") * 100 >= F.col("either") * min_percent)
 
 
 def _title_sets(titles: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from tagcrate.jobs.catalog import JOBS
 from tagcrate.jobs.sql import statements
-from tagcrate.session import HOT_GROUP_ROWS, MAX_DOCUMENT_SONGS
+from tagcrate.session import HOT_GROUP_ROWS
 from tests.helpers import bag, run_sql
 
 STATEMENTS = statements()
@@ -12,19 +12,21 @@ STATEMENTS = statements()
 # The jobs that change their plan when a group is too large for one task.
 SPLITTING_JOBS = [
     "album_running_times",
+    "collection_timeline",
     "cross_check_sources",
     "denormalize_star",
     "duplicate_songs",
-    "export_nested_json",
     "fill_tags_from_album",
     "follow_file_moves",
-    "merge_artist_docs",
+    "identify_compilation_artists",
     "merge_tag_changes",
+    "plan_tag_edits",
     "refresh_nested_export",
     "replace_by_hash_lookup",
     "replace_by_value_lookup",
     "run_selected_commands",
     "scrape_to_csv",
+    "similar_album_groups",
     "similar_albums",
     "stream_album_totals",
     "stream_confirm_moves",
@@ -58,7 +60,5 @@ def test_empty_tables(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", SPLITTING_JOBS)
 def test_split_groups_give_the_same_result(spark, configure, odd_dir, name):
-    configure(
-        {HOT_GROUP_ROWS: 3, MAX_DOCUMENT_SONGS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
-    )
+    configure({HOT_GROUP_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1})
     assert assert_matches_statement(spark, name, odd_dir) > 0
