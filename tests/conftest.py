@@ -48,6 +48,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic collection of about twelve thousand songs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            "set TEST_DATA_DIR to the folder that holds the data folder sf0.01", pytrace=False
+        )
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

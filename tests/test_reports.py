@@ -14,7 +14,7 @@ from tagcrate.sources.tables import read_table
 from tests.helpers import final_plan, flat, rows_of, run_sql, song
 
 
-def test_tied_tracks_share_a_running_time_and_the_total_sums_track_numbers():
+def test_tied_songs_share_a_running_time_and_the_total_sums_track_numbers():
     songs = flat(
         song(title="c", track=2, length=5_000),
         song(title="a", track=1, length=10_000),
