@@ -35,9 +35,8 @@ _MIN_LOG_LIKELIHOOD = 12
 # leading run makes every window compressible, since a window that is stored as it is shows no gain.
 # The compressor does not search the last eight bytes.
 _WINDOW_WORDS = 30
-_WINDOW = b"=" * 32 + b"".join(
-    _PADDED_WORD + bytes([n + 1]) for n in range(_WINDOW_WORDS)
-) + b"12345678"
+_SLOTS = b"".join(_PADDED_WORD + bytes([n + 1]) for n in range(_WINDOW_WORDS))
+_WINDOW = b"=" * 32 + _SLOTS + b"12345678"
 
 # A passage is so many consecutive windows. A long text has many, so its best one must gain more.
 _PASSAGE_WINDOWS = 8

@@ -17,7 +17,7 @@ LABELS = "doc_id bigint, label int"
 # Names that the operators use themselves, in results or on the way.
 CLASHING_NAMES = (
     "row row_key text_id size count kept keep score label summary ids pool lines site removed "
-    "host path rule shape template is_bad vector shard block rank strength nearest share place _salt"
+    "host path rule shape template is_bad vector shard block rank strength share place _salt"
 ).split()
 
 

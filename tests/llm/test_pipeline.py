@@ -1,5 +1,8 @@
 """The whole pipeline, stage by stage."""
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import DataFrame
 
 import corpus_pipeline
@@ -67,3 +70,10 @@ def test_odd_rows_pass_through_with_their_further_columns(spark, tmp_path):
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, without_labels(tmp_path)).collect() == []
+
+
+def test_the_example_in_the_readme_runs(capsys, sample_dir):
+    readme = files("tagcrate.llm").joinpath("README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    exec(example.replace('"data"', repr(sample_dir)), {})
+    assert "only showing top 20 rows" in capsys.readouterr().out
