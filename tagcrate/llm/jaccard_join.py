@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from tagcrate.llm.group_matrix import leading_count, link_nodes, spare_tokens
 from tagcrate.llm.shingles import shingle_set
-from tagcrate.llm.shuffles import freeing_shuffles, with_group_totals
+from tagcrate.llm.shuffles import freeing_shuffles, key_list, with_group_totals
 from tagcrate.llm.texts import digest, per_text, row_key
 from tagcrate.plans.graphs import connected_components
 from tagcrate.plans.joins import lookup
 from tagcrate.plans.staging import materialize
 
-# Step 2 looks at a fixed range of hashes, this many times as wide as the share that a text can spare.
-# A text with too few private shingles in that range is simply passed on.
+# Step 2 looks at a fixed range of hashes, this many times as wide as the share that a text can
+# spare. A text with too few private shingles in that range is simply passed on.
 _SCREEN_MARGIN = 1.5
 
 
@@ -34,12 +34,12 @@ def find_near_copies(
     """Link the documents (`doc_id`, `text`) whose shingle sets overlap by `percent` of their union.
 
     Shingles are those of `shingle_set`, compared by their 64-bit hashes. Returns for every document
-    `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to), `n_links` (the other
-    documents similar to it), `kept` (true for one document of each component) and `row_key`.
+    `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to), `n_links` (the
+    other documents similar to it), `kept` (true for one document of each component) and `row_key`.
 
-    A null, empty or blank text has no shingles and no links. Texts of any length count whole. Rows with
-    the same id and text are one document, and rows that share only an id are two. A null id comes
-    last. An empty table gives an empty result.
+    A null, empty or blank text has no shingles and no links. Texts of any length count whole. Rows
+    with the same id and text are one document, and rows that share only an id are two. A null id
+    comes last. An empty table gives an empty result.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
@@ -48,8 +48,10 @@ def find_near_copies(
         profiles = materialize(_profiles(keyed, percent, shingle_words))
         documents = profiles.select("row_key", "row_key.text_id", "size").distinct()
         texts = materialize(_distinct_texts(documents))
-        sets = materialize(_whole_sets(keyed, _without_loners(texts, profiles, percent), shingle_words))
-        shapes = materialize(_shapes(sets, percent))
+        sets = materialize(
+            _whole_sets(keyed, _without_loners(texts, profiles, percent), shingle_words)
+        )
+        shapes = materialize(_shapes(sets, texts, percent))
         nodes = shapes.groupBy("node").agg(
             F.sum("copies").alias("weight"),
             *(F.first(name).alias(name) for name in ("size", "shared", "anchor")),
@@ -91,26 +93,28 @@ def _distinct_texts(documents: DataFrame) -> DataFrame:
 
 
 def _without_loners(texts: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """The texts that have no more private tokens in the screened range than they can spare."""
+    """A row of each text with no more private tokens in the screened range than it can spare."""
     postings = profiles.select(
         F.xxhash64("row_key.text_id").alias("owner"), F.explode("screened").alias("token")
     )
-    owners = postings.groupBy("token").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
+    owners = postings.groupBy("token").agg(
+        F.min("owner").alias("owner"), F.max("owner").alias("last")
+    )
     private = owners.where("owner = last").groupBy("owner").count()
     counted = texts.withColumn("owner", F.xxhash64("text_id")).join(private, "owner", "left")
     may_link = (F.col("size") > 0) & (F.coalesce("count", F.lit(0)) <= spare_tokens(percent))
-    return materialize(counted.where(may_link).select("first.row_key", "size", "copies"))
+    return counted.where(may_link).select("first.row_key")
 
 
 def _whole_sets(keyed: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """All `tokens` of these texts, each with a short number as its `slot`."""
-    found = lookup(keyed, texts, ["row_key"], "inner").dropDuplicates(["row_key"])
+    found = keyed.join(key_list(texts), "row_key", "left_semi").dropDuplicates(["row_key"])
     tokens = per_text(lambda: lambda text: shingle_set(text, shingle_words), "array<bigint>")
-    sets = found.select("row_key.text_id", "size", "copies", tokens.alias("tokens"))
+    sets = found.select("row_key.text_id", tokens.alias("tokens"))
     return sets.withColumn("slot", F.monotonically_increasing_id())
 
 
-def _shapes(sets: DataFrame, percent: int) -> DataFrame:
+def _shapes(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The `shared` tokens, `anchor` and `node` of every text that shares enough to have links."""
     postings = sets.select("slot", F.explode("tokens").alias("token"))
     holders = postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -124,7 +128,8 @@ def _shapes(sets: DataFrame, percent: int) -> DataFrame:
     # leaves out both its own edits and boilerplate.
     usual = F.col("usual")
     typical = F.filter("ranked", lambda cell: cell["holders"].between(usual / 2, usual * 2))
-    shapes = sets.drop("tokens").join(ranked, "slot").select(
+    slots = sets.select("text_id", "slot").join(texts, "text_id")
+    shapes = slots.join(ranked, "slot").select(
         "text_id",
         "size",
         "copies",
@@ -152,5 +157,7 @@ def _outcomes(texts: DataFrame, shapes: DataFrame, links: DataFrame, percent: in
         "coalesce(component, if(is_alike, node, text_id)) AS component",
         "coalesce(links, 0) + if(is_alike, weight, copies) - 1 AS n_links",
     )
-    settled = with_group_totals(materialize(placed), ["component"], "text_id", first=F.min("own_first"))
+    settled = with_group_totals(
+        materialize(placed), ["component"], "text_id", first=F.min("own_first")
+    )
     return settled.select("text_id", "first", "n_links")
