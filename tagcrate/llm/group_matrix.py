@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagcrate.llm.cliques import clique_links, mark_cliques
 from tagcrate.llm.shuffles import with_group_totals
 from tagcrate.plans.joins import lookup
 from tagcrate.plans.staging import materialize
@@ -49,6 +50,7 @@ def link_nodes(nodes: DataFrame, percent: int, group_rows: int) -> DataFrame:
     Pairs never leave the task that finds them. The rows span the same components, and the `links`
     of a node add up to the weights of all nodes similar to it.
     """
+    nodes = mark_cliques(nodes, percent, group_rows)
     groups = materialize(_partition(nodes, percent, group_rows))
     queries = groups.selectExpr(
         "anchor AS query_anchor", "part AS query_part", "members AS queries"
@@ -69,7 +71,8 @@ def link_nodes(nodes: DataFrame, percent: int, group_rows: int) -> DataFrame:
         .select("queries", "members", "token_union", (query_group == group).alias("is_own"))
     )
     compare = partial(_compare_batches, percent=percent)
-    return meetings.mapInArrow(compare, "node binary, partner binary, links long")
+    compared = meetings.mapInArrow(compare, "node binary, partner binary, links long")
+    return compared.union(clique_links(nodes))
 
 
 def _partition(nodes: DataFrame, percent: int, group_rows: int) -> DataFrame:
@@ -85,6 +88,7 @@ def _partition(nodes: DataFrame, percent: int, group_rows: int) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list(leading))).alias("leading"),
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
+        F.bool_and("in_clique").alias("in_clique"),
     )
     union = F.sort_array(F.array_distinct(F.flatten("members.shared")))
     return grouped.withColumn("token_union", union)
@@ -98,13 +102,13 @@ def _meeting_anchors(groups: DataFrame, percent: int) -> DataFrame:
     """
     cells = (
         groups.withColumn("token", F.explode("leading"))
-        .groupBy("token", "anchor", "parts")
+        .groupBy("token", "anchor", "parts", "in_clique")
         .agg(F.min("smallest").alias("smallest"), F.max("largest").alias("largest"))
     )
     asking = cells.toDF("token", *(f"query_{name}" for name in cells.columns[1:]))
     return (
         lookup(asking, cells, ["token"], "inner")
-        .where(F.col("query_anchor") <= F.col("anchor"))
+        .where("query_anchor < anchor OR query_anchor = anchor AND NOT in_clique")
         .where(100 * F.col("query_largest") >= percent * F.col("smallest"))
         .where(100 * F.col("largest") >= percent * F.col("query_smallest"))
         .select("query_anchor", "query_parts", "anchor", "parts")

@@ -109,5 +109,25 @@ def test_pages_from_one_template_are_compared_as_one(monkeypatch):
     assert weights == [(2_000,)]
 
 
+def test_a_crowd_with_small_edits_is_linked_without_comparing_its_groups(monkeypatch):
+    row_counts = []
+
+    def counting(*arguments):
+        links = link_nodes(*arguments)
+        row_counts.append(links.count())
+        return links
+
+    def edited(number: int) -> tuple[int, str]:
+        words = prose(0, 300).split()
+        words[number % 300] = words[number // 3] = str(number)
+        return number, " ".join(words)
+
+    monkeypatch.setattr(jaccard_join, "link_nodes", counting)
+    found = find_near_copies(documents(map(edited, range(900))), group_rows=8)
+    assert bag(found.select("component_id", "n_links")) == {(0, 899): 900}
+    # Comparing all groups would give each text a row for each of over a hundred groups.
+    assert row_counts[0] < 10 * 900
+
+
 def test_an_empty_table_gives_no_rows():
     assert find_near_copies(documents([])).collect() == []
