@@ -35,7 +35,7 @@ _KINDS = (
 _KIND_COUNT = len(_KINDS) + 1
 _LONG_WORD = 16
 
-_RIDGE = 1e-4
+_RIDGE = 1e-6
 _NEWTON_STEPS = 30
 _PAIRS_PER_DOCUMENT = 4
 
