@@ -12,8 +12,8 @@ from tagcrate.session import shuffle_partitions
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A hash table of this many row keys takes about 100 MB.
-_MAX_BROADCAST_KEYS = 1_000_000
+# A hash table of this many row keys stays below 100 MB.
+_MAX_BROADCAST_KEYS = 500_000
 
 
 def key_list(rows: DataFrame) -> DataFrame:
@@ -49,9 +49,8 @@ def with_group_totals(
     salted = rows.withColumn("_salt", salt)
     named = (total.alias(name) for name, total in totals.items())
     groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *named)
-    return salted.join(
-        groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]
-    ).drop("_salt")
+    for_each_salt = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(for_each_salt, [*keys, "_salt"]).drop("_salt")
 
 
 @contextmanager

@@ -56,9 +56,8 @@ def test_colliding_fingerprints_merge_no_texts():
         (n, "".join(rng.choices(["ab", "ba ", "abcdefghi"], k=rng.randrange(5))))
         for n in range(300)
     ]
-    assert bag(
-        find_exact_copies(documents(rows), TINY_CHUNKS).drop("row_key")
-    ) == by_whole_texts(rows)
+    found = find_exact_copies(documents(rows), TINY_CHUNKS)
+    assert bag(found.drop("row_key")) == by_whole_texts(rows)
 
 
 @given(st.binary(max_size=200))

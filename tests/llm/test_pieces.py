@@ -92,6 +92,5 @@ def test_ids_that_spell_nothing_are_passed_over(model_path):
 
 
 def test_an_empty_table_gives_no_rows(model_path):
-    assert pieces.decode(
-        pieces.encode_sampled(documents([]), model_path), model_path
-    ).collect() == []
+    encoded = pieces.encode_sampled(documents([]), model_path)
+    assert pieces.decode(encoded, model_path).collect() == []
