@@ -55,12 +55,10 @@ def _reach_changes(sources: DataFrame, max_gap_ms: int) -> DataFrame:
     A source in or before the cell reaches from the cell's start, and a later one to the cell's end.
     """
     offset, is_later = F.col("offset"), F.col("offset") > max_gap_ms
-    artists = sources.groupBy(*_CELL, "artist_key").agg(
-        F.coalesce(F.max(F.when(~is_later, offset + max_gap_ms + 1)), F.lit(0)).alias("leaves"),
-        F.coalesce(
-            F.min(F.when(is_later, offset - max_gap_ms)), F.lit(max_gap_ms + 1)
-        ).alias("returns"),
-    )
+    leaves = F.max(F.when(~is_later, offset + max_gap_ms + 1).otherwise(0))
+    returns = F.min(F.when(is_later, offset - max_gap_ms).otherwise(max_gap_ms + 1))
+    by_artist = sources.groupBy(*_CELL, "artist_key")
+    artists = by_artist.agg(leaves.alias("leaves"), returns.alias("returns"))
     steps = "stack(3, 0L, 1, leaves, -1, greatest(leaves, returns), 1) AS (offset, change)"
     return artists.selectExpr(*_CELL, steps)
 

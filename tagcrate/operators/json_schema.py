@@ -64,9 +64,7 @@ def _count_levels(lines: DataFrame) -> DataFrame:
     parsed = F.explode(F.array(F.try_parse_json(marked).try_cast(_ARRAY)))
     is_whole = (F.size("parsed") == 2) & (F.get("parsed", 1).try_cast("string") == _END_MARK)
     top = F.when(is_whole, _members(F.lit(""), F.get("parsed", 0).try_cast(_OBJECT)))
-    opened = lines.select("line_text", parsed.alias("parsed")).select(
-        "line_text", top.alias("level")
-    )
+    opened = lines.withColumn("parsed", parsed).select("line_text", top.alias("level"))
 
     found = F.array()
     for _ in range(_LEVELS):
@@ -103,19 +101,16 @@ def _members(prefix: Column, members: Column) -> Column:
 
 def _children(node: Column) -> Column:
     members = _members(F.concat(node["path"], F.lit(".")), node["members"])
-    items = F.transform(
-        node["items"], lambda item: _node(F.concat(node["path"], F.lit("[]")), item)
-    )
+    inside = F.concat(node["path"], F.lit("[]"))
+    items = F.transform(node["items"], lambda item: _node(inside, item))
     return F.coalesce(members, items, F.array())
 
 
 def _type(node: Column) -> Column:
     names = F.create_map(*map(F.lit, ["STRING", "string", "BOOLEAN", "boolean", "VOID", "null"]))
     scalar = F.coalesce(names[F.schema_of_variant(node["value"])], F.lit("number"))
-    container = F.when(node["members"].isNotNull(), "object").when(
-        node["items"].isNotNull(), "array"
-    )
-    return container.otherwise(scalar).alias("json_type")
+    is_object, is_array = node["members"].isNotNull(), node["items"].isNotNull()
+    return F.when(is_object, "object").when(is_array, "array").otherwise(scalar).alias("json_type")
 
 
 def _count_left_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

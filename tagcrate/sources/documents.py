@@ -183,9 +183,8 @@ def _with_songs_of_any_key(albums: Column) -> Column:
     def completed(entry: Column, fields: Column) -> Column:
         lists = F.map_filter(fields, lambda _, text: text.rlike(_SONG_LIST))
         complaint = F.concat_ws(" ", F.lit("name the songs key, one of:"), F.map_keys(lists))
-        only = F.when(F.size(lists) > 1, F.raise_error(complaint)).otherwise(
-            F.get(F.map_values(lists), 0)
-        )
+        first = F.get(F.map_values(lists), 0)
+        only = F.when(F.size(lists) > 1, F.raise_error(complaint)).otherwise(first)
         found = F.from_json(only, songs_type(numbers_as_text=True), _STRICT_JSON)
         return entry.withField("songs", F.coalesce(entry["songs"], found))
 
