@@ -83,9 +83,13 @@ def read_fields(
         lines = _with_fields(_named_lines(spark.read.text(list(paths), **_LINE_OPTIONS)))
         records = lines.select(*(F.get("_fields", place) for place in range(width))).toDF(*names)
     else:
-        schema = ", ".join(f"{name} string" for name in names)
-        records = spark.read.csv(list(paths), schema, sep=separator, **_FIELD_OPTIONS)
-    return records.select(F.array(*map(empty_to_null, names)).alias("fields"))
+        schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
+        reader = spark.read.options(sep=separator, columnNameOfCorruptRecord="misfit")
+        parsed = reader.csv(list(paths), schema, **_FIELD_OPTIONS)
+        # A line of spaces has too few fields, unlike a record whose fields are all blank.
+        records = parsed.where(F.isnull("misfit") | F.concat_ws("", *names).rlike(r"\S"))
+    # Unlike a projection, a generator is not copied into later filters, so a line is split once.
+    return records.select(F.explode(F.array(F.array(*map(empty_to_null, names)))).alias("fields"))
 
 
 def read_first_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -138,9 +142,8 @@ def scrape_names(lines: DataFrame) -> DataFrame:
 def with_scrape_names(restored: DataFrame, names: DataFrame) -> DataFrame:
     """Give rows that were read from restored scrapes their true `scrape_file` back."""
     aliased = restored.withColumnRenamed("scrape_file", "scrape")
-    named = lookup(aliased, names, ["scrape"]).withColumn(
-        "scrape_file", F.coalesce("scrape_file", "scrape")
-    )
+    name = F.coalesce("scrape_file", "scrape")
+    named = lookup(aliased, names, ["scrape"]).withColumn("scrape_file", name)
     return named.select(*restored.columns)
 
 
