@@ -71,16 +71,17 @@ def string_together(fragments: DataFrame, file_key: str | None = None) -> DataFr
     `fragment` number is a finished line. A line too long to be read again fails with its artist.
     """
     in_order = Window.partitionBy(file_key or "artist").orderBy(*ENTRY_KEY, "fragment")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     owner, is_part = F.struct("artist"), F.col("fragment").isNotNull()
     size = F.octet_length("text")
     marked = fragments.withColumns(
         {
             "starts_line": ~F.lag(owner).over(in_order).eqNullSafe(owner),
             "ends_line": ~F.lead(owner).over(in_order).eqNullSafe(owner),
-            "offset": F.sum(size).over(in_order) - size,
+            "offset": F.sum(size).over(so_far) - size,
         }
     )
-    line_start = F.max(F.when(F.col("starts_line"), F.col("offset"))).over(in_order)
+    line_start = F.max(F.when(F.col("starts_line"), F.col("offset"))).over(so_far)
     marked = marked.withColumn("line_bytes", F.col("offset") + size - line_start)
 
     place_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
