@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.llm.group_matrix import leading_count, link_nodes, spare_tokens
 from tagcrate.llm.shingles import shingle_set
-from tagcrate.llm.shuffles import freeing_shuffles, key_list, with_group_totals
+from tagcrate.llm.shuffles import key_list, lean_steps, with_group_totals
 from tagcrate.llm.texts import digest, per_text, row_key
 from tagcrate.plans.graphs import connected_components
 from tagcrate.plans.joins import lookup
@@ -44,7 +44,7 @@ def find_near_copies(
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     keyed = docs.select(row_key(), "text")
-    with freeing_shuffles(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         profiles = materialize(_profiles(keyed, percent, shingle_words))
         documents = profiles.select("row_key", "row_key.text_id", "size").distinct()
         texts = materialize(_distinct_texts(documents))

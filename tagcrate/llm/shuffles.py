@@ -10,7 +10,10 @@ from tagcrate.llm.texts import row_key
 from tagcrate.plans.staging import materialize_measured
 from tagcrate.session import shuffle_partitions
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # A hash table of this many row keys stays below 100 MB.
 _MAX_BROADCAST_KEYS = 500_000
@@ -54,11 +57,13 @@ def with_group_totals(
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark drops a step's shuffle files as soon as the step has been written."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """In this block, Python gets small batches, and written steps free their shuffle files."""
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
     try:
+        for key, value in _LEAN_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

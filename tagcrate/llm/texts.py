@@ -37,10 +37,10 @@ def row_key() -> Column:
     return F.struct("doc_id", digest(text_bytes()).alias("text_id")).alias("row_key")
 
 
-def in_blocks(values: pa.Array) -> Iterator[pa.Array]:
+def in_blocks(values: pa.Array, size: int = _BLOCK_SIZE) -> Iterator[pa.Array]:
     """Consecutive slices of non-null texts or lists. A value is never cut, however long it is."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    block = np.cumsum(measure(values).to_numpy() + _ROW_OVERHEAD) // _BLOCK_SIZE
+    block = np.cumsum(measure(values).to_numpy() + _ROW_OVERHEAD) // size
     starts = np.flatnonzero(np.diff(block, prepend=-1))
     return (values[start:end] for start, end in pairwise([*starts, len(values)]))
 
@@ -55,6 +55,8 @@ def per_block(prepare: Callable[[], Callable], returns: str, values: Column) ->
             function = function or prepare()
             for block in in_blocks(batch):
                 yield pa.array(function(block), arrow_type)
+        # The worker lives on, idle, next to the JVM's later steps.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute, returns)(values)
 
