@@ -1,9 +1,9 @@
 """Packing documents into training sequences of several lengths, and those into balanced steps.
 
-Every document belongs to the shortest tier that holds it. Tiers are packed from the longest down, and
-a window's gap is filled from the shorter tiers (Yao et al., "Hierarchical balance packing", 2025).
-Documents are first dealt to pools of a few million tokens. That is the only shuffle: it mixes the
-sources, and one task then tokenizes and packs a whole pool.
+Every document belongs to the shortest tier that holds it. Tiers are packed from the longest down,
+and a window's gap is filled from the shorter tiers (Yao et al., "Hierarchical balance packing",
+2025). Documents are first dealt to pools of a few million tokens. That is the only shuffle: it
+mixes the sources, and one task then tokenizes and packs a whole pool.
 """
 
 import math
@@ -13,13 +13,14 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tagcrate.llm.texts import in_blocks, text_bytes
 from tagcrate.llm.tokens import ID_TYPE, TextEncoder
+from tagcrate.plans.staging import materialize
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -29,6 +30,9 @@ _PIECES = (
 # Counting this much for each row keeps a pool of tiny texts small, too.
 _ROW_BYTES = 256
 
+# Tokenizing more text at once would look up fewer words, but take more memory.
+_BYTES_AT_ONCE = 2**22
+
 # Sequences and steps are numbered within their pool, in this many low bits of their ids.
 _POOL_BITS = 32
 
@@ -55,18 +59,18 @@ def pack_documents(
     """Tokenize the documents (`doc_id`, `text`), end each with `end_id`, and pack all their tokens.
 
     Returns a row for each piece: `doc_id`, its `start` and `length` in the document, its `ids` as
-    little-endian 32-bit numbers, `doc_tokens`, `sequence_id`, its `offset` there, and the sequence's
-    `tier`, `step_id` and `device`. Every sequence is exactly as long as its tier, but for the last of
-    each pool. The ids of sequences and steps are unique, not consecutive.
+    little-endian 32-bit numbers, `doc_tokens`, `sequence_id`, its `offset` there, and the
+    sequence's `tier`, `step_id` and `device`. Every sequence is exactly as long as its tier, but
+    for the last of each pool. The ids of sequences and steps are unique, not consecutive.
 
     A null or empty text is just `end_id`. A text longer than the longest tier is cut into windows.
-    Every row is packed, also if it repeats another or its id is null. Ties are broken by id and text,
-    so the packing is reproducible. An empty table gives an empty result.
+    Every row is packed, also if it repeats another or its id is null. Ties are broken by id and
+    text, so the packing is reproducible. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     schema = to_arrow_schema(StructType.fromDDL(_PIECES))
-    # A Python worker keeps a broadcast value from task to task, and with it the words that it knows.
+    # A Python worker keeps a broadcast value from task to task, and with it the known words.
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
     ending = end_id.to_bytes(ID_TYPE.itemsize, "little")
 
@@ -74,13 +78,14 @@ def pack_documents(
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        blocks = (block.to_pylist() for block in in_blocks(pool["text"].combine_chunks()))
-        ids = [own + ending for texts in blocks for own in shared.value["encoder"].encode(texts)]
-        pieces = _piece_rows(pool["pool"][0].as_py(), pool["doc_id"].to_pylist(), ids, tiers, devices)
+        blocks = in_blocks(pool["text"].combine_chunks(), _BYTES_AT_ONCE)
+        ids = [own + ending for block in blocks for own in shared.value["encoder"].encode(block)]
+        pa.default_memory_pool().release_unused()
+        number, doc_ids = pool["pool"][0].as_py(), pool["doc_id"].to_pylist()
+        pieces = _piece_rows(number, doc_ids, ids, tiers, devices)
         return pa.table([list(column) for column in zip(*pieces)], schema=schema)
 
-    pooled = rows.withColumn("pool", _pool_number(rows, pool_bytes))
-    return pooled.groupBy("pool").applyInArrow(pack, _PIECES)
+    return _in_pools(rows, pool_bytes).groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -130,7 +135,8 @@ def schedule_steps(
     """The tier, step and device of each window.
 
     A step has windows of one tier, and gives each device as many tokens as the longest tier holds.
-    Windows of like attention cost share a step and are dealt back and forth, so devices end together.
+    Windows of like attention cost share a step and are dealt back and forth, so devices end
+    together.
     """
     step = 0
     back_and_forth = [*range(devices), *reversed(range(devices))]
@@ -143,19 +149,23 @@ def schedule_steps(
             step += 1
 
 
-def _pool_number(rows: DataFrame, pool_bytes: int) -> Column:
-    """Deals rows to as many pools as their size asks for, by a hash of their id and text.
+def _in_pools(rows: DataFrame, pool_bytes: int) -> DataFrame:
+    """Deal rows to as many pools as their size asks for, one task each, by a hash of id and text.
 
-    An id with very many rows may be one row repeated, which no hash of it would spread. Such rows are
-    dealt by where they were read instead. The thousand commonest ids get this care, so any other has
-    less than a thousandth of the rows.
+    An id with very many rows may be one row repeated, which no hash of it would spread. Such rows
+    are dealt by where they were read instead. The thousand commonest ids get this care, so any
+    other has less than a thousandth of the rows.
     """
     (size,) = rows.agg(F.sum(F.length("text") + _ROW_BYTES)).first()
     repeats = rows.groupBy(F.xxhash64("doc_id")).count().where(F.col("count") > _HOT_ID_ROWS)
-    hot = [key for key, _ in repeats.orderBy(F.desc("count")).take(1_000)]
-    place = F.when(F.xxhash64("doc_id").isin(hot), F.monotonically_increasing_id())
-    lot = F.xxhash64("doc_id", "text", *([place] if hot else []))
-    return F.pmod(lot, F.lit(math.ceil((size or 1) / pool_bytes)))
+    if hot := [key for key, _ in repeats.orderBy(F.desc("count")).take(1_000)]:
+        place = F.when(F.xxhash64("doc_id").isin(hot), F.monotonically_increasing_id())
+        # Written down, because a task that runs again might meet its rows in another order.
+        rows = materialize(rows.withColumn("place", place))
+    lot = F.xxhash64(*rows.columns)
+    pools = math.ceil((size or 1) / pool_bytes)
+    pooled = rows.withColumn("pool", F.pmod(lot, F.lit(pools)).cast("int"))
+    return pooled.repartitionById(pools, "pool")
 
 
 def _piece_rows(

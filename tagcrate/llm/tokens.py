@@ -1,8 +1,10 @@
 """Turning texts into token ids with a vocabulary of the `tokenizers` library."""
 
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
@@ -19,8 +21,8 @@ _PROBE = "One  two's\tthree,\n\n4 5\r\n(six) -\v\u0301 \u00c9\f. "
 class TextEncoder:
     """Encodes whole texts as little-endian 32-bit ids, without adding special tokens.
 
-    Where a tokenizer drops white space, a text's ids are those of its words. Most words recur, so they
-    are remembered, which is several times faster than tokenizing every text anew.
+    Where a tokenizer drops white space, a text's ids are those of its words. Most words recur, so
+    they are remembered, which is several times faster than tokenizing every text anew.
     """
 
     def __init__(self, definition: str) -> None:
@@ -28,34 +30,43 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        probe = [_PROBE.encode()]
+        probe = pa.array([_PROBE.encode()])
         self._drops_white_space = self._by_words(probe) == self._as_wholes(probe)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
         """The ids of each text, given in UTF-8."""
         return self._by_words(texts) if self._drops_white_space else self._as_wholes(texts)
 
-    def _as_wholes(self, texts: list[bytes]) -> list[bytes]:
-        decoded = (text.decode(errors="replace") for text in texts)
+    def _as_wholes(self, texts: pa.BinaryArray) -> list[bytes]:
+        decoded = (text.as_py().decode(errors="replace") for text in texts)
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-    def _by_words(self, texts: list[bytes]) -> list[bytes]:
-        known = self._known
-        split = [text.split() for text in texts]
-        new = [word for word in set(chain.from_iterable(split)) if word not in known]
+    def _by_words(self, texts: pa.BinaryArray) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        coded = split.flatten().view(pa.binary()).dictionary_encode()
+        of_words = pa.array(self._word_ids(coded.dictionary.to_numpy(False).tolist()), pa.binary())
+        of_texts = pa.ListArray.from_arrays(split.offsets, of_words.take(coded.indices))
+        return pc.binary_join(of_texts, b"").to_pylist()
+
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """Frequent words turn up early, so once the memory is full, newcomers are not kept."""
+        found = list(map(self._known.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
         for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        # Frequent words turn up early, so when the memory is full it is the newcomers that go.
-        for word in new:
-            if len(word) > _LONGEST_KNOWN_WORD or len(known) > _MAX_KNOWN_WORDS:
-                del known[word]
-        return encoded
-
-    def _learn(self, words: list[bytes]) -> None:
+            places = new[first : first + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._tokenize([words[place] for place in places])):
+                found[place] = ids
+                if len(self._known) < _MAX_KNOWN_WORDS and len(words[place]) <= _LONGEST_KNOWN_WORD:
+                    self._known[words[place]] = ids
+        return found
+
+    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+        """Tokenize words as one text, which is twice as fast, and cut its ids at the spaces."""
         decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+        encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
+        spaces = np.cumsum([-1, *(len(word) + 1 for word in decoded)])
+        starts = [start for start, _ in encoding.offsets]
+        bounds = np.searchsorted(starts, spaces) * ID_TYPE.itemsize
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]

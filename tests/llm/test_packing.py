@@ -6,15 +6,23 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tagcrate.llm import queries, tokens
-from tagcrate.llm.packing import Piece, assemble_sequences, fill_windows, pack_documents, schedule_steps
+from tagcrate.llm.packing import (
+    Piece,
+    assemble_sequences,
+    fill_windows,
+    pack_documents,
+    schedule_steps,
+)
 from tests.helpers import bag, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
+from tests.test_recovery import lose_all_shuffle_files
 
 TIERS = (256, 512, 1_024, 2_048)
 
@@ -37,14 +45,20 @@ def assert_gapless(spans: list[tuple[int, int]], total: int) -> None:
 
 
 def test_the_sample_corpus_is_packed_whole_and_without_padding(spark, sample_dir, tokenizer_path):
-    docs = dict(rows_of(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text")))
+    docs = dict(
+        rows_of(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text"))
+    )
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for n, text in docs.items()}
+    ids = {
+        n: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for n, text in docs.items()
+    }
     of_document, of_sequence = defaultdict(list), defaultdict(list)
     for piece in queries.packed_pieces(spark, sample_dir).collect():
         own = ids[piece.doc_id]
         assert piece.doc_tokens == len(own)
-        assert piece.ids_crc32 == zlib.crc32(as_bytes(own[piece.start : piece.start + piece.length]))
+        assert piece.ids_crc32 == zlib.crc32(
+            as_bytes(own[piece.start : piece.start + piece.length])
+        )
         of_document[piece.doc_id].append((piece.start, piece.length))
         of_sequence[piece.sequence_id, piece.tier].append((piece.offset, piece.length))
 
@@ -75,6 +89,16 @@ def test_odd_rows_in_several_pools_and_their_assembled_sequences(tokenizer_path)
     assert dict(rows_of(assemble_sequences(packed).select("sequence_id", "ids"))) == sequences
 
 
+def test_neither_the_partitioning_nor_lost_shuffle_files_change_the_packing(spark, tokenizer_path):
+    docs = documents((n % 50, prose(n, n)) for n in range(200))
+    packed, repacked = (
+        pack_documents(docs.repartition(n), tokenizer_path, 1, pool_bytes=60_000) for n in (2, 5)
+    )
+    before = sorted(packed.collect())
+    lose_all_shuffle_files(spark)
+    assert sorted(packed.collect()) == sorted(repacked.collect()) == before
+
+
 def test_one_row_repeated_very_often_is_spread_over_the_pools(tokenizer_path):
     packed = pack_documents(documents([(1, None)] * 4_000), tokenizer_path, 1, pool_bytes=256_000)
     pools = bag(packed.selectExpr("shiftright(sequence_id, 32)"))
@@ -99,9 +123,13 @@ def test_the_devices_of_a_step_get_equal_tokens_and_about_equal_work():
     for tier, step, device, window in schedule_steps(windows, devices=8):
         token_counts[step][tier, device] += tier
         costs[step][device] += sum(piece.length**2 for piece in window)
-    incomplete = [step for step, counts in token_counts.items() if list(counts.values()) != [2_048] * 8]
+    incomplete = [
+        step for step, counts in token_counts.items() if list(counts.values()) != [2_048] * 8
+    ]
     assert len(incomplete) <= len(TIERS)
-    assert sum(8 * max(step.values()) for step in costs.values()) < 1.02 * sum(map(Counter.total, costs.values()))
+    assert sum(8 * max(step.values()) for step in costs.values()) < 1.02 * sum(
+        map(Counter.total, costs.values())
+    )
 
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
@@ -109,12 +137,18 @@ def test_remembering_words_changes_no_id(monkeypatch, name):
     monkeypatch.setattr(tokens, "_MAX_KNOWN_WORDS", 50)
     definition = Path(queries.tokenizer_file(name)).read_text("utf-8")
     encoder, tokenizer = tokens.TextEncoder(definition), Tokenizer.from_str(definition)
-    parts = [*"aS'1.,É \n\x1c\x85İΣ\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}", "<|endoftext|>", "'ll"]
+    parts = [
+        *"aS'1.,É \n\x1c\x85İΣ\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}",
+        "<|endoftext|>",
+        "'ll",
+    ]
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.text() | st.lists(st.sampled_from(parts)).map("".join), max_size=4))
     def check(texts: list[str]) -> None:
-        expected = [as_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
-        assert encoder.encode([text.encode() for text in texts]) == expected
+        expected = [
+            as_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts
+        ]
+        assert encoder.encode(pa.array(texts, pa.binary())) == expected
 
     check()
