@@ -31,7 +31,7 @@ _PIECES = (
 _ROW_BYTES = 256
 
 # Tokenizing more text at once would look up fewer words, but take more memory.
-_BYTES_AT_ONCE = 2**22
+_BYTES_AT_ONCE = 2**23
 
 # Sequences and steps are numbered within their pool, in this many low bits of their ids.
 _POOL_BITS = 32

@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-# About 100 MB of remembered words for each Python worker.
-_MAX_KNOWN_WORDS = 690_000
+# About 200 MB of remembered words for each Python worker.
+_MAX_KNOWN_WORDS = 1_390_000
 _LONGEST_KNOWN_WORD = 32
 _WORDS_PER_CALL = 512
 
