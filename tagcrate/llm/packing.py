@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tagcrate.llm.texts import in_blocks, text_bytes
-from tagcrate.llm.tokens import ID_TYPE, TextEncoder
+from tagcrate.llm.texts import text_bytes
+from tagcrate.llm.tokens import TextEncoder
+from tagcrate.llm.word_memory import ID_TYPE
 from tagcrate.plans.staging import materialize
 
 _PIECES = (
@@ -30,9 +31,6 @@ _PIECES = (
 # Counting this much for each row keeps a pool of tiny texts small, too.
 _ROW_BYTES = 256
 
-# Tokenizing more text at once would look up fewer words, but take more memory.
-_BYTES_AT_ONCE = 2**23
-
 # Sequences and steps are numbered within their pool, in this many low bits of their ids.
 _POOL_BITS = 32
 
@@ -78,8 +76,8 @@ def pack_documents(
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        blocks = in_blocks(pool["text"].combine_chunks(), _BYTES_AT_ONCE)
-        ids = [own + ending for block in blocks for own in shared.value["encoder"].encode(block)]
+        texts = pool["text"].combine_chunks()
+        ids = [own + ending for own in shared.value["encoder"].encode(texts)]
         pa.default_memory_pool().release_unused()
         number, doc_ids = pool["pool"][0].as_py(), pool["doc_id"].to_pylist()
         pieces = _piece_rows(number, doc_ids, ids, tiers, devices)

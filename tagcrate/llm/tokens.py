@@ -1,72 +1,99 @@
 """Turning texts into token ids with a vocabulary of the `tokenizers` library."""
 
+import re
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-ID_TYPE = np.dtype("<u4")
+from tagcrate.llm.texts import in_blocks
+from tagcrate.llm.word_memory import ID_TYPE, WordMemory
 
-# About 200 MB of remembered words for each Python worker.
-_MAX_KNOWN_WORDS = 1_390_000
-_LONGEST_KNOWN_WORD = 32
-_WORDS_PER_CALL = 512
+# The work arrays for this much text stay in the processor's cache.
+_BYTES_AT_ONCE = 2**17
+
+# That is 128 MB for each Python worker.
+_REMEMBERED_WORDS = 2**21
+
+# Latin, Greek and Cyrillic lie below this code point. None of their letters joins its neighbour.
+_PLAIN_LETTERS_END = 0x530
+_STOPS = ".,;:!?"
 
 # Made-up text with every kind of ASCII white space, next to letters, digits and punctuation.
-_PROBE = "One  two's\tthree,\n\n4 5\r\n(six) -\v\u0301 \u00c9\f. "
+_PROBE = "One  two's\tthree,\n\n4 5\r\n(six) -\v\u0301 \u00c9\f. Größe; a: b! ΟΔΟΣ? ёж. "
 
 
 class TextEncoder:
     """Encodes whole texts as little-endian 32-bit ids, without adding special tokens.
 
-    Where a tokenizer drops white space, a text's ids are those of its words. Most words recur, so
-    they are remembered, which is several times faster than tokenizing every text anew.
+    Where a tokenizer drops white space and sets punctuation apart, a text's ids are those of its
+    words. Most words recur, so they are remembered. A new word of plain letters goes straight to
+    the tokenizer's model, which costs a quarter of the whole tokenizer. A tokenizer for which a
+    probe shows that this changes any id gets every text in one piece instead.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        probe = pa.array([_PROBE.encode()])
-        self._drops_white_space = self._by_words(probe) == self._as_wholes(probe)
+        self._model = self._tokenizer.model
+        self._memory = WordMemory(self._tokenize, _REMEMBERED_WORDS)
+        self._spellings = _letter_spellings(self._tokenizer)
+        letters = "".join(map(chr, self._spellings))
+        self._plain_word = re.compile(f"([{letters}]+)([{_STOPS}]?)" if letters else "(?!)")
+        self._stop_ids = {stop: self._encoding(stop).ids for stop in ("", *_STOPS)}
+
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([(_PROBE + " ".join(f"{token} a{token}a" for token in added)).encode()])
+        self._goes_by_words = self._by_words(probe) == self._as_wholes(probe)
 
     def encode(self, texts: pa.BinaryArray) -> list[bytes]:
         """The ids of each text, given in UTF-8."""
-        return self._by_words(texts) if self._drops_white_space else self._as_wholes(texts)
+        encode = self._by_words if self._goes_by_words else self._as_wholes
+        return [ids for block in in_blocks(texts, _BYTES_AT_ONCE) for ids in encode(block)]
+
+    def _encoding(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
     def _as_wholes(self, texts: pa.BinaryArray) -> list[bytes]:
         decoded = (text.as_py().decode(errors="replace") for text in texts)
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [np.array(self._encoding(text).ids, ID_TYPE).tobytes() for text in decoded]
 
     def _by_words(self, texts: pa.BinaryArray) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts.view(pa.string()))
-        coded = split.flatten().view(pa.binary()).dictionary_encode()
-        of_words = pa.array(self._word_ids(coded.dictionary.to_numpy(False).tolist()), pa.binary())
-        of_texts = pa.ListArray.from_arrays(split.offsets, of_words.take(coded.indices))
-        return pc.binary_join(of_texts, b"").to_pylist()
-
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        """Frequent words turn up early, so once the memory is full, newcomers are not kept."""
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._tokenize([words[place] for place in places])):
-                found[place] = ids
-                if len(self._known) < _MAX_KNOWN_WORDS and len(words[place]) <= _LONGEST_KNOWN_WORD:
-                    self._known[words[place]] = ids
-        return found
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        """Tokenize words as one text, which is twice as fast, and cut its ids at the spaces."""
+        ids, counts = self._memory.ids_of(split.flatten().view(pa.binary()))
+        bounds = np.append(0, counts.cumsum())[split.offsets.to_numpy()]
+        return [ids[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
+
+    def _tokenize(self, words: list[bytes]) -> list[list[int]]:
         decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        spaces = np.cumsum([-1, *(len(word) + 1 for word in decoded)])
-        starts = [start for start, _ in encoding.offsets]
-        bounds = np.searchsorted(starts, spaces) * ID_TYPE.itemsize
+        matches = list(map(self._plain_word.fullmatch, decoded))
+        others = iter(self._together([word for word, plain in zip(decoded, matches) if not plain]))
+        return [self._plain(*plain.groups()) if plain else next(others) for plain in matches]
+
+    def _plain(self, letters: str, stop: str) -> list[int]:
+        tokens = self._model.tokenize(letters.translate(self._spellings))
+        return [token.id for token in tokens] + self._stop_ids[stop]
+
+    def _together(self, words: list[str]) -> list[list[int]]:
+        """Tokenize words as one text, which is twice as fast, and cut its ids at the spaces."""
+        encoding = self._encoding(" ".join(words))
+        ids = encoding.ids
+        spaces = np.cumsum([-1, *(len(word) + 1 for word in words)])
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], spaces)
         return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is given for each letter that leaves a word in one piece."""
+    if tokenizer.pre_tokenizer is None:
+        return {}
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_PLAIN_LETTERS_END))):
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normalize(f"a{letter}a"))
+        if len(pieces) == 1 and (inner := re.fullmatch("a(.+)a", pieces[0][0])):
+            spellings[ord(letter)] = inner[1]
+    return spellings

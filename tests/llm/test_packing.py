@@ -20,6 +20,7 @@ from tagcrate.llm.packing import (
     pack_documents,
     schedule_steps,
 )
+from tagcrate.llm.word_memory import WordMemory
 from tests.helpers import bag, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 from tests.test_recovery import lose_all_shuffle_files
@@ -134,7 +135,7 @@ def test_the_devices_of_a_step_get_equal_tokens_and_about_equal_work():
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(monkeypatch, name):
-    monkeypatch.setattr(tokens, "_MAX_KNOWN_WORDS", 50)
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
     definition = Path(queries.tokenizer_file(name)).read_text("utf-8")
     encoder, tokenizer = tokens.TextEncoder(definition), Tokenizer.from_str(definition)
     parts = [
@@ -152,3 +153,42 @@ def test_remembering_words_changes_no_id(monkeypatch, name):
         assert encoder.encode(pa.array(texts, pa.binary())) == expected
 
     check()
+
+
+def test_words_of_any_letters_get_the_ids_of_the_whole_tokenizer(tokenizer_path):
+    definition = Path(tokenizer_path).read_text("utf-8")
+    encoder, tokenizer = tokens.TextEncoder(definition), Tokenizer.from_str(definition)
+    rng = random.Random(0)
+    letters = list(filter(str.isalpha, map(chr, range(0x600))))
+    texts = [
+        f"{letter} {letter}{rng.choice(letters)}. a{rng.choice(letters)}{letter}{stop} x{letter}y"
+        for letter in letters
+        for stop in ("", ",", "?!", "'s")
+    ]
+    expected = [as_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert encoder.encode(pa.array(texts, pa.binary())) == expected
+
+
+def test_an_added_token_of_letters_is_found_inside_words(tokenizer_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.add_tokens(["qzq"])
+    (found,) = tokens.TextEncoder(tokenizer.to_str()).encode(pa.array([b"one twoqzqthree."]))
+    assert found == as_bytes(tokenizer.encode("one twoqzqthree.", add_special_tokens=False).ids)
+
+
+@pytest.mark.parametrize("slots", [1, 10_007])
+def test_words_that_share_a_slot_or_overflow_an_entry_keep_their_own_ids(slots):
+    ids = {b"": [], b"a": [0], b"a\0": [1, 2], b"\0": [3], b"many": list(range(11))}
+    ids |= {b"x" * length: [length] for length in (23, 24, 25, 26)}
+    asked = []
+
+    def tokenize(words: list[bytes]) -> list[list[int]]:
+        asked[:] = words
+        return [ids[word] for word in words]
+
+    memory, words = WordMemory(tokenize, slots), [*ids, *ids]
+    for _ in range(2):
+        found, counts = memory.ids_of(pa.array(words))
+        assert found.tolist() == [token for word in words for token in ids[word]]
+        assert counts.tolist() == [len(ids[word]) for word in words]
+    assert slots == 1 or asked == [b"many", b"x" * 25, b"x" * 26]
