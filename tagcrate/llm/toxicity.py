@@ -28,7 +28,7 @@ from tagcrate.plans.staging import materialize, materialize_measured
 _SEGMENT_BYTES = 7
 _PADDED_WORD = b"   %s "
 _MAX_SEGMENTS = 8_192
-_MIN_LIFT = 8
+_MIN_LIFT = 16
 _MIN_LOG_LIKELIHOOD = 12
 
 # Each word of a window ends in a byte of its own, so that no match runs into the next word. The
