@@ -13,6 +13,9 @@ from tagcrate.plans.staging import materialize
 _LARGEST_SCORE = 256
 _STEPS = 16
 
+# A hash table of this many ids stays below 100 MB.
+_MAX_BROADCAST_IDS = 1_000_000
+
 
 def usable_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One `label`, 0 or 1, for each `doc_id` of `docs` whose labels of that kind all agree."""
@@ -38,6 +41,19 @@ def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
     return found.groupBy(*sample.columns).agg(F.min("text").alias("text"))
 
 
+def measure_labelled(docs: DataFrame, labels: DataFrame, measure: Column) -> DataFrame:
+    """A table of the `label` and the `measure` of every labelled row. No text is shuffled for it.
+
+    Few enough labels are broadcast, so that only their documents are measured. Beyond that, all
+    documents are measured where they lie, and only the measures go to meet the labels.
+    """
+    texts = docs.select("doc_id", "text")
+    if labels.count() <= _MAX_BROADCAST_IDS:
+        return materialize(texts.join(F.broadcast(labels), "doc_id").select("label", measure))
+    measured = texts.select("doc_id", measure)
+    return materialize(lookup(measured, labels, ["doc_id"], "inner").drop("doc_id"))
+
+
 def logistic(log_odds: Column) -> Column:
     """The probability with these log odds."""
     return 1 / (1 + F.exp(-log_odds))
@@ -52,9 +68,9 @@ class Cuts:
     ones_below: np.ndarray
 
     @classmethod
-    def of(cls, scored: DataFrame, score: str, labels: DataFrame) -> "Cuts | None":
-        """Count the non-null scores of all labelled documents; None unless both labels occur."""
-        labelled = lookup(scored.select("doc_id", score).dropna(), labels, ["doc_id"], "inner")
+    def of(cls, scored: DataFrame, score: str) -> "Cuts | None":
+        """Count the non-null scores by their row's `label`; None unless both labels occur."""
+        labelled = scored.select("label", score).dropna()
         clipped = F.greatest(F.least(score, F.lit(_LARGEST_SCORE)), F.lit(-_LARGEST_SCORE))
         histogram = labelled.groupBy(F.round(clipped * _STEPS) / _STEPS).agg(
             F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)

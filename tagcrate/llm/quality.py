@@ -13,14 +13,22 @@ from collections.abc import Callable
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagcrate.llm.labels import Cuts, logistic, sample_labels, usable_labels, with_texts
+from tagcrate.llm.labels import (
+    Cuts,
+    logistic,
+    measure_labelled,
+    sample_labels,
+    usable_labels,
+    with_texts,
+)
 from tagcrate.llm.texts import per_text, row_key
-from tagcrate.plans.staging import materialize
 from tagcrate.sources.tables import local_table
 
+KEEP_FROM = 0.3
+
 # The kinds of ASCII character. The bytes of other scripts count as lower-case letters, and
 # whatever is left, mostly symbols, is a kind of its own.
 _KINDS = (
@@ -41,34 +49,49 @@ _PAIRS_PER_DOCUMENT = 4
 
 
 def classify_quality(
-    docs: DataFrame, labels: DataFrame, rows_per_class: int = 4_000, keep_from: float = 0.3
+    docs: DataFrame, labels: DataFrame, rows_per_class: int = 4_000, keep_from: float = KEEP_FROM
 ) -> DataFrame:
-    """Score the documents (`doc_id`, `text`), given labels (`doc_id`, `label`) in which 1 is good.
+    """For each row its `doc_id`, `row_key`, the `score` of `fit_quality`, and `keep`.
+
+    A null, empty or blank text is not kept. Texts of any length are scored whole, and equal texts
+    score alike. Ids may be null or reused. An empty table gives an empty result.
+    """
+    score = fit_quality(docs, labels, rows_per_class, keep_from)
+    scored = docs.select("doc_id", row_key(), score.alias("score"))
+    return scored.withColumn("keep", F.col("score") >= keep_from)
+
+
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, rows_per_class: int = 4_000, keep_from: float = KEEP_FROM
+) -> Column:
+    """Learn from documents (`doc_id`, `text`) and labels (`doc_id`, `label`) in which 1 is good.
 
     The ranking is fitted on at most `rows_per_class` documents of each label. The threshold is the
-    quantile of all labelled documents' strengths at the share of bad ones. Returns for each input
-    row `doc_id`, `row_key`, a `score` from 0 to 1 that is `keep_from` at the threshold, and `keep`.
+    quantile of all labelled documents' strengths at the share of bad ones. Returns an expression
+    that scores the `text` of any table from 0 to 1, with `keep_from` at the threshold.
 
-    A null, empty or blank text scores 0. Texts of any length are scored whole, and equal texts
-    score alike. Null and contradictory labels are ignored; unless both labels occur, every text
-    with words scores 1. Ids may be null or reused. An empty table gives an empty result.
+    A null, empty or blank text scores 0. Null and contradictory labels are ignored; unless both
+    labels occur, every text with words scores 1.
     """
     labels = usable_labels(docs, labels)
     pairs = _pairs_from_labels(sample_labels(labels, rows_per_class))
-    ranked = rank_documents(docs, pairs, _PAIRS_PER_DOCUMENT * rows_per_class)
-    strength = F.col("strength")
-    if cuts := Cuts.of(ranked, "strength", labels):
+    strength = fit_strength(docs, pairs, _PAIRS_PER_DOCUMENT * rows_per_class)
+    if cuts := Cuts.of(measure_labelled(docs, labels, strength.alias("strength")), "strength"):
         score = logistic(
             strength - cuts.at_share_of_zeros() + math.log(keep_from / (1 - keep_from))
         )
     else:
         score = F.when(strength.isNotNull(), 1.0)
-    scored = ranked.select("doc_id", "row_key", F.coalesce(score, F.lit(0.0)).alias("score"))
-    return scored.withColumn("keep", F.col("score") >= keep_from)
+    return F.coalesce(score, F.lit(0.0))
 
 
 def rank_documents(docs: DataFrame, pairs: DataFrame, max_pairs: int = 16_000) -> DataFrame:
-    """The `doc_id`, `row_key` and `strength` of each document; null for a text without words.
+    """The `doc_id`, `row_key` and `strength` of each document, as `fit_strength` learns it."""
+    return docs.select("doc_id", row_key(), fit_strength(docs, pairs, max_pairs).alias("strength"))
+
+
+def fit_strength(docs: DataFrame, pairs: DataFrame, max_pairs: int) -> Column:
+    """An expression for the strength of a `text`; null for one without words.
 
     `pairs` has the ids of a preferred `winner` and its `loser`. At most `max_pairs` are used.
     """
@@ -85,9 +108,7 @@ def rank_documents(docs: DataFrame, pairs: DataFrame, max_pairs: int = 16_000) -
         describe = _describer()
         return lambda text: None if (own := describe(text)) is None else (own * weights).sum()
 
-    return materialize(
-        docs.select("doc_id", row_key(), per_text(scorer, "double").alias("strength"))
-    )
+    return per_text(scorer, "double")
 
 
 def fit_weights(differences: np.ndarray) -> np.ndarray:

@@ -14,15 +14,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagcrate.llm.labels import Cuts, logistic, sample_labels, usable_labels, with_texts
+from tagcrate.llm.labels import (
+    Cuts,
+    logistic,
+    measure_labelled,
+    sample_labels,
+    usable_labels,
+    with_texts,
+)
 from tagcrate.llm.shingles import shingle_set
 from tagcrate.llm.texts import byte_grams, in_blocks, per_text, plain_words, row_key, text_bytes
-from tagcrate.plans.joins import lookup
 from tagcrate.plans.staging import materialize, materialize_measured
 
+TOXIC_FROM = 0.5
+
 # A segment is as long as the shortest match that the compressor takes, so it matches whole or not
 # at all. The spaces around a word let a segment say that it is the word's start or end.
 _SEGMENT_BYTES = 7
@@ -47,16 +55,26 @@ _BYTES_PER_LOG_ODDS = 2
 
 
 def classify_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3_000) -> DataFrame:
-    """Score the documents (`doc_id`, `text`), given labels (`doc_id`, `label`) in which 1 is toxic.
+    """For each row its `doc_id`, `row_key`, the `score` of `fit_toxicity`, and `toxic`.
+
+    A null, empty or blank text is not toxic. Every window of a long text is scored, and equal texts
+    score alike. Ids may be null or reused. An empty table gives an empty result.
+    """
+    score = fit_toxicity(docs, labels, rows_per_class)
+    scored = docs.select("doc_id", row_key(), score.alias("score"))
+    return scored.withColumn("toxic", F.col("score") >= TOXIC_FROM)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3_000) -> Column:
+    """Learn from documents (`doc_id`, `text`) and labels (`doc_id`, `label`) in which 1 is toxic.
 
     Dictionaries are trained on at most `rows_per_class` documents of each label. A document's
     evidence is what it gains beyond a toll for each window, as a whole or in its worst passage.
-    Toll and threshold are calibrated on all labelled documents. Returns for each input row
-    `doc_id`, `row_key`, a `score` from 0 to 1, and `toxic`, which holds from 0.5.
+    Toll and threshold are calibrated on all labelled documents. Returns an expression that scores
+    the `text` of any table from 0 to 1, with `TOXIC_FROM` at the threshold.
 
-    A null or empty text, or one without words, scores 0. Every window of a long text is scored, and
-    equal texts score alike. Null and contradictory labels are ignored; unless both labels occur,
-    every score is 0. Ids may be null or reused. An empty table gives an empty result.
+    A null or empty text, or one without words, scores 0. Null and contradictory labels are ignored;
+    unless both labels occur, every score is 0.
     """
     labels = usable_labels(docs, labels)
     ordinary, toxic = train_dictionaries(with_texts(sample_labels(labels, rows_per_class), docs))
@@ -66,18 +84,13 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int =
         return lambda text: _summary(measure(text))
 
     summary = per_text(summarizer, "windows bigint, gain bigint, passage_gain bigint")
-    measured = docs.select("doc_id", row_key(), summary.alias("summary"))
-    gains = materialize(measured.select("doc_id", "row_key", "summary.*"))
-
-    toll = _toll(gains, labels)
-    whole = F.col("gain") - toll * F.col("windows")
-    passage = F.col("passage_gain") - toll * _PASSAGE_WINDOWS - _PASSAGE_HANDICAP
-    weighed = gains.withColumn("evidence", F.greatest(whole, passage))
-    score = F.lit(0.0)
-    if cuts := Cuts.of(weighed, "evidence", labels):
-        beyond = F.col("evidence") - cuts.with_fewest_errors()
-        score = F.coalesce(logistic(beyond / _BYTES_PER_LOG_ODDS), score)
-    return weighed.select("doc_id", "row_key", score.alias("score"), (score >= 0.5).alias("toxic"))
+    labelled = measure_labelled(docs, labels, summary.alias("summary"))
+    toll = _toll(labelled.select("label", "summary.*").dropna())
+    weighed = labelled.withColumn("evidence", _evidence(F.col("summary"), toll))
+    if cuts := Cuts.of(weighed, "evidence"):
+        beyond = _evidence(summary, toll) - cuts.with_fewest_errors()
+        return F.coalesce(logistic(beyond / _BYTES_PER_LOG_ODDS), F.lit(0.0))
+    return F.lit(0.0)
 
 
 def train_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
@@ -168,14 +181,17 @@ def _summary(gains: list[int]) -> tuple[int, int, int] | None:
     return len(gains), sum(gains), np.convolve(gains, np.ones(_PASSAGE_WINDOWS, int)).max()
 
 
-def _toll(gains: DataFrame, labels: DataFrame) -> float:
+def _evidence(summary: Column, toll: float) -> Column:
+    whole = summary["gain"] - toll * summary["windows"]
+    passage = summary["passage_gain"] - toll * _PASSAGE_WINDOWS - _PASSAGE_HANDICAP
+    return F.greatest(whole, passage)
+
+
+def _toll(labelled: DataFrame) -> float:
     """The gain per window that speaks for neither class.
 
     If typical words strike at random, that is the logarithmic mean of the two classes' gains.
     """
-    labelled = lookup(
-        gains.select("doc_id", "gain", "windows").dropna(), labels, ["doc_id"], "inner"
-    )
     rate = F.greatest(F.sum("gain"), F.lit(1)) / F.sum("windows")
     rates = dict(labelled.groupBy("label").agg(rate).collect())
     if len(rates) < 2 or rates[1] <= rates[0]:

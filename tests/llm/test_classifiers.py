@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tagcrate.llm import queries
 from tagcrate.llm.labels import Cuts, sample_labels, usable_labels
-from tagcrate.llm.quality import classify_quality, fit_weights, rank_documents
-from tagcrate.llm.toxicity import classify_toxicity, gain_meter, train_dictionaries
+from tagcrate.llm.quality import classify_quality, fit_quality, fit_weights, rank_documents
+from tagcrate.llm.toxicity import classify_toxicity, fit_toxicity, gain_meter, train_dictionaries
 from tests.helpers import bag, rows_of, table
 from tests.llm.corpus import LABELS, LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
 
@@ -89,6 +89,27 @@ def test_without_both_labels_nothing_is_rejected_and_no_rows_give_none(classify,
     assert classify(documents([]), table([], LABELS)).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("fit", "make_one", "label"), [(fit_quality, junk, 0), (fit_toxicity, insulting, 1)]
+)
+def test_a_fitted_score_filters_other_texts_in_one_pass_however_many_labels_there_are(
+    monkeypatch, capsys, fit, make_one, label
+):
+    rows, labels = training_set(make_one, label)
+    score = fit(documents(rows), table(labels, LABELS))
+    by_label = {label: make_one(7), 1 - label: prose(8, 60)}
+    others = table([(text,) for text in by_label.values()], "text string")
+    assert rows_of(others.where(score >= 0.5)) == [(by_label[1],)]
+
+    others.where(score >= 0.5).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+    monkeypatch.setattr("tagcrate.llm.labels._MAX_BROADCAST_IDS", 0)
+    without_broadcast = fit(documents(rows), table(labels, LABELS))
+    assert bag(others.select(without_broadcast)) == bag(others.select(score))
+
+
 def test_preferences_rank_unseen_documents():
     def spoilt(seed: int, words: int) -> tuple[int, str]:
         return seed, prose(seed, 200).replace(" ", "### ", words)
@@ -137,9 +158,5 @@ def test_only_sound_labels_are_used_and_their_sample_is_bounded():
 
 def test_thresholds_lie_midway_between_labelled_scores():
     scores, labels = [0.0, 1.0, 2.0, 4.0, 6.0, 1e9], [0, 1, 0, 0, 1, 1]
-    cuts = Cuts.of(
-        table(enumerate(scores), "doc_id bigint, raw double"),
-        "raw",
-        table(enumerate(labels), LABELS),
-    )
+    cuts = Cuts.of(table(zip(scores, labels), "raw double, label int"), "raw")
     assert (cuts.at_share_of_zeros(), cuts.with_fewest_errors()) == (3, 5)
