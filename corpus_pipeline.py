@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagcrate.llm.chunk_dedup import find_exact_copies
 from tagcrate.llm.jaccard_join import find_near_copies
 from tagcrate.llm.packing import pack_documents
-from tagcrate.llm.quality import classify_quality
+from tagcrate.llm.quality import KEEP_FROM, fit_quality
 from tagcrate.llm.queries import (
     END_OF_DOCUMENT,
     PACKING_TOKENIZER,
@@ -21,7 +21,7 @@ from tagcrate.llm.queries import (
     training_labels,
 )
 from tagcrate.llm.shuffles import without_rows
-from tagcrate.llm.toxicity import classify_toxicity
+from tagcrate.llm.toxicity import TOXIC_FROM, fit_toxicity
 from tagcrate.plans.staging import materialize
 
 
@@ -30,8 +30,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and blank texts go, and repeated rows share one fate. Without labels all other rows stay.
     """
-    scored = classify_quality(docs, training_labels(spark, sf_dir, "quality"))
-    return without_rows(docs, scored.where(~F.col("keep")))
+    return docs.where(fit_quality(docs, training_labels(spark, sf_dir, "quality")) >= KEEP_FROM)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +38,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and blank texts stay, and repeated rows share one fate. Without labels all rows stay.
     """
-    scored = classify_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
-    return without_rows(docs, scored.where("toxic"))
+    return docs.where(fit_toxicity(docs, training_labels(spark, sf_dir, "toxic")) < TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
