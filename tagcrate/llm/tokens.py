@@ -14,8 +14,8 @@ from tagcrate.llm.word_memory import ID_TYPE, WordMemory
 # The work arrays for this much text stay in the processor's cache.
 _BYTES_AT_ONCE = 2**17
 
-# That is 128 MB for each Python worker.
-_REMEMBERED_WORDS = 2**21
+# That is 64 MB for each Python worker.
+_REMEMBERED_WORDS = 2**20
 
 # Latin, Greek and Cyrillic lie below this code point. None of their letters joins its neighbour.
 _PLAIN_LETTERS_END = 0x530
@@ -39,7 +39,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._memory = WordMemory(self._tokenize, _REMEMBERED_WORDS)
+        self._memory = WordMemory(_REMEMBERED_WORDS)
         self._spellings = _letter_spellings(self._tokenizer)
         letters = "".join(map(chr, self._spellings))
         self._plain_word = re.compile(f"([{letters}]+)([{_STOPS}]?)" if letters else "(?!)")
@@ -63,7 +63,7 @@ class TextEncoder:
 
     def _by_words(self, texts: pa.BinaryArray) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts.view(pa.string()))
-        ids, counts = self._memory.ids_of(split.flatten().view(pa.binary()))
+        ids, counts = self._memory.ids_of(split.flatten().view(pa.binary()), self._tokenize)
         bounds = np.append(0, counts.cumsum())[split.offsets.to_numpy()]
         return [ids[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
 

@@ -9,6 +9,8 @@ from tagcrate.llm.texts import scramble
 
 ID_TYPE = np.dtype("<u4")
 
+Tokenize = Callable[[list[bytes]], list[list[int]]]
+
 # An entry fills one cache line: a word, and its ids counted from one, both padded with zeros.
 _WORD_BYTES = 24
 _WORD_IDS = 10
@@ -24,11 +26,10 @@ class WordMemory:
     their bytes, so a clash costs time but never changes an id. A slot takes 64 bytes.
     """
 
-    def __init__(self, tokenize: Callable[[list[bytes]], list[list[int]]], slots: int) -> None:
-        self._tokenize = tokenize
+    def __init__(self, slots: int) -> None:
         self._entries = np.zeros(slots, _RAW_ENTRY)
 
-    def ids_of(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    def ids_of(self, words: pa.BinaryArray, tokenize: Tokenize) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words, which hold no spaces, and how many belong to each."""
         keys, fits = _keys(words)
         entries = self._entries.take(self._slots(keys)).view(_ENTRY)
@@ -39,7 +40,7 @@ class WordMemory:
         held[is_new] = 0
         is_id = held != 0
         counts = (is_id.view(np.uint8) @ np.ones(_WORD_IDS, np.uint8)).astype(np.int64)
-        learnt = self._learn(words.filter(is_new))
+        learnt = self._learn(words.filter(is_new), tokenize)
         counts[is_new] = learnt.value_lengths().to_numpy()
 
         of_new_word = is_new.repeat(counts)
@@ -48,11 +49,11 @@ class WordMemory:
         ids[~of_new_word] = held.compress(is_id.ravel()) - 1
         return ids, counts
 
-    def _learn(self, words: pa.BinaryArray) -> pa.ListArray:
+    def _learn(self, words: pa.BinaryArray, tokenize: Tokenize) -> pa.ListArray:
         """The ids of each word. Those that fit an entry are kept."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._tokenize(distinct), pa.list_(pa.uint32()))
+        ids = pa.array(tokenize(distinct), pa.list_(pa.uint32()))
         keys, fits = _keys(coded.dictionary)
         counts = ids.value_lengths().to_numpy()
         fits &= counts <= _WORD_IDS

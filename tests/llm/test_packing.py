@@ -1,6 +1,7 @@
 """Packing: every token lies in exactly one piece, windows are full and steps are balanced."""
 
 import random
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -186,9 +187,16 @@ def test_words_that_share_a_slot_or_overflow_an_entry_keep_their_own_ids(slots):
         asked[:] = words
         return [ids[word] for word in words]
 
-    memory, words = WordMemory(tokenize, slots), [*ids, *ids]
+    memory, words = WordMemory(slots), [*ids, *ids]
     for _ in range(2):
-        found, counts = memory.ids_of(pa.array(words))
+        found, counts = memory.ids_of(pa.array(words), tokenize)
         assert found.tolist() == [token for word in words for token in ids[word]]
         assert counts.tolist() == [len(ids[word]) for word in words]
     assert slots == 1 or asked == [b"many", b"x" * 25, b"x" * 26]
+
+
+def test_an_encoder_frees_its_words_as_soon_as_it_is_dropped(tokenizer_path):
+    encoder = tokens.TextEncoder(Path(tokenizer_path).read_text("utf-8"))
+    left = weakref.ref(encoder)
+    del encoder
+    assert left() is None
