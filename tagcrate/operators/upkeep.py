@@ -6,7 +6,7 @@ changes again has no further effect.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcrate.operators.changes import apply_changes, latest_changes
@@ -26,6 +26,8 @@ from tagcrate.sources.stored import (
     list_commits,
 )
 
+_MAX_INT = 2**31 - 1
+
 
 class StoredCollection:
     """The flat table with the changes merged in so far.
@@ -97,18 +99,19 @@ class StoredExport:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        # Who has ever had a file. That spares reading the documents to find who loses it.
-        self._owners = StoredTable(
-            spark, f"{folder}/owners", "filename string, artist string", key="filename"
-        )
+        # Where each file has ever been, in hashes. That spares reading the documents to find who
+        # loses it. Equal hashes only cause an entry to be rebuilt as it was; filenames decide.
+        schema = "file bigint, owner int, entry int"
+        self._places = StoredTable(spark, f"{folder}/places", schema, key="file", rebalance=False)
         self._affected = StoredTable(spark, f"{folder}/affected", "artist string")
 
     def create(self, flat: DataFrame) -> None:
         """Write the first export, unless there is one. It gets a bucket per shuffle partition."""
-        self._owners.create(flat.select("filename", "artist").distinct())
         if not list_commits(self._spark, self._folder):
             buckets = shuffle_partitions(self._spark)
-            self._write(documents.render_fragments(for_export(flat)), range(buckets), buckets)
+            songs = for_export(flat)
+            self._write(documents.render_fragments(songs), range(buckets), buckets)
+            self._places.create(_places_of(songs, buckets))
 
     def folders(self) -> list[str]:
         """The current folder of every bucket, in order."""
@@ -130,32 +133,48 @@ class StoredExport:
     def refresh(self, changes: DataFrame) -> None:
         """Rebuild the documents of the artists who lose or gain a song.
 
-        The other lines of their buckets are carried over byte for byte. The export does not know
-        when its songs were seen, so `changes` must hold each changed file's latest change.
+        Their other album entries, and the other lines of their buckets, are carried over byte for
+        byte. The export does not know when its songs were seen, so `changes` must hold each
+        changed file's latest change.
         """
+        folders = self.folders()
+        buckets = len(folders)
+        # Does nothing unless the places are missing, as after a stop within `create`.
+        self._places.create(_places_of(flatten(self.read()), buckets))
+
         deciding = materialize(latest_changes(changes))
-        gained = deciding.where(~F.col("removed")).select("filename", "artist")
-        owned = self._owners.read_matching(deciding).unionByName(gained)
-        affected = materialize(owned.select("artist").distinct())
+        gained = for_export(deciding.where(~F.col("removed")))
+        new_places = _places_of(gained, buckets)
+        places = self._places.read_matching(deciding.select(_file_hash())).unionByName(new_places)
+        stale_places = materialize(places.drop("file").distinct())
+        in_use = stale_places.select(F.col("owner") % buckets).distinct()
+        if not (touched := [bucket for (bucket,) in in_use.collect()]):
+            return
+
+        lines = documents.read_export_lines(self._spark, *(folders[n] for n in touched))
+        stale, kept = self._taken_apart(lines, stale_places, buckets)
         # Both only grow, so it does no harm if a stop leaves them ahead of the documents.
-        self._affected.commit(affected)
-        self._owners.commit(gained)
-
-        folders = self.folders()
-        in_use = affected.select(bucket_of("artist", len(folders))).distinct()
-        if touched := [bucket for (bucket,) in in_use.collect()]:
-            lines = documents.read_export_lines(self._spark, *(folders[n] for n in touched))
-            self._write(self._refreshed(lines, affected, deciding), touched, len(folders))
+        self._affected.commit(_losing_or_gaining(stale, deciding))
+        self._places.commit(new_places)
+        rebuilt = documents.render_fragments(for_export(apply_changes(stale, deciding)))
+        self._write(rebuilt.unionByName(kept), touched, buckets)
 
     @staticmethod
-    def _refreshed(lines: DataFrame, affected: DataFrame, deciding: DataFrame) -> DataFrame:
-        """The fragments of the affected artists' new documents, and the other lines as they are."""
-        flagged = affected.withColumn("is_stale", F.lit(True))
-        marked = materialize(lookup(lines, flagged, ["artist"], null_safe=True))
-        stale = materialize(flatten(documents.parse_export_lines(marked.where("is_stale"))))
-        rebuilt = documents.render_fragments(for_export(apply_changes(stale, deciding)))
-        kept = marked.where("is_stale IS NULL").selectExpr("artist", "line_text AS text")
-        return rebuilt.unionByName(kept, allowMissingColumns=True)
+    def _taken_apart(
+        lines: DataFrame, places: DataFrame, buckets: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The songs of the entries at `places`, and the other entries and lines as fragments."""
+        owners = materialize(places.select("owner").distinct())
+        lines = lines.select("*", _owner_hash(buckets))
+        entries = documents.split_export_lines(lookup(lines, owners, ["owner"], "left_semi"))
+        entries = entries.select("*", _owner_hash(buckets), _entry_hash())
+        stale = lookup(entries, places, places.columns, "left_semi")
+        other_entries = lookup(entries, places, places.columns, "left_anti").drop(*places.columns)
+        other_lines = lookup(lines, owners, ["owner"], "left_anti")
+        kept = other_entries.unionByName(
+            other_lines.selectExpr("artist", "line_text AS text"), allowMissingColumns=True
+        )
+        return materialize(flatten(documents.parse_export_entries(stale))), kept
 
     def _write(self, fragments: DataFrame, touched: Iterable[int], buckets: int) -> None:
         """Commit a new folder for each touched bucket, also for one that has become empty."""
@@ -168,3 +187,30 @@ class StoredExport:
             file_system, location = hadoop_path(self._spark, f"{path}/bucket={bucket}")
             file_system.mkdirs(location)
         finish_commit(writer.partitionBy("bucket").mode("append"), path)
+
+
+def _losing_or_gaining(songs: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The artists who gain a song by the deciding changes, or else lose one of the `songs`."""
+    gaining = materialize(deciding.where(~F.col("removed")).select("artist").distinct())
+    others = lookup(songs, gaining, ["artist"], "left_anti", null_safe=True)
+    others = materialize(others.select("artist", "filename"))
+    lost = salted_lookup(others, deciding.select("filename"), ["filename"], "inner")
+    return gaining.unionByName(lost.select("artist").distinct())
+
+
+def _places_of(songs: DataFrame, buckets: int) -> DataFrame:
+    """Where an export with so many buckets has each of the songs."""
+    return songs.select(_file_hash(), _owner_hash(buckets), _entry_hash())
+
+
+def _file_hash() -> Column:
+    return F.xxhash64("filename").alias("file")
+
+
+def _owner_hash(buckets: int) -> Column:
+    """A hash of the artist whose remainder by `buckets` is the artist's bucket."""
+    return bucket_of("artist", _MAX_INT // buckets * buckets).alias("owner")
+
+
+def _entry_hash() -> Column:
+    return F.hash("album", F.col("year").cast("int")).alias("entry")

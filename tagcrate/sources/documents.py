@@ -25,8 +25,12 @@ _ROWS_PER_TASK = 2**33
 
 _WRITE_OPTIONS = {"ignoreNullFields": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAIL_FAST = {"mode": "FAILFAST"}
 _END_MARK = "tagcrate: end of line"
 
+# Quotes within a text are escaped and songs have other keys, so this matches nowhere else.
+_BETWEEN_ENTRIES = r',(?=\{"(?:album|year|songs)":)'
+
 # The text of a list in which some object has a field of a song.
 _SONG_LIST = rf'(?s)\A\[.*?"({"|".join(SONG_FIELDS)})"\s*:'
 
@@ -51,10 +55,12 @@ def render_fragments(songs: DataFrame, songs_key: str = "songs") -> DataFrame:
     playing_order = Window.partitionBy(*ENTRY_KEY).orderBy(*SONG_FIELDS)
     placed = songs.select(
         *ENTRY_KEY,
-        F.to_json(F.struct(*SONG_FIELDS), _WRITE_OPTIONS).alias("song"),
+        *SONG_FIELDS,
         (F.row_number().over(playing_order) - 1).alias("place"),
         F.lead(F.lit(False), default=True).over(playing_order).alias("is_last"),
     )
+    # Rendered after the window, or its shuffle would carry each song as fields and as text.
+    placed = placed.withColumn("song", F.to_json(F.struct(*SONG_FIELDS), _WRITE_OPTIONS))
     fragment = F.floor(F.col("place") / _FRAGMENT_SONGS).alias("fragment")
     listed = F.array_join(F.sort_array(F.collect_list(F.struct("place", "song")))["song"], ",")
     fragments = placed.groupBy(*ENTRY_KEY, fragment).agg(
@@ -122,16 +128,30 @@ def read_export(spark: SparkSession, *paths: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The unparsed `line_text` of such an export, with each line's `artist`."""
-    # The artist is written before the albums, so the bulk of the line need not be parsed.
-    head = F.concat(F.substring_index("line_text", '"albums":[', 1), F.lit('"albums":[]}'))
-    artist = F.json_tuple(head, "artist").alias("artist")
+    artist = F.json_tuple(_without_list("line_text", "albums"), "artist").alias("artist")
     return read_lines(spark, *paths).select("line_text", artist)
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """The documents on some lines of `read_export_lines`."""
-    document = F.from_json("line_text", DOCUMENT_SCHEMA, {"mode": "FAILFAST"})
-    return lines.select(F.inline(F.array(document)))
+def split_export_lines(lines: DataFrame) -> DataFrame:
+    """The album entries on some lines of `read_export_lines`, each as one unparsed fragment."""
+    opening = '"albums":['
+    start = F.instr("line_text", opening) + len(opening)
+    listed = F.substring("line_text", start, F.length("line_text") - len("]}") - start + 1)
+    entries = lines.select("artist", F.explode(F.split(listed, _BETWEEN_ENTRIES)).alias("text"))
+    key = F.from_json(_without_list("text", "songs"), "album string, year int", _FAIL_FAST)
+    return entries.select("artist", F.inline(F.array(key)), F.lit(0).alias("fragment"), "text")
+
+
+def parse_export_entries(entries: DataFrame) -> DataFrame:
+    """Some entries of `split_export_lines`, each as a document of its own."""
+    songs = F.from_json("text", f"songs {songs_type()}", _FAIL_FAST)["songs"]
+    albums = F.array(F.struct("album", "year", songs.alias("songs")))
+    return entries.select(F.inline(F.array(F.struct("artist", albums.alias("albums")))))
+
+
+def _without_list(text: str, list_key: str) -> Column:
+    """A written object with its list emptied. The list comes last and is the bulk of the text."""
+    return F.concat(F.substring_index(text, f'"{list_key}":[', 1), F.lit(f'"{list_key}":[]}}'))
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:

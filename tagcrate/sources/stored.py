@@ -95,7 +95,8 @@ class StoredTable:
     """A Parquet table made of numbered commits, every `compact_every`-th of them a snapshot.
 
     With a `key` column, a commit keeps each hash bucket of it together and in order, so that
-    Parquet can skip what `read_matching` does not ask for.
+    Parquet can skip what `read_matching` does not ask for. Without `rebalance`, that holds within
+    each file, which spares a shuffle of rows that come in partitions of a fair size.
     """
 
     def __init__(
@@ -106,6 +107,7 @@ class StoredTable:
         merge: Merge = appended,
         compact_every: int = 32,
         key: str | None = None,
+        rebalance: bool = True,
     ):
         self._spark = spark
         self._folder = folder
@@ -113,6 +115,7 @@ class StoredTable:
         self._merge = merge
         self._compact_every = compact_every
         self._key = key
+        self._rebalance = rebalance
         self._written: list[Commit] = []
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -173,9 +176,11 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
         if self._key:
-            # Unlike a repartition, a rebalance lets Spark share a hot bucket out among tasks.
-            bucketed = rows.select("*", bucket_of(self._key)).hint("rebalance", "bucket")
-            rows = bucketed.sortWithinPartitions("bucket", self._key)
+            rows = rows.select("*", bucket_of(self._key))
+            if self._rebalance:
+                # Unlike a repartition, a rebalance lets Spark share a hot bucket out among tasks.
+                rows = rows.hint("rebalance", "bucket")
+            rows = rows.sortWithinPartitions("bucket", self._key)
         writer = rows.write.format("parquet")
         self._written.append(write_commit(writer, self._folder, version, is_snapshot))
 

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import timedelta
@@ -42,6 +43,21 @@ def flat(*songs: dict) -> DataFrame:
     return table(songs, FLAT_SCHEMA)
 
 
+def many_songs(count: int) -> DataFrame:
+    """Made-up songs with titles of four words, twenty to an album and ten albums to an artist."""
+    words = ", ".join(f"hex(hash(pmod(hash(id, {n}), 500)))" for n in range(4))
+    return SparkSession.active().range(count, numPartitions=2).selectExpr(
+        "md5(string(id div 20)) AS album",
+        "concat('Artist ', id div 200) AS artist",
+        "concat('Genre ', id div 200 % 3) AS genre",
+        f"concat_ws(' ', {words}) AS title",
+        "int(id % 20 + 1) AS track",
+        "2000 AS year",
+        "200000 + id AS length",
+        "concat('/disk/', sha2(string(id), 256), '.mp3') AS filename",
+    )
+
+
 def change(change_id: int, second: float, **columns) -> dict:
     """A logged change, seen and logged `second` seconds after `START`."""
     at = START + timedelta(seconds=second)
@@ -122,6 +138,22 @@ def count_scans(path: str, action: Callable[[], object]) -> int:
     return sum(node.name().startswith("Scan") and path in node.desc() for node in nodes)
 
 
+def moved_bytes(action: Callable[[], object]) -> int:
+    """How many bytes the stages that `action` runs shuffle, spill and write."""
+    context = SparkSession.active().sparkContext
+    tag = uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stages = map(scala.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+
+
 def data_files(folder: Path | str) -> list[Path]:
     """The data files below a folder, in name order."""
     return sorted(Path(str(folder).removeprefix("file:")).rglob("part-*"))

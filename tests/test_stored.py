@@ -5,8 +5,10 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tagcrate.jobs import changes as jobs
+from tagcrate.operators import upkeep
 from tagcrate.operators.changes import apply_changes, latest_changes
 from tagcrate.operators.upkeep import StoredCollection, StoredExport
 from tagcrate.plans.groups import latest
@@ -19,6 +21,8 @@ from tests.helpers import (
     changes,
     data_files,
     flat,
+    many_songs,
+    moved_bytes,
     rows_of,
     scanned_rows,
     song,
@@ -174,3 +178,52 @@ def test_a_refresh_adds_and_drops_documents_and_copies_the_others(spark, tmp_pat
     assert sorted(rows_of(export.affected_artists())) == [("Arrives",), ("Leaves",)]
     assert sorted(after) == ["Arrives", "Stays"]
     assert after["Stays"] == before["Stays"]
+
+
+def test_an_export_and_its_refresh_move_little_more_than_their_documents(spark, tmp_path):
+    songs = many_songs(20_000)
+    log = changes(*(change(n, 0, artist=f"Artist {n}", filename=str(n)) for n in range(100)))
+    export = StoredExport(spark, str(tmp_path))
+    created = moved_bytes(lambda: export.create(songs))
+    refreshed = moved_bytes(lambda: export.refresh(log))
+    size = sum(map(len, lines_of(export)))
+    # The documents themselves, and two compressed shuffles of their songs.
+    assert size < created < 2.5 * size
+    assert size < refreshed < 2 * size
+
+
+def test_entries_are_told_apart_whatever_their_texts(spark, tmp_path):
+    # Tags made up to look like the JSON around them.
+    names = [None, "", "]},{", ']},{"album":', ',{"year":', '"songs":[', '"albums":[', "\\", "🎵"]
+    keys = [(artist, album, year) for artist in names for album in names for year in (None, 2000)]
+    rows = [
+        song(artist=artist, album=album, year=year, title=album, filename=str(n))
+        for n, (artist, album, year) in enumerate(keys * 2)
+    ]
+    log = changes(*(change(n, 0, **row | {"track": 2}) for n, row in enumerate(rows[::5])))
+    refreshed, fresh = (StoredExport(spark, f"{tmp_path}/{name}") for name in ("old", "new"))
+    refreshed.create(flat(*rows))
+    refreshed.refresh(log)
+    fresh.create(apply_changes(flat(*rows), latest_changes(log)))
+    assert lines_of(refreshed) == lines_of(fresh)
+
+
+def test_files_with_equal_hashes_are_not_confused(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(upkeep, "_file_hash", lambda: F.lit(0).cast("bigint").alias("file"))
+    export = StoredExport(spark, str(tmp_path))
+    export.create(flat(song(artist="Stays", filename="a"), song(artist="Leaves", filename="b")))
+    (stays,) = (line for line in lines_of(export) if "Stays" in line)
+    export.refresh(changes(change(1, 0, filename="b", removed=True)))
+    assert rows_of(export.affected_artists()) == [("Leaves",)]
+    assert lines_of(export) == [stays]
+
+
+def test_an_export_that_was_stopped_before_its_index_can_be_refreshed(spark, monkeypatch, tmp_path):
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "create", lambda *_: None)
+        StoredExport(spark, str(tmp_path)).create(flat(song(artist="First")))
+    export = StoredExport(spark, str(tmp_path))
+    for n, artist in enumerate(["Second", "Third"]):
+        export.refresh(changes(change(n, n, artist=artist)))
+        assert rows_of(export.read().select("artist")) == [(artist,)]
+    assert sorted(rows_of(export.affected_artists())) == [("First",), ("Second",), ("Third",)]
