@@ -31,37 +31,68 @@ _LOG_LENGTH_STEP = 0.125
 _YEAR_STEP = 8
 _FEATURE_KEY = ("kind", "feature")
 
+# The titles of an album with more songs than this are never gathered in one row.
+_GATHERED_SONGS = 10_000
 
-def album_features(flat: DataFrame) -> DataFrame:
-    """The distinct (`kind`, `feature`) pairs of every album. None of them looks at a genre."""
 
-    def feature(kind: str, value: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("feature"))
+def album_features(flat: DataFrame, albums: DataFrame) -> DataFrame:
+    """The `albums` with their distinct `words` and other `traits`. None of these looks at a genre.
 
+    An album has one row, so that its key is not stored and shuffled again for every word. Only a
+    very large album has a further row for each of its words.
+    """
     songs = flat.where(is_on_album())
-    text = F.lower(F.concat_ws(" ", "title", "album"))
-    word = F.explode(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
-    words = songs.select(*ALBUM_KEY, F.lit("word").alias("kind"), word.alias("feature")).distinct()
-
-    albums = songs.groupBy(*ALBUM_KEY).agg(
+    sizes = songs.groupBy(*ALBUM_KEY).agg((F.count("*") > _GATHERED_SONGS).alias("is_large"))
+    large = materialize(sizes.where("is_large"))
+
+    is_small = F.isnull("is_large")
+    by_album = salted_lookup(songs, large, ALBUM_KEY).groupBy(*ALBUM_KEY)
+    gathered = by_album.agg(
+        F.bool_and(is_small).alias("is_small"),
+        F.collect_set(F.when(is_small, F.col("title"))).alias("titles"),
         F.avg(F.when(F.col("length").between(*_PLAUSIBLE_MS), F.log("length"))).alias("log_length"),
         F.avg(valid_year()).alias("year"),
     )
+    words = F.when(F.col("is_small"), F.array_distinct(_words("titles"))).otherwise(F.array())
     traits = F.array(
-        feature("artist", F.col("artist")),
-        feature("length", F.floor(F.col("log_length") / _LOG_LENGTH_STEP)),
-        feature("era", F.floor(F.col("year") / _YEAR_STEP)),
+        _feature("artist", F.col("artist")),
+        _feature("length", F.floor(F.col("log_length") / _LOG_LENGTH_STEP)),
+        _feature("era", F.floor(F.col("year") / _YEAR_STEP)),
+    )
+    whole = gathered.select(*ALBUM_KEY, words.alias("words"), traits.alias("traits"))
+
+    large_albums = materialize(albums.join(large, list(ALBUM_KEY), "left_semi"))
+    by_word = (
+        salted_lookup(songs.select(*ALBUM_KEY, "title"), large_albums, ALBUM_KEY, "inner")
+        .select(*albums.columns, F.explode(_words("title")).alias("word"))
+        .distinct()
+        .select(*albums.columns, F.array("word").alias("words"), F.array().alias("traits"))
     )
-    return words.union(albums.select(*ALBUM_KEY, F.inline(traits)).dropna(subset="feature"))
+    return whole.join(albums, list(ALBUM_KEY)).unionByName(by_word)
+
+
+def _words(titles: str) -> Column:
+    """The words of the album's name and of a title, or a list of titles."""
+    text = F.lower(F.concat_ws(" ", titles, "album"))
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _feature(kind: str, value: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("feature"))
+
+
+def _one_by_one(features: DataFrame, *keep: str) -> DataFrame:
+    """A row for each (`kind`, `feature`) pair in `album_features`, with the `keep` columns."""
+    pairs = F.concat(F.transform("words", lambda word: _feature("word", word)), "traits")
+    return features.select(*keep, F.inline(pairs)).dropna(subset="feature")
 
 
 def train(albums: DataFrame, features: DataFrame) -> DataFrame:
-    """The model for albums labelled with a `genre`: each telling feature's `weight` for a genre."""
+    """The model for labelled albums and their features: each telling one's `weight` for a genre."""
     total = albums.agg(F.count("*")).scalar()
     genres = albums.groupBy("genre").count()
     priors = genres.select("genre", (F.col("count") / total).alias("prior"))
-    labelled = salted_lookup(features, albums.select(*ALBUM_KEY, "genre"), ALBUM_KEY, "inner")
-    counts = materialize(labelled.groupBy(*_FEATURE_KEY, "genre").count())
+    counts = materialize(_one_by_one(features, "genre").groupBy(*_FEATURE_KEY, "genre").count())
     seen = counts.groupBy(*_FEATURE_KEY).agg(F.sum("count").alias("seen"))
     counts = lookup(counts, seen, _FEATURE_KEY).where(F.col("count") >= F.col("seen") * _MIN_SHARE)
 
@@ -78,11 +109,19 @@ def _beyond_chance() -> Column:
     return F.col("count") - 1 > expected + _WORD_DEVIATIONS * F.sqrt(expected)
 
 
-def predict(model: DataFrame, albums: DataFrame, features: DataFrame) -> DataFrame:
-    """The `predicted_genre` of each of the albums that has a feature the model knows."""
-    theirs = salted_lookup(features, albums.select(*ALBUM_KEY), ALBUM_KEY, "left_semi")
+def predict(model: DataFrame, features: DataFrame) -> DataFrame:
+    """The `predicted_genre` of each album in `features` that has a feature the model knows."""
+
+    def weights(part: Column) -> DataFrame:
+        theirs = _one_by_one(features, *ALBUM_KEY).where(part)
+        return salted_lookup(theirs, materialize(model.where(part)), _FEATURE_KEY, "inner")
+
+    # Artists are most of the model, but words are most of the features. Joined apart, the words
+    # need no shuffle while their share of the model can be broadcast.
+    is_artist = F.col("kind") == "artist"
     scores = (
-        salted_lookup(theirs, model, _FEATURE_KEY, "inner", keys_like=features)
+        weights(is_artist)
+        .unionByName(weights(~is_artist))
         .groupBy(*ALBUM_KEY, "genre")
         # Rounded, so that the order of summing cannot decide between equal scores.
         .agg(F.round(F.log(F.max("prior")) + F.sum("weight"), 9).alias("score"))
@@ -92,13 +131,13 @@ def predict(model: DataFrame, albums: DataFrame, features: DataFrame) -> DataFra
 
 def suggest_genres(flat: DataFrame, model_path: str) -> DataFrame:
     """Train and save a model, and apply it to the held-out albums and those without a genre."""
-    albums = materialize(labelled_albums(flat))
-    features = materialize(album_features(flat))
-    training = albums.where(is_for_training("genre"))
-    asked = albums.where(~is_for_training("genre"))
-    model = write_table(train(training, features), model_path)
+    albums = materialize(labelled_albums(flat).select(*ALBUM_KEY, "genre"))
+    features = materialize(album_features(flat, albums))
+    is_training = is_for_training("genre")
+    training, asked = albums.where(is_training), albums.where(~is_training)
+    model = write_table(train(training, features.where(is_training)), model_path)
 
-    predicted = predict(model, asked, features)
+    predicted = predict(model, features.where(~is_training))
     commonest = training.groupBy("genre").count().agg(top_by("genre", "count")).scalar()
     return asked.join(predicted, list(ALBUM_KEY), "left").select(
         *ALBUM_KEY,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagcrate.jobs import learning as jobs
 from tagcrate.learning import clusters, genres, suspects, years
 from tagcrate.sources.tables import read_table
-from tests.helpers import bag, flat, rows_of, run_sql, song, written_lines
+from tests.helpers import bag, flat, many_songs, moved_bytes, rows_of, run_sql, song, written_lines
 
 
 def album_labels(data_dir: str, label: str) -> pd.DataFrame:
@@ -83,6 +83,28 @@ def test_an_album_unlike_any_other_gets_the_commonest_genre(tmp_path):
     assert rows_of(suggested) == [("X", "Y", None, "Rock")]
 
 
+def test_learning_genres_moves_less_than_twice_the_bytes_of_the_titles(configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    songs = many_songs(60_000)
+    moved = moved_bytes(lambda: genres.suggest_genres(songs, f"{tmp_path}/model").collect())
+    assert 0 < moved < 2 * songs.agg(F.sum(F.octet_length("title"))).first()[0]
+
+
+def test_large_albums_are_learnt_word_by_word_to_the_same_result(spark, monkeypatch, tmp_path):
+    def learnt(path: str) -> tuple:
+        return bag(genres.suggest_genres(songs, path)), bag(spark.read.parquet(path))
+
+    telling = F.concat_ws(" ", "title", "genre")
+    songs = many_songs(4_000).where("track <= pmod(hash(album), 20)").withColumn("title", telling)
+    gathered = learnt(f"{tmp_path}/gathered")
+    monkeypatch.setattr(genres, "_GATHERED_SONGS", 8)
+    assert learnt(f"{tmp_path}/by_word") == gathered
+
+    large = flat(*(song(title=f"Title {n}") for n in range(9)))
+    features = genres.album_features(large, flat(song()).select("artist", "album", "genre"))
+    assert bag(features.select(F.size("words"))) == {(0,): 1, (1,): 11}
+
+
 def test_clusters_are_tight_and_their_centres_are_the_mean_profiles(spark, sample_dir, tmp_path):
     members = jobs.cluster_artists(spark, sample_dir, f"{tmp_path}/out").toPandas()
     songs = read_table(spark, sample_dir, "flat_tags").select("artist", "genre").toPandas()
