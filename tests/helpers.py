@@ -149,8 +149,14 @@ def moved_bytes(action: Callable[[], object]) -> int:
         context.removeJobTag(tag)
     scala = context._jsc.sc()
     scala.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
-    stages = map(scala.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    store, tracker, stage_ids = scala.statusStore(), context.statusTracker(), set()
+    for job in scala.statusTracker().getJobIdsForTag(tag):
+        # A long session forgets skipped stages first, however recent. Only those may be missing.
+        known = [n for n in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(n)]
+        complete = sum(store.lastStageAttempt(n).status().name() == "COMPLETE" for n in known)
+        assert complete == store.job(job).numCompletedStages(), "Spark forgot a stage that ran"
+        stage_ids.update(known)
+    stages = map(store.lastStageAttempt, stage_ids)
     return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
 
 
