plan_tag_edits: work on the faulty rows, not on copies of all

Symptom: The job passed over the whole collection 14 times and wrote three scratch copies of it, though most files need no repair.
Evidence: On 1.2 million songs it read 16,863,424 rows in 31 stages and shuffled 548 MB, 250 MB of that to join the repaired table back to its input and 183 MB to find copies and conflicts.
Fix: Store one copy, made in one shuffle by folder (hot folders are still shared out), and repair only faulty rows, which carry their old tags and alone give the edits and violations. repair_all now adds old_* and was_faulty, and tag_edits takes just that table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 629 s, shuffle 6.14 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 3.44 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 4039 -> 2118 s, shuffle 38.24 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 69.02 -> 20.70 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 570 -> 340 MB; with hot keys, at 1 GB of input CPU 1110 -> 600 s, shuffle 6.17 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 11.24 -> 3.48 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -17,6 +17,7 @@ from tagcrate.operators import (
     validation,
 )
 from tagcrate.plans.staging import materialize, new_folder, write_table
+from tagcrate.schema import FLAT_COLUMNS
 from tagcrate.sources.tables import read_table
 
 
@@ -197,6 +198,8 @@ def plan_tag_edits(spark: SparkSession, data_dir: str, output: str = "") -> Data
     rows = materialize(cleanup.mark_conflicts(read_table(spark, data_dir, "flat_tags")))
     rows.where("is_conflict").drop("is_conflict").write.parquet(f"{output}/conflicts")
     sound = rows.where("NOT is_conflict").drop("is_conflict")
-    repaired = write_table(cleanup.repair_all(sound), f"{output}/repaired")
-    validation.list_violations(repaired).write.parquet(f"{output}/violations")
-    return write_table(cleanup.tag_edits(sound, repaired), f"{output}/edits")
+    repaired = cleanup.repair_all(sound)
+    repaired.select(*FLAT_COLUMNS).write.parquet(f"{output}/repaired")
+    faulty = repaired.where("was_faulty")
+    validation.list_violations(faulty).write.parquet(f"{output}/violations")
+    return write_table(cleanup.tag_edits(faulty), f"{output}/edits")

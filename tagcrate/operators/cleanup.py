@@ -1,19 +1,42 @@
 """All repairs in one go, and the edits that carry them over to the files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagcrate.functions.paths import folder_of
 from tagcrate.operators.aliases import spelling_variants
-from tagcrate.operators.repair import fill_from_album, fill_from_filename
-from tagcrate.plans.joins import salted_lookup
+from tagcrate.operators.repair import fill_from_album, fill_from_filename, wants_filling
+from tagcrate.operators.validation import TAG_RULES
+from tagcrate.plans.groups import in_hot_group
+from tagcrate.plans.joins import reusable_lookup, salted_lookup
 from tagcrate.plans.staging import materialize
-from tagcrate.schema import FLAT_COLUMNS
+from tagcrate.schema import FLAT_COLUMNS, TAG_COLUMNS
 
 _REPAIRED_TAGS = ("artist", "genre", "year", "title", "track")
+_OLD_TAGS = tuple(f"old_{tag}" for tag in _REPAIRED_TAGS)
 
 
 def mark_conflicts(flat: DataFrame) -> DataFrame:
     """The distinct rows, with `is_conflict` where a file still has several."""
+    located = flat.withColumn("folder", F.xxhash64(folder_of("filename")))
+    is_hot = in_hot_group(located, ["folder"])
+    if is_hot is None:
+        return _marked_within_folders(located)
+    usual, hot = located.where(~is_hot), located.where(is_hot).drop("folder")
+    return _marked_within_folders(usual).unionByName(_marked_across_tasks(hot))
+
+
+def _marked_within_folders(located: DataFrame) -> DataFrame:
+    """Takes one shuffle. It keeps albums together, so later counts shrink before theirs."""
+    file = Window.partitionBy("folder", "filename")
+    by_tags = file.orderBy(*TAG_COLUMNS)
+    is_copy = F.row_number().over(by_tags) > F.rank().over(by_tags)
+    rows = located.repartition("folder").withColumn("is_copy", is_copy).where("NOT is_copy")
+    return rows.select(*FLAT_COLUMNS, (F.count("filename").over(file) > 1).alias("is_conflict"))
+
+
+def _marked_across_tasks(flat: DataFrame) -> DataFrame:
+    """Takes more passes, but no task gets all rows of a folder or of a file."""
     rows = materialize(flat.distinct())
     disputed = rows.groupBy("filename").count().where(F.col("count") > 1)
     marked = salted_lookup(rows, materialize(disputed), ["filename"])
@@ -23,22 +46,33 @@ def mark_conflicts(flat: DataFrame) -> DataFrame:
 def repair_all(flat: DataFrame) -> DataFrame:
     """Unify the artists' spellings, then fill gaps from the album, then from the file's name.
 
-    Spellings come first, because only then are all songs of an album together.
+    Spellings come first, because only then are all songs of an album together. Adds the tags as
+    they were, `old_artist` and so on, and `was_faulty`. Only a faulty row can have changed or can
+    break a built-in rule. Those rows are stored apart, so selecting them reads no others.
     """
-    spellings = materialize(spelling_variants(flat).select("artist", "preferred"))
-    respelt = salted_lookup(flat, spellings, ["artist"])
-    unified = respelt.withColumn("artist", F.coalesce("preferred", "artist")).select(*FLAT_COLUMNS)
-    return fill_from_filename(fill_from_album(materialize(unified)))
+    misspelt = spelling_variants(flat).where("artist != preferred").select("artist", "preferred")
+    respelt = reusable_lookup(flat.select(*FLAT_COLUMNS), materialize(misspelt), ["artist"])
+    remembered = respelt.withColumns(dict(zip(_OLD_TAGS, map(F.col, _REPAIRED_TAGS))))
+    unified = remembered.withColumn("artist", F.coalesce("preferred", "artist"))
+
+    is_faulty = F.isnotnull("preferred") | wants_filling() | TAG_RULES.any_broken()
+    filled = fill_from_filename(fill_from_album(unified, *_OLD_TAGS, only=is_faulty), *_OLD_TAGS)
+    faulty = materialize(filled).withColumn("was_faulty", F.lit(True))
+    flawless = unified.where(~is_faulty).drop("preferred").withColumn("was_faulty", F.lit(False))
+    return faulty.unionByName(flawless)
 
 
-def tag_edits(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each `filename` and `tag` that differs, with both values as text. Files must be unique."""
+def tag_edits(repaired: DataFrame) -> DataFrame:
+    """Each `filename` and `tag` that `repair_all` has changed, with both values as text."""
 
-    def tags(rows: DataFrame, name: str) -> DataFrame:
-        as_text = (F.col(tag).cast("string") for tag in _REPAIRED_TAGS)
-        return rows.select("filename", F.array(*as_text).alias(name))
+    def as_text(tags: tuple[str, ...]) -> Column:
+        return F.array(*(F.col(tag).cast("string") for tag in tags))
 
-    files = tags(before, "old_value").join(tags(after, "new_value"), "filename")
-    cells = F.inline(F.arrays_zip("tag", "old_value", "new_value"))
-    compared = files.withColumn("tag", F.lit(list(_REPAIRED_TAGS))).select("filename", cells)
+    files = repaired.where(F.isnotnull("filename")).select(
+        "filename",
+        F.lit(list(_REPAIRED_TAGS)).alias("tag"),
+        as_text(_OLD_TAGS).alias("old_value"),
+        as_text(_REPAIRED_TAGS).alias("new_value"),
+    )
+    compared = files.select("filename", F.inline(F.arrays_zip("tag", "old_value", "new_value")))
     return compared.where("old_value IS DISTINCT FROM new_value")

@@ -54,24 +54,26 @@ def folder_conflicts(flat: DataFrame) -> DataFrame:
     return tags.where("variants > 1")
 
 
-def fill_from_album(flat: DataFrame) -> DataFrame:
+def fill_from_album(flat: DataFrame, *keep: str, only: Column | None = None) -> DataFrame:
     """The rows with missing genres and missing or invalid years set to their album's commonest.
 
-    Adds `genre_changed` and `year_changed`. Rows that need nothing bypass the join.
+    Adds `genre_changed` and `year_changed` to the flat and the `keep` columns. Rows that need
+    nothing bypass the join. `only` picks the rows to fill and return; all still have their vote.
     """
     known = flat.where(is_on_album()).withColumn("year", valid_year())
     usual = most_frequent(known, ALBUM_KEY, "genre", "year")
     usual = usual.withColumnsRenamed({"genre": "album_genre", "year": "album_year"})
 
-    has_gap = is_on_album() & (F.col("genre").isNull() | valid_year().isNull())
-    rows = salted_lookup(flat.where(has_gap), usual, ALBUM_KEY)
-    rows = rows.unionByName(flat.where(~has_gap), allowMissingColumns=True)
+    has_gap = _wants_album_tags()
+    rows = salted_lookup(flat.where(has_gap if only is None else only), usual, ALBUM_KEY)
+    if only is None:
+        rows = rows.unionByName(flat.where(~has_gap), allowMissingColumns=True)
     filled = {
         "genre": F.coalesce("genre", "album_genre"),
         "year": F.coalesce(valid_year(), "album_year", "year"),
     }
     changed = {f"{tag}_changed": ~value.eqNullSafe(F.col(tag)) for tag, value in filled.items()}
-    return rows.withColumns({**changed, **filled}).select(*FLAT_COLUMNS, *changed)
+    return rows.withColumns({**changed, **filled}).select(*FLAT_COLUMNS, *keep, *changed)
 
 
 def tags_from_filename(flat: DataFrame) -> DataFrame:
@@ -91,15 +93,24 @@ def tags_from_filename(flat: DataFrame) -> DataFrame:
     )
 
 
-def fill_from_filename(flat: DataFrame) -> DataFrame:
-    """The rows with missing titles and track numbers read off their files' true names."""
+def fill_from_filename(flat: DataFrame, *keep: str) -> DataFrame:
+    """The flat and `keep` columns, with missing titles and tracks read off the true filenames."""
     title, track = _read_off(F.col("path"))
     filled = {
         "title": F.coalesce(F.when(_wants_title(), title), "title"),
         "track": F.coalesce(F.when(_wants_track(), track), "track"),
     }
     located = flat.withColumn("path", F.coalesce(ungarbled(F.col("filename")), "filename"))
-    return located.withColumns(filled).select(*FLAT_COLUMNS)
+    return located.withColumns(filled).select(*FLAT_COLUMNS, *keep)
+
+
+def wants_filling() -> Column:
+    """Whether `fill_from_album` or `fill_from_filename` may change the row; never null."""
+    return _wants_album_tags() | _wants_title() | _wants_track()
+
+
+def _wants_album_tags() -> Column:
+    return is_on_album() & (F.col("genre").isNull() | valid_year().isNull())
 
 
 def _wants_title() -> Column:

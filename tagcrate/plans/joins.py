@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcrate.plans.groups import in_hot_group, key_hash
+from tagcrate.plans.staging import materialize
 from tagcrate.session import shuffle_partitions
 
 # Any key beyond this many larger ones has less than a hundredth of the rows, and is left to Spark.
@@ -64,6 +65,16 @@ def salted_lookup(
     return lookup(salted, repeated, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
+def reusable_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`salted_lookup` for a result that is read several times.
+
+    It is stored only if the join takes a shuffle. Repeating a broadcast join costs less than
+    writing a copy of the rows.
+    """
+    found = salted_lookup(rows, table, on)
+    return found if _fits_broadcast(table) else materialize(found)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark expects the table to be within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

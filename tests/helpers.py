@@ -140,6 +140,16 @@ def count_scans(path: str, action: Callable[[], object]) -> int:
 
 def moved_bytes(action: Callable[[], object]) -> int:
     """How many bytes the stages that `action` runs shuffle, spill and write."""
+    stages = _stages_of(action)
+    return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+
+
+def read_rows(action: Callable[[], object]) -> int:
+    """How many rows the stages that `action` runs read, from scratch tables too."""
+    return sum(stage.inputRecords() for stage in _stages_of(action))
+
+
+def _stages_of(action: Callable[[], object]) -> list:
     context = SparkSession.active().sparkContext
     tag = uuid.uuid4().hex
     context.addJobTag(tag)
@@ -156,8 +166,7 @@ def moved_bytes(action: Callable[[], object]) -> int:
         complete = sum(store.lastStageAttempt(n).status().name() == "COMPLETE" for n in known)
         assert complete == store.job(job).numCompletedStages(), "Spark forgot a stage that ran"
         stage_ids.update(known)
-    stages = map(store.lastStageAttempt, stage_ids)
-    return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+    return [store.lastStageAttempt(n) for n in stage_ids]
 
 
 def data_files(folder: Path | str) -> list[Path]:
