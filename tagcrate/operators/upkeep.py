@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tagcrate.operators.changes import apply_changes, latest_changes
 from tagcrate.operators.nesting import flatten, for_export
 from tagcrate.operators.star import Dimension, id_table
-from tagcrate.plans.joins import lookup, salted_lookup
-from tagcrate.plans.staging import hadoop_path, materialize
+from tagcrate.plans.joins import lookup, needs_shuffle, salted_lookup
+from tagcrate.plans.staging import hadoop_path, materialize, materialize_measured
 from tagcrate.schema import FLAT_SCHEMA
 from tagcrate.session import shuffle_partitions
 from tagcrate.sources import documents
@@ -142,13 +142,15 @@ class StoredExport:
         # Does nothing unless the places are missing, as after a stop within `create`.
         self._places.create(_places_of(flatten(self.read()), buckets))
 
-        deciding = materialize(latest_changes(changes))
+        deciding, size = materialize_measured(latest_changes(changes), files=F.count("*"))
         gained = for_export(deciding.where(~F.col("removed")))
         new_places = _places_of(gained, buckets)
-        places = self._places.read_matching(deciding.select(_file_hash())).unionByName(new_places)
-        stale_places = materialize(places.drop("file").distinct())
-        in_use = stale_places.select(F.col("owner") % buckets).distinct()
-        if not (touched := [bucket for (bucket,) in in_use.collect()]):
+        files = deciding.select(_file_hash())
+        places = self._places.read_matching(files, key_count=size["files"]).unionByName(new_places)
+        stale_places, seen = materialize_measured(
+            places.drop("file").distinct(), buckets=F.collect_set(F.col("owner") % buckets)
+        )
+        if not (touched := sorted(seen["buckets"])):
             return
 
         lines = documents.read_export_lines(self._spark, *(folders[n] for n in touched))
@@ -164,17 +166,25 @@ class StoredExport:
         lines: DataFrame, places: DataFrame, buckets: int
     ) -> tuple[DataFrame, DataFrame]:
         """The songs of the entries at `places`, and the other entries and lines as fragments."""
-        owners = materialize(places.select("owner").distinct())
-        lines = lines.select("*", _owner_hash(buckets))
-        entries = documents.split_export_lines(lookup(lines, owners, ["owner"], "left_semi"))
-        entries = entries.select("*", _owner_hash(buckets), _entry_hash())
-        stale = lookup(entries, places, places.columns, "left_semi")
-        other_entries = lookup(entries, places, places.columns, "left_anti").drop(*places.columns)
-        other_lines = lookup(lines, owners, ["owner"], "left_anti")
-        kept = other_entries.unionByName(
-            other_lines.selectExpr("artist", "line_text AS text"), allowMissingColumns=True
-        )
-        return materialize(flatten(documents.parse_export_entries(stale))), kept
+        owners = materialize(places.select("owner").distinct()).withColumn("touched", F.lit(True))
+        lines = lookup(lines.select("*", _owner_hash(buckets)), owners, ["owner"])
+        stale = places.withColumn("stale", F.lit(True))
+
+        def split(lines: DataFrame) -> DataFrame:
+            entries = documents.split_export_lines(lines, F.isnotnull("touched"))
+            placed = entries.select("*", _owner_hash(buckets), _entry_hash())
+            return lookup(placed, stale, places.columns).drop(*places.columns)
+
+        marked = split(lines.where("touched"))
+        entries = documents.parse_export_entries(marked, F.isnotnull("stale"))
+        if not needs_shuffle(stale):
+            # Splitting again while the lines are copied moves fewer bytes than storing all entries.
+            return materialize(flatten(entries)), split(lines).where("stale IS NULL").drop("stale")
+
+        entries = materialize(entries)
+        other_entries = entries.where("text IS NOT NULL").drop("albums")
+        other_lines = lines.where("touched IS NULL").selectExpr("artist", "line_text AS text")
+        return flatten(entries), other_entries.unionByName(other_lines, allowMissingColumns=True)
 
     def _write(self, fragments: DataFrame, touched: Iterable[int], buckets: int) -> None:
         """Commit a new folder for each touched bucket, also for one that has become empty."""

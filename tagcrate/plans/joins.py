@@ -75,6 +75,11 @@ def reusable_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Dat
     return found if _fits_broadcast(table) else materialize(found)
 
 
+def needs_shuffle(table: DataFrame) -> bool:
+    """Whether rows that are looked up in the table will be shuffled for it."""
+    return not _fits_broadcast(table)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark expects the table to be within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

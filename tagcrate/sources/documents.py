@@ -132,21 +132,31 @@ def read_export_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return read_lines(spark, *paths).select("line_text", artist)
 
 
-def split_export_lines(lines: DataFrame) -> DataFrame:
-    """The album entries on some lines of `read_export_lines`, each as one unparsed fragment."""
+def split_export_lines(lines: DataFrame, wanted: Column) -> DataFrame:
+    """The album entries on the `wanted` lines of `read_export_lines`, each as an unparsed fragment.
+
+    The other lines stay whole, without a `fragment` number.
+    """
     opening = '"albums":['
     start = F.instr("line_text", opening) + len(opening)
     listed = F.substring("line_text", start, F.length("line_text") - len("]}") - start + 1)
-    entries = lines.select("artist", F.explode(F.split(listed, _BETWEEN_ENTRIES)).alias("text"))
+    texts = F.when(wanted, F.split(listed, _BETWEEN_ENTRIES)).otherwise(F.array("line_text"))
+    fragment = F.when(wanted, 0).alias("fragment")
+    entries = lines.select("artist", fragment, F.explode(texts).alias("text"))
     key = F.from_json(_without_list("text", "songs"), "album string, year int", _FAIL_FAST)
-    return entries.select("artist", F.inline(F.array(key)), F.lit(0).alias("fragment"), "text")
+    key = F.when(F.isnotnull("fragment"), key)
+    return entries.select("artist", F.inline(F.array(key)), "fragment", "text")
 
 
-def parse_export_entries(entries: DataFrame) -> DataFrame:
-    """Some entries of `split_export_lines`, each as a document of its own."""
+def parse_export_entries(entries: DataFrame, wanted: Column) -> DataFrame:
+    """Make each `wanted` entry of `split_export_lines` a document of its own.
+
+    It gets `albums` in place of its `text`. The other rows keep their text and have no albums.
+    """
     songs = F.from_json("text", f"songs {songs_type()}", _FAIL_FAST)["songs"]
-    albums = F.array(F.struct("album", "year", songs.alias("songs")))
-    return entries.select(F.inline(F.array(F.struct("artist", albums.alias("albums")))))
+    albums = F.when(wanted, F.array(F.struct("album", "year", songs.alias("songs"))))
+    content = F.struct(F.when(~wanted, F.col("text")).alias("text"), albums.alias("albums"))
+    return entries.select(*ENTRY_KEY, "fragment", F.inline(F.array(content)))
 
 
 def _without_list(text: str, list_key: str) -> Column:

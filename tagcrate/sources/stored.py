@@ -128,9 +128,16 @@ class StoredTable:
         """The rows that `read` would merge, for a reader who wants only a few of them merged."""
         return self._scan(self._live_commits(before))
 
-    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Those rows of `read_unmerged` whose key is in `wanted`, read from its buckets only."""
+    def read_matching(
+        self, wanted: DataFrame, before: int | None = None, *, key_count: int = 0
+    ) -> DataFrame:
+        """Those rows of `read_unmerged` whose key is in `wanted`, read from its buckets only.
+
+        Giving the `key_count` of `wanted` spares a pass over it if there are too many to name.
+        """
         keys = wanted.select(self._key).distinct()
+        if key_count > _MAX_NAMED_BUCKETS:
+            return lookup(self.read_unmerged(before), keys, [self._key], "left_semi")
         buckets = wanted.select(bucket_of(self._key)).distinct().take(_MAX_NAMED_BUCKETS + 1)
         rows = self._scan(self._live_commits(before) if buckets else [], ", bucket int")
         if 0 < len(buckets) <= _MAX_NAMED_BUCKETS:

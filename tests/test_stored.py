@@ -19,6 +19,7 @@ from tests.helpers import (
     bag,
     change,
     changes,
+    count_scans,
     data_files,
     flat,
     many_songs,
@@ -61,6 +62,14 @@ def test_asking_for_one_key_reads_only_its_bucket(spark, configure, tmp_path):
     assert scanned_rows(found) < 500
 
 
+def test_many_keys_are_not_searched_for_their_buckets(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), PAIRS, key="key")
+    stored.create(pairs({7: "wanted", -7: "other", None: "no key"}, 0))
+    wanted = spark.range(5_000).selectExpr("int(id) AS key")
+    assert moved_bytes(lambda: stored.read_matching(wanted, key_count=5_000)) == 0
+    assert pairs_in(stored.read_matching(wanted, key_count=5_000)) == [(7, "wanted")]
+
+
 def test_upserts_and_deletes_give_the_same_rows_across_compactions(spark, tmp_path):
     stored, expected = pairs_table(spark, tmp_path, compact_every=3), {}
     for version in range(8):
@@ -192,6 +201,45 @@ def test_an_export_and_its_refresh_move_little_more_than_their_documents(spark,
     assert size < refreshed < 2 * size
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_a_refresh_scans_its_lines_only_twice(spark, configure, tmp_path, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    export = StoredExport(spark, str(tmp_path))
+    export.create(flat(song(), song(album="Other", filename="a"), song(artist="B", filename="b")))
+    log = changes(change(1, 0, title="New"))
+    assert count_scans("/bucket=", lambda: export.refresh(log)) == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_null_keys_and_repeats_survive_a_refresh(spark, configure, tmp_path, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    untagged = dict.fromkeys(song())
+    rows = [
+        untagged | {"artist": artist, "year": year, "filename": f"{artist} {year} {n}"}
+        for artist in (None, "")
+        for year in (None, 2000)
+        for n in range(2)
+    ]
+    songs = flat(*rows * 2, untagged)
+    edits = [change(1, 0, **rows[0] | {"title": ""}), change(2, 0, **rows[4], removed=True)]
+    refreshed, fresh = (StoredExport(spark, f"{tmp_path}/{name}") for name in ("old", "new"))
+    refreshed.create(songs)
+    refreshed.refresh(changes(*edits * 2))
+    fresh.create(apply_changes(songs, changes(*edits)))
+    assert lines_of(refreshed) == lines_of(fresh)
+    assert bag(refreshed.affected_artists()) == {(None,): 1, ("",): 1}
+
+
+@pytest.mark.parametrize("log", [[], [change(1, 0, filename="unknown", removed=True)]])
+def test_changes_that_touch_no_song_rewrite_nothing(spark, tmp_path, log):
+    export = StoredExport(spark, str(tmp_path))
+    export.create(flat(song()))
+    before = data_files(tmp_path)
+    export.refresh(changes(*log))
+    assert data_files(tmp_path) == before
+
+
 def test_entries_are_told_apart_whatever_their_texts(spark, tmp_path):
     # Tags made up to look like the JSON around them.
     names = [None, "", "]},{", ']},{"album":', ',{"year":', '"songs":[', '"albums":[', "\\", "🎵"]
