@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagcrate.functions.tags import surrogate_key
 from tagcrate.functions.text import is_blank
-from tagcrate.plans.joins import salted_lookup
+from tagcrate.plans.joins import lookup, needs_shuffle, salted_lookup
 from tagcrate.plans.staging import materialize, side_by_side, write_table
 from tagcrate.schema import ALBUM_KEY
 
@@ -133,16 +133,40 @@ def replace_by_value(rows: DataFrame, id_tables: Mapping[Dimension, DataFrame])
 
 
 def denormalize(rows: DataFrame, *id_tables: DataFrame) -> DataFrame:
-    """Replace ids by names. Each id table is matched on its one column that ends in `_ID`."""
+    """Replace ids by names. Each id table is matched on its one column that ends in `_ID`.
+
+    The rows are shuffled once at most. Several tables that are too large to broadcast are first
+    made into one, for which the rows are read again and must come out the same.
+    """
+    steps = [(table, [_id_column(table)]) for table in id_tables]
+    large = [n for n, table in enumerate(id_tables) if needs_shuffle(table)]
+    if len(large) > 1 and needs_shuffle(rows):
+        together = slice(large[0], large[-1] + 1)
+        steps[together] = [_as_one_table(rows, id_tables[together])]
+
     named = rows
-    for table in id_tables:
-        id_columns = [name for name in table.columns if name.upper().endswith("_ID")]
-        if len(id_columns) != 1:
-            raise ValueError(f"an id table needs exactly one _ID column, not {table.columns}")
-        named = salted_lookup(named, table, id_columns, keys_like=rows).drop(*id_columns)
+    for table, ids in steps:
+        # A combination with a null id still has the names of its other ids.
+        named = salted_lookup(named, table, ids, null_safe=len(ids) > 1, keys_like=rows).drop(*ids)
     return named
 
 
+def _as_one_table(rows: DataFrame, id_tables: Sequence[DataFrame]) -> tuple[DataFrame, list[str]]:
+    """The names for each combination of ids that the rows have, and the id columns."""
+    ids = [_id_column(table) for table in id_tables]
+    combinations = rows.select(*ids).distinct()
+    for table, id_column in zip(id_tables, ids):
+        combinations = lookup(combinations, table, [id_column])
+    return combinations, ids
+
+
+def _id_column(table: DataFrame) -> str:
+    id_columns = [name for name in table.columns if name.upper().endswith("_ID")]
+    if len(id_columns) != 1:
+        raise ValueError(f"an id table needs exactly one _ID column, not {table.columns}")
+    return id_columns[0]
+
+
 def key_collisions(flat: DataFrame, dimension: Dimension) -> DataFrame:
     """The different keys that share an id, with their number, their rows and a `safe_id`."""
     id_column = dimension.id_column
